@@ -5,3 +5,23 @@ written to: jobs publish to a scratch store and return what they wrote. Where a
 SQL, a DuckDB statement stands beside the query. It says the same thing in the simplest way, without regard to
 scale, and the tests hold the two against each other.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def named_queries() -> dict[str, Query]:
+    """All queries by name: the public functions of ``(spark, folder)`` in this package."""
+    modules = (importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "folder"]
+    }

@@ -9,7 +9,7 @@ from cohortspark.sources.tables import TrialTables
 
 def baseline_breakdown_all_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """Baseline samples and subjects of every cohort, in all and by project, response and sex."""
-    return baseline.breakdowns_of_all_cohorts(TrialTables.from_folder(spark, folder))
+    return baseline.breakdowns_of_all_cohorts(TrialTables.open(spark, folder))
 
 
 BASELINE_BREAKDOWN_ALL_COHORTS_SQL = f"""
@@ -25,7 +25,7 @@ FROM labelled GROUP BY ALL"""
 
 def stratum_means(spark: SparkSession, folder: str) -> DataFrame:
     """The mean raw count of every population for every condition, sex, response and time."""
-    return baseline.mean_counts_of_all_strata(TrialTables.from_folder(spark, folder))
+    return baseline.mean_counts_of_all_strata(TrialTables.open(spark, folder))
 
 
 STRATUM_MEANS_SQL = f"""
@@ -37,7 +37,7 @@ FROM counted WHERE condition IS NOT NULL GROUP BY ALL"""
 
 def cohort_attrition(spark: SparkSession, folder: str) -> DataFrame:
     """How many samples and subjects of each project every criterion of the cohort leaves."""
-    return enrolment.attrition(TrialTables.from_folder(spark, folder))
+    return enrolment.attrition(TrialTables.open(spark, folder))
 
 
 COHORT_ATTRITION_SQL = f"""
@@ -55,7 +55,7 @@ FROM stepped GROUP BY ALL"""
 
 def response_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The response rate of subjects per condition and treatment, with its confidence interval."""
-    return enrolment.response_rate_intervals(TrialTables.from_folder(spark, folder))
+    return enrolment.response_rate_intervals(TrialTables.open(spark, folder))
 
 
 RESPONSE_RATES_SQL = f"""
@@ -78,7 +78,7 @@ FROM rates"""
 
 def baseline_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Age and sex of responders against non-responders at baseline, in every cohort."""
-    return enrolment.covariate_balance(TrialTables.from_folder(spark, folder))
+    return enrolment.covariate_balance(TrialTables.open(spark, folder))
 
 
 BASELINE_BALANCE_SQL = f"""
@@ -100,7 +100,7 @@ FROM sided GROUP BY ALL"""
 
 def matched_nonresponders(spark: SparkSession, folder: str) -> DataFrame:
     """Each baseline responder with the non-responder of the same project and sex who is nearest in age."""
-    return enrolment.match_by_age(TrialTables.from_folder(spark, folder))
+    return enrolment.match_by_age(TrialTables.open(spark, folder))
 
 
 MATCHED_NONRESPONDERS_SQL = f"""
@@ -117,7 +117,7 @@ WHERE r.response = 'yes' ORDER BY age_gap, c.subject_id"""
 
 def visit_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each treatment's baseline subjects still give samples as time goes on."""
-    return enrolment.retention(TrialTables.from_folder(spark, folder))
+    return enrolment.retention(TrialTables.open(spark, folder))
 
 
 VISIT_RETENTION_SQL = f"""

@@ -35,7 +35,7 @@ FROM {adjusted("tests")}"""
 
 def all_cohort_screen(spark: SparkSession, folder: str) -> DataFrame:
     """The responder comparison in every cohort, corrected within and across cohorts."""
-    return comparisons.compare_all_cohorts(TrialTables.from_folder(spark, folder))
+    return comparisons.compare_all_cohorts(TrialTables.open(spark, folder))
 
 
 ALL_COHORT_SCREEN_SQL = f"""
@@ -48,7 +48,7 @@ FROM {adjusted(adjusted("tests", "condition, treatment, sample_type"), name="p_a
 
 def project_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """The responder comparison inside each project."""
-    return comparisons.compare_within_projects(TrialTables.from_folder(spark, folder))
+    return comparisons.compare_within_projects(TrialTables.open(spark, folder))
 
 
 PROJECT_COMPARISON_SQL = f"""
@@ -59,7 +59,7 @@ SELECT *, {SIGNIFICANT} FROM {adjusted("kept", "project")}"""
 
 def timepoint_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """The responder comparison at each time point."""
-    return comparisons.compare_at_each_time(TrialTables.from_folder(spark, folder))
+    return comparisons.compare_at_each_time(TrialTables.open(spark, folder))
 
 
 TIMEPOINT_COMPARISON_SQL = f"""
@@ -70,7 +70,7 @@ WHERE time_from_treatment_start IS NOT NULL"""
 
 def ratio_screen(spark: SparkSession, folder: str) -> DataFrame:
     """The responder comparison of every ratio of two populations."""
-    return comparisons.compare_ratios(TrialTables.from_folder(spark, folder))
+    return comparisons.compare_ratios(TrialTables.open(spark, folder))
 
 
 RATIO_SCREEN_SQL = f"""
@@ -85,7 +85,7 @@ SELECT *, {SIGNIFICANT} FROM {adjusted("two_armed")}"""
 
 def treatment_rank_test(spark: SparkSession, folder: str) -> DataFrame:
     """Whether a population's share differs among all the treatments of a condition."""
-    return comparisons.compare_treatments(TrialTables.from_folder(spark, folder))
+    return comparisons.compare_treatments(TrialTables.open(spark, folder))
 
 
 TREATMENT_RANK_TEST_SQL = f"""
@@ -109,7 +109,7 @@ SELECT * FROM {adjusted("tests", "condition")}"""
 
 def subject_level_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """The responder comparison on one value per subject."""
-    return robustness.compare_subjects(TrialTables.from_folder(spark, folder))
+    return robustness.compare_subjects(TrialTables.open(spark, folder))
 
 
 SUBJECT_LEVEL_COMPARISON_SQL = f"""
@@ -126,7 +126,7 @@ SELECT *, {SIGNIFICANT} FROM {adjusted("two_armed")}"""
 
 def project_stratified_test(spark: SparkSession, folder: str) -> DataFrame:
     """The responder comparison pooled over projects, ranking only within each."""
-    return robustness.compare_stratified_by_project(TrialTables.from_folder(spark, folder))
+    return robustness.compare_stratified_by_project(TrialTables.open(spark, folder))
 
 
 PROJECT_STRATIFIED_TEST_SQL = f"""
@@ -141,7 +141,7 @@ SELECT *, {normal_tail("abs(z)")} AS p_value FROM pooled"""
 
 def leave_one_project_out(spark: SparkSession, folder: str) -> DataFrame:
     """The responder comparison without each project in turn."""
-    return robustness.compare_without_each_project(TrialTables.from_folder(spark, folder))
+    return robustness.compare_without_each_project(TrialTables.open(spark, folder))
 
 
 LEAVE_ONE_PROJECT_OUT_SQL = f"""
@@ -158,12 +158,12 @@ FROM omitted LEFT JOIN tests USING (project, population)"""
 
 def subject_permutation_test(spark: SparkSession, folder: str) -> DataFrame:
     """Baseline differences tested by shuffling responses among the subjects of each project."""
-    return robustness.shuffle_responses(TrialTables.from_folder(spark, folder))
+    return robustness.shuffle_responses(TrialTables.open(spark, folder))
 
 
 def subgroup_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Each population's ROC area for response, overall and by sex and age group."""
-    return effects.effects_by_subgroup(TrialTables.from_folder(spark, folder))
+    return effects.effects_by_subgroup(TrialTables.open(spark, folder))
 
 
 SUBGROUP_EFFECTS_SQL = f"""
@@ -188,7 +188,7 @@ FROM placed WHERE placement IS NOT NULL GROUP BY ALL"""
 
 def response_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
     """The baseline share that best separates responders from non-responders, per population."""
-    return effects.baseline_cutoffs(TrialTables.from_folder(spark, folder))
+    return effects.baseline_cutoffs(TrialTables.open(spark, folder))
 
 
 RESPONSE_CUTOFFS_SQL = f"""
@@ -209,14 +209,14 @@ FROM candidates WHERE n_resp > 0 AND n_nonresp > 0 ORDER BY abs(gap) DESC, cutof
 
 def approx_rank_effects(spark: SparkSession, folder: str) -> DataFrame:
     """A quick estimate, in every cohort, of how often a responder's share exceeds a non-responder's."""
-    return effects.quick_effects_of_all_cohorts(TrialTables.from_folder(spark, folder))
+    return effects.quick_effects_of_all_cohorts(TrialTables.open(spark, folder))
 
 
 def shift_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """The Hodges-Lehmann shift between responders and non-responders, with its interval."""
-    return effects.response_shifts(TrialTables.from_folder(spark, folder))
+    return effects.response_shifts(TrialTables.open(spark, folder))
 
 
 def bootstrap_median_difference(spark: SparkSession, folder: str) -> DataFrame:
     """The difference of medians with an interval that respects subjects' repeated samples."""
-    return effects.median_differences(TrialTables.from_folder(spark, folder))
+    return effects.median_differences(TrialTables.open(spark, folder))

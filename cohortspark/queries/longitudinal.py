@@ -27,7 +27,7 @@ changes AS (
 
 def trajectory_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The quartiles of each population's share over time, by response, in every cohort."""
-    return longitudinal.trajectories(TrialTables.from_folder(spark, folder))
+    return longitudinal.trajectories(TrialTables.open(spark, folder))
 
 
 TRAJECTORY_SUMMARY_SQL = f"""
@@ -42,7 +42,7 @@ GROUP BY ALL"""
 
 def change_from_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Every follow-up share as a change from the same subject's baseline."""
-    return longitudinal.changes_from_baseline(TrialTables.from_folder(spark, folder))
+    return longitudinal.changes_from_baseline(TrialTables.open(spark, folder))
 
 
 CHANGE_FROM_BASELINE_SQL = f"""
@@ -58,7 +58,7 @@ QUALIFY time_from_treatment_start > 0"""
 
 def paired_change_test(spark: SparkSession, folder: str) -> DataFrame:
     """Whether shares move under treatment, each subject paired with their own baseline."""
-    return longitudinal.compare_with_baseline(TrialTables.from_folder(spark, folder))
+    return longitudinal.compare_with_baseline(TrialTables.open(spark, folder))
 
 
 PAIRED_CHANGE_TEST_SQL = f"""
@@ -79,7 +79,7 @@ SELECT * FROM {adjusted("tests", "time_from_treatment_start")}"""
 
 def change_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Whether responders and non-responders differ in their change from baseline."""
-    return longitudinal.compare_changes(TrialTables.from_folder(spark, folder))
+    return longitudinal.compare_changes(TrialTables.open(spark, folder))
 
 
 CHANGE_COMPARISON_SQL = f"""
@@ -89,7 +89,7 @@ SELECT * FROM {adjusted("two_armed", "time_from_treatment_start")}"""
 
 def subject_trends(spark: SparkSession, folder: str) -> DataFrame:
     """A straight line through each subject's shares over time."""
-    return longitudinal.trends(TrialTables.from_folder(spark, folder))
+    return longitudinal.trends(TrialTables.open(spark, folder))
 
 
 SUBJECT_TRENDS_SQL = f"""

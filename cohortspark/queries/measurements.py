@@ -9,7 +9,7 @@ from cohortspark.sources.tables import TrialTables
 
 def panel_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Which populations each project measures, and how many of its samples lack them."""
-    return laboratory.measured_panels(TrialTables.from_folder(spark, folder))
+    return laboratory.measured_panels(TrialTables.open(spark, folder))
 
 
 PANEL_COMPLETENESS_SQL = f"""
@@ -23,7 +23,7 @@ FROM grid LEFT JOIN counted USING (project, population) GROUP BY project, popula
 
 def copied_count_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Different samples with identical core counts."""
-    return laboratory.identical_counts(TrialTables.from_folder(spark, folder))
+    return laboratory.identical_counts(TrialTables.open(spark, folder))
 
 
 COPIED_COUNT_PROFILES_SQL = f"""
@@ -36,7 +36,7 @@ WINDOW copies AS (PARTITION BY {each("$")}) QUALIFY n_samples > 1"""
 
 def repeat_measure_drift(spark: SparkSession, folder: str) -> DataFrame:
     """A control chart for often-measured subjects: each share against the twenty before it."""
-    return laboratory.control_chart(TrialTables.from_folder(spark, folder))
+    return laboratory.control_chart(TrialTables.open(spark, folder))
 
 
 REPEAT_MEASURE_DRIFT_SQL = f"""
@@ -52,7 +52,7 @@ QUALIFY count(*) OVER history = 20"""
 
 def sample_type_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """How well pbmc and whole-blood samples of the same visit agree."""
-    return laboratory.agreement_of_sample_types(TrialTables.from_folder(spark, folder))
+    return laboratory.agreement_of_sample_types(TrialTables.open(spark, folder))
 
 
 SAMPLE_TYPE_AGREEMENT_SQL = f"""
@@ -68,12 +68,12 @@ WHERE a.sample_type = 'pbmc' AND b.sample_type = 'wb' GROUP BY population"""
 
 def approx_share_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Quick quantiles of each population's share, per condition and overall."""
-    return distributions.quick_quantiles(TrialTables.from_folder(spark, folder))
+    return distributions.quick_quantiles(TrialTables.open(spark, folder))
 
 
 def healthy_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Every patient's shares as percentiles among healthy subjects, flagged outside the healthy range."""
-    return distributions.percentiles_among_healthy(TrialTables.from_folder(spark, folder))
+    return distributions.percentiles_among_healthy(TrialTables.open(spark, folder))
 
 
 HEALTHY_PERCENTILES_SQL = f"""
@@ -96,7 +96,7 @@ ASOF LEFT JOIN steps AS s ON p.sample_type = s.sample_type AND p.population = s.
 
 def project_centering(spark: SparkSession, folder: str) -> DataFrame:
     """The shares without the shifts between projects, so that projects can be pooled."""
-    return distributions.centre_projects(TrialTables.from_folder(spark, folder))
+    return distributions.centre_projects(TrialTables.open(spark, folder))
 
 
 PROJECT_CENTERING_SQL = f"""
@@ -110,7 +110,7 @@ FROM shares WHERE project IS NOT NULL AND sample_type IS NOT NULL"""
 
 def population_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """The rank correlation of every two populations' shares, for responders and for non-responders."""
-    return distributions.correlate_populations(TrialTables.from_folder(spark, folder))
+    return distributions.correlate_populations(TrialTables.open(spark, folder))
 
 
 POPULATION_CORRELATION_SQL = f"""

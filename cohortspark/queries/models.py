@@ -11,49 +11,49 @@ from cohortspark.sources.tables import TrialTables
 
 def adjusted_response_odds(spark: SparkSession, folder: str) -> DataFrame:
     """How each population's baseline share changes the odds of response, adjusted for age and sex."""
-    return response_models.odds_adjusted_for_age_and_sex(TrialTables.from_folder(spark, folder))
+    return response_models.odds_adjusted_for_age_and_sex(TrialTables.open(spark, folder))
 
 
 def repeated_measures_model(spark: SparkSession, folder: str) -> DataFrame:
     """Shares over time by response, with a random level per subject."""
-    return response_models.model_shares_over_time(TrialTables.from_folder(spark, folder))
+    return response_models.model_shares_over_time(TrialTables.open(spark, folder))
 
 
 def count_mixed_model(spark: SparkSession, folder: str) -> DataFrame:
     """Differential abundance from the raw counts, with overdispersion and effects of project and subject."""
-    return response_models.differential_abundance(TrialTables.from_folder(spark, folder))
+    return response_models.differential_abundance(TrialTables.open(spark, folder))
 
 
 def response_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save the response classifier, and return every subject's held-out score."""
-    return train_classifier(TrialTables.from_folder(spark, folder), Store.scratch(spark, "models"))
+    return train_classifier(TrialTables.open(spark, folder), Store.scratch(spark, "models"))
 
 
 def similar_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each subject's five nearest others by baseline composition."""
-    return profiles.most_similar_subjects(TrialTables.from_folder(spark, folder))
+    return profiles.most_similar_subjects(TrialTables.open(spark, folder))
 
 
 def profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Write four types of composition, and return each sample's type and its distance from that type's mean."""
-    return publish_clusters(TrialTables.from_folder(spark, folder), Store.scratch(spark, "models"))
+    return publish_clusters(TrialTables.open(spark, folder), Store.scratch(spark, "models"))
 
 
 def composition_components(spark: SparkSession, folder: str) -> DataFrame:
     """Write the principal components of composition, and return each sample's place on the first two."""
-    return publish_components(TrialTables.from_folder(spark, folder), Store.scratch(spark, "models"))
+    return publish_components(TrialTables.open(spark, folder), Store.scratch(spark, "models"))
 
 
 def profile_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """How unusual each sample's composition is for its sample type."""
-    return profiles.unusual_profiles(TrialTables.from_folder(spark, folder))
+    return profiles.unusual_profiles(TrialTables.open(spark, folder))
 
 
 def profile_map(spark: SparkSession, folder: str) -> DataFrame:
     """All samples on a two-dimensional map that keeps similar compositions close."""
-    return profiles.map_profiles(TrialTables.from_folder(spark, folder))
+    return profiles.map_profiles(TrialTables.open(spark, folder))
 
 
 def missing_count_imputation(spark: SparkSession, folder: str) -> DataFrame:
     """Each core count as estimated from the other four, beside the stored one."""
-    return impute_core_counts(TrialTables.from_folder(spark, folder))
+    return impute_core_counts(TrialTables.open(spark, folder))

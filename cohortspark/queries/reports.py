@@ -24,7 +24,7 @@ from cohortspark.sources.tables import TrialTables, read_table
 
 def population_frequency_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write each population's percentage of every sample as a CSV report, and return its rows."""
-    return report_frequencies(TrialTables.from_folder(spark, folder), Store.scratch(spark, "reports"))
+    return report_frequencies(TrialTables.open(spark, folder), Store.scratch(spark, "reports"))
 
 
 POPULATION_FREQUENCY_REPORT_SQL = f"""
@@ -35,7 +35,7 @@ FROM counted"""
 
 def cohort_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     """The unrounded percentages that enter the responder comparison."""
-    return frequencies_by_response(TrialTables.from_folder(spark, folder))
+    return frequencies_by_response(TrialTables.open(spark, folder))
 
 
 COHORT_FREQUENCIES_SQL = f"""
@@ -46,7 +46,7 @@ FROM counted WHERE {IN_COHORT} AND response IN ('yes', 'no')"""
 
 def responder_comparison_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the responder comparison with its box-plot statistics, and return the comparison."""
-    return report_responders(TrialTables.from_folder(spark, folder), Store.scratch(spark, "reports"))
+    return report_responders(TrialTables.open(spark, folder), Store.scratch(spark, "reports"))
 
 
 RESPONDER_COMPARISON_REPORT_SQL = f"WITH {SHARES}, {RESPONDER_STATS} SELECT * FROM responder_stats"
@@ -54,7 +54,7 @@ RESPONDER_COMPARISON_REPORT_SQL = f"WITH {SHARES}, {RESPONDER_STATS} SELECT * FR
 
 def significant_populations(spark: SparkSession, folder: str) -> DataFrame:
     """The populations whose share differs between responders and non-responders after correction."""
-    return significant_only(compare_populations(cohort_shares(TrialTables.from_folder(spark, folder))))
+    return significant_only(compare_populations(cohort_shares(TrialTables.open(spark, folder))))
 
 
 SIGNIFICANT_POPULATIONS_SQL = f"""
@@ -63,7 +63,7 @@ WITH {SHARES}, {RESPONDER_STATS} SELECT population FROM responder_stats WHERE si
 
 def box_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Exact quartiles and whiskers per population and response."""
-    return response_boxes(cohort_shares(TrialTables.from_folder(spark, folder)).drop("sample")).summary()
+    return response_boxes(cohort_shares(TrialTables.open(spark, folder)).drop("sample")).summary()
 
 
 BOX_SUMMARY_SQL = f"""
@@ -76,7 +76,7 @@ FROM boxed GROUP BY population, response, q1, median, q3"""
 
 def box_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """The samples beyond the whiskers of their population and response."""
-    return response_boxes(cohort_shares(TrialTables.from_folder(spark, folder))).outliers()
+    return response_boxes(cohort_shares(TrialTables.open(spark, folder))).outliers()
 
 
 BOX_OUTLIERS_SQL = f"""
@@ -87,7 +87,7 @@ FROM boxed WHERE percentage NOT BETWEEN low_fence AND high_fence"""
 
 def baseline_cohort(spark: SparkSession, folder: str) -> DataFrame:
     """The default cohort's samples at time 0, with subject, project, response and sex."""
-    return baseline_samples(TrialTables.from_folder(spark, folder))
+    return baseline_samples(TrialTables.open(spark, folder))
 
 
 BASELINE_COHORT_SQL = f"WITH {DESCRIBED}, {BASELINE} FROM baseline"
@@ -120,7 +120,7 @@ SUBJECTS_BY_SEX_SQL = f"{BASELINE_COHORT_SQL} SELECT sex, count(DISTINCT subject
 
 def stratum_mean(spark: SparkSession, folder: str) -> DataFrame:
     """The mean B-cell count of male melanoma responders at time 0."""
-    return mean_count(TrialTables.from_folder(spark, folder)).toDF("avg_b_cells")
+    return mean_count(TrialTables.open(spark, folder)).toDF("avg_b_cells")
 
 
 STRATUM_MEAN_SQL = f"""
@@ -132,7 +132,7 @@ WHERE (population, condition, sex, response, time_from_treatment_start)
 
 def baseline_subset_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the baseline cohort's size and breakdowns, with the default stratum's mean B-cell count."""
-    report = report_baseline(TrialTables.from_folder(spark, folder), Store.scratch(spark, "reports"))
+    report = report_baseline(TrialTables.open(spark, folder), Store.scratch(spark, "reports"))
     return report.withColumnRenamed("avg_count", "avg_b_cells")
 
 
@@ -173,7 +173,7 @@ FROM responder_stats AS r"""
 
 def dashboard_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the nine tables of the results dashboard, and count the rows of each."""
-    published = publish_dashboard(TrialTables.from_folder(spark, folder), Store.scratch(spark, "dashboard"))
+    published = publish_dashboard(TrialTables.open(spark, folder), Store.scratch(spark, "dashboard"))
     return published.row_counts(*sorted(published.tables)).toDF("panel", "n_rows")
 
 

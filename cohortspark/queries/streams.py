@@ -60,7 +60,7 @@ FROM first_of_sample WHERE {IN_COHORT} AND time_from_treatment_start = 0 GROUP B
 def stream_count_upserts(spark: SparkSession, folder: str) -> DataFrame:
     """Apply readings to a copy of the stored counts as they arrive, and return all counts."""
     readings = _recorded(spark, folder, "count_feed")
-    job = counts.apply_readings(readings.stream, TrialTables.from_folder(spark, folder), Store.scratch(spark, "counts"))
+    job = counts.apply_readings(readings.stream, TrialTables.open(spark, folder), Store.scratch(spark, "counts"))
     return counts.current_counts(replay(job, readings))
 
 
@@ -69,7 +69,7 @@ STREAM_COUNT_UPSERTS_SQL = f"WITH {CORRECTED_COUNTS} SELECT * FROM corrected_cou
 
 def stream_responder_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the responder comparison current while readings arrive, and return the last one."""
-    readings, tables = _recorded(spark, folder, "count_feed"), TrialTables.from_folder(spark, folder)
+    readings, tables = _recorded(spark, folder, "count_feed"), TrialTables.open(spark, folder)
     job = counts.monitor_responders(readings.stream, tables, Store.scratch(spark, "monitor"))
     return replay(job, readings).read("responder_stats")
 
@@ -89,7 +89,7 @@ SELECT * FROM {adjusted("two_armed")}"""
 
 def stream_outlier_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alert on arriving readings that would give a stored sample an outlying share, and return all alerts."""
-    readings, tables = _recorded(spark, folder, "count_feed"), TrialTables.from_folder(spark, folder)
+    readings, tables = _recorded(spark, folder, "count_feed"), TrialTables.open(spark, folder)
     job = counts.alert_on_outliers(readings.stream, tables, Store.scratch(spark, "alerts"))
     return replay(job, readings).read("alerts")
 

@@ -19,7 +19,7 @@ from cohortspark.sources.tables import TrialTables, read_table, total_per_sample
 
 def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The violations of the schema's null, key, uniqueness and range rules."""
-    return audits.constraint_violations(TrialTables.from_folder(spark, folder))
+    return audits.constraint_violations(TrialTables.open(spark, folder))
 
 
 _KEYED_TABLES = [
@@ -47,7 +47,7 @@ UNION ALL SELECT 'cell_counts', 'primary_key', count(*) - count(DISTINCT (sample
 
 def foreign_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The rows whose ids lead nowhere, counted for each of the seven foreign keys."""
-    return audits.orphans(TrialTables.from_folder(spark, folder))
+    return audits.orphans(TrialTables.open(spark, folder))
 
 
 FOREIGN_KEY_AUDIT_SQL = " UNION ALL ".join(
@@ -66,7 +66,7 @@ _TREATED_SAMPLES = """
 
 def sql_with_parameters(spark: SparkSession, folder: str) -> DataFrame:
     """One statement of a caller, bound four ways. Values keep their case, and are never read as SQL."""
-    tables = TrialTables.from_folder(spark, folder)
+    tables = TrialTables.open(spark, folder)
     by_name, by_position = _TREATED_SAMPLES.format(":treatment", ":day"), _TREATED_SAMPLES.format("?", "?")
     calls = {
         "named": tables.sql(by_name, {"treatment": "miraclib", "day": 0}),
@@ -89,7 +89,7 @@ GROUP BY ALL"""
 
 def sample_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each sample's total cell count."""
-    return total_per_sample(read_table(spark, folder, "cell_counts"))
+    return total_per_sample(TrialTables.open(spark, folder)["cell_counts"])
 
 
 SAMPLE_TOTALS_SQL = "SELECT sample_id, sum(count)::BIGINT AS total_count FROM cell_counts GROUP BY ALL"
@@ -97,7 +97,7 @@ SAMPLE_TOTALS_SQL = "SELECT sample_id, sum(count)::BIGINT AS total_count FROM ce
 
 def sample_totals_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Write the totals, bring them up to date with the readings and then the withdrawals, and read them back."""
-    tables, totals = TrialTables.from_folder(spark, folder), StoredTotals(Store.scratch(spark, "totals"))
+    tables, totals = TrialTables.open(spark, folder), StoredTotals(Store.scratch(spark, "totals"))
     totals.rebuild(tables["cell_counts"])
     readings = resolve_readings(read_table(spark, folder, "count_feed"), tables)
     totals.apply_corrections(tables["cell_counts"], latest_readings(readings))
@@ -114,7 +114,7 @@ FROM corrected_counts WHERE sample_id NOT IN {_WITHDRAWN} GROUP BY ALL"""
 
 def sample_withdrawal(spark: SparkSession, folder: str) -> DataFrame:
     """Write samples and counts without the withdrawn samples, and read the remaining counts back."""
-    tables, requests = TrialTables.from_folder(spark, folder), read_table(spark, folder, "withdrawals")
+    tables, requests = TrialTables.open(spark, folder), read_table(spark, folder, "withdrawals")
     return withdraw_samples(tables, requests, Store.scratch(spark, "warehouse")).read("cell_counts")
 
 
@@ -123,7 +123,7 @@ SAMPLE_WITHDRAWAL_SQL = f"SELECT * FROM cell_counts WHERE sample_id NOT IN {_WIT
 
 def partitioned_count_store(spark: SparkSession, folder: str) -> DataFrame:
     """Store the counts by project, write the largest project once more, and sum up what the store then holds."""
-    tables, store = TrialTables.from_folder(spark, folder), ProjectCounts(Store.scratch(spark, "project-counts"))
+    tables, store = TrialTables.open(spark, folder), ProjectCounts(Store.scratch(spark, "project-counts"))
     store.replace_all(tables["cell_counts"], described_samples(tables, "project"))
     sizes = store.read_all().where("project IS NOT NULL").groupBy("project").count()
     if largest := sizes.orderBy(F.desc("count"), "project").first():
@@ -140,7 +140,7 @@ FROM cell_counts LEFT JOIN described USING (sample_id) GROUP BY ALL"""
 
 def wide_sheet_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the stored tables as a CSV sample sheet, and return its rows."""
-    return export_sheet(TrialTables.from_folder(spark, folder), Store.scratch(spark, "reports"))
+    return export_sheet(TrialTables.open(spark, folder), Store.scratch(spark, "reports"))
 
 
 WIDE_SHEET_EXPORT_SQL = f"""

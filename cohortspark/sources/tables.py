@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortspark.errors import MissingInputError
 from cohortspark.files import Location
 from cohortspark.schema import DELIVERIES, LOOKUPS, STORED_TABLES
-from cohortspark.sources.store import Snapshot
+from cohortspark.sources.store import Snapshot, Store
 
 TOTALS_VIEW = "view_sample_total"
 
@@ -36,9 +36,10 @@ class TrialTables:
         self._open_table = cache(open_table)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "TrialTables":
-        """Tables that lie in a folder as ``<name>.parquet``."""
-        return cls(spark, partial(read_table, spark, folder))
+    def open(cls, spark: SparkSession, folder: str) -> "TrialTables":
+        """The newest tables of the store in ``folder``, or else those that lie there as ``<name>.parquet``."""
+        snapshot = Store(spark, folder).snapshot()
+        return cls.from_snapshot(snapshot) if snapshot.version else cls(spark, partial(read_table, spark, folder))
 
     @classmethod
     def from_snapshot(cls, snapshot: Snapshot) -> "TrialTables":
