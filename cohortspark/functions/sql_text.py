@@ -1,6 +1,6 @@
 """Putting names and constants into Spark SQL expressions safely."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,8 +17,8 @@ def identifiers(names: Iterable[str]) -> str:
 
 
 def literal(text: str) -> str:
-    """A string constant."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string constant. ``${`` is escaped too, or Spark would substitute a setting for it."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def literals(texts: Iterable[str]) -> str:
@@ -31,6 +31,12 @@ def doubles(numbers: Iterable[float]) -> str:
     return f"array({', '.join(f'{float(number)!r}D' for number in numbers)})"
 
 
+def doubles_by_key(key: str, arrays: Mapping[int, Iterable[float]]) -> str:
+    """The array constant that belongs to a row's integer ``key``, such as a model's coefficients; else null."""
+    entries = ", ".join(f"{number:d}L, {doubles(values)}" for number, values in arrays.items())
+    return f"try_element_at(CAST(map({entries}) AS map<bigint, array<double>>), bigint({key}))"
+
+
 def dot(coefficients: str, terms: Iterable[str]) -> str:
     """The sum of the SQL ``terms``, each times its entry in the SQL array ``coefficients``."""
     return "(" + " + ".join(f"{coefficients}[{place}] * ({term})" for place, term in enumerate(terms)) + ")"

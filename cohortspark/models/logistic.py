@@ -12,12 +12,11 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, Row
 
-from cohortspark.functions.sql_text import columns, dot, doubles
+from cohortspark.functions.sql_text import columns, dot, doubles_by_key
 from cohortspark.models.moments import is_singular, symmetric_matrix, unpack
 
 _MAX_PASSES = 100
-# Newton's method squares its error, so the estimate after a step this small is good to about 1e-10.
-_LAST_STEP = 1e-5
+_LAST_STEP = 1e-8
 
 
 @dataclass(frozen=True)
@@ -95,17 +94,11 @@ def fit_logistic(
     return {key: search.fit for key, search in searches.items()}
 
 
-def per_model(model: str, numbers: Mapping[int, Sequence[float]]) -> str:
-    """SQL for the array of constants that belongs to a row's ``model``; null for any other model."""
-    entries = ", ".join(f"{key:d}L, {doubles(values)}" for key, values in numbers.items())
-    return f"try_element_at(CAST(map({entries}) AS map<bigint, array<double>>), bigint({model}))"
-
-
 def _likelihood_sums(
     rows: DataFrame, model: str, label: str, features: Sequence[str], searches: Mapping[int, _Newton]
 ) -> DataFrame:
     constants = {
-        name: per_model(model, {key: getattr(search, name) for key, search in searches.items()})
+        name: doubles_by_key(model, {key: getattr(search, name) for key, search in searches.items()})
         for name in ("beta", "centre", "scale")
     }
     standardised = {f"x{i}": f"({name} - centre[{i}]) / scale[{i}]" for i, name in enumerate(features)}

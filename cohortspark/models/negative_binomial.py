@@ -25,7 +25,8 @@ FEWEST_CLUSTERS_PER_ARM = 5
 MAX_GROUP_SITES = 1_000_000
 
 _MAX_PASSES = 60
-_SETTLED = 2e-3
+# A fit has settled when a pass moves its test statistic and, relative to a cluster's noise, its variances this little.
+_SETTLED_TEST, _SETTLED_VARIANCES = 2e-3, 1e-2
 _VARIANCE_RANGE = (1e-8, 100.0)
 _EXPOSURE_CLASSES_PER_DOUBLING = 4
 _SITE_SUMS = (
@@ -36,8 +37,10 @@ _SITE_SUMS = (
     "treated_information",
     "cluster_squares",
     "cluster_freedom",
+    "cluster_overlap",
     "residual_squares",
     "residual_freedom",
+    "residual_overlap",
 )
 _RESULT = (
     "group bigint, n_rows bigint, n_clusters bigint, n_sites bigint, intercept double, effect double, "
@@ -118,6 +121,7 @@ class _Fit:
         self._beta = np.array([np.log(mean_rate) if self.is_running else 0.0, 0.0])
         self._site_effects = np.zeros(len(sites))
         self._dispersion, self._var_site, self._var_cluster = 0.1, 0.05, 0.1
+        self._last_pull, self._gain = np.zeros(3), np.ones(3)
         self._se, self._has_settled = np.inf, False
 
     def parameters(self) -> pd.DataFrame:
@@ -136,23 +140,35 @@ class _Fit:
         self._beta = self._beta + step.clip(-1, 1)
         self._site_effects = self._site_effects + ((site_score - links @ step) / site_precision).clip(-1, 1)
 
-        before = np.array([self._dispersion, self._var_site, self._var_cluster])
-        after = np.clip(
-            [
-                self._dispersion * sums.residual_squares.sum() / sums.residual_freedom.sum(),
-                np.square(self._site_effects).sum() / (links[:, 0] / site_precision).sum(),
-                sums.cluster_squares.sum() / sums.cluster_freedom.sum(),
-            ],
-            *_VARIANCE_RANGE,
+        # What a site effect could explain as well is no freedom of its clusters or rows.
+        squares = sums.residual_squares.sum(), np.square(self._site_effects).sum(), sums.cluster_squares.sum()
+        expected = (
+            (sums.residual_freedom - sums.residual_overlap / site_precision).sum(),
+            (links[:, 0] / site_precision).sum() * self._var_site,
+            (sums.cluster_freedom - sums.cluster_overlap / site_precision).sum() * self._var_cluster,
         )
-        self._dispersion, self._var_site, self._var_cluster = after
+        before, after = self._update_variances(np.divide(squares, expected))
 
         earlier_se, self._se = self._se, np.sqrt(covariance[1, 1])
         cluster_noise = self._sites.n_clusters.sum() / links[:, 0].sum()
-        moves = [step[1] / self._se, earlier_se / self._se - 1, *((after - before) / cluster_noise)]
-        self._has_settled = np.abs(moves).max() < _SETTLED
+        test_moved = max(abs(step[1]), abs(earlier_se - self._se)) / self._se
+        variances_moved = np.abs(after - before).max() / cluster_noise
+        self._has_settled = test_moved < _SETTLED_TEST and variances_moved < _SETTLED_VARIANCES
         self.is_running = not self._has_settled
 
+    def _update_variances(self, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Scale each variance by its observed over expected squares, and return them before and after.
+
+        Near zero these steps only creep, so they are lengthened for as long as they keep their direction.
+        """
+        pull = np.log(np.maximum(ratios, 1e-3))
+        self._gain = np.where(pull * self._last_pull > 0, 1.5 * self._gain, 1)
+        self._last_pull = pull
+        before = np.array([self._dispersion, self._var_site, self._var_cluster])
+        after = np.clip(before * np.exp(np.clip(self._gain * pull, -1.5, 1.5)), *_VARIANCE_RANGE)
+        self._dispersion, self._var_site, self._var_cluster = after
+        return before, after
+
     def summary(self) -> tuple:
         estimates = [*self._beta, self._se, self._dispersion, self._var_site, self._var_cluster]
         sizes = self._sites.n_rows.sum(), self._sites.n_clusters.sum(), len(self._sites)
@@ -200,7 +216,9 @@ def _solve_clusters(cells: pa.ListArray, parameters: pd.DataFrame) -> pd.DataFra
         treated_information * (1 - treated_information / precision),
         np.square(effects),
         information / precision,
+        np.square(information / precision) * prior_precision,
         per_cluster(overdispersed * n * (np.square(rate - mean) + scatter) / (mean * noise)),
         per_cluster(overdispersed * (n - weight / precision[owner])),
+        per_cluster(overdispersed * weight) * np.square(prior_precision / precision),
     )
     return pd.DataFrame(dict(zip(_SITE_SUMS, sums)), index=parameters.index)

@@ -50,7 +50,7 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def k_means(
-    rows: DataFrame, features: Sequence[str], k: int, *, starts: int = 20, max_passes: int = 100, seed: int = 0
+    rows: DataFrame, features: Sequence[str], k: int, *, starts: int = 40, max_passes: int = 100, seed: int = 0
 ) -> Clusters:
     """Divide the rows into ``k`` clusters, or into one per distinct point if there are fewer."""
     points = materialize(rows.groupBy(*features).agg(*columns(weight="double(count(*))")))
@@ -58,7 +58,10 @@ def k_means(
     if len(sample) == 0:
         return Clusters(features, sample, sample, weights)
     generator = np.random.default_rng(seed)
-    tries = [_fit_sample(sample, weights, min(k, len(sample)), generator) for _ in range(starts)]
+    tries = [
+        _settle(sample, weights, _draw_seeds(sample, weights, k, generator, spread_out=start % 2 == 0))
+        for start in range(starts)
+    ]
     seeds = min(tries, key=lambda centres: weights @ squared_distances(sample, centres).min(axis=1))
 
     clusters, _ = _assign_all(points, features, seeds, seeds)
@@ -87,14 +90,21 @@ def _coreset(points: DataFrame, features: Sequence[str], seed: int) -> tuple[np.
     return table[:, :-1], table[:, -1]
 
 
-def _fit_sample(points: np.ndarray, weights: np.ndarray, k: int, generator: np.random.Generator) -> np.ndarray:
-    """Weighted k-means++ seeding and Lloyd steps on the coreset."""
+def _draw_seeds(
+    points: np.ndarray, weights: np.ndarray, k: int, generator: np.random.Generator, spread_out: bool
+) -> np.ndarray:
+    """Distinct seeds. Spreading them out (k-means++) finds small remote clusters, but outliers mislead it."""
     chosen, gaps = [], np.full(len(points), np.inf)
-    for _ in range(k):
-        odds = weights * gaps if chosen else weights
+    while len(chosen) < k and gaps.any():
+        odds = weights * (gaps if chosen and spread_out else gaps > 0)
         chosen.append(points[generator.choice(len(points), p=odds / odds.sum())])
         gaps = np.minimum(gaps, np.square(points - chosen[-1]).sum(axis=1))
-    centres, labels = np.array(chosen), None
+    return np.array(chosen)
+
+
+def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Lloyd's steps on the coreset."""
+    labels, k = None, len(centres)
     for _ in range(100):
         previous, labels = labels, squared_distances(points, centres).argmin(axis=1)
         sizes, sums = _totals(points, weights, labels, k)

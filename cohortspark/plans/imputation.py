@@ -1,15 +1,14 @@
 """Estimating a missing core count from the other four. A gap would inflate all of a sample's other shares.
 
 The model regresses a log count on the other four logs, with slopes shared by all sample types and a level for
-each type. Subjects are dealt to folds by hash, and a fold is predicted from the other folds alone. One
-aggregation gives the sums for all populations and folds, since a fold's training set is the sum of the others.
+each type. Subjects are dealt to folds by hash, and a fold is predicted from the other folds alone. All five
+regressions rest on the same cross products, so one aggregation fits every population and fold.
 """
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from cohortspark.functions.sql_text import columns, dot
-from cohortspark.models.logistic import per_model
+from cohortspark.functions.sql_text import columns, dot, doubles_by_key
 from cohortspark.models.moments import unpack
 from cohortspark.operators.joins import join_many_to_one
 from cohortspark.plans.cohorts import samples_of
@@ -20,89 +19,78 @@ from cohortspark.sources.tables import TrialTables
 
 _AXES = range(len(CORE_POPULATIONS))
 _PAIRS = [(i, j) for i in _AXES for j in _AXES if i <= j]
-# A type's level is drawn towards the overall one as if by this many more samples.
-_PRIOR_SAMPLES = 3
+# A type's level is drawn towards the overall one as if by this much more weight.
+_PRIOR_WEIGHT = 5
 _RIDGE = 1e-3
+_SMALLEST_ERROR = 0.1
 
 
-def impute_core_counts(tables: TrialTables, n_folds: int = 10) -> DataFrame:
+def impute_core_counts(tables: TrialTables, n_folds: int = 5) -> DataFrame:
     """For each sample and core population whose other four counts are positive: ``observed`` and ``predicted``.
 
     No prediction has seen a sample of its own subject, so the rows with an observed count show the true error.
+    The fit is made twice; the second weighs each sample by how well the first explained it, so that mistyped
+    counts do not bend the model.
     """
-    samples = materialize(
-        wide_counts(tables)
-        .join(samples_of(tables), "sample_id")
-        .selectExpr(
-            "sample",
-            "xxhash64(sample_type_id) AS kind",
-            f"pmod(xxhash64(subject_id), {n_folds:d}) AS fold",
-            *CORE_POPULATIONS,
-        )
-    ).selectExpr("*", *(f"ln({name}) AS x{i}" for i, name in enumerate(CORE_POPULATIONS)))
-
-    training = materialize(_training_sums(samples, n_folds))
-    overall_means, slopes = _fit(training, n_folds)
-    overall = per_model("fold", overall_means)
-    shrunk = ", ".join(f"(s{i} + {_PRIOR_SAMPLES} * overall[{i}]) / (n + {_PRIOR_SAMPLES})" for i in _AXES)
-    levels = training.selectExpr("*", f"{overall} AS overall").selectExpr("kind", "fold", f"array({shrunk}) AS own")
+    folded = wide_counts(tables).join(samples_of(tables), "sample_id").selectExpr(
+        "sample", "xxhash64(sample_type_id) AS kind", f"pmod(xxhash64(subject_id), {n_folds:d}) AS fold", *CORE_POPULATIONS
+    )
+    logs = {f"x{i}": f"ln({name})" for i, name in enumerate(CORE_POPULATIONS)}
+    samples = materialize(folded).select("*", *columns(**logs))
 
-    def estimate(target: int) -> str:
-        others = [f"x{i} - level[{i}]" for i in _AXES if i != target]
-        return f"exp(level[{target}] + {dot(f'slopes{target}', others)})"
+    other_folds = f"explode(array_remove(sequence(0L, {n_folds - 1:d}L), fold)) AS fold"
+    training = samples.dropna(subset=list(logs)).selectExpr("kind", *logs, other_folds)
+    rough = _Regressions(training.selectExpr("*", "1D AS weight"), n_folds)
+    mean_error = f"({' + '.join(f'abs(x{i} - fitted{i})' for i in _AXES)}) / {len(_AXES)}"
+    weighted = rough.apply(training).selectExpr("*", f"1 / greatest({mean_error}, {_SMALLEST_ERROR}D) AS weight")
 
-    cells = ", ".join(f"'{name}', {name}, {estimate(i)}" for i, name in enumerate(CORE_POPULATIONS))
+    cells = ", ".join(f"'{name}', {name}, exp(fitted{i})" for i, name in enumerate(CORE_POPULATIONS))
     return (
-        join_many_to_one(samples, levels, ["kind", "fold"], "left", spread_by="sample")
-        .selectExpr(
-            "*",
-            f"coalesce(own, {overall}) AS level",
-            *(f"{per_model('fold', slopes[i])} AS slopes{i}" for i in _AXES),
-        )
+        _Regressions(weighted, n_folds)
+        .apply(samples)
         .selectExpr("sample", f"stack({len(_AXES)}, {cells}) AS (population, observed, predicted)")
         .where("predicted IS NOT NULL")
     )
 
 
-def _training_sums(samples: DataFrame, n_folds: int) -> DataFrame:
-    """Per sample type and fold, the sums and cross products of the complete samples *outside* that fold."""
-    sums = {
-        "n": "count(*)",
-        **{f"s{i}": f"sum(x{i})" for i in _AXES},
-        **{f"s{i}_{j}": f"sum(x{i} * x{j})" for i, j in _PAIRS},
-    }
-    return (
-        samples.dropna(subset=[f"x{i}" for i in _AXES])
-        .groupBy("kind", *columns(source="fold"))
-        .agg(*columns(**sums))
-        .selectExpr("*", f"explode(sequence(0L, {n_folds - 1:d}L)) AS fold")
-        .where("fold != source")
-        .groupBy("kind", "fold")
-        .agg(*columns(**{name: f"sum({name})" for name in sums}))
-    )
-
-
-def _fit(training: DataFrame, n_folds: int) -> tuple[dict[int, list[float]], list[dict[int, np.ndarray]]]:
-    """Each fold's overall mean logs, and for each target population each fold's slopes.
-
-    The ridge pulls the slopes towards equal weights, so that with nothing to learn from the estimate is the
-    geometric mean of the other counts.
-    """
-    pooled = training.groupBy("fold").agg(
-        *columns(
-            means=f"array({', '.join(f'sum(s{i}) / sum(n)' for i in _AXES)})",
-            scatter=f"array({', '.join(f'sum(s{i}_{j} - s{i} * s{j} / n)' for i, j in _PAIRS)})",
+class _Regressions:
+    """Every fold's weighted regressions, from rows that each name a ``fold`` that may learn from them."""
+
+    def __init__(self, training: DataFrame, n_folds: int):
+        sums = {
+            "n": "sum(weight)",
+            **{f"s{i}": f"sum(weight * x{i})" for i in _AXES},
+            **{f"s{i}_{j}": f"sum(weight * x{i} * x{j})" for i, j in _PAIRS},
+        }
+        self._by_kind = materialize(training.groupBy("kind", "fold").agg(*columns(**sums)))
+        pooled = self._by_kind.groupBy("fold").agg(
+            *columns(
+                means=f"array({', '.join(f'sum(s{i}) / sum(n)' for i in _AXES)})",
+                scatter=f"array({', '.join(f'sum(s{i}_{j} - s{i} * s{j} / n)' for i, j in _PAIRS)})",
+            )
+        )
+        self._means = dict.fromkeys(range(n_folds), np.zeros(len(_AXES)))
+        self._scatter = dict.fromkeys(range(n_folds), np.zeros((len(_AXES), len(_AXES))))
+        for fold, means, scatter in pooled.collect():
+            self._means[fold], self._scatter[fold] = means, unpack(scatter)
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add ``fitted<i>``, the estimate of each log count ``x<i>`` by the model of the row's fold."""
+        constants = {"overall": doubles_by_key("fold", self._means)}
+        levels, fitted = {}, {}
+        for i in _AXES:
+            constants[f"slopes{i}"] = doubles_by_key("fold", {fold: self._slopes(fold, i) for fold in self._scatter})
+            levels[f"level{i}"] = f"coalesce((s{i} + {_PRIOR_WEIGHT} * overall[{i}]) / (n + {_PRIOR_WEIGHT}), overall[{i}])"
+            fitted[f"fitted{i}"] = f"level{i} + " + dot(f"slopes{i}", (f"x{j} - level{j}" for j in _AXES if j != i))
+        return (
+            join_many_to_one(rows, self._by_kind, ["kind", "fold"], "left", spread_by="x0")
+            .select("*", *columns(**constants))
+            .select("*", *columns(**levels))
+            .select(*rows.columns, *columns(**fitted))
         )
-    )
-    moments = dict.fromkeys(range(n_folds), ([0.0] * len(_AXES), [0.0] * len(_PAIRS)))
-    moments.update((fold, (means, scatter)) for fold, means, scatter in pooled.collect())
 
-    def slopes(scatter: np.ndarray, target: int) -> np.ndarray:
-        others = np.delete(_AXES, target)
+    def _slopes(self, fold: int, target: int) -> np.ndarray:
+        """The ridge pulls towards equal slopes: with nothing to learn from, the estimate is the geometric mean."""
+        scatter, others = self._scatter[fold], np.delete(_AXES, target)
         penalised = scatter[np.ix_(others, others)] + _RIDGE * np.eye(len(others))
         return np.linalg.lstsq(penalised, scatter[others, target] + _RIDGE / len(others))[0]
-
-    return (
-        {fold: means for fold, (means, _) in moments.items()},
-        [{fold: slopes(unpack(scatter), target) for fold, (_, scatter) in moments.items()} for target in _AXES],
-    )

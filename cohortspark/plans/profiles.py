@@ -11,9 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.functions.sql_text import columns, dot, doubles
+from cohortspark.functions.sql_text import columns, dot, doubles, doubles_by_key
 from cohortspark.models.embedding import embed
-from cohortspark.models.logistic import per_model
 from cohortspark.models.moments import is_singular, symmetric_matrix, unpack
 from cohortspark.operators.clustering import k_means, squared_distance
 from cohortspark.operators.deduplicate import first_per_key
@@ -74,7 +73,7 @@ def cluster_profiles(tables: TrialTables, k: int = 4) -> Fitted:
     means = dict(enumerate(clusters.means, start=1))
     members = (
         rows.withColumn("cluster_no", clusters.membership() + 1)
-        .selectExpr("*", f"{per_model('cluster_no', means)} AS centre")
+        .selectExpr("*", f"{doubles_by_key('cluster_no', means)} AS centre")
         .selectExpr("sample", "cluster_no", f"sqrt({squared_distance(CORE_POPULATIONS, 'centre')}) AS distance")
     )
     described = [(number, int(size), *mean) for (number, mean), size in zip(means.items(), clusters.sizes)]

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.distributions import two_sided_normal_tail
-from cohortspark.functions.sql_text import columns, dot
-from cohortspark.models.logistic import fit_logistic, per_model
+from cohortspark.functions.sql_text import columns, dot, doubles, doubles_by_key
+from cohortspark.models.logistic import fit_logistic
 from cohortspark.models.negative_binomial import fit_negative_binomial
 from cohortspark.models.random_intercept import fit_random_intercept
 from cohortspark.operators.deduplicate import first_per_key
@@ -141,7 +141,7 @@ def cross_validate_classifier(tables: TrialTables, cohort: Cohort = DEFAULT_COHO
     fits = fit_logistic(training.where("model != fold"), "model", "label = 1", CORE_POPULATIONS, ridge=_CLASSIFIER_RIDGE)
     learned = {model: fit.coefficients for model, fit in fits.items() if fit.coefficients is not None}
 
-    scores = subjects.selectExpr("*", f"{per_model('fold', learned)} AS coefficients").selectExpr(
+    scores = subjects.selectExpr("*", f"{doubles_by_key('fold', learned)} AS coefficients").selectExpr(
         "subject", "project", "label", "fold", f"{_probability('coefficients')} AS probability"
     )
     final = zip(_CLASSIFIER_TERMS, learned.get(n_folds, [0.0] * len(_CLASSIFIER_TERMS)))
@@ -163,5 +163,5 @@ def held_out_quality(scores: DataFrame) -> DataFrame:
 def predict_response(tables: TrialTables, samples: DataFrame, model: DataFrame) -> DataFrame:
     """Add the ``probability`` of response, by a saved model, to those of the samples that have a profile."""
     saved = dict(model.select("term", "coefficient").collect())
-    coefficients = per_model("0", {0: [saved[term] for term in _CLASSIFIER_TERMS]})
+    coefficients = doubles(saved[term] for term in _CLASSIFIER_TERMS)
     return profiles(tables, samples).select(*samples.columns, *columns(probability=_probability(coefficients)))

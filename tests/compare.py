@@ -4,9 +4,13 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from cohortspark.queries.shared_sql import CORE_COUNTS, SHARES
+from cohortspark.schema import CORE_POPULATIONS
+
 _P_VALUES = ("p_value", "p_adj", "p_adj_all")
 
 
@@ -46,3 +50,17 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 def sorted_rows(frame: DataFrame) -> list[tuple]:
     """A small result as plain tuples in ascending order, nulls first."""
     return rows_of(frame.orderBy(*frame.columns))
+
+
+def trial_frame(folder: str, select: str) -> pd.DataFrame:
+    """Run a DuckDB ``SELECT`` that may use the shared table expressions for shares and core counts."""
+    return open_duckdb(folder).sql(f"WITH {SHARES}, {CORE_COUNTS} {select}").df()
+
+
+def profile_frame(folder: str) -> pd.DataFrame:
+    """The described samples that have a profile, in id order, with it in place of their core counts."""
+    core = list(CORE_POPULATIONS)
+    samples = trial_frame(folder, "FROM core_counts JOIN described USING (sample_id) ORDER BY sample_id")
+    samples = samples[(samples[core].astype(float) > 0).all(axis=1)]
+    logs = np.log(samples[core].astype(float))
+    return samples.assign(**logs.sub(logs.mean(axis=1), axis=0))

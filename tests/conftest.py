@@ -5,9 +5,12 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from cohortspark.jobs.load import Load, load_sheet
 from cohortspark.session import build_session
+from cohortspark.sources.sheet_csv import read_sheet
+from cohortspark.sources.store import Store
 from tests import trials
 
 pytest.register_assert_rewrite("tests.compare")
@@ -55,3 +58,27 @@ def awkward_trial(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_trial(tmp_path_factory: pytest.TempPathFactory) -> str:
     return trials.write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["medium_trial", "awkward_trial"])
+def trial_run(request: pytest.FixtureRequest, spark: SparkSession) -> tuple[SparkSession, str]:
+    """A session and a folder: an ordinary trial as it is, and the awkward one down the paths of large data."""
+    session = trials.crowded_session(spark) if request.param == "awkward_trial" else spark
+    return session, request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def hand_sheet_path(tmp_path_factory: pytest.TempPathFactory) -> str:
+    path = tmp_path_factory.mktemp("hand") / "sheet.csv"
+    path.write_text(trials.HAND_WORKED_SHEET)
+    return str(path)
+
+
+@pytest.fixture(scope="session")
+def hand_sheet(spark: SparkSession, hand_sheet_path: str) -> DataFrame:
+    return read_sheet(spark, hand_sheet_path)
+
+
+@pytest.fixture(scope="session")
+def hand_load(spark: SparkSession, hand_sheet: DataFrame, tmp_path_factory: pytest.TempPathFactory) -> Load:
+    return load_sheet(hand_sheet, Store(spark, tmp_path_factory.mktemp("warehouse")))
