@@ -35,18 +35,33 @@ WHITE_SPACE = "".join(
     )
 )
 
-_PLAIN_INTEGER = literal(r"^[+-]?[0-9]{1,15}(\.0*)?\z")
+_PLAIN_INTEGER = literal(r"^-?[0-9]{1,15}+\z")
 _DECIMAL_NUMBER = literal(r"^[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z")
 
 
+def is_missing(field: str) -> str:
+    """Whether a field is null, empty or a missing token."""
+    return f"({field} IS NULL OR {field} IN ('', {literals(MISSING_TOKENS)}))"
+
+
 def missing_to_null(field: str) -> str:
-    """Null for an empty field or a missing token, otherwise the field unchanged."""
-    return f"IF({field} IN ('', {literals(MISSING_TOKENS)}), NULL, {field})"
+    """Null for a missing field, otherwise the field unchanged."""
+    return f"IF({is_missing(field)}, NULL, {field})"
 
 
 def strip(text: str) -> str:
-    """The text without white space at either end. Spark's plain ``trim`` removes only the ASCII space."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    """The text without white space at either end. Spark's plain ``trim`` removes only the ASCII space.
+
+    Trimming by a list of characters is slow, so text that starts and ends with visible ASCII skips it.
+    """
+    last = f"substring({text}, -1)"
+    is_bare = f"{text} >= '!' AND {text} <= '~' AND {last} >= '!' AND {last} <= '~'"
+    return f"IF({is_bare}, {text}, btrim({text}, {literal(WHITE_SPACE)}))"
+
+
+def clean_text(field: str) -> str:
+    """Null for an empty field or a missing token, otherwise the stripped text. A padded token is text."""
+    return f"IF({is_missing(field)}, NULL, {strip(field)})"
 
 
 def sex_letter(text: str) -> str:
@@ -54,19 +69,19 @@ def sex_letter(text: str) -> str:
     return f"IF({text} = '', NULL, substring(upper({text}), 1, 1))"
 
 
-def whole_number(text: str) -> str:
-    """Read stripped text as a double: null for junk, NaN for a fraction or a size of 10^15 or more.
+def whole_number(field: str) -> str:
+    """Read a field as a double: null if it is no number, NaN for a fraction or a size of 10^15 or more.
 
     Whole numbers below 10^15 are exact as doubles. Whether a number is whole is decided on its digits,
-    because a double cannot tell ``3.00000000000000000001`` from 3, or ``1e-400`` from 0.
+    because a double cannot tell ``3.00000000000000000001`` from 3, or ``1e-400`` from 0. That rare case is
+    written as a lambda, which Spark does not inline: a sheet's generated code would outgrow the JIT compiler.
     """
-    digits = f"translate(regexp_extract({text}, '^[^eE]*', 0), '+-.', '')"
+    digits = "translate(regexp_extract(_text, '^[^eE]*', 0), '+-.', '')"
     significant = f"length(trim(TRAILING '0' FROM {digits}))"
-    before_point = f"length(regexp_extract({text}, '^[+-]?([0-9]*)', 1))"
-    exponent = f"double(regexp_extract(concat({text}, 'e0'), '[eE]([^e]*)', 1))"
+    before_point = "length(regexp_extract(_text, '^[+-]?([0-9]*)', 1))"
+    exponent = "double(regexp_extract(concat(_text, 'e0'), '[eE]([^e]*)', 1))"
+    is_good = f"{significant} <= greatest({before_point} + {exponent}, 0) AND abs(double(_text)) < 1e15"
+    in_full = f"IF(_text RLIKE {_DECIMAL_NUMBER}, IF({is_good}, double(_text), double('NaN')), NULL)"
     return f"""
-        CASE WHEN {text} RLIKE {_PLAIN_INTEGER} THEN double({text})
-             WHEN {text} RLIKE {_DECIMAL_NUMBER} THEN
-                 IF({significant} <= greatest({before_point} + {exponent}, 0) AND abs(double({text})) < 1e15,
-                    double({text}), double('NaN'))
-        END"""
+        IF({field} RLIKE {_PLAIN_INTEGER}, double(bigint({field})),
+           transform(array({strip(field)}), _text -> {in_full})[0])"""

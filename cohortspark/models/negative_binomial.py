@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortspark.functions.sql_text import columns
-from cohortspark.operators.joins import spread
+from cohortspark.operators.partitions import spread
 from cohortspark.scratch import materialize
 from cohortspark.session import small_frame
 

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.sql_text import columns, identifier, identifiers
-from cohortspark.operators.joins import join_null_safe, spread
+from cohortspark.operators.joins import join_null_safe
+from cohortspark.operators.partitions import spread
 from cohortspark.operators.ordered import SortedGroups
 from cohortspark.operators.quantiles import quantile_of
 from cohortspark.operators.rank_tests import Arms, arm_values
@@ -48,12 +49,8 @@ def median_difference_interval(
     cells = cells.selectExpr("*", f"xxhash64({seed:d}, {identifier(cluster)}) AS lot")
     ordered = SortedGroups.of(cells, [*groups, "is_yes"], ["value", cluster], slice_rows=_BLOCK_ROWS)
 
-    arm_medians = (
-        ordered.running("sum", n="copies")
-        .frame()
-        .groupBy(*groups, "is_yes")
-        .agg(*columns(median=quantile_of("value", "n", 0.5)))
-    )
+    middles = ordered.counted_around([0.5], weight="copies")
+    arm_medians = middles.groupBy(*groups, "is_yes").agg(*columns(median=quantile_of("value", "n", 0.5)))
     sizes = (
         ordered.frame()
         .groupBy(*groups, cluster)

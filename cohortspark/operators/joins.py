@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.sql_text import identifier, identifiers
+from cohortspark.operators.partitions import estimated_bytes
 from cohortspark.session import task_rows
 
 MAX_SALTED_KEYS = 10_000
@@ -20,11 +21,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, frames)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows to all shuffle partitions. For few rows that take much work, which Spark would coalesce."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join in which null keys match each other."""
     twins = {key: f"_right_{position}" for position, key in enumerate(keys)}
@@ -36,7 +32,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate for ``frame`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(frame) <= limit
 
 
 def join_many_to_one(

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.sql_text import columns
-from cohortspark.operators.joins import join_many_to_one, spread
+from cohortspark.operators.joins import join_many_to_one
+from cohortspark.operators.partitions import spread
 from cohortspark.scratch import materialize, materialize_counted
 from cohortspark.session import task_rows
 

@@ -8,7 +8,7 @@ only the balance: results are exact.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
 
@@ -64,9 +64,25 @@ class SortedGroups:
         ``<name>_overall`` the whole group. Spark never computes the ones that go unused.
         """
         if self.has_cuts:
-            return replace(self, rows=self._running_across_slices(function, terms))
+            return replace(self, rows=self._running_across_slices(self.rows, function, terms))
         return replace(self, rows=self.rows.selectExpr("*", *self._windows(function, terms, self.groups)))
 
+    def counted_around(self, fractions: Iterable[float], weight: str = "1") -> DataFrame:
+        """Like ``running("sum", n=weight).frame()``, but only for the slices that hold the given quantiles.
+
+        The slices' totals tell which those are, so nearly all of a large group is never shuffled or sorted.
+        """
+        if not self.has_cuts:
+            return self.running("sum", n=weight).frame()
+        holds_one = " OR ".join(
+            f"(_n_group - 1) * {float(fraction)}D - coalesce(_n_earlier, 0) BETWEEN -1 AND _n_slice"
+            for fraction in fractions
+        )
+        slice_keys, terms = [*self.groups, "_slice"], {"n": weight}
+        needless = self._slice_totals("sum", terms).select(*slice_keys, *columns(_needless=f"NOT ({holds_one})"))
+        needed = join_null_safe(self.rows, F.broadcast(needless), slice_keys, "left").where("_needless IS NOT TRUE")
+        return self._running_across_slices(needed, "sum", terms).drop("_needless", *_HELPER_COLUMNS)
+
     def frame(self) -> DataFrame:
         """The rows without the columns that slicing added."""
         return self.rows.drop(*_HELPER_COLUMNS)
@@ -93,30 +109,32 @@ class SortedGroups:
             for extent, window in extents.items()
         ]
 
-    def _running_across_slices(self, function: str, terms: dict[str, str]) -> DataFrame:
-        slice_keys = [*self.groups, "_slice"]
+    def _slice_totals(self, function: str, terms: dict[str, str]) -> DataFrame:
+        """Each term over a ``_slice``, over the ``_earlier`` ones and over the ``_group``, for groups with cuts."""
         by_group = f"PARTITION BY {identifiers(self.groups)}"
         earlier = f"{by_group} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        per_slice, carried, combined = {}, {}, {}
+        per_slice, carried = {}, {}
         for name, term in terms.items():
             per_slice[f"_{name}_slice"] = f"{function}({term})"
             carried[f"_{name}_earlier"] = f"{function}(_{name}_slice) OVER ({earlier})"
             carried[f"_{name}_group"] = f"{function}(_{name}_slice) OVER ({by_group})"
+        totals = self.rows.where("_is_cut").groupBy(*self.groups, "_slice").agg(*columns(**per_slice))
+        return totals.select("*", *columns(**carried))
+
+    def _running_across_slices(self, rows: DataFrame, function: str, terms: dict[str, str]) -> DataFrame:
+        combined = {}
+        for name in terms:
             in_slice = f"IF(_on_cut, _{name}_slice, {name}_so_far)"
             combined[f"{name}_so_far"] = _COMBINE[function].format(f"_{name}_earlier", in_slice)
             combined[f"{name}_tied"] = f"IF(_on_cut, _{name}_slice, {name}_tied)"
             combined[f"{name}_overall"] = f"IF(_is_cut, _{name}_group, {name}_overall)"
 
-        totals = self.rows.where("_is_cut").groupBy(*slice_keys).agg(*columns(**per_slice))
-        totals = totals.select("*", *columns(**carried))
+        slice_keys = [*self.groups, "_slice"]
         # Rows on a cut take their results from the slice totals, so they may scatter over many windows.
-        local = self.rows.selectExpr("*", "IF(_on_cut, spark_partition_id(), 0) AS _scatter")
+        local = rows.selectExpr("*", "IF(_on_cut, spark_partition_id(), 0) AS _scatter")
         local = local.selectExpr("*", *self._windows(function, terms, [*slice_keys, "_scatter"]))
-        return (
-            join_null_safe(local, F.broadcast(totals), slice_keys, "left")
-            .withColumns({name: F.expr(sql) for name, sql in combined.items()})
-            .drop("_scatter", *per_slice, *carried)
-        )
+        joined = join_null_safe(local, F.broadcast(self._slice_totals(function, terms)), slice_keys, "left")
+        return joined.select(*rows.columns, *columns(**combined))
 
 
 def _slice_large_groups(

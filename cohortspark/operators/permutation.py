@@ -14,7 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from cohortspark.functions.sql_text import columns, identifiers
-from cohortspark.operators.joins import join_null_safe, spread
+from cohortspark.operators.joins import join_null_safe
+from cohortspark.operators.partitions import spread
 from cohortspark.operators.ordered import SortedGroups
 from cohortspark.operators.rank_tests import Arms, arm_values
 from cohortspark.scratch import materialize

@@ -40,8 +40,8 @@ def quantile_of(value: str, counter: str, fraction: float) -> str:
 def _summarise(
     ordered: SortedGroups, groups: Sequence[str], value: str, fractions: Mapping[str, float]
 ) -> DataFrame:
-    wanted = {name: quantile_of(value, "_n", fraction) for name, fraction in fractions.items()}
-    return ordered.running("sum", _n="1").frame().groupBy(*groups).agg(*columns(n="count(*)", **wanted))
+    wanted = {name: quantile_of(value, "n", fraction) for name, fraction in fractions.items()}
+    return ordered.counted_around(fractions.values()).groupBy(*groups).agg(*columns(n="max(n_overall)", **wanted))
 
 
 def exact_quantiles(

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortspark.functions.sql_text import columns, identifier
-from cohortspark.operators.joins import join_many_to_one, spread
+from cohortspark.operators.joins import join_many_to_one
+from cohortspark.operators.partitions import spread
 from cohortspark.operators.ordered import SortedGroups
 from cohortspark.operators.rank_tests import Arms, arm_values
 from cohortspark.scratch import materialize

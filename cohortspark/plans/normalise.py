@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.functions.cleaning import missing_to_null, strip, whole_number
+from cohortspark.functions.cleaning import clean_text, whole_number
 from cohortspark.functions.sql_text import columns, identifier, literal
 from cohortspark.operators.deduplicate import first_per_key, last_value
 from cohortspark.operators.joins import join_many_to_one, union_all
@@ -197,10 +197,12 @@ def counts_of_any_panel(files: SheetFiles, tables: TrialTables) -> DataFrame:
     Every column named like a stored population is a count column, so a new population needs only a lookup row.
     """
     cells = files.cells().withColumnRenamed("column_name", "population")
-    cleaned = cells.join(tables.names("population"), "population", "left_semi").withColumns(
-        {name: F.expr(strip(missing_to_null(name))) for name in ("sample", "field")}
+    counts = cells.join(tables.names("population"), "population", "left_semi").select(
+        "file_id",
+        "record_no",
+        "population",
+        *columns(sample=clean_text("sample"), count=f"bigint(nanvl({whole_number('field')}, NULL))"),
     )
-    counts = cleaned.selectExpr("*", f"bigint(nanvl({whole_number('field')}, NULL)) AS count")
     return (
         counts.where("sample != '' AND count >= 0")
         .groupBy("sample", "population")

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.errors import MissingColumnsError, SheetRefusedError
-from cohortspark.functions.cleaning import missing_to_null, sex_letter, strip, whole_number
+from cohortspark.functions.cleaning import clean_text, sex_letter, whole_number
 from cohortspark.functions.sql_text import columns, identifier, identifiers
 from cohortspark.operators.deduplicate import first_per_key
 from cohortspark.operators.joins import join_many_to_one
+from cohortspark.operators.partitions import use_all_cores
 from cohortspark.schema import (
     CATEGORY_COLUMNS,
     CORE_PANEL,
@@ -66,29 +67,16 @@ def clean(sheet: DataFrame, panel: Panel = CORE_PANEL, keep: Sequence[str] = ("r
     numbers integers. Junk in a number column reads as null; so does a fraction or a huge number, but that
     also sets ``bad_number``, because somebody meant a value there.
     """
-    numbers = number_columns(panel)
-
-    def step(rows: DataFrame, changes: dict[str, str], *added: str) -> DataFrame:
-        rewritten = (f"{changes.get(name, identifier(name))} AS {identifier(name)}" for name in rows.columns)
-        return rows.selectExpr(*rewritten, *added)
-
-    stripped = step(
-        conform(sheet, panel, keep),
-        {name: strip(missing_to_null(identifier(name))) for name in sheet_columns(panel)},
-    )
-    parsed = step(
-        stripped,
-        {
-            "sex": sex_letter("sex"),
-            **{name: f"lower({name})" for name in CATEGORY_COLUMNS},
-            **{name: whole_number(identifier(name)) for name in numbers},
-        },
-    )
-    return step(
-        parsed,
-        {name: f"bigint(nanvl({identifier(name)}, NULL))" for name in numbers},
-        " OR ".join(f"isnan({identifier(name)})" for name in numbers) + " AS bad_number",
-    )
+    numbers = {name: identifier(name) for name in number_columns(panel)}
+    parsed = {name: (whole_number if name in numbers else clean_text)(identifier(name)) for name in sheet_columns(panel)}
+    typed = {
+        **{name: identifier(name) for name in parsed},
+        **{name: f"lower({name})" for name in CATEGORY_COLUMNS},
+        **{name: f"bigint(nanvl({number}, NULL))" for name, number in numbers.items()},
+        "sex": sex_letter("sex"),
+        "bad_number": " OR ".join(f"isnan({number})" for number in numbers.values()),
+    }
+    return conform(sheet, panel, keep).select(*keep, *columns(**parsed)).select(*keep, *columns(**typed))
 
 
 def find_faults(sheet: DataFrame, panel: Panel = CORE_PANEL) -> DataFrame:
@@ -120,7 +108,7 @@ class ScreenedSheet:
 
     def __init__(self, sheet: DataFrame, panel: Panel = CORE_PANEL):
         self.panel = panel
-        self.rows = materialize(find_faults(sheet, panel))
+        self.rows = materialize(find_faults(use_all_cores(sheet), panel))
 
     @cached_property
     def accepted(self) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 
 from cohortspark.functions.arithmetic import utc_day
-from cohortspark.functions.cleaning import missing_to_null
+from cohortspark.functions.cleaning import is_missing
 from cohortspark.functions.sql_text import columns, identifier, literal, literals
 from cohortspark.operators.components import connected_components
 from cohortspark.operators.joins import join_many_to_one, union_all
+from cohortspark.operators.partitions import use_all_cores
 from cohortspark.plans.normalise import SAMPLE_ATTRIBUTES, SUBJECT_ATTRIBUTES
 from cohortspark.plans.sheet import ScreenedSheet, clean, conform
 from cohortspark.schema import CORE_PANEL, Panel, number_columns, sheet_columns
@@ -59,8 +60,8 @@ def _stated_values(rows: DataFrame, entity: str, attributes: tuple[str, ...]) ->
 def column_profile(sheet: DataFrame, panel: Panel = CORE_PANEL) -> DataFrame:
     """Per project and column: how many fields are missing or lost in cleaning, and what the rest holds."""
     names, numbers = sheet_columns(panel), number_columns(panel)
-    were_missing = ", ".join(f"{missing_to_null(identifier(name))} IS NULL" for name in names)
-    marked = conform(sheet, panel, keep=()).selectExpr("*", f"array({were_missing}) AS were_missing")
+    were_missing = ", ".join(is_missing(identifier(name)) for name in names)
+    marked = conform(use_all_cores(sheet), panel, keep=()).selectExpr("*", f"array({were_missing}) AS were_missing")
 
     def cell(position: int, name: str) -> str:
         field = identifier(name)
