@@ -5,6 +5,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,25 +41,27 @@ def _stored(spark: SparkSession, options: argparse.Namespace) -> TrialTables:
     return TrialTables.open(spark, options.warehouse)
 
 
+def _load_options(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]:
+    onto = _stored(spark, options) if options.merge else None
+    return {"onto": onto, "strict": options.strict, "n_buckets": options.buckets}
+
+
 def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load a sheet and write all standard reports."""
-    warehouse, output = Store(spark, options.warehouse), Store(spark, options.output)
+    stores = Store(spark, options.warehouse), Store(spark, options.output)
     sheet, cohort = _sheet(spark, options), _cohort(options)
-    return run_trial(sheet, warehouse, output, cohort, options.alpha, strict=options.strict).comparison
+    return run_trial(sheet, *stores, cohort, options.alpha, **_load_options(spark, options)).comparison
 
 
 def load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load one sheet into the warehouse."""
-    onto = _stored(spark, options) if options.merge else None
     warehouse = Store(spark, options.warehouse)
-    return load_sheet(_sheet(spark, options), warehouse, onto=onto, strict=options.strict).summary()
+    return load_sheet(_sheet(spark, options), warehouse, **_load_options(spark, options)).summary()
 
 
 def load_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load a folder of CSV files with differing headers into the warehouse."""
-    onto = _stored(spark, options) if options.merge else None
-    warehouse = Store(spark, options.warehouse)
-    return load_folder(options.input, warehouse, onto=onto, strict=options.strict).summary()
+    return load_folder(options.input, Store(spark, options.warehouse), **_load_options(spark, options)).summary()
 
 
 def withdraw(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -118,6 +121,7 @@ def _parser() -> argparse.ArgumentParser:
         "--output": {"required": True, "help": "the folder to publish to"},
         "--merge": {"action": "store_true", "help": "add to the stored tables instead of replacing them"},
         "--strict": {"action": "store_true", "help": "refuse the whole input if a row breaks a rule"},
+        "--buckets": {"type": int, "help": "bucket samples and counts by sample, to spare analyses a shuffle"},
         "--one-line-records": {"action": "store_true", "help": "no field has a line break, so split large files"},
         "--alpha": {"type": float, "default": DEFAULT_ALPHA, "help": "false discovery rate (%(default)s)"},
         "--bind": {"action": "append", "default": [], "metavar": "NAME=VALUE"},
@@ -126,10 +130,11 @@ def _parser() -> argparse.ArgumentParser:
         f"--{name.replace('_', '-')}": {"type": type(value), "default": value, "help": "default: %(default)s"}
         for name, value in asdict(DEFAULT_COHORT).items()
     }
+    loading = ["input", "--merge", "--strict", "--buckets"]
     commands: dict[Command, list[str]] = {
-        run: ["input", "--output", "--strict", "--one-line-records", *cohort, "--alpha"],
-        load: ["input", "--merge", "--strict", "--one-line-records"],
-        load_files: ["input", "--merge", "--strict"],
+        run: [*loading, "--one-line-records", "--output", *cohort, "--alpha"],
+        load: [*loading, "--one-line-records"],
+        load_files: loading,
         withdraw: ["input"],
         frequencies: ["--output"],
         compare: ["--output", *cohort, "--alpha"],

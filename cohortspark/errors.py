@@ -10,7 +10,7 @@ class MissingColumnsError(TrialDataError, ValueError):
 
 
 class SheetRefusedError(TrialDataError, ValueError):
-    """A strict load found rows that break the rules."""
+    """A sheet is malformed, or a strict load found rows that break the rules."""
 
 
 class MissingInputError(TrialDataError, FileNotFoundError):

@@ -2,6 +2,7 @@
 
 import uuid
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -10,7 +11,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        unqualified = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        unqualified = self._java("org.apache.hadoop.fs.Path")(str(path))
         self._fs = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(unqualified)
         self.uri: str = self._path.toString()
@@ -25,18 +26,14 @@ class Location:
         """The names of a folder's entries; none if the folder does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        # The paths cross from the JVM as one text; a call for each would take seconds for a large folder.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        listing = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create a new folder that goes away again when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.uri)
-        self.make_folder()
-        self._fs.deleteOnExit(self._path)
-
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -57,3 +54,22 @@ class Location:
     def move_to(self, target: "Location") -> None:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(target.uri)
+
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self._spark._jvm, class_name)
+
+
+class OwnFolder(Location):
+    """A folder that this run creates. Nothing else is ever removed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(self.uri)
+        self.make_folder()
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._path)

@@ -1,6 +1,6 @@
 """The whole way from a raw sheet to the reports."""
 
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -26,15 +26,14 @@ def run_trial(
     reports: Store,
     cohort: Cohort = DEFAULT_COHORT,
     alpha: float = DEFAULT_ALPHA,
-    *,
-    strict: bool = False,
+    **load_options: Any,
 ) -> TrialResults:
     """Load the sheet, then report frequencies, the responder comparison and the baseline subsets.
 
     A stage that fails stops the later ones. Each publishes all its output or none, so after a stop the run is
-    simply started again.
+    simply started again. The ``load_options`` are those of :func:`cohortspark.jobs.load.load_sheet`.
     """
-    load = load_sheet(sheet, warehouse, strict=strict)
+    load = load_sheet(sheet, warehouse, **load_options)
     tables = load.tables
     frequencies = report_frequencies(tables, reports)
     comparison = report_responders(tables, reports, cohort, alpha)

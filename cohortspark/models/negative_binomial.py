@@ -66,7 +66,8 @@ def fit_negative_binomial(rows: DataFrame) -> DataFrame:
         running = {group: fit.parameters() for group, fit in fits.items() if fit.is_running}
         if not running:
             break
-        sums = clusters.mapInArrow(partial(_sum_sites, pd.concat(running)), schema).groupBy("group", "site")
+        unsettled = clusters.where(f"array_contains(array({', '.join(f'{group}L' for group in running)}), group)")
+        sums = unsettled.mapInArrow(partial(_sum_sites, pd.concat(running)), schema).groupBy("group", "site")
         totals = sums.agg(*columns(**{name: f"sum({name})" for name in _SITE_SUMS})).toArrow().to_pandas()
         for group, sites in totals.sort_values("site").groupby("group"):
             fits[group].advance(sites)

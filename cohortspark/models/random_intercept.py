@@ -70,7 +70,8 @@ class _ProfileLikelihood:
             return None
         falling = [self._slope(ratio) < 0 for ratio in _VARIANCE_RATIOS]
         turns = [step for step in range(1, len(falling)) if falling[step - 1] and not falling[step]]
-        ratio = min([0.0, *(self._turning_point(*_VARIANCE_RATIOS[step - 1 : step + 1]) for step in turns)], key=self._deviance)
+        minima = [self._turning_point(_VARIANCE_RATIOS[step - 1], _VARIANCE_RATIOS[step]) for step in turns]
+        ratio = min([0.0, *minima], key=self._deviance)
         beta, residual = self._regress(ratio)
         error_variance = residual * self._units[-1] ** 2 / self._n_rows
         return [*(beta * self._units[-1] / self._units[:-1]), ratio * error_variance, error_variance]

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.sql_text import columns, identifier, identifiers
 from cohortspark.operators.joins import join_null_safe
-from cohortspark.operators.partitions import spread
 from cohortspark.operators.ordered import SortedGroups
+from cohortspark.operators.partitions import spread
 from cohortspark.operators.quantiles import quantile_of
 from cohortspark.operators.rank_tests import Arms, arm_values
 from cohortspark.scratch import materialize
@@ -28,6 +28,8 @@ FEWEST_CLUSTERS_PER_ARM = 20
 _BLOCK_ROWS = 1024
 _WEIGHTS_AT_ONCE = 2**16
 _POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
+# The Poisson(1) number that each value of 16 random bits stands for.
+_TIMES_DRAWN = _POISSON_STEPS.searchsorted((np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
 
 
 def median_difference_interval(
@@ -52,8 +54,7 @@ def median_difference_interval(
     middles = ordered.counted_around([0.5], weight="copies")
     arm_medians = middles.groupBy(*groups, "is_yes").agg(*columns(median=quantile_of("value", "n", 0.5)))
     sizes = (
-        ordered.frame()
-        .groupBy(*groups, cluster)
+        ordered.source.rows.groupBy(*groups, cluster)
         .agg(*columns(in_yes="some(is_yes)", in_no="some(NOT is_yes)"))
         .groupBy(*groups)
         .agg(*columns(n_clusters="count(*)", smaller_arm="least(count_if(in_yes), count_if(in_no))"))
@@ -114,14 +115,13 @@ def _resampled_medians(ordered: SortedGroups, resamples: int) -> DataFrame:
 
 def _weights(lots: np.ndarray, copies: np.ndarray, draws: np.ndarray) -> Iterator[np.ndarray]:
     """The weight of each cell (columns) in each of the resamples ``draws`` (rows), a few resamples at a time."""
-    times_drawn = _POISSON_STEPS.searchsorted((np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
     at_once = max(1, _WEIGHTS_AT_ONCE // len(lots))
     for start in range(0, len(draws), at_once):
         # SplitMix64: a cluster's lot seeds the generator, and the resample is the position in its sequence.
         bits = lots.astype(np.uint64) + draws[start : start + at_once, None].astype(np.uint64) * 0x9E3779B97F4A7C15
         bits = (bits ^ (bits >> 30)) * 0xBF58476D1CE4E5B9
         bits = (bits ^ (bits >> 27)) * 0x94D049BB133111EB
-        yield times_drawn[(bits >> 48).view(np.int64)] * copies
+        yield _TIMES_DRAWN[(bits >> 48).view(np.int64)] * copies
 
 
 def _block_weights(lots: np.ndarray, copies: np.ndarray, resamples: int) -> np.ndarray:

@@ -76,7 +76,8 @@ def k_means(
 
 def _coreset(points: DataFrame, features: Sequence[str], seed: int) -> tuple[np.ndarray, np.ndarray]:
     """At most about three times ``_CORESET_DRAWS`` weighted points, favouring frequent and remote ones."""
-    moments = [f"try_divide(sum(weight * pow({identifier(name)}, {p})), sum(weight))" for p in (1, 2) for name in features]
+    powers = [f"pow({identifier(name)}, {exponent})" for exponent in (1, 2) for name in features]
+    moments = [f"try_divide(sum(weight * {power}), sum(weight))" for power in powers]
     n_distinct, n_rows, *averages = points.selectExpr("count(*)", "sum(weight)", *moments).first()
     chance = "1D"
     if n_distinct > _CORESET_DRAWS:

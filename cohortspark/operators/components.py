@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from cohortspark.functions.sql_text import columns
 from cohortspark.operators.joins import join_many_to_one
-from cohortspark.scratch import materialize, materialize_counted
+from cohortspark.scratch import Written, materialize, materialize_counted
 from cohortspark.session import task_rows
 
 
@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return join_many_to_one(labels, smallest, ["label"], spread_by="node").select("node", "component")
 
 
-def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
+def _distinct_edges(edges: DataFrame) -> Written:
     ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     return materialize_counted(ordered.distinct())
 

@@ -10,7 +10,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cohortspark.functions.sql_text import columns
@@ -105,13 +105,14 @@ def _nearest_to_each_place(candidates: DataFrame, n_candidates: int, k: int) ->
     def search_abroad(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
         return _search(visitors, residents, k) if len(visitors) and len(residents) else pd.DataFrame()
 
-    id_type = candidates.schema["id"].dataType.simpleString()
-    finds = f"point array<double>, distance array<double>, neighbour array<{id_type}>"
-    def by_region(rows: DataFrame):
+    def by_region(rows: DataFrame) -> GroupedData:
         return spread(rows, "region").groupBy("region")
 
+    id_type = candidates.schema["id"].dataType.simpleString()
+    finds = f"point array<double>, distance array<double>, neighbour array<{id_type}>"
     residents = candidates.withColumn("region", home("point"))
-    at_home = materialize(by_region(residents).applyInPandas(search_at_home, f"{finds}, radius double, trips array<bigint>"))
+    at_home = by_region(residents).applyInPandas(search_at_home, f"{finds}, radius double, trips array<bigint>")
+    at_home = materialize(at_home)
     visitors = at_home.selectExpr("point", "radius", "explode(trips) AS region")
     abroad = by_region(visitors).cogroup(by_region(residents)).applyInPandas(search_abroad, finds)
     merged = f"slice(sort_array(flatten(collect_list(arrays_zip(distance, neighbour)))), 1, {k})"

@@ -18,44 +18,50 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.sql_text import columns, identifiers
 from cohortspark.operators.joins import join_null_safe
-from cohortspark.scratch import materialize_counted
+from cohortspark.scratch import Written, materialize_counted
 from cohortspark.session import task_rows
 
 MAX_CUTS = 2**18
-"""Slices grow beyond the wanted size rather than exceed this number, which bounds both broadcasts below."""
+"""Slices grow beyond the wanted size rather than exceed this number, which bounds every broadcast below."""
 
 _DRAWS_PER_SLICE = 16
+_MOST_TIES_IN_MEMORY = 500_000
 _COMBINE = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "min": "least({}, {})"}
-_HELPER_COLUMNS = ("_whole", "_is_cut", "_on_cut", "_slice")
+_HELPER_COLUMNS = ("_whole", "_is_cut", "_is_frequent", "_slice")
 
 
 @dataclass(frozen=True)
 class SortedGroups:
     """Rows that are grouped, ordered within their group, and numbered by ``_slice`` along that order.
 
-    Rows that equal a cut point form a slice of their own. Any value that is too frequent for one task
-    becomes a cut point, and such a slice needs no sorting, so heavy ties do not end up in one task either.
+    A value that is too frequent for one task forms a slice of its own. All its rows tie, so they take their
+    results from the slice's totals and are neither shuffled nor sorted.
     """
 
+    source: Written
     rows: DataFrame
     groups: tuple[str, ...]
     order: tuple[str, ...]
+    slice_rows: int
     has_cuts: bool
 
     @classmethod
     def of(
-        cls, rows: DataFrame, groups: Sequence[str], order: Sequence[str], slice_rows: int | None = None
+        cls, rows: DataFrame | Written, groups: Sequence[str], order: Sequence[str], slice_rows: int | None = None
     ) -> "SortedGroups":
-        """Compute ``rows`` once and slice their oversized groups. ``order`` is ascending and never null."""
+        """Slice the oversized groups of ``rows``. ``order`` is ascending and never null.
+
+        The rows are read several times, so they are materialized first unless they are ``Written`` already.
+        """
         if not groups:
-            rows, groups = rows.selectExpr("*", "0 AS _whole"), ["_whole"]
-        rows, n_rows = materialize_counted(rows)
-        wanted = min(slice_rows or math.inf, task_rows(rows.sparkSession))
-        slice_rows = max(wanted, math.ceil(n_rows / MAX_CUTS))
-        sliced = _slice_large_groups(rows, groups, order, slice_rows) if n_rows > slice_rows else None
-        if sliced is None:
-            return cls(rows.selectExpr("*", "0 AS _slice"), tuple(groups), tuple(order), has_cuts=False)
-        return cls(sliced, tuple(groups), tuple(order), has_cuts=True)
+            rows = (rows.rows if isinstance(rows, Written) else rows).selectExpr("*", "0 AS _whole")
+            groups = ["_whole"]
+        source = rows if isinstance(rows, Written) else materialize_counted(rows)
+        wanted = min(slice_rows or math.inf, task_rows(source.rows.sparkSession))
+        slice_rows = max(wanted, math.ceil(source.n_rows / MAX_CUTS))
+        sliced = _slice_large_groups(source.rows, groups, order, slice_rows) if source.n_rows > slice_rows else None
+        rows = source.rows.selectExpr("*", "0 AS _slice") if sliced is None else sliced
+        return cls(source, rows, tuple(groups), tuple(order), slice_rows, has_cuts=sliced is not None)
 
     def running(self, function: Literal["sum", "min"], **terms: str) -> "SortedGroups":
         """Aggregate each SQL expression in ``terms`` along the order, adding three columns per name.
@@ -67,6 +73,10 @@ class SortedGroups:
             return replace(self, rows=self._running_across_slices(self.rows, function, terms))
         return replace(self, rows=self.rows.selectExpr("*", *self._windows(function, terms, self.groups)))
 
+    def frame(self) -> DataFrame:
+        """The rows without the columns that slicing added."""
+        return self.rows.drop(*_HELPER_COLUMNS)
+
     def counted_around(self, fractions: Iterable[float], weight: str = "1") -> DataFrame:
         """Like ``running("sum", n=weight).frame()``, but only for the slices that hold the given quantiles.
 
@@ -79,30 +89,32 @@ class SortedGroups:
             for fraction in fractions
         )
         slice_keys, terms = [*self.groups, "_slice"], {"n": weight}
-        needless = self._slice_totals("sum", terms).select(*slice_keys, *columns(_needless=f"NOT ({holds_one})"))
-        needed = join_null_safe(self.rows, F.broadcast(needless), slice_keys, "left").where("_needless IS NOT TRUE")
-        return self._running_across_slices(needed, "sum", terms).drop("_needless", *_HELPER_COLUMNS)
-
-    def frame(self) -> DataFrame:
-        """The rows without the columns that slicing added."""
-        return self.rows.drop(*_HELPER_COLUMNS)
+        verdicts = self._slice_totals("sum", terms).select(*slice_keys, *columns(_is_needed=holds_one))
+        needed = join_null_safe(self.rows, F.broadcast(verdicts), slice_keys, "left").where("_is_needed IS NOT FALSE")
+        return self._running_across_slices(needed, "sum", terms).drop("_is_needed", *_HELPER_COLUMNS)
 
     def blocks(self, *names: str) -> DataFrame:
         """One row per group and ``block``, with an array in sort order for each named column.
 
         Blocks follow each other in the order of their numbers. ``order`` must be unique within a group, so
-        that no block is much larger than a slice.
+        that a block is no larger than a slice.
         """
         members = identifiers(dict.fromkeys([*self.order, *names]))
-        packed = self.rows.groupBy(*self.groups, *columns(block="_slice div 2")).agg(
+        packed = self.rows.groupBy(*self.groups, *columns(block="_slice")).agg(
             *columns(_members=f"sort_array(collect_list(struct({members})))")
         )
         return packed.select(*self.groups, "block", *(f"_members.{name}" for name in names))
 
     def _windows(self, function: str, terms: dict[str, str], partition: Sequence[str]) -> list[str]:
         keys, order = identifiers(partition), identifiers(self.order)
-        extents = {"so_far": f"{keys} ORDER BY {order}", "tied": f"{keys}, {order}"}
-        extents["overall"] = f"{extents['so_far']} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        so_far = f"{keys} ORDER BY {order}"
+        # A frame holds a row's ties in memory. A window of their own can spill, but costs a second sort.
+        in_memory = self.slice_rows <= _MOST_TIES_IN_MEMORY
+        extents = {
+            "so_far": so_far,
+            "tied": f"{so_far} RANGE BETWEEN CURRENT ROW AND CURRENT ROW" if in_memory else f"{keys}, {order}",
+            "overall": f"{so_far} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING",
+        }
         return [
             f"{function}({term}) OVER (PARTITION BY {window}) AS {name}_{extent}"
             for name, term in terms.items()
@@ -122,19 +134,22 @@ class SortedGroups:
         return totals.select("*", *columns(**carried))
 
     def _running_across_slices(self, rows: DataFrame, function: str, terms: dict[str, str]) -> DataFrame:
-        combined = {}
+        from_windows, from_totals = {}, {}
         for name in terms:
-            in_slice = f"IF(_on_cut, _{name}_slice, {name}_so_far)"
-            combined[f"{name}_so_far"] = _COMBINE[function].format(f"_{name}_earlier", in_slice)
-            combined[f"{name}_tied"] = f"IF(_on_cut, _{name}_slice, {name}_tied)"
-            combined[f"{name}_overall"] = f"IF(_is_cut, _{name}_group, {name}_overall)"
+            from_windows[f"{name}_so_far"] = _COMBINE[function].format(f"_{name}_earlier", f"{name}_so_far")
+            from_windows[f"{name}_tied"] = f"{name}_tied"
+            from_windows[f"{name}_overall"] = f"coalesce(_{name}_group, {name}_overall)"
+            from_totals[f"{name}_so_far"] = _COMBINE[function].format(f"_{name}_earlier", f"_{name}_slice")
+            from_totals[f"{name}_tied"] = f"_{name}_slice"
+            from_totals[f"{name}_overall"] = f"_{name}_group"
+
+        slice_keys, totals = [*self.groups, "_slice"], F.broadcast(self._slice_totals(function, terms))
+
+        def finish(part: DataFrame, results: dict[str, str]) -> DataFrame:
+            return join_null_safe(part, totals, slice_keys, "left").select(*rows.columns, *columns(**results))
 
-        slice_keys = [*self.groups, "_slice"]
-        # Rows on a cut take their results from the slice totals, so they may scatter over many windows.
-        local = rows.selectExpr("*", "IF(_on_cut, spark_partition_id(), 0) AS _scatter")
-        local = local.selectExpr("*", *self._windows(function, terms, [*slice_keys, "_scatter"]))
-        joined = join_null_safe(local, F.broadcast(self._slice_totals(function, terms)), slice_keys, "left")
-        return joined.select(*rows.columns, *columns(**combined))
+        windowed = rows.where("NOT _is_frequent").selectExpr("*", *self._windows(function, terms, slice_keys))
+        return finish(windowed, from_windows).unionByName(finish(rows.where("_is_frequent"), from_totals))
 
 
 def _slice_large_groups(
@@ -142,31 +157,38 @@ def _slice_large_groups(
 ) -> DataFrame | None:
     """Add the slice columns, or return None if no group needs cutting."""
     key = identifiers(order) if len(order) == 1 else f"struct({identifiers(order)})"
-    stride = min(_DRAWS_PER_SLICE, slice_rows)
-    cut_points = f"filter(sort_array(collect_list({key})), (_key, _i) -> (_i + 1) % {stride} = 0)"
-    cuts = (
-        rows.select(*groups, *order)
+    rows, stride = rows.selectExpr("*", f"{key} AS _key"), min(_DRAWS_PER_SLICE, slice_rows)
+    every_slice = f"filter(sort_array(collect_list(_key)), (_draw, _i) -> (_i + 1) % {stride} = 0)"
+    repeated = "filter(_cuts, (_cut, _i) -> _cut = get(_cuts, _i + 1) AND NOT _cut <=> get(_cuts, _i - 1))"
+    found = (
+        rows.select(*groups, "_key")
         .sample(stride / slice_rows, seed=1)
         .groupBy(*groups)
-        .agg(*columns(_cuts=cut_points))
+        .agg(*columns(_cuts=every_slice))
         .where("size(_cuts) > 0")
+        .selectExpr("*", f"{repeated} AS _frequent")
         .toArrow()
     )
-    if cuts.num_rows == 0:
+    if found.num_rows == 0:
         return None
+    cuts = rows.sparkSession.createDataFrame(found)
+    most_cuts, most_frequent = (pc.max(pc.list_value_length(found[name])).as_py() for name in ("_cuts", "_frequent"))
+
+    if most_frequent:
+        frequent = cuts.select(*groups, *columns(_key="explode(_frequent)", _is_frequent="true"))
+        rows = join_null_safe(rows, F.broadcast(frequent), [*groups, "_key"], "left").fillna(False, ["_is_frequent"])
+    else:
+        rows = rows.selectExpr("*", "false AS _is_frequent")
 
-    located = join_null_safe(rows, F.broadcast(rows.sparkSession.createDataFrame(cuts)), groups, "left")
     # A binary search, written out step by step so that it stays inside generated code.
-    located = located.withColumn("_passed", F.lit(0))
-    most_cuts = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
+    located = join_null_safe(rows, F.broadcast(cuts.drop("_frequent")), groups, "left").selectExpr("*", "0 AS _passed")
     for bit in reversed(range(most_cuts.bit_length())):
-        step = f"IF(get(_cuts, _passed + {2**bit - 1}) < {key}, {2**bit}, 0)"
-        located = located.withColumn("_passed", F.expr(f"_passed + {step}"))
-    return (
-        located.selectExpr("*", "_cuts IS NOT NULL AS _is_cut", f"get(_cuts, _passed) <=> {key} AS _on_cut")
-        .selectExpr("*", "2 * _passed + int(_on_cut) AS _slice")
-        .drop("_cuts", "_passed")
-    )
+        step = f"IF(get(_cuts, _passed | {2**bit - 1}) < _key, {2**bit}, 0)"
+        located = located.withColumn("_passed", F.expr(f"_passed | {step}"))
+    # The optimizer does not look through a generator. Else it would inline the steps, doubling the plan with each.
+    opaque_slice = "explode(array(2 * _passed + int(_is_frequent))) AS _slice"
+    located = located.selectExpr("* EXCEPT (_key, _cuts)", "_cuts IS NOT NULL AS _is_cut")
+    return located.selectExpr("* EXCEPT (_passed)", opaque_slice)
 
 
 def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str], into: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from cohortspark.functions.sql_text import columns, identifier
 from cohortspark.operators.joins import join_null_safe
 from cohortspark.operators.ordered import SortedGroups
-from cohortspark.scratch import materialize
+from cohortspark.scratch import Written, materialize, materialize_counted
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 LOW_FENCE = "(q1 - 1.5D * (q3 - q1))"
@@ -37,19 +37,17 @@ def quantile_of(value: str, counter: str, fraction: float) -> str:
     return f"IF({lower} = {upper}, {lower}, {lower} * (1 - {weight}) + {upper} * {weight})"
 
 
-def _summarise(
-    ordered: SortedGroups, groups: Sequence[str], value: str, fractions: Mapping[str, float]
-) -> DataFrame:
-    wanted = {name: quantile_of(value, "n", fraction) for name, fraction in fractions.items()}
-    return ordered.counted_around(fractions.values()).groupBy(*groups).agg(*columns(n="max(n_overall)", **wanted))
-
-
 def exact_quantiles(
-    rows: DataFrame, groups: Sequence[str], value: str, fractions: Mapping[str, float]
+    rows: DataFrame | Written, groups: Sequence[str], value: str, fractions: Mapping[str, float]
 ) -> DataFrame:
-    """One row per group: the number ``n`` of its values, and a column for each of the named fractions."""
-    values = rows.select(*groups, value).where(is_number(value))
-    return _summarise(SortedGroups.of(values, groups, [value]), groups, value, fractions)
+    """One row per group: the number ``n`` of its values, and a column for each of the named fractions.
+
+    Null and NaN values are ignored. ``Written`` rows are used as they lie, and must hold none.
+    """
+    values = rows if isinstance(rows, Written) else rows.select(*groups, value).where(is_number(value))
+    counted = SortedGroups.of(values, groups, [value]).counted_around(fractions.values())
+    wanted = {name: quantile_of(value, "n", fraction) for name, fraction in fractions.items()}
+    return counted.groupBy(*groups).agg(*columns(n="max(n_overall)", **wanted))
 
 
 class BoxPlot:
@@ -57,9 +55,9 @@ class BoxPlot:
 
     def __init__(self, rows: DataFrame, groups: Sequence[str], value: str):
         self._groups, self._value, self._row_columns = list(groups), identifier(value), rows.columns
-        ordered = SortedGroups.of(rows.where(is_number(value)), groups, [value])
-        boxes = materialize(_summarise(ordered, groups, value, QUARTILES))
-        self._boxed_rows = join_null_safe(ordered.frame(), boxes, groups)
+        values = materialize_counted(rows.where(is_number(value)))
+        boxes = materialize(exact_quantiles(values, groups, value, QUARTILES))
+        self._boxed_rows = join_null_safe(values.rows, boxes, groups)
 
     def summary(self) -> DataFrame:
         """Size, quartiles and whiskers. A whisker ends at the farthest value within 1.5 box lengths."""

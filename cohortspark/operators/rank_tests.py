@@ -15,6 +15,7 @@ from cohortspark.functions.sql_text import columns, identifier
 from cohortspark.operators.joins import join_null_safe
 from cohortspark.operators.ordered import SortedGroups
 from cohortspark.operators.quantiles import exact_quantiles, is_number, quantile_of
+from cohortspark.scratch import materialize
 
 LARGEST_EXACT_ARM = 8
 
@@ -122,6 +123,7 @@ def mann_whitney_without_each(
             cubes_lost="sum(3 * tied * (tied - own_tied) + own_tied * own_tied)",
         )
     )
+    parts = materialize(parts)
     wholes = parts.groupBy(*groups).agg(*columns(twice_u_all="sum(twice_u)", cubes_all="sum(cubes)"))
     size = "CAST(n_yes + n_no AS decimal(14, 0))"
     remaining = join_null_safe(parts, wholes, groups).select(
@@ -192,7 +194,7 @@ def wilcoxon_signed_rank(rows: DataFrame, groups: Sequence[str], difference: str
     tests = ranked.groupBy(*groups).agg(
         *columns(w_plus="sum(IF(change > 0, rank, 0))", z="sum(sign(change) * rank) / sqrt(sum(rank * rank))")
     )
-    medians = exact_quantiles(by_size.frame(), groups, "change", {"median": 0.5})
+    medians = exact_quantiles(by_size.source, groups, "change", {"median": 0.5})
     return join_null_safe(medians, tests, groups).select(
         *groups, "n", "median", "w_plus", *columns(p_value=two_sided_normal_tail("z"))
     )

@@ -2,8 +2,8 @@
 
 Each arm is sorted into blocks. Of all pairs of a yes block and a no block, only a thin band can hold a
 difference near the median; the others are counted from the blocks' outlines alone. A pass over that band
-counts the differences at or below a grid of probes by binary search, and narrows each wanted value to one
-grid step. A handful of passes pin it down.
+counts the differences at or below a few probes by binary search, and narrows each wanted value to the gap
+between two probes. A handful of passes pin it down.
 """
 
 import math
@@ -15,11 +15,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortspark.functions.sql_text import columns, identifier
 from cohortspark.operators.joins import join_many_to_one
-from cohortspark.operators.partitions import spread
 from cohortspark.operators.ordered import SortedGroups
+from cohortspark.operators.partitions import spread
 from cohortspark.operators.rank_tests import Arms, arm_values
 from cohortspark.scratch import materialize
 from cohortspark.session import small_frame
@@ -27,7 +28,8 @@ from cohortspark.session import small_frame
 TOLERANCE = 1e-7
 
 _BLOCK_ROWS = 2048
-_PROBES = 63
+_EVEN_PROBES = np.arange(1, 8) / 8
+_PROBES_AROUND_GUESS = np.outer([-1, 1], 4.0 ** -np.arange(3, 8)).ravel()
 _Z_95 = 1.96
 
 
@@ -35,9 +37,11 @@ _Z_95 = 1.96
 class _Search:
     """The ``rank``-th smallest difference within a group's band is known to lie from ``low`` to ``high``."""
 
-    rank: int
+    rank: float
     low: float
     high: float
+    n_below: float = math.nan
+    n_up_to: float = math.nan
 
     @property
     def is_open(self) -> bool:
@@ -45,7 +49,10 @@ class _Search:
 
     @property
     def probes(self) -> np.ndarray:
-        return np.linspace(self.low, self.high, _PROBES + 2)[1:-1]
+        """Even steps assure progress; closer ones around an interpolated guess usually gain far more."""
+        guess = (self.rank - self.n_below) / (self.n_up_to - self.n_below)
+        steps = np.append(_EVEN_PROBES, np.nan_to_num(guess, nan=0.5) + _PROBES_AROUND_GUESS)
+        return self.low + (self.high - self.low) * np.unique(steps.clip(0, 1))
 
     def narrow(self, counts: pd.DataFrame) -> None:
         """Move both ends to the real differences next to the probes that enclose the wanted one."""
@@ -53,6 +60,7 @@ class _Search:
         high = min([self.high, *self.probes[enough.probe], *enough.last_below])
         low = max([self.low, *self.probes[short.probe], *short.first_above])
         self.low, self.high = min(low, self.high), max(high, self.low)
+        self.n_below, self.n_up_to = max(short.n_up_to, default=self.n_below), min(enough.n_up_to, default=self.n_up_to)
 
 
 class _Differences:
@@ -81,7 +89,7 @@ class _Differences:
         self.yes_blocks = np.repeat(yes.block_id.to_numpy(), ends - starts)
         self.no_blocks = np.concatenate([no.block_id.to_numpy()[start:end] for start, end in zip(starts, ends)])
         below_band = int(yes.n.to_numpy() @ no_from[ends])
-        self.searches = {rank: _Search(rank - below_band, low, high) for rank in ranks}
+        self.searches = {rank: _Search(float(rank - below_band), low, high) for rank in ranks}
 
     def estimates(self) -> tuple[float, float | None, float | None]:
         found = {rank: float(search.low + search.high) / 2 for rank, search in self.searches.items()}
@@ -105,19 +113,19 @@ def hodges_lehmann(rows: DataFrame, group: str, arms: Arms, value: str) -> DataF
     values = arm_values(rows, [group], arms, value).toDF("name", "is_yes", "value")
     cells = values.groupBy("name", "is_yes", *columns(value="double(value)")).agg(*columns(copies="count(*)"))
     ordered = SortedGroups.of(cells, ["name", "is_yes"], ["value"], slice_rows=_BLOCK_ROWS)
-    blocks = materialize(ordered.blocks("value", "copies").selectExpr("*", "xxhash64(name, is_yes, block) AS block_id"))
-    outlines = blocks.selectExpr(
-        "name",
-        "is_yes",
-        "block_id",
-        "array_min(value) AS low",
-        "array_max(value) AS high",
-        "aggregate(copies, 0L, (total, n) -> total + n) AS n",
+    outline = columns(
+        block_id="xxhash64(name, is_yes, block)",
+        low="array_min(value)",
+        high="array_max(value)",
+        n="aggregate(copies, 0L, (total, more) -> total + more)",
     )
+    packed = F.pandas_udf(_pack, "binary")("value", "copies").alias("packed")
+    blocks = materialize(ordered.blocks("value", "copies").select("name", "is_yes", *outline, packed))
+    outlines = blocks.drop("packed").toArrow().to_pandas().sort_values("low")
     groups = {
-        name: _Differences(outline[outline.is_yes], outline[~outline.is_yes])
-        for name, outline in outlines.toArrow().to_pandas().sort_values("low").groupby("name")
-        if outline.is_yes.nunique() == 2
+        name: _Differences(own[own.is_yes], own[~own.is_yes])
+        for name, own in outlines.groupby("name")
+        if own.is_yes.nunique() == 2
     }
 
     searches = [
@@ -137,6 +145,11 @@ def hodges_lehmann(rows: DataFrame, group: str, arms: Arms, value: str) -> DataF
     )
 
 
+def _pack(values: pd.Series, copies: pd.Series) -> pd.Series:
+    """A block as raw bytes, which every pass then reads without converting it number by number."""
+    return pd.Series([np.array(block, dtype=float).tobytes() for block in zip(values, copies)])
+
+
 def _pair_blocks(blocks: DataFrame, groups: list[_Differences]) -> DataFrame:
     pairing = {
         "number": np.repeat(np.arange(len(groups)), [len(group.yes_blocks) for group in groups]),
@@ -145,7 +158,7 @@ def _pair_blocks(blocks: DataFrame, groups: list[_Differences]) -> DataFrame:
     }
     band = spread(blocks.sparkSession.createDataFrame(pa.table(pairing)), "yes_block", "no_block")
     for arm, other in (("yes", "no"), ("no", "yes")):
-        contents = blocks.selectExpr(f"block_id AS {arm}_block", f"value AS {arm}", f"copies AS {arm}_copies")
+        contents = blocks.selectExpr(f"block_id AS {arm}_block", f"packed AS {arm}")
         band = join_many_to_one(band, contents, [f"{arm}_block"], spread_by=f"{other}_block")
     return materialize(band)
 
@@ -164,19 +177,25 @@ def _probe_band(probes: list[tuple[int, np.ndarray]], batches: Iterator[pd.DataF
         results = []
         for search, (number, differences) in enumerate(probes):
             if number in pairs:
-                n_up_to, below, above = zip(*(_probe_pair(pair, differences) for pair in pairs[number]))
+                parts = [part for pair in pairs[number] for part in _probe_pair(pair.yes, pair.no, differences)]
+                n_up_to, below, above = zip(*parts)
                 merged = np.sum(n_up_to, axis=0), np.max(below, axis=0), np.min(above, axis=0)
                 results += [(search, probe, *counts) for probe, counts in enumerate(zip(*merged))]
         if results:
             yield pd.DataFrame(results, columns=["search", "probe", "n_up_to", "last_below", "first_above"])
 
 
-def _probe_pair(pair: tuple, differences: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    first_no = pair.no.searchsorted(pair.yes - differences[:, None])
-    no_from = np.append(pair.no_copies[::-1].cumsum()[::-1], 0).astype(float)
-    fenced = np.concatenate([[-np.inf], pair.no, [np.inf]])
-    return (
-        (no_from[first_no] * pair.yes_copies).sum(axis=1),
-        (pair.yes - fenced[first_no + 1]).max(axis=1),
-        (pair.yes - fenced[first_no]).min(axis=1),
-    )
+def _probe_pair(yes_block: bytes, no_block: bytes, probes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Count a pair of blocks. A yes value without a difference between the outer probes is looked up only once."""
+    all_yes, yes_copies = np.frombuffer(yes_block).reshape(2, -1)
+    no, no_copies = np.frombuffer(no_block).reshape(2, -1)
+    no_from = np.append(no_copies[::-1].cumsum()[::-1], 0)
+    fenced = np.concatenate([[-np.inf], no, [np.inf]])
+    varies = no.searchsorted(all_yes - probes[0]) != no.searchsorted(all_yes - probes[-1])
+    for chosen, own_probes in ((varies, probes), (~varies, probes[:1])):
+        yes = all_yes[chosen]
+        first_no = no.searchsorted(yes - own_probes[:, None])
+        n_up_to = (no_from[first_no] * yes_copies[chosen]).sum(axis=1)
+        last_below = (yes - fenced[first_no + 1]).max(axis=1, initial=-np.inf)
+        first_above = (yes - fenced[first_no]).min(axis=1, initial=np.inf)
+        yield tuple(np.broadcast_to(part, probes.shape) for part in (n_up_to, last_below, first_above))

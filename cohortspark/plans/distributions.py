@@ -5,14 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.functions.sql_text import columns
+from cohortspark.functions.sql_text import columns, doubles
 from cohortspark.operators.correlation import spearman
 from cohortspark.operators.joins import join_many_to_one
 from cohortspark.operators.ordered import SortedGroups
 from cohortspark.operators.quantiles import exact_quantiles
 from cohortspark.plans.cohorts import DEFAULT_COHORT, Cohort, described_samples
 from cohortspark.plans.frequencies import cohort_shares, population_pairs, shares, with_pair_names
-from cohortspark.scratch import materialize
+from cohortspark.scratch import materialize, materialize_counted
 from cohortspark.session import run_together
 from cohortspark.sources.tables import TrialTables
 
@@ -20,15 +20,21 @@ QUICK_QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.9
 HEALTHY_RANGE = (2.5, 97.5)
 
 
-def quick_quantiles(tables: TrialTables, accuracy: int = 1000) -> DataFrame:
+def quick_quantiles(tables: TrialTables, sketch_size: int = 1000) -> DataFrame:
     """Sketched quantiles of each population's share per condition and, under a null condition, overall.
 
-    A quantile's rank is off by about ``1 / accuracy`` of the group at most. Only sketches are shuffled.
+    Each condition is reduced to KLL sketches (Karnin, Lang and Liberty, 2016), and the overall rows merge those.
+    At the default size a quantile's rank is off by less than 0.3% of its group in 99 of 100 cases.
     """
-    rows = shares(tables, described_samples(tables, "condition"))
-    fractions = ", ".join(map(str, QUICK_QUANTILES.values()))
-    sketched = rows.groupingSets([["condition", "population"], ["population"]], "condition", "population").agg(
-        *columns(n="count(*)", points=f"percentile_approx(percentage, array({fractions}), {accuracy:d})")
+    rows = shares(tables, described_samples(tables))
+    sketches = rows.groupBy("condition_id", "population").agg(
+        *columns(n="count(*)", sketch=f"kll_sketch_agg_double(percentage, {sketch_size:d})")
+    )
+    merged, fractions = f"kll_merge_agg_double(sketch, {sketch_size:d})", doubles(QUICK_QUANTILES.values())
+    sketched = (
+        tables.with_names(sketches, "condition")
+        .groupingSets([["condition", "population"], ["population"]], "condition", "population")
+        .agg(*columns(n="sum(n)", points=f"kll_sketch_get_quantile_double({merged}, {fractions})"))
     )
     points = (f"points[{place}] AS {name}" for place, name in enumerate(QUICK_QUANTILES))
     return sketched.selectExpr("condition", "population", "n", *points)
@@ -69,11 +75,12 @@ def centre_projects(tables: TrialTables) -> DataFrame:
     overall = ["sample_type_id", "population"]
     levels = {"project_median": ["project_id", *overall], "overall_median": overall}
     rows = shares(tables, described_samples(tables, "project", "sample_type"))
-    centred = rows = materialize(rows.select("sample", "project_id", *overall, "percentage"))
+    values = materialize_counted(rows.select("sample", "project_id", *overall, "percentage"))
 
     def medians(name: str) -> DataFrame:
-        return materialize(exact_quantiles(rows, levels[name], "percentage", {name: 0.5}).drop("n"))
+        return materialize(exact_quantiles(values, levels[name], "percentage", {name: 0.5}).drop("n"))
 
+    centred = values.rows
     for name, table in zip(levels, run_together(tables.spark, [partial(medians, name) for name in levels])):
         centred = join_many_to_one(centred, table, levels[name], spread_by="sample")
     return centred.selectExpr(

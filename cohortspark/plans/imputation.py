@@ -32,9 +32,8 @@ def impute_core_counts(tables: TrialTables, n_folds: int = 5) -> DataFrame:
     The fit is made twice; the second weighs each sample by how well the first explained it, so that mistyped
     counts do not bend the model.
     """
-    folded = wide_counts(tables).join(samples_of(tables), "sample_id").selectExpr(
-        "sample", "xxhash64(sample_type_id) AS kind", f"pmod(xxhash64(subject_id), {n_folds:d}) AS fold", *CORE_POPULATIONS
-    )
+    keys = columns(kind="xxhash64(sample_type_id)", fold=f"pmod(xxhash64(subject_id), {n_folds:d})")
+    folded = wide_counts(tables).join(samples_of(tables), "sample_id").select("sample", *keys, *CORE_POPULATIONS)
     logs = {f"x{i}": f"ln({name})" for i, name in enumerate(CORE_POPULATIONS)}
     samples = materialize(folded).select("*", *columns(**logs))
 
@@ -80,7 +79,8 @@ class _Regressions:
         levels, fitted = {}, {}
         for i in _AXES:
             constants[f"slopes{i}"] = doubles_by_key("fold", {fold: self._slopes(fold, i) for fold in self._scatter})
-            levels[f"level{i}"] = f"coalesce((s{i} + {_PRIOR_WEIGHT} * overall[{i}]) / (n + {_PRIOR_WEIGHT}), overall[{i}])"
+            own_level = f"(s{i} + {_PRIOR_WEIGHT} * overall[{i}]) / (n + {_PRIOR_WEIGHT})"
+            levels[f"level{i}"] = f"coalesce({own_level}, overall[{i}])"
             fitted[f"fitted{i}"] = f"level{i} + " + dot(f"slopes{i}", (f"x{j} - level{j}" for j in _AXES if j != i))
         return (
             join_many_to_one(rows, self._by_kind, ["kind", "fold"], "left", spread_by="x0")

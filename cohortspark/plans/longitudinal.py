@@ -21,7 +21,7 @@ from cohortspark.plans.cohorts import (
 from cohortspark.plans.comparisons import TEST_COLUMNS, compare_arms
 from cohortspark.plans.frequencies import shares
 from cohortspark.schema import HAS_OUTCOME, TIME
-from cohortspark.scratch import materialize
+from cohortspark.scratch import materialize, materialize_counted
 from cohortspark.sources.tables import TrialTables
 
 
@@ -29,9 +29,9 @@ def trajectories(tables: TrialTables) -> DataFrame:
     """The quartiles of each population's share per cohort, response and time."""
     samples = described_samples(tables).where(f"{HAS_OUTCOME} AND {TIME} IS NOT NULL")
     groups = [*COHORT_IDS, "response", TIME, "population_id"]
-    rows = materialize(shares(tables, samples).select(*groups, "subject_id", "percentage"))
-    subjects = rows.groupBy(*groups).agg(*columns(n_subjects="count(DISTINCT subject_id)"))
-    summary = exact_quantiles(rows, groups, "percentage", QUARTILES).join(subjects, groups)
+    values = materialize_counted(shares(tables, samples).select(*groups, "subject_id", "percentage"))
+    subjects = values.rows.groupBy(*groups).agg(*columns(n_subjects="count(DISTINCT subject_id)"))
+    summary = exact_quantiles(values, groups, "percentage", QUARTILES).join(subjects, groups)
     return tables.with_names(summary, *COHORT_NAMES, "population").selectExpr(
         *COHORT_NAMES, "response", TIME, "population", "n AS n_samples", "n_subjects", *QUARTILES
     )

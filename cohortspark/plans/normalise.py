@@ -204,9 +204,9 @@ def counts_of_any_panel(files: SheetFiles, tables: TrialTables) -> DataFrame:
         *columns(sample=clean_text("sample"), count=f"bigint(nanvl({whole_number('field')}, NULL))"),
     )
     return (
-        counts.where("sample != '' AND count >= 0")
-        .groupBy("sample", "population")
-        .agg(*columns(latest="max(struct(file_id, record_no, count))"))
+        counts.groupBy("sample", "population")
+        .agg(*columns(latest="max(IF(sample != '' AND count >= 0, struct(file_id, record_no, count), NULL))"))
+        .where("latest IS NOT NULL")
         .select("sample", "population", "latest.count", "latest.file_id")
     )
 

@@ -77,7 +77,8 @@ def cluster_profiles(tables: TrialTables, k: int = 4) -> Fitted:
         .selectExpr("sample", "cluster_no", f"sqrt({squared_distance(CORE_POPULATIONS, 'centre')}) AS distance")
     )
     described = [(number, int(size), *mean) for (number, mean), size in zip(means.items(), clusters.sizes)]
-    return Fitted(members, small_frame(tables.spark, described, f"cluster_no bigint, n_samples bigint, {_PROFILE_SCHEMA}"))
+    model = small_frame(tables.spark, described, f"cluster_no bigint, n_samples bigint, {_PROFILE_SCHEMA}")
+    return Fitted(members, model)
 
 
 def principal_components(tables: TrialTables) -> Fitted:

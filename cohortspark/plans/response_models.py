@@ -137,8 +137,9 @@ def cross_validate_classifier(tables: TrialTables, cohort: Cohort = DEFAULT_COHO
     subjects = materialize(join_many_to_one(subjects, folds, ["project"], spread_by="subject"))
 
     # Model i leaves out fold i. The last one has no fold of its number, so it learns from everybody.
-    training = subjects.where("label IS NOT NULL").selectExpr("*", f"explode(sequence(0, {n_folds:d})) AS model")
-    fits = fit_logistic(training.where("model != fold"), "model", "label = 1", CORE_POPULATIONS, ridge=_CLASSIFIER_RIDGE)
+    other_models = f"explode(array_remove(sequence(0L, {n_folds:d}L), fold)) AS model"
+    training = subjects.where("label IS NOT NULL").selectExpr("*", other_models)
+    fits = fit_logistic(training, "model", "label = 1", CORE_POPULATIONS, ridge=_CLASSIFIER_RIDGE)
     learned = {model: fit.coefficients for model, fit in fits.items() if fit.coefficients is not None}
 
     scores = subjects.selectExpr("*", f"{doubles_by_key('fold', learned)} AS coefficients").selectExpr(

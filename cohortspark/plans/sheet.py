@@ -68,7 +68,9 @@ def clean(sheet: DataFrame, panel: Panel = CORE_PANEL, keep: Sequence[str] = ("r
     also sets ``bad_number``, because somebody meant a value there.
     """
     numbers = {name: identifier(name) for name in number_columns(panel)}
-    parsed = {name: (whole_number if name in numbers else clean_text)(identifier(name)) for name in sheet_columns(panel)}
+    parsed = {
+        name: whole_number(numbers[name]) if name in numbers else clean_text(name) for name in sheet_columns(panel)
+    }
     typed = {
         **{name: identifier(name) for name in parsed},
         **{name: f"lower({name})" for name in CATEGORY_COLUMNS},
@@ -87,6 +89,7 @@ def find_faults(sheet: DataFrame, panel: Panel = CORE_PANEL) -> DataFrame:
     """
     own_faults = row_faults(panel)
     names = (f"IF({rule}, '{name}', NULL)" for name, rule in sorted({**own_faults, **SUBJECT_FAULTS}.items()))
+    sheet = sheet.drop("faults", "delivered")
     packed = sheet.selectExpr("*", f"struct({identifiers(sheet.columns)}) AS delivered")
     return (
         clean(packed, panel, keep=["row_ord", "delivered"])

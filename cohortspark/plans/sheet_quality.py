@@ -6,7 +6,7 @@ from cohortspark.functions.arithmetic import utc_day
 from cohortspark.functions.cleaning import is_missing
 from cohortspark.functions.sql_text import columns, identifier, literal, literals
 from cohortspark.operators.components import connected_components
-from cohortspark.operators.joins import join_many_to_one, union_all
+from cohortspark.operators.joins import join_many_to_one
 from cohortspark.operators.partitions import use_all_cores
 from cohortspark.plans.normalise import SAMPLE_ATTRIBUTES, SUBJECT_ATTRIBUTES
 from cohortspark.plans.sheet import ScreenedSheet, clean, conform
@@ -23,8 +23,12 @@ def conflicts(sheet: ScreenedSheet) -> DataFrame:
     A load settles these silently, by row order. Rows with a row fault and empty values are ignored.
     """
     usable = sheet.rows.where("NOT has_row_fault")
-    attributes = {"subject": SUBJECT_ATTRIBUTES, "sample": (*SAMPLE_ATTRIBUTES, *sheet.panel)}
-    values = union_all(_stated_values(usable, entity, names) for entity, names in attributes.items())
+    # Most samples have a single row, and need not be taken apart into one row per attribute.
+    repeated = usable.groupBy("sample").count().where("count > 1").select("sample")
+    repeats = join_many_to_one(usable, repeated, ["sample"], spread_by="row_ord")
+    values = _stated_values(usable, "subject", SUBJECT_ATTRIBUTES).unionByName(
+        _stated_values(repeats, "sample", (*SAMPLE_ATTRIBUTES, *sheet.panel))
+    )
     return (
         values.groupBy("entity", "code", "attribute", "value")
         .agg(*columns(n_rows="count(*)", first_row="min(row_ord)", last_row="max(row_ord)"))
@@ -42,19 +46,9 @@ def conflicts(sheet: ScreenedSheet) -> DataFrame:
 
 
 def _stated_values(rows: DataFrame, entity: str, attributes: tuple[str, ...]) -> DataFrame:
-    """One row per stated value, for the codes that occur more than once. Most samples do not."""
-    repeated = rows.groupBy(entity).count().where("count > 1").select(entity)
     stacked = ", ".join(f"{literal(name)}, string({identifier(name)})" for name in attributes)
-    return (
-        join_many_to_one(rows, repeated, [entity], spread_by="row_ord")
-        .selectExpr(
-            f"'{entity}' AS entity",
-            f"{entity} AS code",
-            "row_ord",
-            f"stack({len(attributes)}, {stacked}) AS (attribute, value)",
-        )
-        .where("value != ''")
-    )
+    values = f"stack({len(attributes)}, {stacked}) AS (attribute, value)"
+    return rows.selectExpr(f"'{entity}' AS entity", f"{entity} AS code", "row_ord", values).where("value != ''")
 
 
 def column_profile(sheet: DataFrame, panel: Panel = CORE_PANEL) -> DataFrame:

@@ -7,14 +7,26 @@ executor, keeps later plans short, and tells the optimizer its true size.
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.files import Location
+from cohortspark.files import OwnFolder
 
 _application_folders: dict[str, str] = {}
 _lock = threading.Lock()
+_block_folder: ContextVar[str] = ContextVar("block_folder")
+
+
+class Written(NamedTuple):
+    """A materialized DataFrame and its number of rows."""
+
+    rows: DataFrame
+    n_rows: int
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,14 +42,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in this application's own subfolder of the shared folder, valid until it ends."""
+    """An unused path in this application's own subfolder of the shared folder, valid until the application ends."""
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _application_folders:
-            folder = Location(spark, shared_folder(spark)) / f"cohortspark-{uuid.uuid4().hex}"
-            folder.make_temporary_folder()
+            folder = OwnFolder(spark, f"{shared_folder(spark)}/cohortspark-{uuid.uuid4().hex}")
+            folder.remove_at_exit()
             _application_folders[application] = folder.uri
-    return f"{_application_folders[application]}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_block_folder.get(_application_folders[application])}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Let the scratch tables of a ``with`` block end with it. A stream would otherwise pile them up for ever."""
+    folder = OwnFolder(spark, scratch_path(spark, "block"))
+    token = _block_folder.set(folder.uri)
+    try:
+        yield
+    finally:
+        _block_folder.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -47,8 +71,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+def materialize_counted(rows: DataFrame) -> Written:
     """Like :func:`materialize`, and count the rows as they are written."""
     observation = Observation()
     written = materialize(rows.observe(observation, F.expr("count(*) AS n_rows")))
-    return written, observation.get["n_rows"]
+    return Written(written, observation.get["n_rows"])

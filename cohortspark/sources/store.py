@@ -17,13 +17,13 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cohortspark.errors import ConcurrentChangeError, MissingInputError
-from cohortspark.files import Location
+from cohortspark.files import Location, OwnFolder
 from cohortspark.functions.sql_text import literal
 from cohortspark.operators.joins import union_all
 from cohortspark.scratch import scratch_path
@@ -44,6 +44,23 @@ FORMAT_OPTIONS = {
 }
 
 
+class Buckets(NamedTuple):
+    """Files divided and sorted by a hash of ``key``. Joins and windows on that key then need no shuffle."""
+
+    key: str
+    number: int
+
+
+@contextmanager
+def _passing_table(spark: SparkSession) -> Iterator[str]:
+    """A name for an external table that exists only inside the block. Spark knows buckets only for tables."""
+    name = f"cohortspark_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 @dataclass(frozen=True)
 class TableFiles:
     """A manifest's entry for one table. ``folders`` are relative to the store's root."""
@@ -51,6 +68,7 @@ class TableFiles:
     format: Format
     schema: str
     folders: list[str]
+    buckets: Buckets | None = None
 
 
 @dataclass(frozen=True)
@@ -78,8 +96,16 @@ class Snapshot:
         """A table's rows, together with those of ``more`` tables of the same shape."""
         paths = [path for table in (name, *more) for path in self.paths(table)]
         files = self.tables[name]
-        reader = self.spark.read.schema(StructType.fromJson(json.loads(files.schema)))
-        return reader.load(paths, files.format, **FORMAT_OPTIONS[files.format])
+        schema = StructType.fromJson(json.loads(files.schema))
+        if not files.buckets or len(paths) > 1:
+            return self.spark.read.load(paths, files.format, schema, **FORMAT_OPTIONS[files.format])
+        key, number = files.buckets
+        with _passing_table(self.spark) as table:
+            self.spark.sql(
+                f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING {files.format} "
+                f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {number} BUCKETS LOCATION {literal(paths[0])}"
+            )
+            return self.spark.table(table)
 
     def row_counts(self, *names: str) -> DataFrame:
         """The ``table_name`` and ``n_rows`` of each named table, as read back from its files."""
@@ -90,19 +116,29 @@ class Snapshot:
 
 
 class Change:
-    """The next version of a store while it is being written. Nobody can read it yet."""
+    """The next version of a store while it is being written. Nobody can read it yet.
+
+    A table is written in the ``buckets`` given under its name, which are at first those that it already has.
+    """
 
     def __init__(self, before: Snapshot, keep_tables: bool):
         self.before = before
         self.tables = dict(before.tables) if keep_tables else {}
         self.marks = dict(before.marks) if keep_tables else {}
-        self._folder = f"v{before.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        self.buckets = {name: Buckets(*files.buckets) for name, files in before.tables.items() if files.buckets}
+        self.folder = f"v{before.version + 1:010d}-{uuid.uuid4().hex[:12]}"
 
     def write(self, name: str, rows: DataFrame, file_format: Format = "parquet") -> None:
         """Replace or create a table."""
-        folder = f"{self._folder}/{name}"
-        rows.write.save(f"{self.before.root}/{folder}", file_format, **FORMAT_OPTIONS[file_format])
-        self.tables[name] = TableFiles(file_format, rows.schema.json(), [folder])
+        folder, buckets = f"{self.folder}/{name}", self.buckets.get(name)
+        options = {"path": f"{self.before.root}/{folder}", "format": file_format, **FORMAT_OPTIONS[file_format]}
+        if buckets:
+            key, number = buckets
+            with _passing_table(rows.sparkSession) as table:
+                rows.repartition(number, key).write.bucketBy(number, key).sortBy(key).saveAsTable(table, **options)
+        else:
+            rows.write.save(**options)
+        self.tables[name] = TableFiles(file_format, rows.schema.json(), [folder], buckets)
 
     def write_all(self, tables: Mapping[str, DataFrame], file_format: Format = "parquet") -> None:
         """Replace or create several tables side by side."""
@@ -117,12 +153,12 @@ class Change:
 
     def write_split(self, rows: DataFrame, by: str) -> None:
         """Write one table ``<by>=<value>`` per value of a column, in one pass. Values must suit file names."""
-        written = Location(self.before.spark, f"{self.before.root}/{self._folder}/by_{by}")
+        written = Location(self.before.spark, f"{self.before.root}/{self.folder}/by_{by}")
         rows.hint("rebalance", by).write.partitionBy(by).parquet(written.uri)
         schema = rows.drop(by).schema.json()
         for name in written.children():
             if name.startswith(f"{by}="):
-                self.tables[name] = TableFiles("parquet", schema, [f"{self._folder}/by_{by}/{name}"])
+                self.tables[name] = TableFiles("parquet", schema, [f"{self.folder}/by_{by}/{name}"])
 
     def preview(self) -> Snapshot:
         """The store as it would be if the change were published now."""
@@ -159,7 +195,12 @@ class Store:
         Tables that the block does not write stay in the store unless ``keep_tables`` is false.
         """
         change = Change(self.snapshot(), keep_tables)
-        yield change
+        folder = OwnFolder(self.spark, f"{self.root}/{change.folder}")
+        try:
+            yield change
+        except Exception:
+            folder.remove()
+            raise
         tables = {name: asdict(files) for name, files in sorted(change.tables.items())}
         manifest = json.dumps({"tables": tables, "marks": change.marks}, indent=1)
         try:
@@ -168,7 +209,7 @@ class Store:
             raise ConcurrentChangeError(f"{self.root} was changed by another job. Run again.") from error
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the newest version does not use: those of older versions and of stopped jobs."""
+        """Folders that the newest version does not use: those of older versions and of killed jobs."""
         newest = self.snapshot()
         used = {folder.split("/")[0] for files in newest.tables.values() for folder in files.folders}
         next_version = f"v{newest.version + 1:010d}"

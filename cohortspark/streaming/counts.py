@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from cohortspark.functions.arithmetic import share
 from cohortspark.functions.sql_text import columns
+from cohortspark.operators.deduplicate import last_per_key
 from cohortspark.operators.false_discovery import benjamini_hochberg
 from cohortspark.operators.joins import join_many_to_one
 from cohortspark.operators.quantiles import exact_quantiles, side_of_fences
@@ -18,7 +19,6 @@ from cohortspark.scratch import materialize
 from cohortspark.session import run_together
 from cohortspark.sources.store import Change, Snapshot, Store
 from cohortspark.sources.tables import TrialTables
-from cohortspark.operators.deduplicate import last_per_key
 from cohortspark.streaming.sink import KeyedTable, StreamJob
 
 CORRECTIONS = KeyedTable("corrections", partial(last_per_key, keys=COUNT_KEY, order="feed_id"))
@@ -48,10 +48,8 @@ def apply_readings(readings: DataFrame, tables: TrialTables, store: Store) -> St
     def apply_batch(batch: DataFrame, change: Change) -> None:
         resolved = resolve_readings(batch, tables)
         unusable = resolved.where("reason IS NOT NULL").select(*batch.columns, "reason")
-        run_together(
-            batch.sparkSession,
-            [partial(CORRECTIONS.upsert, change, latest_readings(resolved)), partial(change.append, "set_aside", unusable)],
-        )
+        upsert = partial(CORRECTIONS.upsert, change, latest_readings(resolved))
+        run_together(batch.sparkSession, [upsert, partial(change.append, "set_aside", unusable)])
 
     return StreamJob(readings, store, apply_batch)
 
@@ -64,8 +62,8 @@ def monitor_responders(
     One corrected count moves all shares of its sample and so the ranks of others, so the test is run anew for
     each batch. It runs on the job's own copy of the cohort's counts, not on the whole trial.
     """
-    members = outcome_samples(tables, cohort).selectExpr("sample_id", "sample AS sample_code", "sample_type_id", "response")
-    _start_with(store, "cohort", members)
+    members = outcome_samples(tables, cohort).withColumnRenamed("sample", "sample_code")
+    _start_with(store, "cohort", members.select("sample_id", "sample_code", "sample_type_id", "response"))
     samples = store.snapshot().read("cohort")
     _start_with(store, _STARTING_COUNTS, tables["cell_counts"].join(samples, "sample_id", "left_semi"))
     tables = tables.replacing(samples=samples)

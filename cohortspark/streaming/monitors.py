@@ -41,9 +41,9 @@ def track_daily_volume(readings: DataFrame, store: Store) -> StreamJob:
 
 def track_panels(readings: DataFrame, store: Store) -> StreamJob:
     """Keep ``PANEL_STATUS`` current: how many core populations of each sample are in, and when all were."""
-    own = {name: f"IF(population_name = '{name}', {{}}, NULL)".format for name in CORE_POPULATIONS}
-    arrivals = f"array_compact(array({', '.join(f'''min({only('received_at')})''' for only in own.values())}))"
-    total = " + ".join(f"max_by(count, {only('feed_id')})" for only in own.values())
+    firsts = (f"min(IF(population_name = '{name}', received_at, NULL))" for name in CORE_POPULATIONS)
+    counts = (f"max_by(count, IF(population_name = '{name}', feed_id, NULL))" for name in CORE_POPULATIONS)
+    arrivals, total = f"array_compact(array({', '.join(firsts)}))", " + ".join(counts)
     panels = (
         readings.where(f"sample_code IS NOT NULL AND population_name IN ({literals(CORE_POPULATIONS)}) AND count >= 0")
         .groupBy("sample_code")
@@ -65,7 +65,9 @@ def catch_withdrawn_readings(readings: DataFrame, requests: DataFrame, store: St
     Either may arrive first. A streaming join cannot be rebalanced while it runs, so each sample's readings are
     spread over ``n_salts`` partitions and the few requests copied to all. Keep that number across restarts.
     """
-    salted = readings.selectExpr("feed_id", "sample_code", "received_at", f"pmod(xxhash64(feed_id), {n_salts:d}) AS salt")
+    salted = readings.selectExpr(
+        "feed_id", "sample_code", "received_at", f"pmod(xxhash64(feed_id), {n_salts:d}) AS salt"
+    )
     copied = requests.selectExpr(
         "request_id", "sample_code", "requested_at", f"explode(sequence(0L, {n_salts - 1:d}L)) AS salt"
     )

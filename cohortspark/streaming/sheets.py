@@ -7,11 +7,11 @@ reason every row is judged on its own: unlike in a batch load, an earlier row ca
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortspark.functions.sql_text import columns, literal
 from cohortspark.operators.deduplicate import first_per_key
 from cohortspark.operators.joins import join_many_to_one
+from cohortspark.operators.partitions import use_all_cores
 from cohortspark.plans.cohorts import COHORT_NAMES, DEFAULT_COHORT, Cohort
 from cohortspark.plans.normalise import SAMPLE_ATTRIBUTES, SUBJECT_ATTRIBUTES
 from cohortspark.plans.sheet import find_faults
@@ -40,7 +40,7 @@ def ingest_sheets(sheet_rows: DataFrame, store: Store) -> StreamJob:
     """Upsert subjects, samples and counts by their codes, and append faulty rows to ``quarantine``."""
 
     def apply_batch(batch: DataFrame, change: Change) -> None:
-        checked = materialize(batch)
+        checked = materialize(find_faults(use_all_cores(batch)))
         sound = checked.where("faults = ''").replace("", None, list(COHORT_NAMES))
         sources = {f"{name}_row": f"IF({name} IS NULL, NULL, row_ord)" for name in CORE_POPULATIONS}
         upserts = {
@@ -52,7 +52,7 @@ def ingest_sheets(sheet_rows: DataFrame, store: Store) -> StreamJob:
         faulty = checked.where("faults != ''").select("delivered.*", "faults")
         run_together(batch.sparkSession, [*writes, partial(change.append, "quarantine", faulty)])
 
-    return StreamJob(find_faults(sheet_rows), store, apply_batch)
+    return StreamJob(sheet_rows, store, apply_batch)
 
 
 def ingested_sheet(snapshot: Snapshot) -> DataFrame:
@@ -70,13 +70,14 @@ def track_enrolment(sheet_rows: DataFrame, store: Store, cohort: Cohort = DEFAUL
     as into it, so every sample that ever had a baseline row is stored, and the counts are taken from those.
     """
     names = " AND ".join(f"{name} <=> {literal(getattr(cohort, name))}" for name in COHORT_NAMES)
-    is_baseline = f"({names} AND {TIME} <=> {cohort.baseline:d})"
+    is_baseline = f"(faults = '' AND {names} AND {TIME} <=> {cohort.baseline:d})"
     described = f"struct(project, subject, response <=> 'yes' AS responded, {is_baseline} AS is_baseline)"
+    # Faulty rows are skipped inside the aggregates: a filter would be pushed down and clean each row again.
+    first_sound = f"min_by({described}, IF(faults = '', row_ord, NULL))"
     candidates = (
         find_faults(sheet_rows)
-        .where("faults = ''")
         .groupBy("sample")
-        .agg(*columns(first=f"min_by({described}, row_ord)", ever_baseline=f"some({is_baseline})"))
+        .agg(*columns(first=first_sound, ever_baseline=f"some({is_baseline})"))
         .where("ever_baseline")
         .select("sample", "first.*")
     )

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortspark.operators.deduplicate import last_per_key
 from cohortspark.schema import DELIVERIES
+from cohortspark.scratch import short_lived_scratch
 from cohortspark.sources.store import Change, Snapshot, Store
 
 MAX_FOLDERS_PER_TABLE = 32
@@ -18,7 +19,8 @@ _LAST_BATCH = "last_batch"
 
 def arriving(spark: SparkSession, folder: str, delivery: str, max_bytes_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that appear in or below a folder, as a stream with the schema of that kind of delivery."""
-    reader = spark.readStream.schema(DELIVERIES[delivery]).option("recursiveFileLookup", True)
+    # By default Spark would pass over a file that was written a week before the newest one it has seen.
+    reader = spark.readStream.schema(DELIVERIES[delivery]).options(recursiveFileLookup=True, maxFileAge="10000d")
     if max_bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
     return reader.parquet(folder)
@@ -54,7 +56,7 @@ class StreamJob:
             # Spark saves the state of a stateful stream only when the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
-        with self.store.change() as change:
+        with short_lived_scratch(self.store.spark), self.store.change() as change:
             change.marks[_LAST_BATCH] = batch_id
             self.apply_batch(batch, change)
 

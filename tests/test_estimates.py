@@ -51,7 +51,8 @@ def test_shift_of_odd_arms(either_session):
     rows = [(name, arm, float(x)) for name, arms in groups.items() for arm, xs in zip(("yes", "no"), arms) for x in xs]
     frame = either_session.createDataFrame(pd.DataFrame(rows, columns=["name", "arm", "x"]))
     shifts = {row[0]: row[1:] for row in hodges_lehmann(frame, "name", Arms("arm"), "x").collect()}
-    assert shifts == {name: approx(shift_from_all_pairs(*map(np.array, arms)), abs=1e-7) for name, arms in groups.items()}
+    for name, (yes, no) in groups.items():
+        assert shifts[name] == approx(shift_from_all_pairs(np.array(yes), np.array(no)), abs=1e-7), name
 
 
 def test_bootstrap_interval_agrees_with_drawing_subjects(trial_run):
@@ -66,7 +67,8 @@ def test_bootstrap_interval_agrees_with_drawing_subjects(trial_run):
     assert any(row.ci_low is not None for row in result)
     for row in result:
         own = shares[shares.population == row.population]
-        yes, no = ((arm.percentage.to_numpy(), arm.who.to_numpy()) for arm in (own[own.response == r] for r in ("yes", "no")))
+        arms = own[own.response == "yes"], own[own.response == "no"]
+        yes, no = ((arm.percentage.to_numpy(), arm.who.to_numpy()) for arm in arms)
         assert (row.n_subjects, row.median_diff) == (own.who.nunique(), approx(np.median(yes[0]) - np.median(no[0])))
         if min(len(set(yes[1])), len(set(no[1]))) < 20:
             assert (row.ci_low, row.ci_high) == (None, None)
@@ -107,9 +109,11 @@ def test_shuffles_stay_uniform_when_a_stratum_is_cut_into_blocks(crowded):
     crowded.conf.set("spark.cohortspark.taskRows", "3")
     values, chosen = np.arange(14.0) ** 2, [3, 8, 10, 11, 13]
     rows = pd.DataFrame({"g": 1, "stratum": 1, "unit": range(14), "arm": np.isin(range(14), chosen), "x": values})
-    result = permutation_test(crowded.createDataFrame(rows), ["g"], "stratum", "unit", Arms("arm", True, False), "x", shuffles=40_000)
+    frame, arms = crowded.createDataFrame(rows), Arms("arm", yes=True, no=False)
+    result = permutation_test(frame, ["g"], "stratum", "unit", arms, "x", shuffles=40_000)
     sums = np.array([sum(subset) for subset in itertools.combinations(values, len(chosen))])
-    assert result.first().p_value == approx(np.mean(abs(sums - sums.mean()) >= values[chosen].sum() - sums.mean()), abs=0.007)
+    exact = np.mean(abs(sums - sums.mean()) >= values[chosen].sum() - sums.mean())
+    assert result.first().p_value == approx(exact, abs=0.007)
 
 
 @pytest.mark.parametrize("query", [comparisons.bootstrap_median_difference, comparisons.subject_permutation_test])

@@ -46,15 +46,17 @@ def test_all_unicode_white_space_is_stripped_and_nothing_else(spark):
 
 
 def test_sex_is_the_first_character_of_the_upper_case_text(spark):
-    assert on_texts(spark, sex_letter("x"), ["female", "unknown", "ß", "女", "", None]) == ["F", "U", "S", "女", None, None]
+    texts = ["female", "unknown", "ß", "女", "", None]
+    assert on_texts(spark, sex_letter("x"), texts) == ["F", "U", "S", "女", None, None]
 
 
 def test_numbers_at_the_edges(spark):
     cases = {
         **{"3": 3, "+3": 3, "3.": 3, "3.0": 3, "0057": 57, "-4": -4, "1e3": 1000, ".5e1": 5, "1200E-2": 12},
+        **{"1\n": 1, "\N{NO-BREAK SPACE}12e1\t": 120, "NA": None},
         **{"0e99999999999999999999": 0, "0.0e-7": 0, "999999999999999": 10**15 - 1, "0" * 50 + "1": 1},
         **dict.fromkeys(["3.5", "1e15", "-1e15", "1e400", "1e-400", "3.00000000000000000001", "9" * 60], "bad"),
-        **dict.fromkeys(["", ".", "e3", "1e", "12d", "1,234", "1 2", "0x1F", "Infinity", "--1", "1\n", "٣", None]),
+        **dict.fromkeys(["", ".", "e3", "1e", "12d", "1,234", "1 2", "0x1F", "Infinity", "--1", "1\n2", "٣", None]),
     }
     assert read_numbers(spark, cases) == list(cases.values())
 
@@ -71,7 +73,7 @@ def test_numbers_agree_with_exact_fractions(spark, texts):
     assert read_numbers(spark, texts) == list(map(exactly, texts))
 
 
-def test_quotients_round_exact_halves_away_from_zero(spark):
+def test_quotients_send_exact_halves_away_from_zero(spark):
     pairs = [(count, 20_000) for count in range(-50, 2000)]
     pairs += [(1, 800), (1, -800), (0, 5), (2**62, 2**63 - 1), (-(2**63), 2**62), (10**16, 8 * 10**18), (3, 0)]
 
@@ -107,7 +109,8 @@ def test_normal_tail_keeps_its_precision_far_out(spark):
 
 
 def test_chi_square_tail_at_tabulated_points(spark):
-    five_percent_points = [(3.841458820694124, 1), (5.991464547107979, 2), (16.918977604620448, 9), (124.34211340400407, 100)]
+    critical = {1: 3.841458820694124, 2: 5.991464547107979, 9: 16.918977604620448, 100: 124.34211340400407}
+    five_percent_points = [(statistic, degrees) for degrees, statistic in critical.items()]
     cases = [*five_percent_points, (0.0, 3), (1200.0, 2), (2000.0, 2000)]
     tails = evaluate(spark, chi_square_tail("x", "k"), cases, "x double, k bigint")
     np.testing.assert_allclose(tails[:-1], [0.05] * 4 + [1, math.exp(-600)], rtol=1e-10)

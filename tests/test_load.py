@@ -22,7 +22,8 @@ def contents(tables: TrialTables) -> dict[str, list[tuple]]:
 
 
 def with_field(sheet, row_ord: int, **fields):
-    changed = {name: F.when(F.col("row_ord") == row_ord, value).otherwise(F.col(name)) for name, value in fields.items()}
+    is_the_row = F.col("row_ord") == row_ord
+    changed = {name: F.when(is_the_row, value).otherwise(F.col(name)) for name, value in fields.items()}
     return sheet.withColumns(changed)
 
 
@@ -50,12 +51,14 @@ def test_written_tables_have_the_declared_schemas(hand_load):
 
 def test_a_repeated_sample_keeps_its_first_row_and_its_last_counts(hand_load):
     assert sorted_rows(hand_load.tables["samples"])[-1] == (8, "s08", 6, None, 1, "no", 0)
-    assert [row[2] for row in sorted_rows(hand_load.tables["cell_counts"].where("sample_id = 8"))] == [60, 20, 30, 40, 50]
+    counts = sorted_rows(hand_load.tables["cell_counts"].where("sample_id = 8"))
+    assert [row[2] for row in counts] == [60, 20, 30, 40, 50]
 
 
 def test_summary_counts_measurements_before_repeats_are_settled(hand_load):
     summary = dict(hand_load.summary().collect())
-    assert [summary[name] for name in ("rows_read", "rows_quarantined", "measurements", "cell_counts")] == [9, 0, 38, 37]
+    assert (summary["rows_read"], summary["rows_quarantined"]) == (9, 0)
+    assert (summary["measurements"], summary["cell_counts"]) == (38, 37)
 
 
 def test_a_load_offers_its_totals_to_sql(spark, hand_sheet, tmp_path):
@@ -84,7 +87,8 @@ def test_a_subject_fault_matters_only_before_the_first_sound_row(spark, hand_she
 
 def test_the_panel_is_a_parameter(spark, hand_sheet, tmp_path):
     panel = {**CORE_PANEL, "CD4+ T.reg": "Regulatory T cell"}
-    tables = load_sheet(hand_sheet.withColumn("CD4+ T.reg", F.col("row_ord")), Store(spark, tmp_path), panel=panel).tables
+    wider = hand_sheet.withColumn("CD4+ T.reg", F.col("row_ord"))
+    tables = load_sheet(wider, Store(spark, tmp_path), panel=panel).tables
     assert sorted_rows(tables["cell_populations"])[-1] == (6, "CD4+ T.reg", "Regulatory T cell", 5)
     assert sorted(row[-1] for row in wide_sheet(tables, panel).collect()) == [1, 2, 3, 4, 5, 6, 7, 9]
 

@@ -91,7 +91,8 @@ def test_repeated_measures_estimates_maximise_the_full_likelihood(trial_run):
         clusters = [(rows[["one", "r", "t", "rt"]].to_numpy(float), rows.percentage.to_numpy()) for _, rows in subjects]
         estimates = np.array(row[3:])
         best = mixed_deviance(clusters, estimates[:4], *estimates[4:])
-        steps = np.diag(1e-4 * np.array([*np.sqrt(row.var_error) * np.array([1, 1, 0.1, 0.1]), row.var_error, row.var_error]))
+        sd = np.sqrt(row.var_error)
+        steps = 1e-4 * np.diag([sd, sd, sd / 10, sd / 10, sd**2, sd**2])
         for nearby in np.vstack([estimates + steps, estimates - steps]):
             assert nearby[4] < 0 or mixed_deviance(clusters, nearby[:4], *nearby[4:]) > best
 
@@ -105,12 +106,13 @@ def test_random_intercept_at_and_beyond_its_limits(spark):
         "no cluster variance": {"x": x, "y": noise * (2 * x - 1)},
     }
     rows = pd.concat(pd.DataFrame(case).assign(name=name, cluster=cluster) for name, case in cases.items())
-    fits = dict(fit_random_intercept(spark.createDataFrame(rows), ["name"], "cluster", "y", ["x"]).select("name", "estimates").collect())
+    fitted = fit_random_intercept(spark.createDataFrame(rows), ["name"], "cluster", "y", ["x"])
+    fits = dict(fitted.select("name", "estimates").collect())
     assert fits["no error"] is None and fits["constant feature"] is None
     assert fits["no cluster variance"] == approx([-noise.mean(), 2 * noise.mean(), 0, noise.var()])
 
 
-def simulated_counts(draw: np.random.Generator, n_clusters: int, level: float, effect: float, spreads: tuple) -> pd.DataFrame:
+def simulated_counts(draw, n_clusters: int, level: float, effect: float, spreads: tuple) -> pd.DataFrame:
     """Three rows per cluster, and one cluster with a third of all rows."""
     dispersion, var_site, var_cluster = spreads
     cluster = np.append(np.repeat(range(n_clusters), 3), np.zeros(3 * n_clusters // 2, dtype=int))
@@ -197,5 +199,6 @@ def test_classifier_matches_logistic_regression_on_the_same_folds(trial_run, tmp
 
 def test_classifier_without_both_classes_says_one_half(spark, awkward_trial, tmp_path):
     tables = TrialTables.open(spark, awkward_trial)
-    scores = train_classifier(tables.replacing(samples=tables["samples"].where("response != 'no'")), Store(spark, tmp_path))
+    without_no = tables.replacing(samples=tables["samples"].where("response != 'no'"))
+    scores = train_classifier(without_no, Store(spark, tmp_path))
     assert {row.probability for row in scores.collect()} == {0.5}

@@ -36,7 +36,8 @@ def test_running_aggregates_equal_those_of_one_window(either_session, lopsided,
     result = ordered.running(function, w="weight").frame().toPandas().sort_values("id")
 
     tied = lopsided.fillna("null").groupby(["name", "value"]).weight.agg(function)
-    extents = {"tied": tied, "so_far": tied.groupby("name").agg(f"cum{function}"), "overall": tied.groupby("name").transform(function)}
+    by_name = tied.groupby("name")
+    extents = {"tied": tied, "so_far": by_name.agg(f"cum{function}"), "overall": by_name.transform(function)}
     expected = lopsided.fillna("null").join(pd.DataFrame(extents), on=["name", "value"]).sort_values("id")
     assert list(result.columns) == [*lopsided.columns, "w_so_far", "w_tied", "w_overall"]
     for extent in extents:
@@ -52,8 +53,23 @@ def test_a_hot_group_and_a_hot_value_are_spread_over_tasks(spark):
     assert largest_partition(counted) < 10_000
 
 
+def test_slices_too_large_to_hold_their_ties_give_the_same_results(spark, lopsided):
+    def running_sums(session):
+        ordered = SortedGroups.of(session.createDataFrame(lopsided), [], ["value"])
+        return sorted_rows(ordered.running("sum", w="weight").frame())
+
+    assert running_sums(spark) == running_sums(crowded_session(spark, task_rows=10**8))
+
+
+def test_a_group_with_very_many_cuts(spark):
+    rows = spark.range(200_000).selectExpr("id", "double(id) AS value")
+    counted = SortedGroups.of(rows, [], ["value", "id"], slice_rows=2).running("sum", n="1").frame()
+    assert counted.where("n_so_far = id + 1").count() == 200_000
+
+
 def test_rows_are_numbered_in_code_point_order(either_session):
-    names = [f"{letter}{number}" for letter in ("a", "B", "É", "\N{FULLWIDTH TILDE}", "\N{MICROSCOPE}") for number in range(70)]
+    letters = ("a", "B", "É", "\N{FULLWIDTH TILDE}", "\N{MICROSCOPE}")
+    names = [f"{letter}{number}" for letter in letters for number in range(70)]
     numbered = number_rows(either_session.createDataFrame(pd.DataFrame({"name": names})), [], ["name"], "id")
     assert dict(numbered.collect()) == {name: number for number, name in enumerate(sorted(names), start=1)}
 
@@ -69,7 +85,8 @@ def test_look_back_reaches_across_blocks(either_session, lopsided):
 def test_salting_does_not_change_a_join(either_session, lopsided, how):
     many = either_session.createDataFrame(lopsided)
     one = either_session.createDataFrame([("huge", 1), ("a", 2), ("absent", 3), (None, 4)], "name string, label int")
-    assert sorted_rows(join_many_to_one(many, one, ["name"], how, spread_by="id")) == sorted_rows(many.join(one, "name", how))
+    joined = join_many_to_one(many, one, ["name"], how, spread_by="id")
+    assert sorted_rows(joined) == sorted_rows(many.join(one, "name", how))
 
 
 def test_a_hot_join_key_is_spread_over_tasks(spark):
@@ -88,6 +105,7 @@ def test_null_keys_can_match(spark):
 
 
 def test_a_picked_row_keeps_its_nulls(spark):
-    rows = spark.createDataFrame([("k", 2, "b", "c"), ("k", 1, None, "a"), ("k", 3, "d", None)], "key string, n int, x string, y string")
+    values = [("k", 2, "b", "c"), ("k", 1, None, "a"), ("k", 3, "d", None)]
+    rows = spark.createDataFrame(values, "key string, n int, x string, y string")
     assert sorted_rows(first_per_key(rows, ["key"], "n")) == [("k", 1, None, "a")]
     assert sorted_rows(last_per_key(rows, ["key"], "n")) == [("k", 3, "d", None)]

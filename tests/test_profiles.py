@@ -84,7 +84,8 @@ def test_clusters_repeat_under_other_partitioning(spark, medium_trial):
     other = spark.newSession()
     other.conf.set("spark.sql.shuffle.partitions", "3")
     other.conf.set("spark.sql.adaptive.enabled", "false")
-    assert_same_rows(models.profile_clusters(other, medium_trial), models.profile_clusters(spark, medium_trial).toArrow())
+    first, second = (models.profile_clusters(session, medium_trial) for session in (spark, other))
+    assert_same_rows(second, first.toArrow())
 
 
 def trial_of_counts(folder, counts) -> str:
@@ -123,7 +124,8 @@ def test_components_are_those_of_a_singular_value_decomposition(trial_run, tmp_p
     scores = publish_components(TrialTables.open(session, folder), store).toPandas().set_index("sample").sort_index()
     np.testing.assert_allclose(scores, centred @ axes[:2].T, atol=1e-8)
     written = np.array(sorted_rows(store.snapshot().read("profile_components")))
-    np.testing.assert_allclose(written[:4, 1:], np.column_stack([strengths**2 / sum(strengths**2), axes])[:4], atol=1e-8)
+    variance_shares = strengths**2 / sum(strengths**2)
+    np.testing.assert_allclose(written[:4, 1:], np.column_stack([variance_shares, axes])[:4], atol=1e-8)
 
 
 def test_outlier_distances_are_mahalanobis_distances(trial_run):
@@ -133,7 +135,8 @@ def test_outlier_distances_are_mahalanobis_distances(trial_run):
         centred = (rows[CORE[1:]] - rows[CORE[1:]].mean()).to_numpy()
         distances = (centred @ np.linalg.inv(np.cov(centred.T)) * centred).sum(axis=1)
         for sample, distance in zip(rows["sample"], distances):
-            expected[sample] = (sample_type, *((approx(distance), distance > 18.467) if len(rows) >= 20 else (None, False)))
+            verdict = (approx(distance), distance > 18.467) if len(rows) >= 20 else (None, False)
+            expected[sample] = (sample_type, *verdict)
     assert {row[0]: row[1:] for row in models.profile_outliers(session, folder).collect()} == expected
 
 
@@ -150,7 +153,8 @@ def test_the_map_keeps_neighbours_far_better_than_the_principal_plane(spark, med
         for query in (models.profile_map, models.composition_components)
     )
     assert on_map.index.equals(points.index)
-    assert kept_neighbours(points.to_numpy(), on_map.to_numpy()) > 2 * kept_neighbours(points.to_numpy(), on_plane.to_numpy())
+    by_map, by_plane = (kept_neighbours(points.to_numpy(), places.to_numpy()) for places in (on_map, on_plane))
+    assert by_map > 2 * by_plane
 
 
 def test_batches_become_islands_on_the_map(spark):
@@ -164,14 +168,16 @@ def test_batches_become_islands_on_the_map(spark):
 
 def test_held_out_imputation_rivals_a_least_squares_fit_to_all_rows(trial_run):
     session, folder = trial_run
-    counts = trial_frame(folder, "FROM core_counts JOIN described USING (sample_id)").set_index("sample")[CORE].astype(float)
+    samples = trial_frame(folder, "FROM core_counts JOIN described USING (sample_id)")
+    counts = samples.set_index("sample")[CORE].astype(float)
     result = models.missing_count_imputation(session, folder).toPandas().set_index(["population", "sample"])
     assert np.isfinite(result.predicted).all() and (result.predicted > 0).all()
 
     logs, fitted_errors = np.log(counts[(counts > 0).all(axis=1)]), []
     for name in CORE:
         wanted = counts[name][(counts.drop(columns=name) > 0).all(axis=1)]
-        pd.testing.assert_series_equal(result.observed[name].astype(float).sort_index(), wanted.sort_index(), check_names=False)
+        observed = result.observed[name].astype(float)
+        pd.testing.assert_series_equal(observed.sort_index(), wanted.sort_index(), check_names=False)
         design = logs.drop(columns=name).assign(intercept=1)
         fitted_errors += list(logs[name] - design @ np.linalg.lstsq(design, logs[name])[0])
     seen = result[result.observed > 0]

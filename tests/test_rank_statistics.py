@@ -67,7 +67,8 @@ def test_comparison_of_large_arms_gives_the_p_values_that_scipy_does(spark):
         name: ([(u + i) // 993 - (i + 1) / 1000 for i in range(993)], range(975)) for name, u, _, _ in expected
     }
     comparison = compare_populations(two_arms(spark, groups))
-    assert rows_of(comparison.select("population", "u", "p_value", "p_adj")) == [approx(row, abs=1e-14) for row in expected]
+    tests = rows_of(comparison.select("population", "u", "p_value", "p_adj"))
+    assert tests == [approx(row, abs=1e-14) for row in expected]
     assert comparison.where("significant").isEmpty()
 
 

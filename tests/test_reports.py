@@ -53,7 +53,8 @@ def test_frequency_report_is_ordered_across_its_files_and_keeps_odd_codes(crowde
         """SELECT sample, population FROM counted JOIN cell_populations ON population = population_name
         ORDER BY sample, sort_order NULLS FIRST, population""",
     )
-    assert [[record[0], record[2]] for record in written_csv(reports, "population_freq")[1]] == expected.to_numpy().tolist()
+    _, records = written_csv(reports, "population_freq")
+    assert [[record[0], record[2]] for record in records] == expected.to_numpy().tolist()
 
 
 def test_cohort_frequencies_come_by_population_then_response_then_sample(hand_load):
@@ -137,8 +138,9 @@ def test_missing_tables_give_a_hint_to_load_first(spark, tmp_path):
 
 
 def test_a_failed_stage_stops_the_later_ones(spark, hand_sheet, tmp_path):
+    warehouse, reports = Store(spark, tmp_path / "warehouse"), Store(spark, tmp_path / "reports")
     with pytest.raises(SheetRefusedError):
-        run_trial(hand_sheet.replace("s01", ""), Store(spark, tmp_path / "w"), Store(spark, tmp_path / "r"), strict=True)
+        run_trial(hand_sheet.replace("s01", ""), warehouse, reports, strict=True)
     assert not list(tmp_path.iterdir())
 
 

@@ -9,7 +9,7 @@ from fractions import Fraction
 import pyarrow.parquet as pq
 import pytest
 
-from cohortspark.errors import MissingInputError
+from cohortspark.errors import MissingInputError, SheetRefusedError
 from cohortspark.functions.cleaning import MISSING_TOKENS
 from cohortspark.jobs.load import load_folder
 from cohortspark.queries import loading, sheets
@@ -44,7 +44,8 @@ def usable_records(folder: str) -> list[tuple[int, int, dict[str, str]]]:
 
 def test_scan_matches_columns_by_name(trial_run):
     session, folder = trial_run
-    expected = [(file_id, number, *map(fields.get, sheet_columns())) for file_id, number, fields in usable_records(folder)]
+    records = usable_records(folder)
+    expected = [(file_id, number, *map(fields.get, sheet_columns())) for file_id, number, fields in records]
     assert sorted_rows(sheets.sheet_file_scan(session, folder)) == expected
 
 
@@ -75,12 +76,14 @@ def test_any_known_population_is_a_count_column(trial_run):
             if sample and re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text):
                 if (count := Fraction(text)).denominator == 1 and 0 <= count < 10**15:
                     expected[sample, name] = (count, file_id)
-    assert sorted_rows(loading.extended_panel_unpivot(session, folder)) == sorted(key + row for key, row in expected.items())
+    counts = sorted_rows(loading.extended_panel_unpivot(session, folder))
+    assert counts == sorted(key + row for key, row in expected.items())
 
 
 def test_a_folder_loads_like_one_sheet_of_its_records(trial_run, tmp_path):
     session, folder = trial_run
-    sheet = [(place, None, *map(fields.get, sheet_columns())) for place, (_, _, fields) in enumerate(usable_records(folder))]
+    records = [fields for _, _, fields in usable_records(folder)]
+    sheet = [(place, None, *map(fields.get, sheet_columns())) for place, fields in enumerate(records)]
     expected = open_duckdb(write_tables(tmp_path, {"sample_sheet": sheet})).sql(
         f"""WITH {LOADED}
         SELECT sample_id, s.sample, subject, u.project, nullif(u.condition, '') AS condition,
@@ -132,7 +135,8 @@ def test_files_are_never_laid_over_existing_ones(spark, tmp_path):
 def test_a_large_file_keeps_its_numbering_and_its_long_fields(spark, n_records):
     long_field = 'a "quoted",\r\nline ' * 20_000
     text = io.StringIO()
-    csv.writer(text).writerows([required_columns(), [long_field, "x", 1], *(["p", "x", n] for n in range(2, n_records + 1))])
+    lines = [[long_field if n == 1 else "p", "x", n] for n in range(1, n_records + 1)]
+    csv.writer(text).writerows([required_columns(), *lines])
     files = SheetFiles(small_frame(spark, [(1, text.getvalue())], "file_id bigint, csv_text string"))
     records = sorted_rows(files.sheet_rows().select("record_no", "sample", "project"))
     assert records == [(n, str(n), long_field if n == 1 else "p") for n in range(1, n_records + 1)]
@@ -140,8 +144,22 @@ def test_a_large_file_keeps_its_numbering_and_its_long_fields(spark, n_records):
 
 def test_one_sheet_keeps_its_order_when_it_is_split_over_tasks(spark, tmp_path):
     for part in range(2):
-        (tmp_path / f"part{part}.csv").write_text("sample,note\n" + "".join(f"{3000 * part + n},NA\n" for n in range(1, 3001)))
+        lines = "".join(f"{3000 * part + n},NA\n" for n in range(1, 3001))
+        (tmp_path / f"part{part}.csv").write_text(f"sample,note\n{lines}")
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "5000")
     sheet = read_sheet(session, tmp_path, line_breaks_in_fields=False)
     assert Counter(rows_of(sheet)) == Counter((n, str(n), None) for n in range(1, 6001))
+
+
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_one_sheet_as_a_spreadsheet_program_saves_it(spark, tmp_path, line_breaks):
+    path = tmp_path / "sheet.csv"
+    path.write_text('\N{BYTE ORDER MARK}sample,note\r\n007,"a ""b"", c\\"\r\n\r\n#short\r\n x ,"NA"\r\n', newline="")
+    sheet = read_sheet(spark, path, line_breaks_in_fields=line_breaks)
+    assert sheet.columns == ["row_ord", "sample", "note"]
+    assert sorted_rows(sheet) == [(1, "007", 'a "b", c\\'), (2, "#short", None), (3, " x ", None)]
+
+    path.write_text("sample,note\n1,a\n2,a,surplus\n")
+    with pytest.raises(SheetRefusedError, match="more fields"):
+        read_sheet(spark, path, line_breaks_in_fields=line_breaks)

@@ -7,7 +7,8 @@ import pytest
 
 from cohortspark.errors import ConcurrentChangeError, MissingInputError
 from cohortspark.plans.cohorts import described_samples
-from cohortspark.scratch import materialize_counted, shared_folder
+from cohortspark.scratch import materialize, materialize_counted, shared_folder, short_lived_scratch
+from cohortspark.session import run_together
 from cohortspark.sources.project_counts import ProjectCounts
 from cohortspark.sources.store import Store
 from cohortspark.sources.tables import TrialTables
@@ -39,6 +40,13 @@ def test_readers_see_a_change_only_when_it_is_whole(spark, tmp_path):
     assert len(superseded) == 2 and not any(store.snapshot().paths("a")[0].startswith(old) for old in superseded)
 
 
+def test_a_failed_change_takes_its_files_with_it(spark, tmp_path):
+    with pytest.raises(ZeroDivisionError), Store(spark, tmp_path).change() as change:
+        change.write("a", spark.range(1))
+        raise ZeroDivisionError
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_change_keeps_or_drops_the_other_tables(spark, tmp_path):
     store = Store(spark, tmp_path)
     for name in "aab":
@@ -88,6 +96,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert n_rows == 5 and all(shared_folder(spark).removeprefix("file:") in file for file in written.inputFiles())
 
 
+def test_short_lived_scratch_removes_only_its_own_tables(spark):
+    lasting = materialize(spark.range(1))
+    with short_lived_scratch(spark):
+        (passing,) = run_together(spark, [lambda: materialize(spark.range(1))])
+    still_there = [Path(table.inputFiles()[0].removeprefix("file:")).exists() for table in (lasting, passing)]
+    assert still_there == [True, False]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"

@@ -1,7 +1,11 @@
 """Streaming results depend neither on the order of arrival nor on failures and restarts."""
 
+import os
 import random
+import time
 from dataclasses import dataclass, replace
+from datetime import timedelta
+from operator import methodcaller
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,16 +20,16 @@ from tests.compare import assert_same_rows, open_duckdb, sorted_rows
 
 JOBS = {
     "sheet_ingest": (["sample_sheet"], sheets.ingest_sheets, sheets.ingested_sheet),
-    "baseline_enrolment": (["sample_sheet"], sheets.track_enrolment, lambda snapshot: snapshot.read("enrolment")),
+    "baseline_enrolment": (["sample_sheet"], sheets.track_enrolment, methodcaller("read", "enrolment")),
     "count_upserts": (["count_feed", "tables"], counts.apply_readings, counts.current_counts),
-    "responder_monitor": (["count_feed", "tables"], counts.monitor_responders, lambda snapshot: snapshot.read("responder_stats")),
-    "outlier_alerts": (["count_feed", "tables"], counts.alert_on_outliers, lambda snapshot: snapshot.read("alerts")),
+    "responder_monitor": (["count_feed", "tables"], counts.monitor_responders, methodcaller("read", "responder_stats")),
+    "outlier_alerts": (["count_feed", "tables"], counts.alert_on_outliers, methodcaller("read", "alerts")),
     "daily_volume": (["count_feed"], monitors.track_daily_volume, monitors.DAILY_VOLUME.read),
     "panel_completion": (["count_feed"], monitors.track_panels, monitors.PANEL_STATUS.read),
     "withdrawn_readings": (
         ["count_feed", "withdrawals"],
         monitors.catch_withdrawn_readings,
-        lambda snapshot: snapshot.read("withdrawn_readings"),
+        methodcaller("read", "withdrawn_readings"),
     ),
 }
 
@@ -52,19 +56,20 @@ def test_shuffled_arrivals_and_failures_change_nothing(spark, awkward_trial, tmp
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "2")
     inputs, make_job, read_result = JOBS[name]
-    deliveries = {delivery: pq.read_table(f"{awkward_trial}/{delivery}.parquet") for delivery in inputs if delivery != "tables"}
     store = Store(session, tmp_path / "store")
 
+    def deliver(delivery: str, part: int):
+        rows = pq.read_table(f"{awkward_trial}/{delivery}.parquet")
+        shuffled = random.Random(0).sample(range(len(rows)), len(rows))
+        (tmp_path / delivery).mkdir(exist_ok=True)
+        pq.write_table(rows.take(shuffled[part::3]), tmp_path / delivery / f"{part}.parquet")
+        written_at = time.time() - part * timedelta(weeks=5).total_seconds()
+        os.utime(tmp_path / delivery / f"{part}.parquet", (written_at, written_at))
+        return arriving(session, str(tmp_path / delivery), delivery)
+
     def deliver_and_restart(part: int) -> StreamJob:
-        for delivery, rows in deliveries.items():
-            shuffled = random.Random(0).sample(range(len(rows)), len(rows))
-            (tmp_path / delivery).mkdir(exist_ok=True)
-            pq.write_table(rows.take(shuffled[part::3]), tmp_path / delivery / f"{part}.parquet")
-        sources = (
-            arriving(session, str(tmp_path / source), source) if source in deliveries else TrialTables.open(session, awkward_trial)
-            for source in inputs
-        )
-        return make_job(*sources, store)
+        tables = TrialTables.open(session, awkward_trial)
+        return make_job(*(tables if source == "tables" else deliver(source, part) for source in inputs), store)
 
     with pytest.raises(StreamingQueryException, match="planned failure"):
         failing_before_publishing(deliver_and_restart(0)).catch_up()
@@ -93,7 +98,8 @@ def test_a_streamed_row_is_quarantined_for_a_subject_fault_wherever_it_stands(sp
     rows, store = hand_sheet.replace("99", "199", "age"), Store(spark, tmp_path)
     job = sheets.ingest_sheets(rows, store)
     job.apply_once(job.rows, 0)
-    assert sorted_rows(store.snapshot().read("quarantine").select("row_ord", "age", "faults")) == [(2, "199", "bad_age")]
+    quarantine = store.snapshot().read("quarantine")
+    assert sorted_rows(quarantine.select("row_ord", "age", "faults")) == [(2, "199", "bad_age")]
 
 
 def test_compaction_keeps_the_latest_rows(spark, tmp_path, monkeypatch):

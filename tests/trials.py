@@ -31,15 +31,19 @@ CORE_ROWS = [(place + 1, name, label, place) for place, (name, label) in enumera
 
 _SCHEMAS = {**STORED_TABLES, **DELIVERIES, "lineitem": "l_partkey bigint, l_extendedprice double, l_returnflag string"}
 _TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}
-_PROJECTS = ["ONC-7", "onc-7", "ONC-7/ext B", "0042", "42", 'a,"b"', "\N{FULLWIDTH TILDE}", "\N{MICROSCOPE}", "unknown", ""]
+_PROJECTS = ["ONC-7", "onc-7", "ONC-7/ext B", "0042", "42", 'a,"b"', "～", "🔬", "unknown", ""]
 _START = datetime(2025, 1, 30, tzinfo=UTC)
 
 
 def crowded_session(spark: SparkSession, task_rows: int = 40) -> SparkSession:
-    """A session in which a few dozen rows are too many for one task, no table is broadcast, and it is not UTC."""
+    """A session in which a few dozen rows are too many for one task and no table is small enough to broadcast.
+
+    It also refuses cartesian products, and its time zone is far from UTC.
+    """
     session = spark.newSession()
     session.conf.set(TASK_ROWS_SETTING, str(task_rows))
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.crossJoin.enabled", "false")
     session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     return session
 
@@ -106,6 +110,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         feed.append((feed_id, pick(codes), pick(names), pick([*range(0, 5000, 97), -1, -1, None]), measured, received))
     requests = [(number, pick(codes), pick([moment(), moment(), None]), None) for number in range(25)]
     sheet = [(row_ord, moment(), *_sheet_row(draw)) for row_ord in draw.sample(range(-50, 10**5), 900)]
+    parts = (pick([0, draw.randrange(60), draw.randrange(60), None]) for _ in range(1200))
     prices = [*range(40), 0.5, -0.0, float("nan"), None]
     return {
         "projects": list(enumerate(_PROJECTS, start=1)),
@@ -120,7 +125,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "sheet_files": [(number, "run.csv", moment(), _sheet_file(draw)) for number in range(-12, 40)],
         "count_feed": feed + feed[::9],
         "withdrawals": requests + requests[::4],
-        "lineitem": [(pick([0, draw.randrange(60), draw.randrange(60), None]), pick(prices), pick("RRAAN")) for _ in range(1200)],
+        "lineitem": [(part, pick(prices), pick("RRAAN")) for part in parts],
     }
 
 
