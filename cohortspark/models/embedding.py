@@ -22,7 +22,7 @@ _ANCHORS = 5
 
 def embed(rows: DataFrame, features: Sequence[str], n_landmarks: int = DEFAULT_LANDMARKS) -> DataFrame:
     """Add the map coordinates ``x`` and ``y``. Equal points get the same place. ``rows`` is read twice."""
-    landmarks = k_means(rows, features, n_landmarks, starts=1, max_passes=2).means
+    landmarks = k_means(rows, features, n_landmarks, starts=1, max_passes=1).means
     places = _lay_out(landmarks)
 
     @F.pandas_udf("x double, y double")

@@ -17,7 +17,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortspark.functions.sql_text import columns
-from cohortspark.operators.partitions import spread
 from cohortspark.scratch import materialize
 from cohortspark.session import small_frame
 
@@ -55,7 +54,7 @@ def fit_negative_binomial(rows: DataFrame) -> DataFrame:
     both variances. The estimates are null if an arm has too few clusters with a positive count, or if the fit
     does not settle. Groups and sites are expected to be few; their number is checked.
     """
-    clusters = materialize(spread(_pack_clusters(rows), "group", "cluster"))
+    clusters = materialize(_pack_clusters(rows))
     described = _describe_sites(clusters).limit(MAX_GROUP_SITES + 1).toArrow().to_pandas()
     if len(described) > MAX_GROUP_SITES:
         raise ValueError(f"More than {MAX_GROUP_SITES} pairs of group and site. Fit fewer groups at a time.")

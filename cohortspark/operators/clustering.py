@@ -104,17 +104,24 @@ def _draw_seeds(
 
 
 def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's steps on the coreset."""
-    labels, k = None, len(centres)
+    """Lloyd's steps on the coreset, stopping short of one that would leave a cluster empty."""
+    labels, proposal = None, centres
     for _ in range(100):
-        previous, labels = labels, squared_distances(points, centres).argmin(axis=1)
-        sizes, sums = _totals(points, weights, labels, k)
-        if not sizes.all() or np.mean(labels != previous) <= _SETTLED_FRACTION:
+        previous, labels = labels, squared_distances(points, proposal).argmin(axis=1)
+        sizes, sums = _totals(points, weights, labels, len(centres))
+        if not sizes.all():
+            break
+        centres, proposal = proposal, sums / sizes[:, None]
+        if np.average(labels != previous, weights=weights) <= _SETTLED_FRACTION:
             break
-        centres = sums / sizes[:, None]
     return centres
 
 
+def _nearest(points: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """Each point's nearest seed, by the very arithmetic of :meth:`Clusters.membership`, so that ties agree."""
+    return sum(np.square(axis[:, None] - own) for axis, own in zip(points.T, seeds.T)).argmin(axis=1)
+
+
 def _totals(points: np.ndarray, weights: np.ndarray, labels: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     sums = [np.bincount(labels, weights * axis, k) for axis in points.T]
     return np.bincount(labels, weights, k), np.column_stack(sums)
@@ -138,7 +145,7 @@ def _assign_batches(
     totals = np.zeros((len(seeds), 2 + seeds.shape[1]))
     for batch in batches:
         weights, points = batch.pop("weight").to_numpy(), batch.to_numpy()
-        labels, earlier = (squared_distances(points, centres).argmin(axis=1) for centres in (seeds, earlier_seeds))
+        labels, earlier = _nearest(points, seeds), _nearest(points, earlier_seeds)
         sizes, sums = _totals(points, weights, labels, len(seeds))
         totals += np.column_stack([sizes, np.bincount(labels, weights * (labels != earlier), len(seeds)), sums])
     yield pd.DataFrame(totals).reset_index().set_axis(range(1 + totals.shape[1]), axis="columns")

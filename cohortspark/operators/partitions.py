@@ -18,5 +18,7 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows by their keys to all shuffle partitions, which Spark would otherwise coalesce."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    """Shuffle rows by their keys into at least a partition per core, which Spark would otherwise coalesce."""
+    spark = rows.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _BYTES_PER_CORE)
+    return rows.repartition(min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)

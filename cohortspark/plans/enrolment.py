@@ -90,12 +90,14 @@ def covariate_balance(tables: TrialTables) -> DataFrame:
         stack(2, 'age', IF({VALID_AGE}, age, NULL), 'male', IF({VALID_SEX}, bigint(sex = 'M'), NULL))
         AS (covariate, value)"""
     yes, no = "IF(responded, value, NULL)", "IF(responded, NULL, value)"
+    # The variance of equal values need not come out as exactly 0 when it is merged from several tasks.
+    varies = f"min({yes}) < max({yes}) OR min({no}) < max({no})"
     summary = {
         "n_resp": f"count({yes})",
         "n_nonresp": f"count({no})",
         "mean_resp": f"avg({yes})",
         "mean_nonresp": f"avg({no})",
-        "smd": f"try_divide(avg({yes}) - avg({no}), sqrt((var_samp({yes}) + var_samp({no})) / 2))",
+        "smd": f"IF({varies}, (avg({yes}) - avg({no})) / sqrt((var_samp({yes}) + var_samp({no})) / 2), NULL)",
     }
     balance = (
         arms.join(tables["subjects"], "subject_id")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.files import OwnFolder
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
 _block_folder: ContextVar[str] = ContextVar("block_folder")
 
@@ -43,10 +43,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in this application's own subfolder of the shared folder, valid until the application ends."""
-    application = spark.sparkContext.applicationId
+    shared = shared_folder(spark)
+    application = (spark.sparkContext.applicationId, shared)
     with _lock:
         if application not in _application_folders:
-            folder = OwnFolder(spark, f"{shared_folder(spark)}/cohortspark-{uuid.uuid4().hex}")
+            folder = OwnFolder(spark, f"{shared}/cohortspark-{uuid.uuid4().hex}")
             folder.remove_at_exit()
             _application_folders[application] = folder.uri
     return f"{_block_folder.get(_application_folders[application])}/{purpose}-{uuid.uuid4().hex}"

@@ -10,11 +10,19 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortspark.operators.deduplicate import last_per_key
 from cohortspark.schema import DELIVERIES
 from cohortspark.scratch import short_lived_scratch
+from cohortspark.session import temporary_settings
 from cohortspark.sources.store import Change, Snapshot, Store
 
 MAX_FOLDERS_PER_TABLE = 32
 
 _LAST_BATCH = "last_batch"
+# No stream forgets a key, so its state belongs on disk rather than on the heap.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def arriving(spark: SparkSession, folder: str, delivery: str, max_bytes_per_batch: int | None = None) -> DataFrame:
@@ -35,16 +43,24 @@ class StreamJob:
     apply_batch: Callable[[DataFrame, Change], None]
     output_mode: str = "append"
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
-        """Start, or resume after a stop. Without an ``interval`` it ends once all that has arrived is applied."""
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+    def start(self, interval: str | None = None, n_partitions: int | None = None) -> StreamingQuery:
+        """Start, or resume after a stop. Without an ``interval`` it ends once all that has arrived is applied.
+
+        Every partition of the state costs files in every batch, so there is one per core unless ``n_partitions``
+        says otherwise. The number of the first start holds for good; give it if the cluster is yet to grow.
+        """
+        spark = self.rows.sparkSession
+        settings = {name: spark.conf.get(name, None) or value for name, value in _STATE_DEFAULTS.items()}
+        settings["spark.sql.shuffle.partitions"] = str(n_partitions or spark.sparkContext.defaultParallelism)
+        writer = (
             self.rows.writeStream.outputMode(self.output_mode)
             .foreachBatch(self.apply_once)
             .option("checkpointLocation", f"{self.store.root}/_checkpoint")
-            .trigger(**trigger)
-            .start()
+            .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
+        # A query copies the session's settings as it starts.
+        with temporary_settings(spark, settings):
+            return writer.start()
 
     def catch_up(self) -> None:
         """Apply all that has arrived since the last run, and stop."""

@@ -54,7 +54,7 @@ def failing_before_publishing(job: StreamJob) -> StreamJob:
 @pytest.mark.parametrize("name", JOBS)
 def test_shuffled_arrivals_and_failures_change_nothing(spark, awkward_trial, tmp_path, name):
     session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "2")
+    settings = session.conf.getAll
     inputs, make_job, read_result = JOBS[name]
     store = Store(session, tmp_path / "store")
 
@@ -76,6 +76,7 @@ def test_shuffled_arrivals_and_failures_change_nothing(spark, awkward_trial, tmp
     with pytest.raises(StreamingQueryException, match="planned failure"):
         FailsAfterPublishing(**vars(deliver_and_restart(1))).catch_up()
     deliver_and_restart(2).catch_up()
+    assert session.conf.getAll == settings
 
     expected = open_duckdb(awkward_trial).sql(getattr(streams, f"STREAM_{name.upper()}_SQL"))
     assert_same_rows(read_result(store.snapshot()), expected.to_arrow_table())
