@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.operators.clustering import k_means, squared_distances
+from cohortspark.operators.clustering import in_pieces, k_means, squared_distances
 
 DEFAULT_LANDMARKS = 400
 
@@ -23,11 +23,15 @@ _ANCHORS = 5
 def embed(rows: DataFrame, features: Sequence[str], n_landmarks: int = DEFAULT_LANDMARKS) -> DataFrame:
     """Add the map coordinates ``x`` and ``y``. Equal points get the same place. ``rows`` is read twice."""
     landmarks = k_means(rows, features, n_landmarks, starts=1, max_passes=1).means
+    if len(landmarks) < 2:
+        return rows.selectExpr("*", "0D AS x", "0D AS y")
     places = _lay_out(landmarks)
+    reach = 4 * np.median(np.sort(squared_distances(places, places), axis=1)[:, : _ANCHORS + 1].max(axis=1)) or 1
 
     @F.pandas_udf("x double, y double")
     def place(points: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(_place(points.to_numpy(), landmarks, places), columns=["x", "y"])
+        placed = [_place(piece, landmarks, places, reach) for piece in in_pieces(points.to_numpy(), len(landmarks))]
+        return pd.DataFrame(np.vstack(placed), columns=["x", "y"])
 
     return rows.withColumn("_place", place(F.struct(*features))).select(*rows.columns, "_place.*")
 
@@ -49,8 +53,6 @@ def _affinities(points: np.ndarray) -> np.ndarray:
 
 def _lay_out(points: np.ndarray) -> np.ndarray:
     """t-SNE by gradient descent with momentum. Starting from the principal plane keeps the overall shape."""
-    if len(points) < 2:
-        return np.zeros((len(points), 2))
     centred = points - points.mean(axis=0)
     places = centred @ np.linalg.svd(centred, full_matrices=False).Vh[:2].T
     places, velocity, wanted = 0.01 * places / (places.std() or 1), 0, _affinities(points)
@@ -64,14 +66,14 @@ def _lay_out(points: np.ndarray) -> np.ndarray:
     return places
 
 
-def _place(points: np.ndarray, landmarks: np.ndarray, places: np.ndarray) -> np.ndarray:
+def _place(points: np.ndarray, landmarks: np.ndarray, places: np.ndarray, reach: float) -> np.ndarray:
     """Average the places of each point's nearest landmarks, by inverse squared distance.
 
-    A landmark that the map has torn away from the nearest one counts less, so that gaps stay empty.
+    A landmark that the map has put beyond the squared distance ``reach`` from the nearest one counts little,
+    so that the gaps between islands stay empty.
     """
     gaps = squared_distances(points, landmarks)
     anchors = gaps.argpartition(min(_ANCHORS, len(landmarks)) - 1, axis=1)[:, :_ANCHORS]
     tears = np.square(places[anchors] - places[gaps.argmin(axis=1), None]).sum(axis=2)
-    spacing = np.median(np.sort(squared_distances(places, places), axis=1)[:, : _ANCHORS + 1].max(axis=1))
-    weights = 1 / (np.take_along_axis(gaps, anchors, axis=1) + 1e-12) / (1 + np.square(tears / (4 * spacing or 1)))
+    weights = 1 / (np.take_along_axis(gaps, anchors, axis=1) + 1e-12) / (1 + np.square(tears / reach))
     return np.einsum("pa,pax->px", weights / weights.sum(axis=1, keepdims=True), places[anchors])

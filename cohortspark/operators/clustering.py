@@ -18,6 +18,7 @@ from cohortspark.functions.sql_text import columns, doubles, identifier, identif
 from cohortspark.scratch import materialize
 
 _CORESET_DRAWS = 4096
+_DISTANCES_AT_ONCE = 2**14
 _SETTLED_FRACTION = 0.002
 # Sums of doubles depend on their order in the last bits; centres are cut short of those.
 _CENTRE_DECIMALS = 10
@@ -44,9 +45,16 @@ def squared_distance(features: Sequence[str], centre: str) -> str:
 
 
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The squared distance of every point (rows) from every centre (columns)."""
-    gaps = np.square(points).sum(axis=1)[:, None] - 2 * points @ centres.T + np.square(centres).sum(axis=1)
-    return np.maximum(gaps, 0, out=gaps)
+    """The squared distance of every point (rows) from every centre (columns).
+
+    The arithmetic is that of :func:`squared_distance` to the last bit, so the two agree on ties.
+    """
+    return sum(np.square(axis[:, None] - own) for axis, own in zip(points.T, np.ascontiguousarray(centres.T)))
+
+
+def in_pieces(points: np.ndarray, n_centres: int) -> list[np.ndarray]:
+    """The points in pieces whose distances to the centres fit in the processor's cache."""
+    return np.array_split(points, 1 + len(points) * n_centres // _DISTANCES_AT_ONCE)
 
 
 def k_means(
@@ -107,7 +115,7 @@ def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.
     """Lloyd's steps on the coreset, stopping short of one that would leave a cluster empty."""
     labels, proposal = None, centres
     for _ in range(100):
-        previous, labels = labels, squared_distances(points, proposal).argmin(axis=1)
+        previous, labels = labels, _nearest(points, proposal)
         sizes, sums = _totals(points, weights, labels, len(centres))
         if not sizes.all():
             break
@@ -118,8 +126,7 @@ def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.
 
 
 def _nearest(points: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Each point's nearest seed, by the very arithmetic of :meth:`Clusters.membership`, so that ties agree."""
-    return sum(np.square(axis[:, None] - own) for axis, own in zip(points.T, seeds.T)).argmin(axis=1)
+    return np.concatenate([squared_distances(piece, seeds).argmin(axis=1) for piece in in_pieces(points, len(seeds))])
 
 
 def _totals(points: np.ndarray, weights: np.ndarray, labels: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

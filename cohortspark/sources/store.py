@@ -15,7 +15,7 @@ import json
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Literal, NamedTuple
 
@@ -151,6 +151,12 @@ class Change:
         self.write(name, rows)
         self.tables[name].folders[:0] = earlier
 
+    def take_back(self, name: str, n_folders: int) -> DataFrame:
+        """Take the last appended folders out of a table and return their rows, to be written again as one."""
+        files = self.tables[name]
+        self.tables[name] = replace(files, folders=files.folders[:-n_folders])
+        return replace(self.before, tables={name: replace(files, folders=files.folders[-n_folders:])}).read(name)
+
     def write_split(self, rows: DataFrame, by: str) -> None:
         """Write one table ``<by>=<value>`` per value of a column, in one pass. Values must suit file names."""
         written = Location(self.before.spark, f"{self.before.root}/{self.folder}/by_{by}")

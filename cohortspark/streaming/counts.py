@@ -19,9 +19,12 @@ from cohortspark.scratch import materialize
 from cohortspark.session import run_together
 from cohortspark.sources.store import Change, Snapshot, Store
 from cohortspark.sources.tables import TrialTables
-from cohortspark.streaming.sink import KeyedTable, StreamJob
+from cohortspark.streaming.sink import GrowingTable, StreamJob
+
+CORRECTIONS = GrowingTable("corrections", partial(last_per_key, keys=COUNT_KEY, order="feed_id"))
+SET_ASIDE = GrowingTable("set_aside")
+ALERTS = GrowingTable("alerts")
 
-CORRECTIONS = KeyedTable("corrections", partial(last_per_key, keys=COUNT_KEY, order="feed_id"))
 _STARTING_COUNTS = "starting_counts"
 
 
@@ -48,8 +51,8 @@ def apply_readings(readings: DataFrame, tables: TrialTables, store: Store) -> St
     def apply_batch(batch: DataFrame, change: Change) -> None:
         resolved = resolve_readings(batch, tables)
         unusable = resolved.where("reason IS NOT NULL").select(*batch.columns, "reason")
-        upsert = partial(CORRECTIONS.upsert, change, latest_readings(resolved))
-        run_together(batch.sparkSession, [upsert, partial(change.append, "set_aside", unusable)])
+        upsert = partial(CORRECTIONS.add, change, latest_readings(resolved))
+        run_together(batch.sparkSession, [upsert, partial(SET_ASIDE.add, change, unusable)])
 
     return StreamJob(readings, store, apply_batch)
 
@@ -69,7 +72,7 @@ def monitor_responders(
     tables = tables.replacing(samples=samples)
 
     def apply_batch(batch: DataFrame, change: Change) -> None:
-        CORRECTIONS.upsert(change, latest_readings(resolve_readings(batch, tables)))
+        CORRECTIONS.add(change, latest_readings(resolve_readings(batch, tables)))
         current = shares(tables.replacing(cell_counts=current_counts(change.preview())), samples)
         tests = compare_arms(current, ["population"]).select("population", *TEST_COLUMNS)
         change.write("responder_stats", benjamini_hochberg(tests))
@@ -111,8 +114,8 @@ def alert_on_outliers(readings: DataFrame, tables: TrialTables, store: Store) ->
             .where("side IS NOT NULL")
             .distinct()
         )
-        if "alerts" in change.tables:
-            alerts = alerts.join(change.before.read("alerts"), "feed_id", "left_anti")
-        change.append("alerts", alerts)
+        if ALERTS.name in change.tables:
+            alerts = alerts.join(ALERTS.read(change.before), "feed_id", "left_anti")
+        ALERTS.add(change, alerts)
 
     return StreamJob(readings, store, apply_batch)

@@ -6,10 +6,11 @@ from cohortspark.functions.arithmetic import MICROSECONDS_PER_DAY, utc_day
 from cohortspark.functions.sql_text import columns, literals
 from cohortspark.schema import CORE_POPULATIONS
 from cohortspark.sources.store import Store
-from cohortspark.streaming.sink import LatestRows, StreamJob
+from cohortspark.streaming.sink import GrowingTable, LatestRows, StreamJob
 
 DAILY_VOLUME = LatestRows("daily_volume", ["measured_day", "population_name"])
 PANEL_STATUS = LatestRows("panel_status", ["sample_code"])
+WITHDRAWN_READINGS = GrowingTable("withdrawn_readings")
 
 
 def track_daily_volume(readings: DataFrame, store: Store) -> StreamJob:
@@ -77,4 +78,4 @@ def catch_withdrawn_readings(readings: DataFrame, requests: DataFrame, store: St
         .select("feed_id", "request_id", "sample_code", "requested_at", "received_at")
         .dropDuplicates(["feed_id", "request_id"])
     )
-    return StreamJob(matches, store, lambda batch, change: change.append("withdrawn_readings", batch))
+    return StreamJob(matches, store, lambda batch, change: WITHDRAWN_READINGS.add(change, batch))

@@ -19,7 +19,7 @@ from cohortspark.schema import CORE_POPULATIONS, TIME, sheet_columns
 from cohortspark.scratch import materialize
 from cohortspark.session import run_together
 from cohortspark.sources.store import Change, Snapshot, Store
-from cohortspark.streaming.sink import KeyedTable, LatestRows, StreamJob
+from cohortspark.streaming.sink import GrowingTable, LatestRows, StreamJob
 
 
 def _last_counts(rows: DataFrame) -> DataFrame:
@@ -30,9 +30,10 @@ def _last_counts(rows: DataFrame) -> DataFrame:
     return rows.groupBy("sample").agg(*columns(**settled))
 
 
-SUBJECTS = KeyedTable("subjects", partial(first_per_key, keys=["subject"], order="row_ord"))
-SAMPLES = KeyedTable("samples", partial(first_per_key, keys=["sample"], order="row_ord"))
-COUNTS = KeyedTable("counts", _last_counts)
+SUBJECTS = GrowingTable("subjects", partial(first_per_key, keys=["subject"], order="row_ord"))
+SAMPLES = GrowingTable("samples", partial(first_per_key, keys=["sample"], order="row_ord"))
+COUNTS = GrowingTable("counts", _last_counts)
+QUARANTINE = GrowingTable("quarantine")
 BASELINE_CANDIDATES = LatestRows("baseline_candidates", ["sample"])
 
 
@@ -48,9 +49,9 @@ def ingest_sheets(sheet_rows: DataFrame, store: Store) -> StreamJob:
             SAMPLES: sound.select("sample", "row_ord", *SAMPLE_ATTRIBUTES),
             COUNTS: sound.select("sample", *CORE_POPULATIONS, *columns(**sources)),
         }
-        writes = [partial(table.upsert, change, table.settle(rows)) for table, rows in upserts.items()]
+        writes = [partial(table.add, change, table.settle(rows)) for table, rows in upserts.items()]
         faulty = checked.where("faults != ''").select("delivered.*", "faults")
-        run_together(batch.sparkSession, [*writes, partial(change.append, "quarantine", faulty)])
+        run_together(batch.sparkSession, [*writes, partial(QUARANTINE.add, change, faulty)])
 
     return StreamJob(sheet_rows, store, apply_batch)
 

@@ -13,7 +13,7 @@ from cohortspark.scratch import short_lived_scratch
 from cohortspark.session import temporary_settings
 from cohortspark.sources.store import Change, Snapshot, Store
 
-MAX_FOLDERS_PER_TABLE = 32
+FOLDERS_PER_MERGE = 16
 
 _LAST_BATCH = "last_batch"
 # No stream forgets a key, so its state belongs on disk rather than on the heap.
@@ -78,35 +78,41 @@ class StreamJob:
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A table that takes upserts at the cost of the batch, not of the table.
+class GrowingTable:
+    """A table that takes appends or upserts at the cost of the batch, not of the table.
 
-    An upsert appends its rows, and ``settle`` reduces all rows to one per key when the table is read. It must
-    give the same result however often and in whatever order it is applied. Now and then the table is compacted.
+    Each batch adds a folder. For upserts, ``settle`` reduces all rows to one per key when the table is read; it
+    must give the same result however often and in whatever order it is applied.
     """
 
     name: str
-    settle: Callable[[DataFrame], DataFrame]
+    settle: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def read(self, snapshot: Snapshot) -> DataFrame:
-        """One row per key."""
+        """The settled rows."""
         rows = snapshot.read(self.name)
         return self.settle(rows) if len(snapshot.paths(self.name)) > 1 else rows
 
-    def upsert(self, change: Change, rows: DataFrame) -> None:
-        """Add rows that are already one per key."""
-        stored = change.preview()
-        if self.name in stored.tables and len(stored.paths(self.name)) >= MAX_FOLDERS_PER_TABLE:
-            change.write(self.name, self.settle(stored.read(self.name).unionByName(rows)))
-        else:
-            change.append(self.name, rows)
+    def add(self, change: Change, rows: DataFrame) -> None:
+        """Add a batch's rows, which are settled among themselves.
+
+        Folders are merged like the digits of a counter: sixteen batches into one, sixteen of those into one,
+        and so on. Both the folders to read and the times a row is rewritten grow only with the logarithm.
+        """
+        n_batches = change.marks[self.name] = change.marks.get(self.name, 0) + 1
+        n_folders = 0
+        while n_batches % FOLDERS_PER_MERGE == 0:
+            n_batches, n_folders = n_batches // FOLDERS_PER_MERGE, n_folders + FOLDERS_PER_MERGE - 1
+        if n_folders:
+            rows = self.settle(change.take_back(self.name, n_folders).unionByName(rows))
+        change.append(self.name, rows)
 
 
 class LatestRows:
-    """A keyed table in which a batch's row replaces that of any earlier batch, as update mode needs."""
+    """A table in which a batch's row replaces that of any earlier batch, as update mode needs."""
 
     def __init__(self, name: str, keys: list[str]):
-        self._table = KeyedTable(name, lambda rows: last_per_key(rows, keys, "batch_id"))
+        self._table = GrowingTable(name, lambda rows: last_per_key(rows, keys, "batch_id"))
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """One row per key."""
@@ -114,4 +120,4 @@ class LatestRows:
 
     def apply(self, batch: DataFrame, change: Change) -> None:
         """Upsert the rows that a batch has changed."""
-        self._table.upsert(change, batch.withColumn("batch_id", F.lit(change.marks[_LAST_BATCH]).cast("bigint")))
+        self._table.add(change, batch.withColumn("batch_id", F.lit(change.marks[_LAST_BATCH]).cast("bigint")))

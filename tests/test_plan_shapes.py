@@ -10,7 +10,9 @@ from cohortspark.jobs.maintenance import withdraw_samples
 from cohortspark.plans.baseline import baseline_samples
 from cohortspark.plans.cohorts import samples_of
 from cohortspark.plans.frequencies import cohort_shares, shares
+from cohortspark.plans.readings import resolve_readings
 from cohortspark.plans.sheet import find_faults
+from cohortspark.scratch import materialize
 from cohortspark.sources.store import Store
 from cohortspark.sources.tables import TrialTables, read_table
 from tests.compare import sorted_rows
@@ -37,6 +39,16 @@ def test_baseline_filters_and_columns_reach_the_files(crowded, small_trial, expl
     assert "age:bigint" not in plan and "cell_counts" not in plan
 
 
+def test_a_small_batch_of_readings_is_resolved_without_shuffling_all_samples(crowded, medium_trial, explain):
+    readings = materialize(read_table(crowded, medium_trial, "count_feed").orderBy("feed_id").limit(50))
+    tables = TrialTables.open(crowded, medium_trial)
+    expected = sorted_rows(resolve_readings(readings, tables))
+    crowded.conf.set("spark.sql.autoBroadcastJoinThreshold", "10kb")
+    resolved = resolve_readings(readings, tables)
+    assert re.search(r"BroadcastHashJoin \[sample_code.*LeftSemi", explain(resolved))
+    assert sorted_rows(resolved) == expected
+
+
 def test_cleaning_needs_no_shuffle_and_no_python_and_stays_compilable(spark, small_trial, explain):
     checked = find_faults(read_table(spark, small_trial, "sample_sheet"))
     assert not re.search("Exchange|Python", explain(checked))

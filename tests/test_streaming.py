@@ -103,11 +103,11 @@ def test_a_streamed_row_is_quarantined_for_a_subject_fault_wherever_it_stands(sp
     assert sorted_rows(quarantine.select("row_ord", "age", "faults")) == [(2, "199", "bad_age")]
 
 
-def test_compaction_keeps_the_latest_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sink, "MAX_FOLDERS_PER_TABLE", 2)
+def test_merging_folders_keeps_the_latest_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sink, "FOLDERS_PER_MERGE", 2)
     table, store = LatestRows("latest", ["key"]), Store(spark, tmp_path)
-    for batch_id in range(6):
+    for batch_id in range(9):
         batch = spark.range(batch_id, batch_id + 2).selectExpr("id AS key", f"{batch_id} AS value")
         StreamJob(batch, store, table.apply).apply_once(batch, batch_id)
-        assert len(store.snapshot().paths("latest")) <= 2
-    assert sorted_rows(table.read(store.snapshot())) == [(key, min(key, 5)) for key in range(7)]
+        assert len(store.snapshot().paths("latest")) == (batch_id + 1).bit_count()
+    assert sorted_rows(table.read(store.snapshot())) == [(key, min(key, 8)) for key in range(10)]
