@@ -13,6 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+Z_95 = 1.96
+"""The customary number of standard deviations for a 95% interval."""
+
 _TERMS = 60
 
 

@@ -158,6 +158,30 @@ def van_elteren(rows: DataFrame, groups: Sequence[str], stratum: str, arms: Arms
     return pooled.select("*", *columns(p_value=two_sided_normal_tail("z")))
 
 
+def heterogeneity(rows: DataFrame, groups: Sequence[str], stratum: str, arms: Arms, value: str) -> DataFrame:
+    """Whether the strata of a group disagree on how often a yes value exceeds a no value (Cochran's Q).
+
+    Returns n_strata, the pooled ``auc``, q, ``i_squared`` (the part of the disagreement beyond chance) and
+    p_value, for groups with two informative strata or more. A stratum's weight comes from the null variance of
+    its U, which unlike an estimated one is never 0 in a tiny stratum.
+    """
+    strata = u_statistics(rows, [*groups, stratum], arms, value).where("u IS NOT NULL AND rank_spread > 0")
+    effects = strata.selectExpr(
+        "*", "u / n_yes / n_no - 0.5D AS effect", f"pow(2 * {_U_MEAN}, 2) / {_U_VARIANCE} AS weight"
+    )
+    pooled = effects.groupBy(*groups).agg(
+        *columns(
+            n_strata="count(*)",
+            auc="0.5D + sum(weight * effect) / sum(weight)",
+            q="greatest(0D, sum(weight * effect * effect) - pow(sum(weight * effect), 2) / sum(weight))",
+        )
+    )
+    beyond_chance = "greatest(0D, 1 - try_divide(n_strata - 1, q))"
+    return pooled.where("n_strata > 1").select(
+        "*", *columns(i_squared=beyond_chance, p_value=chi_square_tail("q", "n_strata - 1"))
+    )
+
+
 def kruskal_wallis(rows: DataFrame, groups: Sequence[str], arm: str, value: str) -> DataFrame:
     """The Kruskal-Wallis test among all values of ``arm``, in each group that has two or more of them.
 

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortspark.functions.distributions import Z_95
 from cohortspark.functions.sql_text import columns, identifier
 from cohortspark.operators.joins import join_many_to_one
 from cohortspark.operators.ordered import SortedGroups
@@ -30,12 +31,14 @@ TOLERANCE = 1e-7
 _BLOCK_ROWS = 2048
 _EVEN_PROBES = np.arange(1, 8) / 8
 _PROBES_AROUND_GUESS = np.outer([-1, 1], 4.0 ** -np.arange(3, 8)).ravel()
-_Z_95 = 1.96
 
 
 @dataclass
 class _Search:
-    """The ``rank``-th smallest difference within a group's band is known to lie from ``low`` to ``high``."""
+    """The ``rank``-th smallest difference within a group's band is known to lie from ``low`` to ``high``.
+
+    Once counted, ``n_below`` differences lie below ``low``, and ``n_up_to`` at or below ``high``.
+    """
 
     rank: float
     low: float
@@ -69,21 +72,23 @@ class _Differences:
     def __init__(self, yes: pd.DataFrame, no: pd.DataFrame):
         self.n_yes, self.n_no = int(yes.n.sum()), int(no.n.sum())
         n_pairs = self.n_yes * self.n_no
-        tail = math.floor(n_pairs / 2 - _Z_95 * math.sqrt(n_pairs * (self.n_yes + self.n_no + 1) / 12))
+        tail = math.floor(n_pairs / 2 - Z_95 * math.sqrt(n_pairs * (self.n_yes + self.n_no + 1) / 12))
         self._middle = [(n_pairs + 1) // 2, n_pairs // 2 + 1]
         self._limits = [tail, n_pairs + 1 - tail] if tail >= 1 else []
         ranks = sorted({*self._middle, *self._limits})
 
-        no_from = np.append(no.n[::-1].cumsum()[::-1], 0).astype(float)
+        no_from = _sums_from_each(no.n.to_numpy(float))
 
         def pairs_up_to(yes_ends: pd.Series, no_ends: pd.Series) -> Callable[[float], float]:
             sizes, xs, ys = yes.n.to_numpy(), yes_ends.to_numpy(), no_ends.to_numpy()
             return lambda difference: sizes @ no_from[ys.searchsorted(xs - difference)]
 
+        # A pair of blocks counted at its smallest difference overstates the count, and at its largest understates it.
         span = (yes.low.min() - no.high.max(), yes.high.max() - no.low.min())
         low = _bisect(pairs_up_to(yes.low, no.high), ranks[0], *span)[0]
         high = _bisect(pairs_up_to(yes.high, no.low), ranks[-1], *span)[1]
 
+        # Each yes block meets the run of no blocks that can give it a difference between those limits.
         starts = no.high.searchsorted(yes.low - high - TOLERANCE)
         ends = no.low.searchsorted(yes.high - low + TOLERANCE, "right")
         self.yes_blocks = np.repeat(yes.block_id.to_numpy(), ends - starts)
@@ -97,6 +102,11 @@ class _Differences:
         return (sum(found[rank] for rank in self._middle) / 2, *limits)
 
 
+def _sums_from_each(sizes: np.ndarray) -> np.ndarray:
+    """For each position, and for the one past the end, the sum of the sizes from there on."""
+    return np.append(sizes[::-1].cumsum()[::-1], 0)
+
+
 def _bisect(count: Callable[[float], float], rank: int, low: float, high: float) -> tuple[float, float]:
     for _ in range(60):
         middle = (low + high) / 2
@@ -187,15 +197,18 @@ def _probe_band(probes: list[tuple[int, np.ndarray]], batches: Iterator[pd.DataF
 
 def _probe_pair(yes_block: bytes, no_block: bytes, probes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Count a pair of blocks. A yes value without a difference between the outer probes is looked up only once."""
-    all_yes, yes_copies = np.frombuffer(yes_block).reshape(2, -1)
     no, no_copies = np.frombuffer(no_block).reshape(2, -1)
-    no_from = np.append(no_copies[::-1].cumsum()[::-1], 0)
-    fenced = np.concatenate([[-np.inf], no, [np.inf]])
-    varies = no.searchsorted(all_yes - probes[0]) != no.searchsorted(all_yes - probes[-1])
-    for chosen, own_probes in ((varies, probes), (~varies, probes[:1])):
-        yes = all_yes[chosen]
+    no_from, fenced = _sums_from_each(no_copies), np.concatenate([[-np.inf], no, [np.inf]])
+
+    def count(yes: np.ndarray, copies: np.ndarray, own_probes: np.ndarray) -> tuple[np.ndarray, ...]:
         first_no = no.searchsorted(yes - own_probes[:, None])
-        n_up_to = (no_from[first_no] * yes_copies[chosen]).sum(axis=1)
+        n_up_to = (no_from[first_no] * copies).sum(axis=1)
         last_below = (yes - fenced[first_no + 1]).max(axis=1, initial=-np.inf)
         first_above = (yes - fenced[first_no]).min(axis=1, initial=np.inf)
-        yield tuple(np.broadcast_to(part, probes.shape) for part in (n_up_to, last_below, first_above))
+        return tuple(np.broadcast_to(part, probes.shape) for part in (n_up_to, last_below, first_above))
+
+    cells = np.frombuffer(yes_block).reshape(2, -1)
+    for piece in np.array_split(cells, 1 + cells.shape[1] // (2 * _BLOCK_ROWS), axis=1):
+        varies = no.searchsorted(piece[0] - probes[0]) != no.searchsorted(piece[0] - probes[-1])
+        yield count(*piece[:, varies], probes)
+        yield count(*piece[:, ~varies], probes[:1])

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from cohortspark.functions.distributions import Z_95
 from cohortspark.functions.sql_text import columns, literal
 from cohortspark.operators.deduplicate import first_per_key
 from cohortspark.operators.joins import join_many_to_one
@@ -19,8 +20,6 @@ from cohortspark.schema import HAS_OUTCOME, TIME, VALID_AGE, VALID_SEX
 from cohortspark.scratch import materialize
 from cohortspark.sources.tables import TrialTables, total_per_sample
 
-Z_95 = 1.96
-
 
 def attrition(tables: TrialTables, cohort: Cohort = DEFAULT_COHORT) -> DataFrame:
     """Per project, the samples and subjects left as a cohort's criteria are added one by one.

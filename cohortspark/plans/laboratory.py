@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortspark.functions.distributions import Z_95
 from cohortspark.functions.sql_text import columns, literal
 from cohortspark.operators.joins import join_many_to_one
 from cohortspark.operators.ordered import look_back
 from cohortspark.plans.cohorts import described_samples, samples_of, subjects_of
-from cohortspark.plans.enrolment import Z_95
 from cohortspark.plans.frequencies import complete_core_counts, shares
 from cohortspark.schema import CORE_POPULATIONS, TIME
 from cohortspark.scratch import materialize
@@ -88,3 +88,22 @@ def agreement_of_sample_types(tables: TrialTables, first: str = "pbmc", second:
         .agg(*columns(n_pairs="count(*)", bias="avg(difference)", sd="stddev_samp(difference)"))
         .selectExpr("*", f"bias - {Z_95}D * sd AS limit_low", f"bias + {Z_95}D * sd AS limit_high")
     )
+
+
+def precision_of_replicates(tables: TrialTables) -> DataFrame:
+    """The noise of each population's share per sample type, from visits that gave several samples of that type.
+
+    ``sd`` is the pooled standard deviation within such visits. Two replicates differ by less than
+    ``repeatability`` in 95% of cases, so a smaller change between two visits of a subject means little.
+    """
+    rows = shares(tables, tables["samples"].where(f"{TIME} IS NOT NULL"))
+    pooled = (
+        rows.groupBy("subject_id", TIME, "sample_type_id", "population")
+        .agg(*columns(n="count(*)", variance="var_samp(percentage)"))
+        .where("n > 1")
+        .groupBy("sample_type_id", "population")
+        .agg(*columns(n_visits="count(*)", n_samples="sum(n)", sd="sqrt(sum((n - 1) * variance) / sum(n - 1))"))
+    )
+    return tables.with_names(pooled, "sample_type").selectExpr(
+        "sample_type", "population", "n_visits", "n_samples", "sd", f"{Z_95}D * sqrt(2) * sd AS repeatability"
+    )

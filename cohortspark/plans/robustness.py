@@ -9,7 +9,7 @@ from cohortspark.functions.arithmetic import share
 from cohortspark.functions.sql_text import columns
 from cohortspark.operators.false_discovery import DEFAULT_ALPHA, flag_discoveries
 from cohortspark.operators.permutation import DEFAULT_SHUFFLES, permutation_test
-from cohortspark.operators.rank_tests import mann_whitney_without_each, van_elteren
+from cohortspark.operators.rank_tests import heterogeneity, mann_whitney_without_each, van_elteren
 from cohortspark.plans.cohorts import DEFAULT_COHORT, Cohort, first_baseline_samples, outcome_samples
 from cohortspark.plans.comparisons import ARM_LABELS, RESPONSE, TEST_COLUMNS, compare_arms
 from cohortspark.plans.frequencies import cohort_shares, counts_with_totals, shares
@@ -44,6 +44,13 @@ def compare_stratified_by_project(tables: TrialTables, cohort: Cohort = DEFAULT_
     return tests.withColumnsRenamed({"n_strata": "n_projects", "n": "n_samples"})
 
 
+def compare_effects_among_projects(tables: TrialTables, cohort: Cohort = DEFAULT_COHORT) -> DataFrame:
+    """Whether projects disagree on a population's effect by more than chance, in which case pooling misleads."""
+    in_projects = shares(tables, tables.with_names(outcome_samples(tables, cohort), "project"))
+    tests = heterogeneity(in_projects, ["population"], "project_id", RESPONSE, "percentage")
+    return tests.withColumnRenamed("n_strata", "n_projects")
+
+
 def compare_without_each_project(tables: TrialTables, cohort: Cohort = DEFAULT_COHORT) -> DataFrame:
     """The uncorrected comparison with each project left out in turn. Samples of unknown projects always stay."""
     tests = mann_whitney_without_each(

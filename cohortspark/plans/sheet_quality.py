@@ -6,12 +6,14 @@ from cohortspark.functions.arithmetic import utc_day
 from cohortspark.functions.cleaning import is_missing
 from cohortspark.functions.sql_text import columns, identifier, literal, literals
 from cohortspark.operators.components import connected_components
-from cohortspark.operators.joins import join_many_to_one
+from cohortspark.operators.joins import join_many_to_one, union_all
 from cohortspark.operators.partitions import use_all_cores
+from cohortspark.plans.cohorts import samples_of, subjects_of, with_subjects
 from cohortspark.plans.normalise import SAMPLE_ATTRIBUTES, SUBJECT_ATTRIBUTES
 from cohortspark.plans.sheet import ScreenedSheet, clean, conform
 from cohortspark.schema import CORE_PANEL, Panel, number_columns, sheet_columns
 from cohortspark.scratch import materialize
+from cohortspark.sources.tables import TrialTables
 
 # 2^14 registers give a standard error below 1%.
 _SKETCH_BITS = 14
@@ -51,6 +53,33 @@ def _stated_values(rows: DataFrame, entity: str, attributes: tuple[str, ...]) ->
     return rows.selectExpr(f"'{entity}' AS entity", f"{entity} AS code", "row_ord", values).where("value != ''")
 
 
+def conflicts_with_stored(accepted: DataFrame, stored: TrialTables) -> DataFrame:
+    """What accepted rows say about stored subjects and samples that differs from, or is missing in, the tables.
+
+    A merge never changes a stored subject or sample, so a corrected age or a late response is lost unless
+    somebody acts on this list. There is one row per differing value, with how often and where first it occurs.
+    """
+    subjects = stored.with_names(subjects_of(stored), "project", "condition", how="left")
+    samples = stored.with_names(samples_of(stored), "treatment", "sample_type", how="left")
+    entities = {
+        "subject": (SUBJECT_ATTRIBUTES, subjects),
+        "sample": (SAMPLE_ATTRIBUTES, with_subjects(samples, subjects_of(stored), "left")),
+    }
+    compared = []
+    for entity, (attributes, described) in entities.items():
+        known = described.selectExpr(entity, f"struct({', '.join(attributes)}) AS stored")
+        stacked = ", ".join(f"'{name}', string(stored.{name}), string({name})" for name in attributes)
+        values = f"stack({len(attributes)}, {stacked}) AS (attribute, stored_value, sheet_value)"
+        matched = join_many_to_one(accepted, known, [entity], spread_by="row_ord")
+        compared.append(matched.selectExpr(f"'{entity}' AS entity", f"{entity} AS code", "row_ord", values))
+    return (
+        union_all(compared)
+        .where("sheet_value != '' AND NOT sheet_value <=> stored_value")
+        .groupBy("entity", "code", "attribute", "stored_value", "sheet_value")
+        .agg(*columns(n_rows="count(*)", first_row_ord="min(row_ord)"))
+    )
+
+
 def column_profile(sheet: DataFrame, panel: Panel = CORE_PANEL) -> DataFrame:
     """Per project and column: how many fields are missing or lost in cleaning, and what the rest holds."""
     names, numbers = sheet_columns(panel), number_columns(panel)

@@ -10,6 +10,7 @@ from cohortspark.queries.shared_sql import (
     SHARES,
     SIGNIFICANT,
     adjusted,
+    chi_square_tail,
     mean_rank,
     normal_tail,
     u_tests,
@@ -96,14 +97,10 @@ ranked AS (
     WHERE sample_type = 'pbmc' AND time_from_treatment_start > 0 AND condition || treatment IS NOT NULL),
 statistics AS (
     SELECT condition, population, count(DISTINCT treatment) AS n_treatments, count(*) AS n_samples,
-        if(min(place) = max(place), 0, (n_samples - 1) * var_pop(arm_place) / var_pop(place)) AS h, sqrt(h) AS z
+        if(min(place) = max(place), 0, (n_samples - 1) * var_pop(arm_place) / var_pop(place)) AS h
     FROM (SELECT *, avg(place) OVER (PARTITION BY condition, population, treatment) AS arm_place FROM ranked)
     GROUP BY condition, population HAVING n_treatments > 1),
-tests AS (
-    SELECT * EXCLUDE (z), if(n_treatments % 2 = 0, {normal_tail("z")}, 0) + coalesce(list_sum(
-        [exp(k / 2 * ln(h / 2 + 1e-300) - h / 2 - lgamma(k / 2 + 1)) FOR k IN range(n_treatments - 3, -1, -2)]
-    ), 0) AS p_value
-    FROM statistics)
+tests AS (SELECT *, {chi_square_tail("h", "n_treatments - 1")} AS p_value FROM statistics)
 SELECT * FROM {adjusted("tests", "condition")}"""
 
 
@@ -139,6 +136,25 @@ pooled AS (
 SELECT *, {normal_tail("abs(z)")} AS p_value FROM pooled"""
 
 
+def project_heterogeneity(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the projects agree on each population's difference between responders and non-responders."""
+    return robustness.compare_effects_among_projects(TrialTables.open(spark, folder))
+
+
+PROJECT_HETEROGENEITY_SQL = f"""
+WITH {SHARES}, {u_tests("cohort_shares", "project, population")},
+effects AS (
+    SELECT population, u / (m * n) AS area, 12 * m * n / (m + n + 1 - ties / ((m + n) * (m + n - 1))) AS weight,
+        sum(weight * area) OVER (PARTITION BY population) / sum(weight) OVER (PARTITION BY population) AS auc
+    FROM statistics WHERE m > 0 AND project IS NOT NULL AND ties < (m + n - 1) * (m + n) * (m + n + 1)),
+pooled AS (
+    SELECT population, count(*) AS n_projects, auc, sum(weight * pow(area - auc, 2)) AS q
+    FROM effects GROUP BY population, auc HAVING n_projects > 1)
+SELECT *, if(q > n_projects - 1, 1 - (n_projects - 1) / q, 0) AS i_squared,
+    {chi_square_tail("q", "n_projects - 1")} AS p_value
+FROM pooled"""
+
+
 def leave_one_project_out(spark: SparkSession, folder: str) -> DataFrame:
     """The responder comparison without each project in turn."""
     return robustness.compare_without_each_project(TrialTables.open(spark, folder))

@@ -66,6 +66,24 @@ FROM visits AS a JOIN visits AS b USING (subject_id, time_from_treatment_start,
 WHERE a.sample_type = 'pbmc' AND b.sample_type = 'wb' GROUP BY population"""
 
 
+def replicate_precision(spark: SparkSession, folder: str) -> DataFrame:
+    """How much a share varies between samples of the same visit and type."""
+    return laboratory.precision_of_replicates(TrialTables.open(spark, folder))
+
+
+REPLICATE_PRECISION_SQL = f"""
+WITH {SHARES},
+replicates AS (
+    SELECT *, percentage - avg(percentage) OVER visit AS deviation FROM shares
+    WHERE sample_type IS NOT NULL AND time_from_treatment_start IS NOT NULL
+    WINDOW visit AS (PARTITION BY subject_id, time_from_treatment_start, sample_type, population)
+    QUALIFY count(*) OVER visit > 1)
+SELECT sample_type, population, count(DISTINCT (subject_id, time_from_treatment_start)) AS n_visits,
+    count(*) AS n_samples, sqrt(sum(deviation * deviation) / (n_samples - n_visits)) AS sd,
+    1.96 * sqrt(2) * sd AS repeatability
+FROM replicates GROUP BY sample_type, population"""
+
+
 def approx_share_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Quick quantiles of each population's share, per condition and overall."""
     return distributions.quick_quantiles(TrialTables.open(spark, folder))

@@ -130,6 +130,12 @@ def normal_tail(z: str) -> str:
     return f"if({z} < 2, 1 - list_sum({series}), list_avg({integral}))"
 
 
+def chi_square_tail(x: str, degrees: str) -> str:
+    """The upper chi-square tail, by the recurrence of the incomplete gamma function."""
+    terms = f"[exp(k / 2 * ln({x} / 2 + 1e-300) - {x} / 2 - lgamma(k / 2 + 1)) FOR k IN range({degrees} - 2, -1, -2)]"
+    return f"if(({degrees}) % 2 = 1, {normal_tail(f'sqrt({x})')}, 0) + coalesce(list_sum({terms}), 0)"
+
+
 def mean_rank(partition: str, value: str) -> str:
     """The rank of a value within its partition, equal values taking their mean rank."""
     return f"""(rank() OVER (PARTITION BY {partition} ORDER BY {value})

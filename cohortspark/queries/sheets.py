@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortspark.plans import sheet_quality
 from cohortspark.plans.sheet import ScreenedSheet, clean
-from cohortspark.queries.shared_sql import ACCEPTED, CLEANED, MISSING, each
+from cohortspark.queries.shared_sql import ACCEPTED, CLEANED, DESCRIBED, MISSING, each
 from cohortspark.schema import CORE_POPULATIONS, TIME, number_columns, sheet_columns
 from cohortspark.sources.sheet_csv import SheetFiles
 from cohortspark.sources.store import Store
-from cohortspark.sources.tables import read_table
+from cohortspark.sources.tables import TrialTables, read_table
 
 
 def sheet_file_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,6 +76,30 @@ SELECT entity, code, attribute, count(DISTINCT value) AS n_values, count(*) AS n
 FROM stated WHERE value != '' GROUP BY ALL HAVING n_values > 1"""
 
 
+def stored_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """What the sample sheet says about stored subjects and samples that a merge would ignore."""
+    accepted = ScreenedSheet(read_table(spark, folder, "sample_sheet")).accepted
+    return sheet_quality.conflicts_with_stored(accepted, TrialTables.open(spark, folder))
+
+
+_OF_SUBJECTS = """
+    SELECT 'subject', subject, '$', s.$::VARCHAR, a.$::VARCHAR, row_ord
+    FROM accepted AS a JOIN stored_subjects AS s USING (subject)"""
+_OF_SAMPLES = """
+    SELECT 'sample', sample, '$', s.$::VARCHAR, a.$::VARCHAR, row_ord
+    FROM accepted AS a JOIN described AS s USING (sample)"""
+STORED_CONFLICTS_SQL = f"""
+WITH {ACCEPTED}, {DESCRIBED},
+stored_subjects AS (
+    SELECT subject_code AS subject, project_code AS project, condition_name AS condition, age, sex
+    FROM subjects LEFT JOIN projects USING (project_id) LEFT JOIN conditions USING (condition_id)),
+compared(entity, code, attribute, stored_value, sheet_value, row_ord) AS (
+    {each(_OF_SUBJECTS, ("project", "condition", "age", "sex"), " UNION ALL ")} UNION ALL
+    {each(_OF_SAMPLES, ("subject", "treatment", "response", "sample_type", TIME), " UNION ALL ")})
+SELECT * EXCLUDE (row_ord), count(*) AS n_rows, min(row_ord) AS first_row_ord
+FROM compared WHERE sheet_value != '' AND sheet_value IS DISTINCT FROM stored_value GROUP BY ALL"""
+
+
 def sheet_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each column is missing or lost in cleaning, per project."""
     return sheet_quality.column_profile(read_table(spark, folder, "sample_sheet"))

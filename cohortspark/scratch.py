@@ -68,7 +68,8 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return a DataFrame that reads the written result."""
     path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    # Some rows hold a whole block of values, so Parquet must not wait for a hundred before it checks their size.
+    rows.write.option("parquet.page.size.row.check.min", "1").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -17,6 +17,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from pathlib import PurePosixPath
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -217,10 +218,17 @@ class Store:
     def superseded_folders(self) -> list[str]:
         """Folders that the newest version does not use: those of older versions and of killed jobs."""
         newest = self.snapshot()
-        used = {folder.split("/")[0] for files in newest.tables.values() for folder in files.folders}
+        used = {folder for files in newest.tables.values() for folder in files.folders}
+        partly_used = {str(parent) for folder in used for parent in PurePosixPath(folder).parents}
+
+        def unused(folder: str) -> list[str]:
+            if folder not in partly_used:
+                return [] if folder in used else [f"{self.root}/{folder}"]
+            inside = (name for name in (self._root / folder).children() if not name.startswith("_"))
+            return [found for name in inside for found in unused(f"{folder}/{name}")]
+
         next_version = f"v{newest.version + 1:010d}"
-        older = (name for name in self._root.children() if "v0" <= name < next_version)
-        return [f"{self.root}/{name}" for name in older if name not in used]
+        return [found for name in self._root.children() if "v0" <= name < next_version for found in unused(name)]
 
     def _manifest(self, version: int) -> Location:
         return self._root / f"_manifests/{version:010d}.json"

@@ -89,6 +89,8 @@ def test_one_project_is_read_and_rewritten_alone(spark, awkward_trial, tmp_path)
     assert [project for project in projects if set(counts.read(project).inputFiles()) != files[project]] == ["ONC-7"]
     assert counts.read_all().where("project = 'ONC-7'").select("count").distinct().collect() == [(4,)]
     assert counts.read("no such project").isEmpty()
+    (superseded,) = Store(spark, tmp_path).superseded_folders()
+    assert {Path(file).parent for file in files["ONC-7"]} == {Path(superseded)}
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
