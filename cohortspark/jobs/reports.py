@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from cohortspark.functions.sql_text import literal
 from cohortspark.operators.false_discovery import DEFAULT_ALPHA
 from cohortspark.operators.joins import union_all
+from cohortspark.operators.quantiles import BoxPlot
 from cohortspark.plans.baseline import (
     DEFAULT_STRATUM,
     Stratum,
@@ -17,9 +18,9 @@ from cohortspark.plans.baseline import (
     mean_count,
 )
 from cohortspark.plans.cohorts import DEFAULT_COHORT, Cohort
-from cohortspark.plans.comparisons import compare_populations, response_boxes, significant_only
+from cohortspark.plans.comparisons import BOX_GROUPS, compare_populations, significant_only
 from cohortspark.plans.frequencies import cohort_shares, population_frequencies, wide_sheet
-from cohortspark.scratch import materialize
+from cohortspark.scratch import materialize, materialize_counted
 from cohortspark.session import run_together
 from cohortspark.sources.store import Snapshot, Store
 from cohortspark.sources.tables import TrialTables
@@ -42,15 +43,18 @@ def report_frequencies(tables: TrialTables, reports: Store) -> DataFrame:
 def _responder_tables(tables: TrialTables, cohort: Cohort, alpha: float) -> dict[str, DataFrame]:
     """The comparison and its box plots. The cohort is cut out of the counts once for all of them."""
     shown = ["population", "sort_order", "response", "sample", "percentage"]
-    frequencies = materialize(cohort_shares(tables, cohort).select(*shown))
+    frequencies = materialize_counted(cohort_shares(tables, cohort).select(*shown))
     comparison, boxes = run_together(
-        tables.spark, [lambda: compare_populations(frequencies, alpha), lambda: response_boxes(frequencies)]
+        tables.spark,
+        [lambda: compare_populations(frequencies.rows, alpha), lambda: BoxPlot(frequencies, BOX_GROUPS, "percentage")],
     )
+    display_order = tables["cell_populations"].selectExpr("population_name AS population", "sort_order")
+    panels = boxes.summary().join(display_order, "population").orderBy("sort_order", *BOX_GROUPS)
     return {
         "responder_stats": comparison,
         "significant_populations": significant_only(comparison),
-        "box_summary": boxes.summary().orderBy("population", "response"),
-        "box_outliers": boxes.outliers(),
+        "box_summary": panels.drop("sort_order"),
+        "box_outliers": boxes.outliers().drop("sort_order"),
     }
 
 

@@ -5,7 +5,7 @@ import math
 import operator
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.functions.sql_text import identifier, identifiers
@@ -29,10 +29,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*twins.values())
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if nothing may be broadcast."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``frame`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(frame) <= limit
+    """Whether Spark's size estimate for ``frame`` is within the broadcast limit."""
+    return estimated_bytes(frame) <= broadcast_limit(frame.sparkSession)
 
 
 def join_many_to_one(

@@ -51,11 +51,11 @@ def exact_quantiles(
 
 
 class BoxPlot:
-    """Tukey's box-plot statistics of ``value`` in each group. Both results share one sort of the rows."""
+    """Tukey's box-plot statistics of ``value`` in each group, for rows as :func:`exact_quantiles` takes them."""
 
-    def __init__(self, rows: DataFrame, groups: Sequence[str], value: str):
-        self._groups, self._value, self._row_columns = list(groups), identifier(value), rows.columns
-        values = materialize_counted(rows.where(is_number(value)))
+    def __init__(self, rows: DataFrame | Written, groups: Sequence[str], value: str):
+        values = rows if isinstance(rows, Written) else materialize_counted(rows.where(is_number(value)))
+        self._groups, self._value, self._row_columns = list(groups), identifier(value), values.rows.columns
         boxes = materialize(exact_quantiles(values, groups, value, QUARTILES))
         self._boxed_rows = join_null_safe(values.rows, boxes, groups)
 

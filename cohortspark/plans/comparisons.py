@@ -22,13 +22,14 @@ from cohortspark.plans.cohorts import (
     described_samples,
     outcome_samples,
 )
-from cohortspark.plans.frequencies import cohort_shares, population_pairs, shares, with_pair_names
+from cohortspark.plans.frequencies import cohort_shares, counts_of, population_pairs, shares, with_pair_names
 from cohortspark.schema import HAS_OUTCOME, TIME
 from cohortspark.sources.tables import TrialTables
 
 RESPONSE = Arms("response", yes="yes", no="no")
 ARM_LABELS = {"n_yes": "n_resp", "n_no": "n_nonresp", "median_yes": "median_resp", "median_no": "median_nonresp"}
 TEST_COLUMNS = ("n_resp", "n_nonresp", "u", "p_value")
+BOX_GROUPS = ("population", "response")
 
 
 def compare_arms(rows: DataFrame, groups: Sequence[str], value: str = "percentage") -> DataFrame:
@@ -64,7 +65,7 @@ def significant_only(comparison: DataFrame) -> DataFrame:
 def response_boxes(frequencies: DataFrame) -> BoxPlot:
     """The box plot of each population's percentage by response. Outliers keep their ``sample``, if given."""
     shown = [name for name in ("population", "response", "sample", "percentage") if name in frequencies.columns]
-    return BoxPlot(frequencies.where(HAS_OUTCOME).select(*shown), ["population", "response"], "percentage")
+    return BoxPlot(frequencies.where(HAS_OUTCOME).select(*shown), BOX_GROUPS, "percentage")
 
 
 def shares_of_all_cohorts(tables: TrialTables) -> DataFrame:
@@ -102,7 +103,7 @@ def compare_at_each_time(
 
 def compare_ratios(tables: TrialTables, cohort: Cohort = DEFAULT_COHORT, alpha: float = DEFAULT_ALPHA) -> DataFrame:
     """The comparison of the ratio of every two populations' positive counts, such as CD4 to CD8."""
-    counts = tables["cell_counts"].where("count > 0").join(outcome_samples(tables, cohort), "sample_id")
+    counts = counts_of(tables, outcome_samples(tables, cohort), selective=True).where("count > 0")
     pairs = population_pairs(tables.with_names(counts, "population"), "count")
     tests = compare_arms(pairs.selectExpr("*", "value_a / value_b AS ratio"), ["id_a", "id_b"], "ratio")
     named = with_pair_names(tables, tests).select("population_a", "population_b", *TEST_COLUMNS)

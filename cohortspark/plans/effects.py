@@ -39,7 +39,7 @@ def quick_effects_of_all_cohorts(tables: TrialTables) -> DataFrame:
 
 def baseline_cutoffs(tables: TrialTables, cohort: Cohort = DEFAULT_COHORT) -> DataFrame:
     """For each population, the baseline share that best tells responders from non-responders."""
-    baseline = shares(tables, outcome_samples(tables, cohort).where(F.col(TIME) == cohort.baseline))
+    baseline = shares(tables, outcome_samples(tables, cohort).where(F.col(TIME) == cohort.baseline), selective=True)
     return best_cutoff(baseline, ["population"], RESPONSE, "percentage").withColumnsRenamed(ARM_LABELS)
 
 

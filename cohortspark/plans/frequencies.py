@@ -1,9 +1,12 @@
 """Counts in the shapes that analyses start from: shares, wide rows, and pairs of populations."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortspark.functions.arithmetic import rounded_quotient, share
 from cohortspark.functions.sql_text import columns, identifier, literal, literals
+from cohortspark.operators.joins import broadcast_limit, fits_broadcast
+from cohortspark.operators.partitions import estimated_bytes
 from cohortspark.plans.cohorts import (
     DEFAULT_COHORT,
     Cohort,
@@ -16,14 +19,32 @@ from cohortspark.schema import CORE_PANEL, Panel, sheet_columns
 from cohortspark.scratch import materialize
 from cohortspark.sources.tables import TrialTables
 
+# Counts below this many times the broadcast limit are shuffled sooner than a filter for them is made.
+_WORTH_FILTERING = 10
 
-def counts_with_totals(tables: TrialTables, samples: DataFrame) -> DataFrame:
+
+def counts_of(tables: TrialTables, samples: DataFrame, *, selective: bool = False) -> DataFrame:
+    """The counts of these samples, with the samples' columns.
+
+    Spark cannot tell beforehand how few samples a selection leaves, and would shuffle all counts to find out.
+    The ids of a ``selective`` one are therefore computed first. If their checked size allows, they filter the
+    counts as these are read.
+    """
+    counts = tables["cell_counts"]
+    if selective and 0 < _WORTH_FILTERING * broadcast_limit(tables.spark) < estimated_bytes(counts):
+        ids = materialize(samples.select("sample_id"))
+        if fits_broadcast(ids):
+            counts = counts.join(F.broadcast(ids), "sample_id", "left_semi")
+    return counts.join(samples, "sample_id")
+
+
+def counts_with_totals(tables: TrialTables, samples: DataFrame, *, selective: bool = False) -> DataFrame:
     """One row per count of these samples and a known population, with ``total_count`` and ``percentage``.
 
     The total covers all the sample's counts, of unknown populations too. It is a window over the key of the
     join, so the counts are scanned once and shuffled once; a window holds one sample's panel.
     """
-    counts = tables["cell_counts"].join(samples, "sample_id")
+    counts = counts_of(tables, samples, selective=selective)
     totalled = counts.selectExpr("*", "sum(count) OVER (PARTITION BY sample_id) AS total_count")
     populations = tables["cell_populations"].selectExpr(
         "population_id", "population_name AS population", "sort_order"
@@ -33,14 +54,14 @@ def counts_with_totals(tables: TrialTables, samples: DataFrame) -> DataFrame:
     )
 
 
-def shares(tables: TrialTables, samples: DataFrame) -> DataFrame:
+def shares(tables: TrialTables, samples: DataFrame, *, selective: bool = False) -> DataFrame:
     """Like :func:`counts_with_totals`, without the samples whose total is 0 and which so have no shares."""
-    return counts_with_totals(tables, samples).where("total_count != 0")
+    return counts_with_totals(tables, samples, selective=selective).where("total_count != 0")
 
 
 def cohort_shares(tables: TrialTables, cohort: Cohort = DEFAULT_COHORT) -> DataFrame:
     """The shares of a cohort's samples whose response is yes or no, at any time."""
-    return shares(tables, outcome_samples(tables, cohort))
+    return shares(tables, outcome_samples(tables, cohort), selective=True)
 
 
 def population_frequencies(tables: TrialTables) -> DataFrame:
@@ -54,7 +75,7 @@ def population_frequencies(tables: TrialTables) -> DataFrame:
 def frequencies_by_response(tables: TrialTables, cohort: Cohort = DEFAULT_COHORT) -> DataFrame:
     """The unrounded percentages of a cohort's yes and no samples, by display order, response and sample."""
     shown = ["sample", "response", "population", "count", "total_count", "percentage"]
-    rows = counts_with_totals(tables, outcome_samples(tables, cohort)).select(*shown, "sort_order")
+    rows = counts_with_totals(tables, outcome_samples(tables, cohort), selective=True).select(*shown, "sort_order")
     return _sorted(rows, "sort_order", "response", "sample", "population").select(*shown)
 
 

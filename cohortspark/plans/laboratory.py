@@ -61,7 +61,7 @@ def control_chart(tables: TrialTables, history: int = 20, sigmas: float = 3.0) -
     frequent = tables.with_names(frequent.join(subjects_of(tables), "subject_id"), "sample_type")
     frequent = materialize(frequent.select(*source, "subject", "sample_type"))
     shown = ["subject", "sample_type", "population", "sample", "percentage"]
-    rows = shares(tables, join_many_to_one(samples, frequent, source, spread_by="sample_id"))
+    rows = shares(tables, join_many_to_one(samples, frequent, source, spread_by="sample_id"), selective=True)
     charted = look_back(
         rows.select(*shown, "sample_id"),
         ["population", "subject", "sample_type"],

@@ -69,7 +69,7 @@ def changes_from_baseline(tables: TrialTables, baseline: int = 0) -> DataFrame:
 def _visit_changes(tables: TrialTables, cohort: Cohort) -> DataFrame:
     """One ``difference`` from baseline per subject, later time and population of a cohort."""
     series = ["subject_id", "population"]
-    rows = shares(tables, cohort_samples(tables, cohort).where(f"{TIME} >= {cohort.baseline:d}"))
+    rows = shares(tables, cohort_samples(tables, cohort).where(f"{TIME} >= {cohort.baseline:d}"), selective=True)
     visits = rows.select(*series, TIME, "sample_id", "response", "percentage")
     return _against_baseline(first_per_key(visits, [*series, TIME], "sample_id"), series, cohort.baseline)
 

@@ -44,7 +44,7 @@ def odds_adjusted_for_age_and_sex(tables: TrialTables, cohort: Cohort = DEFAULT_
     The estimates are null where none exist, as when all subjects have one sex or a share separates the arms.
     """
     subjects = first_baseline_samples(tables, cohort).where(f"{VALID_AGE} AND {VALID_SEX}")
-    rows = shares(tables, subjects).selectExpr(
+    rows = shares(tables, subjects, selective=True).selectExpr(
         "population_id", "response = 'yes' AS responded", "percentage", "age", "int(sex = 'M') AS male"
     )
     fits = fit_logistic(
@@ -66,7 +66,7 @@ def odds_adjusted_for_age_and_sex(tables: TrialTables, cohort: Cohort = DEFAULT_
 
 def model_shares_over_time(tables: TrialTables, cohort: Cohort = DEFAULT_COHORT) -> DataFrame:
     """Per population, share on response, time and their product, with a random level for each subject."""
-    rows = shares(tables, outcome_samples(tables, cohort).where(F.col(TIME) >= cohort.baseline))
+    rows = shares(tables, outcome_samples(tables, cohort).where(F.col(TIME) >= cohort.baseline), selective=True)
     responded = "int(response = 'yes')"
     fits = fit_random_intercept(
         rows, ["population"], "subject_id", "percentage", [responded, TIME, f"{responded} * {TIME}"]
@@ -89,7 +89,7 @@ def differential_abundance(
     ``log_fold`` is the natural logarithm of responders' abundance over non-responders'. Negative counts and
     samples of unknown projects are left out.
     """
-    counts = counts_with_totals(tables, tables.with_names(outcome_samples(tables, cohort), "project"))
+    counts = counts_with_totals(tables, tables.with_names(outcome_samples(tables, cohort), "project"), selective=True)
     rows = counts.where("count >= 0 AND total_count > 0").selectExpr(
         "population_id AS group",
         "project_id AS site",

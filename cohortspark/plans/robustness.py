@@ -29,7 +29,7 @@ def compare_subjects(
     )
     pooled_share = share(*(f"double(sum(CAST({name} AS decimal(20, 0))))" for name in ("count", "total_count")))
     pooled = (
-        counts_with_totals(tables, samples)
+        counts_with_totals(tables, samples, selective=True)
         .groupBy("subject_id", "population")
         .agg(*columns(percentage=pooled_share))
         .join(consistent, "subject_id")
@@ -39,14 +39,14 @@ def compare_subjects(
 
 def compare_stratified_by_project(tables: TrialTables, cohort: Cohort = DEFAULT_COHORT) -> DataFrame:
     """The comparison pooled over projects but ranked within each, so that a project cannot pass for response."""
-    in_projects = shares(tables, tables.with_names(outcome_samples(tables, cohort), "project"))
+    in_projects = tables.with_names(cohort_shares(tables, cohort), "project")
     tests = van_elteren(in_projects, ["population"], "project_id", RESPONSE, "percentage")
     return tests.withColumnsRenamed({"n_strata": "n_projects", "n": "n_samples"})
 
 
 def compare_effects_among_projects(tables: TrialTables, cohort: Cohort = DEFAULT_COHORT) -> DataFrame:
     """Whether projects disagree on a population's effect by more than chance, in which case pooling misleads."""
-    in_projects = shares(tables, tables.with_names(outcome_samples(tables, cohort), "project"))
+    in_projects = tables.with_names(cohort_shares(tables, cohort), "project")
     tests = heterogeneity(in_projects, ["population"], "project_id", RESPONSE, "percentage")
     return tests.withColumnRenamed("n_strata", "n_projects")
 
@@ -64,7 +64,7 @@ def shuffle_responses(
     tables: TrialTables, cohort: Cohort = DEFAULT_COHORT, shuffles: int = DEFAULT_SHUFFLES, seed: int = 0
 ) -> DataFrame:
     """Test the difference of mean baseline shares by shuffling responses among each project's subjects."""
-    baseline = shares(tables, tables.with_names(first_baseline_samples(tables, cohort), "project"))
+    baseline = shares(tables, tables.with_names(first_baseline_samples(tables, cohort), "project"), selective=True)
     tests = permutation_test(
         baseline, ["population"], "project_id", "subject_id", RESPONSE, "percentage", shuffles=shuffles, seed=seed
     )

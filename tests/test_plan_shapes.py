@@ -33,6 +33,15 @@ def test_shares_scan_the_counts_once_and_shuffle_each_side_once(crowded, small_t
     assert plan.count("Exchange hashpartitioning(sample_id") == 2
 
 
+def test_a_small_cohort_filters_the_counts_before_they_are_shuffled(crowded, medium_trial, explain):
+    tables = TrialTables.open(crowded, medium_trial)
+    expected = sorted_rows(cohort_shares(tables))
+    crowded.conf.set("spark.sql.autoBroadcastJoinThreshold", "20kb")
+    filtered = cohort_shares(tables)
+    assert re.search(r"BroadcastHashJoin \[sample_id.*LeftSemi.*\n.*\n.*FileScan.*count#", explain(filtered))
+    assert sorted_rows(filtered) == expected
+
+
 def test_baseline_filters_and_columns_reach_the_files(crowded, small_trial, explain):
     plan = explain(baseline_samples(TrialTables.open(crowded, small_trial)), "formatted")
     assert "EqualTo(time_from_treatment_start,0)" in plan and "EqualTo(condition_name,melanoma)" in plan

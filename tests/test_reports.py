@@ -77,7 +77,8 @@ def test_responder_report(spark, hand_load, tmp_path, caplog):
     header, records = written_csv(reports, "responder_stats")
     assert header[6:] == ["U", "p_value", "p_adj", "significant"]
     assert [record[0] for record in records] == list(CORE_POPULATIONS)
-    assert len(written_csv(reports, "box_summary")[1]) == 10
+    panels = [record[:2] for record in written_csv(reports, "box_summary")[1]]
+    assert panels == [[name, response] for name in CORE_POPULATIONS for response in ("no", "yes")]
     assert written_csv(reports, "box_outliers") == (["population", "response", "sample", "percentage", "side"], [])
     assert caplog.messages[-1].endswith("none")
 
