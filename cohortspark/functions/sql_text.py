@@ -1,6 +1,6 @@
 """Putting names and constants into Spark SQL expressions safely."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,9 +26,20 @@ def literals(texts: Iterable[str]) -> str:
     return ", ".join(map(literal, texts))
 
 
+def array(items: Iterable[str]) -> str:
+    """An array of SQL expressions."""
+    return "array(" + ", ".join(items) + ")"
+
+
+def stack(rows: Iterable[Sequence[str]], *names: str) -> str:
+    """A generator that turns each input row into the given rows of SQL expressions, with columns ``names``."""
+    listed = [", ".join(row) for row in rows]
+    return f"stack({len(listed)}, {', '.join(listed)}) AS ({identifiers(names)})"
+
+
 def doubles(numbers: Iterable[float]) -> str:
     """An array constant of doubles, to their last bit."""
-    return f"array({', '.join(f'{float(number)!r}D' for number in numbers)})"
+    return array(f"{float(number)!r}D" for number in numbers)
 
 
 def doubles_by_key(key: str, arrays: Mapping[int, Iterable[float]]) -> str:

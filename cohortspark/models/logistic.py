@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, Row
 
-from cohortspark.functions.sql_text import columns, dot, doubles_by_key
+from cohortspark.functions.sql_text import array, columns, dot, doubles_by_key
 from cohortspark.models.moments import is_singular, symmetric_matrix, unpack
 
 _MAX_PASSES = 100
@@ -79,8 +79,8 @@ def fit_logistic(
         *columns(
             n_positive=f"count_if({label})",
             n_negative=f"count_if(NOT {label})",
-            means=f"array({', '.join(f'avg({name})' for name in features)})",
-            deviations=f"array({', '.join(f'stddev_pop({name})' for name in features)})",
+            means=array(f"avg({name})" for name in features),
+            deviations=array(f"stddev_pop({name})" for name in features),
         )
     )
     large_enough = summaries.where(f"least(n_positive, n_negative) >= {fewest:d}")
@@ -113,7 +113,7 @@ def _likelihood_sums(
         .agg(
             *columns(
                 log_likelihood="sum(least(margin, 0) - log1p(exp(-abs(margin))))",
-                gradient=f"array({', '.join(f'sum(residual * {term})' for term in terms)})",
+                gradient=array(f"sum(residual * {term})" for term in terms),
                 information=symmetric_matrix("sum(weight * {} * {})", terms),
             )
         )

@@ -4,13 +4,15 @@ from collections.abc import Sequence
 
 import numpy as np
 
+from cohortspark.functions.sql_text import array
+
 _SINGULAR_BELOW = 1e-12
 
 
 def symmetric_matrix(template: str, terms: Sequence[str]) -> str:
     """SQL for the array of ``template`` over each pair of terms in the upper triangle, as in "sum({} * {})"."""
     cells = (template.format(a, b) for row, a in enumerate(terms) for b in terms[row:])
-    return f"array({', '.join(cells)})"
+    return array(cells)
 
 
 def unpack(triangle: Sequence[float]) -> np.ndarray:

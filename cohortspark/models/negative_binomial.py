@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cohortspark.functions.sql_text import columns
+from cohortspark.functions.sql_text import array, columns
 from cohortspark.scratch import materialize
 from cohortspark.session import small_frame
 
@@ -29,11 +29,13 @@ _SETTLED_TEST, _SETTLED_VARIANCES = 2e-3, 1e-2
 _VARIANCE_RANGE = (1e-8, 100.0)
 _EXPOSURE_CLASSES_PER_DOUBLING = 4
 _SITE_SUMS = (
+    # Gradient and information of a site's level and of the effect, with the cluster effects eliminated.
     "score",
     "treated_score",
     "information",
     "mixed_information",
     "treated_information",
+    # For each variance: the squares seen, their degrees of freedom, and how much of these the site effect shares.
     "cluster_squares",
     "cluster_freedom",
     "cluster_overlap",
@@ -65,7 +67,7 @@ def fit_negative_binomial(rows: DataFrame) -> DataFrame:
         running = {group: fit.parameters() for group, fit in fits.items() if fit.is_running}
         if not running:
             break
-        unsettled = clusters.where(f"array_contains(array({', '.join(f'{group}L' for group in running)}), group)")
+        unsettled = clusters.where(f"array_contains({array(f'{group}L' for group in running)}, group)")
         sums = unsettled.mapInArrow(partial(_sum_sites, pd.concat(running)), schema).groupBy("group", "site")
         totals = sums.agg(*columns(**{name: f"sum({name})" for name in _SITE_SUMS})).toArrow().to_pandas()
         for group, sites in totals.sort_values("site").groupby("group"):
@@ -77,7 +79,8 @@ def _pack_clusters(rows: DataFrame) -> DataFrame:
     """One row per cluster, with a cell of moments for each arm and narrow class of exposure.
 
     Rows of a cell share their weight in the fit. That leaves the estimating equations unbiased, and it bounds
-    a cluster at a few hundred cells, however many rows it has.
+    a cluster at a few hundred cells, however many rows it has. A ``rate`` is a count per exposure, and its
+    Poisson variance is its mean times the ``grain``, the rate that one more count would add.
     """
     exposure_class = f"floor({_EXPOSURE_CLASSES_PER_DOUBLING} * log2(exposure))"
     cells = rows.groupBy("group", "site", "cluster", "treated", *columns(exposure_class=exposure_class)).agg(
@@ -178,12 +181,8 @@ class _Fit:
 def _sum_sites(parameters: pd.DataFrame, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = batch.select(["group", "site"]).to_pandas()
-        own = parameters.reindex(pd.MultiIndex.from_frame(keys))
-        running = own.level.notna().to_numpy()
-        if running.any():
-            per_cluster = _solve_clusters(batch["cells"].filter(running), own[running])
-            sums = per_cluster.groupby(level=["group", "site"]).sum().reset_index()
-            yield pa.RecordBatch.from_pandas(sums)
+        per_cluster = _solve_clusters(batch["cells"], parameters.reindex(pd.MultiIndex.from_frame(keys)))
+        yield pa.RecordBatch.from_pandas(per_cluster.groupby(level=["group", "site"]).sum().reset_index())
 
 
 def _solve_clusters(cells: pa.ListArray, parameters: pd.DataFrame) -> pd.DataFrame:
@@ -208,17 +207,17 @@ def _solve_clusters(cells: pa.ListArray, parameters: pd.DataFrame) -> pd.DataFra
     information, treated_information = per_cluster(weight), per_cluster(weight * treated)
     precision = information + prior_precision
     overdispersed = dispersion * mean / noise
-    sums = (
-        per_cluster(score),
-        per_cluster(score * treated),
-        information * prior_precision / precision,
-        treated_information * prior_precision / precision,
-        treated_information * (1 - treated_information / precision),
-        np.square(effects),
-        information / precision,
-        np.square(information / precision) * prior_precision,
-        per_cluster(overdispersed * n * (np.square(rate - mean) + scatter) / (mean * noise)),
-        per_cluster(overdispersed * (n - weight / precision[owner])),
-        per_cluster(overdispersed * weight) * np.square(prior_precision / precision),
-    )
-    return pd.DataFrame(dict(zip(_SITE_SUMS, sums)), index=parameters.index)
+    sums = {
+        "score": per_cluster(score),
+        "treated_score": per_cluster(score * treated),
+        "information": information * prior_precision / precision,
+        "mixed_information": treated_information * prior_precision / precision,
+        "treated_information": treated_information * (1 - treated_information / precision),
+        "cluster_squares": np.square(effects),
+        "cluster_freedom": information / precision,
+        "cluster_overlap": np.square(information / precision) * prior_precision,
+        "residual_squares": per_cluster(overdispersed * n * (np.square(rate - mean) + scatter) / (mean * noise)),
+        "residual_freedom": per_cluster(overdispersed * (n - weight / precision[owner])),
+        "residual_overlap": per_cluster(overdispersed * weight) * np.square(prior_precision / precision),
+    }
+    return pd.DataFrame(sums, index=parameters.index, columns=_SITE_SUMS)

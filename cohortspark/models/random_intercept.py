@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.functions.sql_text import columns
+from cohortspark.functions.sql_text import array, columns
 from cohortspark.models.moments import is_singular, symmetric_matrix, unpack
 
 _VARIANCE_RATIOS = np.concatenate([[0], np.logspace(-9, 14, 93)])
@@ -34,7 +34,7 @@ def fit_random_intercept(
     sizes = clusters.groupBy(*groups, "size").agg(
         *columns(
             n_clusters="count(*)",
-            products=f"array({', '.join(f'sum(products[{place}])' for place in range(n_products))})",
+            products=array(f"sum(products[{place}])" for place in range(n_products)),
             between=symmetric_matrix("sum({} * {} / size)", list(sums)),
         )
     )

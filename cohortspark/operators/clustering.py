@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.functions.sql_text import columns, doubles, identifier, identifiers
+from cohortspark.functions.sql_text import array, columns, doubles, identifier, identifiers
 from cohortspark.scratch import materialize
 
 _CORESET_DRAWS = 4096
@@ -35,7 +35,7 @@ class Clusters:
 
     def membership(self) -> Column:
         """The 0-based cluster of a row with the features."""
-        gaps = f"array({', '.join(squared_distance(self.features, doubles(seed)) for seed in self.seeds)})"
+        gaps = array(squared_distance(self.features, doubles(seed)) for seed in self.seeds)
         return F.expr(f"array_position({gaps}, array_min({gaps})) - 1" if len(self.seeds) else "bigint(NULL)")
 
 

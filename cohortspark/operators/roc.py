@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from cohortspark.functions.sql_text import columns
+from cohortspark.functions.sql_text import columns, doubles
 from cohortspark.operators.rank_tests import Arms, arm_values, count_arms
 
 _ARM_SIZES = {"n_yes": "count_if(is_yes)", "n_no": "count_if(NOT is_yes)"}
@@ -52,10 +52,10 @@ def approximate_roc_area(rows: DataFrame, groups: Sequence[str], arms: Arms, val
     Each arm is reduced to evenly spaced quantiles by a mergeable sketch. The error is one of rank, so it
     holds for any scale of the values and any number of ties.
     """
-    fractions = ", ".join(f"{(point + 0.5) / _SKETCH_POINTS}D" for point in range(_SKETCH_POINTS))
+    fractions = doubles((point + 0.5) / _SKETCH_POINTS for point in range(_SKETCH_POINTS))
 
     def sketch(in_arm: str) -> str:
-        return f"percentile_approx(IF({in_arm}, value, NULL), array({fractions}), {_SKETCH_ACCURACY})"
+        return f"percentile_approx(IF({in_arm}, value, NULL), {fractions}, {_SKETCH_ACCURACY})"
 
     sketches = (
         arm_values(rows, groups, arms, value)

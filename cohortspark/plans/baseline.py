@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.arithmetic import rounded_quotient
-from cohortspark.functions.sql_text import columns
+from cohortspark.functions.sql_text import columns, stack
 from cohortspark.plans.cohorts import (
     COHORT_IDS,
     COHORT_NAMES,
@@ -69,7 +69,8 @@ def breakdowns(baseline: DataFrame) -> dict[str, DataFrame]:
 def breakdowns_of_all_cohorts(tables: TrialTables, baseline: int = 0) -> DataFrame:
     """Baseline samples and distinct subjects of every cohort: in all, and by project, response and sex."""
     samples = described_samples(tables, "project").where(F.col(TIME) == baseline)
-    labels = "stack(4, 'all', 'all', 'project', project, 'response', response, 'sex', sex) AS (breakdown, label)"
+    by_column = [(f"'{name}'", name) for name in ("project", "response", "sex")]
+    labels = stack([("'all'", "'all'"), *by_column], "breakdown", "label")
     counted = (
         samples.selectExpr(*COHORT_IDS, "subject_id", labels)
         .groupBy(*COHORT_IDS, "breakdown", "label")

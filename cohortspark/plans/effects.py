@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortspark.functions.sql_text import array
 from cohortspark.operators.bootstrap import DEFAULT_RESAMPLES, median_difference_interval
 from cohortspark.operators.roc import approximate_roc_area, best_cutoff, roc_area
 from cohortspark.operators.shift import hodges_lehmann
@@ -23,8 +24,8 @@ SUBGROUPS = {
 
 def effects_by_subgroup(tables: TrialTables, cohort: Cohort = DEFAULT_COHORT) -> DataFrame:
     """Each population's ROC area for response with its standard error, in the overlapping ``SUBGROUPS``."""
-    memberships = ", ".join(f"IF({rule}, '{name}', NULL)" for name, rule in SUBGROUPS.items())
-    rows = cohort_shares(tables, cohort).selectExpr("*", f"explode(array({memberships})) AS subgroup")
+    memberships = array(f"IF({rule}, '{name}', NULL)" for name, rule in SUBGROUPS.items())
+    rows = cohort_shares(tables, cohort).selectExpr("*", f"explode({memberships}) AS subgroup")
     areas = roc_area(rows.where("subgroup IS NOT NULL"), ["subgroup", "population"], RESPONSE, "percentage")
     return areas.withColumnsRenamed(ARM_LABELS)
 

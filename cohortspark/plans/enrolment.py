@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from cohortspark.functions.distributions import Z_95
-from cohortspark.functions.sql_text import columns, literal
+from cohortspark.functions.sql_text import columns, literal, stack
 from cohortspark.operators.deduplicate import first_per_key
 from cohortspark.operators.joins import join_many_to_one
 from cohortspark.operators.ordered import SortedGroups
@@ -85,9 +85,8 @@ def covariate_balance(tables: TrialTables) -> DataFrame:
     keys = ["subject_id", "treatment_id", "sample_type_id"]
     samples = tables["samples"].where(f"{TIME} = 0 AND {HAS_OUTCOME}")
     arms = first_per_key(samples.selectExpr(*keys, "sample_id", "response = 'yes' AS responded"), keys, "sample_id")
-    covariates = f"""
-        stack(2, 'age', IF({VALID_AGE}, age, NULL), 'male', IF({VALID_SEX}, bigint(sex = 'M'), NULL))
-        AS (covariate, value)"""
+    age, male = f"IF({VALID_AGE}, age, NULL)", f"IF({VALID_SEX}, bigint(sex = 'M'), NULL)"
+    covariates = stack([("'age'", age), ("'male'", male)], "covariate", "value")
     yes, no = "IF(responded, value, NULL)", "IF(responded, NULL, value)"
     # The variance of equal values need not come out as exactly 0 when it is merged from several tasks.
     varies = f"min({yes}) < max({yes}) OR min({no}) < max({no})"

@@ -8,7 +8,7 @@ regressions rest on the same cross products, so one aggregation fits every popul
 import numpy as np
 from pyspark.sql import DataFrame
 
-from cohortspark.functions.sql_text import columns, dot, doubles_by_key
+from cohortspark.functions.sql_text import array, columns, dot, doubles_by_key, stack
 from cohortspark.models.moments import unpack
 from cohortspark.operators.joins import join_many_to_one
 from cohortspark.plans.cohorts import samples_of
@@ -43,11 +43,11 @@ def impute_core_counts(tables: TrialTables, n_folds: int = 5) -> DataFrame:
     mean_error = f"({' + '.join(f'abs(x{i} - fitted{i})' for i in _AXES)}) / {len(_AXES)}"
     weighted = rough.apply(training).selectExpr("*", f"1 / greatest({mean_error}, {_SMALLEST_ERROR}D) AS weight")
 
-    cells = ", ".join(f"'{name}', {name}, exp(fitted{i})" for i, name in enumerate(CORE_POPULATIONS))
+    cells = [(f"'{name}'", name, f"exp(fitted{i})") for i, name in enumerate(CORE_POPULATIONS)]
     return (
         _Regressions(weighted, n_folds)
         .apply(samples)
-        .selectExpr("sample", f"stack({len(_AXES)}, {cells}) AS (population, observed, predicted)")
+        .selectExpr("sample", stack(cells, "population", "observed", "predicted"))
         .where("predicted IS NOT NULL")
     )
 
@@ -64,8 +64,8 @@ class _Regressions:
         self._by_kind = materialize(training.groupBy("kind", "fold").agg(*columns(**sums)))
         pooled = self._by_kind.groupBy("fold").agg(
             *columns(
-                means=f"array({', '.join(f'sum(s{i}) / sum(n)' for i in _AXES)})",
-                scatter=f"array({', '.join(f'sum(s{i}_{j} - s{i} * s{j} / n)' for i, j in _PAIRS)})",
+                means=array(f"sum(s{i}) / sum(n)" for i in _AXES),
+                scatter=array(f"sum(s{i}_{j} - s{i} * s{j} / n)" for i, j in _PAIRS),
             )
         )
         self._means = dict.fromkeys(range(n_folds), np.zeros(len(_AXES)))

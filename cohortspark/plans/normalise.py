@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.cleaning import clean_text, whole_number
-from cohortspark.functions.sql_text import columns, identifier, literal
+from cohortspark.functions.sql_text import array, columns, identifier, literal, stack
 from cohortspark.operators.deduplicate import first_per_key, last_value
 from cohortspark.operators.joins import join_many_to_one, union_all
 from cohortspark.operators.ordered import number_rows
-from cohortspark.schema import CORE_PANEL, FOREIGN_KEYS, LOOKUPS, TIME, Panel
+from cohortspark.schema import CORE_PANEL, FOREIGN_KEYS, LOOKUPS, STORED_TABLES, TIME, Panel
 from cohortspark.scratch import materialize
-from cohortspark.session import run_together
+from cohortspark.session import run_together, small_frame
 from cohortspark.sources.sheet_csv import SheetFiles
 from cohortspark.sources.tables import TrialTables
 
@@ -54,9 +54,8 @@ class NormalisedSheet:
     def new_lookup_values(self) -> DataFrame:
         """What the sheet adds to the four lookups, as rows of lookup, id and name."""
         lookups = [LOOKUPS[category] for category in SHEET_LOOKUPS]
-        stacked = ", ".join(f"'{LOOKUPS[category].table}', {category}" for category in SHEET_LOOKUPS)
-        values = self._accepted.selectExpr(f"stack({len(lookups)}, {stacked}) AS (lookup, name)")
-        values = values.where("name != ''").distinct()
+        stated = stack([(literal(LOOKUPS[category].table), category) for category in SHEET_LOOKUPS], "lookup", "name")
+        values = self._accepted.selectExpr(stated).where("name != ''").distinct()
         if self._stored:
             known = union_all(
                 self._stored[table].selectExpr(f"'{table}' AS lookup", f"{name_column} AS name")
@@ -76,13 +75,13 @@ class NormalisedSheet:
     @cached_property
     def cell_populations(self) -> DataFrame:
         """The stored populations, and those of the panel that they lack."""
-        panel = ", ".join(
-            f"({self._population_ids[name]}L, {literal(name)}, {literal(label)}, {position}L)"
-            for position, (name, label) in enumerate(self._panel.items())
-        )
-        rows = self._spark.sql(f"VALUES {panel} AS p(population_id, population_name, display_name, sort_order)")
-        added = rows.where(f"population_id > {self._last_id['population_id']}")
-        return self._after_stored("cell_populations", added.coalesce(1))
+        added = [
+            (self._population_ids[name], name, label, sort_order)
+            for sort_order, (name, label) in enumerate(self._panel.items())
+            if self._population_ids[name] > self._last_id["population_id"]
+        ]
+        table = "cell_populations"
+        return self._after_stored(table, small_frame(self._spark, added, STORED_TABLES[table]))
 
     @cached_property
     def subjects(self) -> DataFrame:
@@ -107,10 +106,9 @@ class NormalisedSheet:
     @cached_property
     def cell_counts(self) -> DataFrame:
         """One row per sample and population with a count."""
-        stacked = ", ".join(f"{self._population_ids[name]}L, {identifier(name)}" for name in self._panel)
-        counts = self._sheet_samples.selectExpr(
-            "sample_id", f"stack({len(self._panel)}, {stacked}) AS (population_id, count)"
-        ).where("count IS NOT NULL")
+        cells = [(f"{self._population_ids[name]}L", identifier(name)) for name in self._panel]
+        counts = self._sheet_samples.selectExpr("sample_id", stack(cells, "population_id", "count"))
+        counts = counts.where("count IS NOT NULL")
         return upsert_counts(self._stored["cell_counts"], counts) if self._stored else counts
 
     @cached_property
@@ -123,7 +121,7 @@ class NormalisedSheet:
 
     @cached_property
     def _sheet_samples(self) -> DataFrame:
-        """One wide row per sample. Counts are settled here too, so the long table needs no shuffle at all."""
+        """One wide row per sample. Counts are settled here too, so they are never shuffled in long form."""
         settled = {
             **{name: f"min_by({name}, row_ord)" for name in ("row_ord", *SAMPLE_ATTRIBUTES)},
             **{name: last_value(name, "row_ord") for name in self._panel},
@@ -181,13 +179,13 @@ def latest_counts(accepted: DataFrame, panel: Panel = CORE_PANEL) -> DataFrame:
 
     Rows are reduced while still wide, so one row per sample is shuffled rather than one per count.
     """
-    cells = ", ".join(
+    cells = array(
         f"struct({literal(name)} AS population, {last_value(name, 'row_ord')} AS count, "
         f"max(IF({identifier(name)} IS NULL, NULL, row_ord)) AS source_row_ord, "
         f"count({identifier(name)}) AS n_values)"
         for name in panel
     )
-    wide = accepted.groupBy("sample").agg(*columns(cells=f"array({cells})"))
+    wide = accepted.groupBy("sample").agg(*columns(cells=cells))
     return wide.selectExpr("sample", "inline_outer(cells)").where("n_values > 0")
 
 

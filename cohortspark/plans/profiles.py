@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.functions.sql_text import columns, dot, doubles, doubles_by_key
+from cohortspark.functions.sql_text import array, columns, dot, doubles, doubles_by_key
 from cohortspark.models.embedding import embed
 from cohortspark.models.moments import is_singular, symmetric_matrix, unpack
 from cohortspark.operators.clustering import k_means, squared_distance
@@ -84,9 +84,9 @@ def cluster_profiles(tables: TrialTables, k: int = 4) -> Fitted:
 def principal_components(tables: TrialTables) -> Fitted:
     """Every profile on the first two principal components. The model has all loadings and variance shares."""
     rows = _all_profiles(tables)
-    means = ", ".join(f"coalesce(avg({name}), 0)" for name in CORE_POPULATIONS)
+    means = array(f"coalesce(avg({name}), 0)" for name in CORE_POPULATIONS)
     covariances = symmetric_matrix("coalesce(covar_pop({}, {}), 0)", CORE_POPULATIONS)
-    mean, covariance = rows.selectExpr(f"array({means})", covariances).first()
+    mean, covariance = rows.selectExpr(means, covariances).first()
 
     ascending = np.linalg.eigh(unpack(covariance))
     variances = ascending.eigenvalues[::-1].clip(min=0)
@@ -123,7 +123,7 @@ def unusual_profiles(tables: TrialTables) -> DataFrame:
     rows = materialize(typed.select("sample", "sample_type", *free))
     moments = columns(
         n="count(*)",
-        centre=f"array({', '.join(f'avg({name})' for name in free)})",
+        centre=array(f"avg({name})" for name in free),
         covariance=symmetric_matrix("covar_samp({}, {})", free),
     )
     types = rows.groupBy("sample_type").agg(*moments).where(f"n >= {FEWEST_PROFILES_PER_TYPE}")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.errors import MissingColumnsError, SheetRefusedError
 from cohortspark.functions.cleaning import clean_text, sex_letter, whole_number
-from cohortspark.functions.sql_text import columns, identifier, identifiers
+from cohortspark.functions.sql_text import array, columns, identifier, identifiers
 from cohortspark.operators.deduplicate import first_per_key
 from cohortspark.operators.joins import join_many_to_one
 from cohortspark.operators.partitions import use_all_cores
@@ -155,10 +155,10 @@ class ScreenedSheet:
 
 
 def _count_violations(rows: DataFrame, rules: dict[str, str]) -> DataFrame:
-    tallies = ", ".join(
+    tallies = array(
         f"struct('{name}' AS rule, count_if({broken}) AS n_violations, "
         f"min(IF({broken}, row_ord, NULL)) AS first_row_ord)"
         for name, broken in rules.items()
     )
-    counted = rows.selectExpr(f"array({tallies}) AS tallies").selectExpr("inline(tallies)")
+    counted = rows.selectExpr(f"{tallies} AS tallies").selectExpr("inline(tallies)")
     return counted.selectExpr("*", "n_violations = 0 AS passed")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from cohortspark.functions.arithmetic import utc_day
 from cohortspark.functions.cleaning import is_missing
-from cohortspark.functions.sql_text import columns, identifier, literal, literals
+from cohortspark.functions.sql_text import array, columns, identifier, literal, literals, stack
 from cohortspark.operators.components import connected_components
 from cohortspark.operators.joins import join_many_to_one, union_all
 from cohortspark.operators.partitions import use_all_cores
@@ -48,8 +48,7 @@ def conflicts(sheet: ScreenedSheet) -> DataFrame:
 
 
 def _stated_values(rows: DataFrame, entity: str, attributes: tuple[str, ...]) -> DataFrame:
-    stacked = ", ".join(f"{literal(name)}, string({identifier(name)})" for name in attributes)
-    values = f"stack({len(attributes)}, {stacked}) AS (attribute, value)"
+    values = stack([(literal(name), f"string({identifier(name)})") for name in attributes], "attribute", "value")
     return rows.selectExpr(f"'{entity}' AS entity", f"{entity} AS code", "row_ord", values).where("value != ''")
 
 
@@ -68,8 +67,8 @@ def conflicts_with_stored(accepted: DataFrame, stored: TrialTables) -> DataFrame
     compared = []
     for entity, (attributes, described) in entities.items():
         known = described.selectExpr(entity, f"struct({', '.join(attributes)}) AS stored")
-        stacked = ", ".join(f"'{name}', string(stored.{name}), string({name})" for name in attributes)
-        values = f"stack({len(attributes)}, {stacked}) AS (attribute, stored_value, sheet_value)"
+        sides = [(literal(name), f"string(stored.{name})", f"string({name})") for name in attributes]
+        values = stack(sides, "attribute", "stored_value", "sheet_value")
         matched = join_many_to_one(accepted, known, [entity], spread_by="row_ord")
         compared.append(matched.selectExpr(f"'{entity}' AS entity", f"{entity} AS code", "row_ord", values))
     return (
@@ -83,21 +82,19 @@ def conflicts_with_stored(accepted: DataFrame, stored: TrialTables) -> DataFrame
 def column_profile(sheet: DataFrame, panel: Panel = CORE_PANEL) -> DataFrame:
     """Per project and column: how many fields are missing or lost in cleaning, and what the rest holds."""
     names, numbers = sheet_columns(panel), number_columns(panel)
-    were_missing = ", ".join(is_missing(identifier(name)) for name in names)
-    marked = conform(use_all_cores(sheet), panel, keep=()).selectExpr("*", f"array({were_missing}) AS were_missing")
+    were_missing = array(is_missing(identifier(name)) for name in names)
+    marked = conform(use_all_cores(sheet), panel, keep=()).selectExpr("*", f"{were_missing} AS were_missing")
 
-    def cell(position: int, name: str) -> str:
+    def cell(place: int, name: str) -> tuple[str, ...]:
         field = identifier(name)
         text, number = ("string(NULL)", field) if name in numbers else (f"nullif({field}, '')", "bigint(NULL)")
-        return f"{position}, were_missing[{position}], {text}, {number}"
+        return str(place), f"were_missing[{place}]", text, number
 
-    cells = ", ".join(cell(position, name) for position, name in enumerate(names))
+    cells = stack([cell(place, name) for place, name in enumerate(names)], "place", "is_missing", "text", "number")
     is_usable = "(text IS NOT NULL OR number IS NOT NULL)"
     return (
         clean(marked, panel, keep=["were_missing"])
-        .selectExpr(
-            "nullif(project, '') AS project", f"stack({len(names)}, {cells}) AS (place, is_missing, text, number)"
-        )
+        .selectExpr("nullif(project, '') AS project", cells)
         .groupBy("project", "place", "is_missing", "text", "number")
         .count()
         .groupBy("project", *columns(column_name=f"array({literals(names)})[place]"))

@@ -22,7 +22,7 @@ from cohortspark.sources.tables import TrialTables
 from cohortspark.streaming.sink import GrowingTable, StreamJob
 
 CORRECTIONS = GrowingTable("corrections", partial(last_per_key, keys=COUNT_KEY, order="feed_id"))
-SET_ASIDE = GrowingTable("set_aside")
+SET_ASIDE = GrowingTable("set_aside", lambda rows: rows.distinct())
 ALERTS = GrowingTable("alerts")
 
 _STARTING_COUNTS = "starting_counts"
@@ -44,7 +44,7 @@ def current_counts(snapshot: Snapshot) -> DataFrame:
 def apply_readings(readings: DataFrame, tables: TrialTables, store: Store) -> StreamJob:
     """Upsert readings into a copy of the stored counts; the one sent last wins, whenever it arrives.
 
-    Read the outcome with :func:`current_counts`. Unusable readings go to ``set_aside`` with their reason.
+    Read the outcome with :func:`current_counts`. Unusable readings go to ``SET_ASIDE`` with their reason.
     """
     _start_with(store, _STARTING_COUNTS, tables["cell_counts"])
 

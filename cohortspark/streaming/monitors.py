@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from cohortspark.functions.arithmetic import MICROSECONDS_PER_DAY, utc_day
-from cohortspark.functions.sql_text import columns, literals
+from cohortspark.functions.sql_text import array, columns, literals
 from cohortspark.schema import CORE_POPULATIONS
 from cohortspark.sources.store import Store
 from cohortspark.streaming.sink import GrowingTable, LatestRows, StreamJob
@@ -44,7 +44,7 @@ def track_panels(readings: DataFrame, store: Store) -> StreamJob:
     """Keep ``PANEL_STATUS`` current: how many core populations of each sample are in, and when all were."""
     firsts = (f"min(IF(population_name = '{name}', received_at, NULL))" for name in CORE_POPULATIONS)
     counts = (f"max_by(count, IF(population_name = '{name}', feed_id, NULL))" for name in CORE_POPULATIONS)
-    arrivals, total = f"array_compact(array({', '.join(firsts)}))", " + ".join(counts)
+    arrivals, total = f"array_compact({array(firsts)})", " + ".join(counts)
     panels = (
         readings.where(f"sample_code IS NOT NULL AND population_name IN ({literals(CORE_POPULATIONS)}) AND count >= 0")
         .groupBy("sample_code")

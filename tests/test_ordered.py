@@ -67,6 +67,15 @@ def test_a_group_with_very_many_cuts(spark):
     assert counted.where("n_so_far = id + 1").count() == 200_000
 
 
+def test_lost_shuffle_output_is_recomputed_to_the_same_result(crowded, lopsided):
+    counted = SortedGroups.of(crowded.createDataFrame(lopsided), ["name"], ["value"]).running("sum", w="weight").frame()
+    before = set(counted.collect())
+    # The scheduler forgets an executor's shuffle files like this when it loses the executor.
+    environment = crowded.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert set(counted.collect()) == before
+
+
 def test_rows_are_numbered_in_code_point_order(either_session):
     letters = ("a", "B", "É", "\N{FULLWIDTH TILDE}", "\N{MICROSCOPE}")
     names = [f"{letter}{number}" for letter in letters for number in range(70)]

@@ -82,17 +82,19 @@ def test_shuffled_arrivals_and_failures_change_nothing(spark, awkward_trial, tmp
     assert_same_rows(read_result(store.snapshot()), expected.to_arrow_table())
 
 
-def test_unusable_readings_are_set_aside_with_their_reason(spark, awkward_trial, tmp_path):
+def test_unusable_readings_are_set_aside_once_with_their_reason(spark, awkward_trial, tmp_path):
     readings, store = read_table(spark, awkward_trial, "count_feed"), Store(spark, tmp_path)
-    counts.apply_readings(readings, TrialTables.open(spark, awkward_trial), store).apply_once(readings, 0)
+    job = counts.apply_readings(readings, TrialTables.open(spark, awkward_trial), store)
+    for batch_id in range(2):
+        job.apply_once(readings, batch_id)
     expected = open_duckdb(awkward_trial).sql(
-        """SELECT count_feed.*,
+        """SELECT DISTINCT count_feed.*,
             CASE WHEN sample_id IS NULL THEN 'unknown_sample' WHEN population_id IS NULL THEN 'unknown_population'
                  WHEN count IS NULL THEN 'no_count' WHEN count < 0 THEN 'negative_count' END AS reason
         FROM count_feed LEFT JOIN samples USING (sample_code) LEFT JOIN cell_populations USING (population_name)
         WHERE reason IS NOT NULL"""
     )
-    assert_same_rows(store.snapshot().read("set_aside"), expected.to_arrow_table())
+    assert_same_rows(counts.SET_ASIDE.read(store.snapshot()), expected.to_arrow_table())
 
 
 def test_a_streamed_row_is_quarantined_for_a_subject_fault_wherever_it_stands(spark, hand_sheet, tmp_path):
