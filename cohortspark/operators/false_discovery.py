@@ -21,7 +21,7 @@ def benjamini_hochberg(tests: DataFrame, family: Sequence[str] = (), into: str =
     stepped = (
         SortedGroups.of(largest_first, family, ["_descending"])
         .running("sum", _tests="int(p_value IS NOT NULL)")
-        .running("min", _scaled=f"try_divide(p_value * _tests_overall, {rank})")
+        .running("min", _scaled=f"p_value * try_divide(_tests_overall, {rank})")
         .frame()
     )
     adjusted = "IF(p_value IS NULL, NULL, least(1D, _scaled_so_far))"

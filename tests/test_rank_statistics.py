@@ -78,6 +78,14 @@ def test_correction_takes_the_running_minimum_and_skips_missing_tests(spark):
     assert [row[2] for row in sorted_rows(adjusted)] == approx([0.05, 0.05, 0.05, 0.05, 0.5, None])
 
 
+def test_correction_lowers_no_p_value_and_keeps_the_largest(spark):
+    p_values = np.random.default_rng(16).random(500)
+    tests = small_frame(spark, zip(np.arange(500) // 5, p_values), "family bigint, p_value double")
+    adjusted = benjamini_hochberg(tests, ["family"]).toPandas()
+    largest = adjusted.groupby("family").max()
+    assert (adjusted.p_adj >= adjusted.p_value).all() and largest.p_adj.equals(largest.p_value)
+
+
 def test_significance_is_strict(spark):
     tests = small_frame(spark, [("a", 0.05), ("b", 0.049), ("c", None)], "family string, p_value double")
     assert [row[-1] for row in sorted_rows(flag_discoveries(tests, ["family"]))] == [False, True, False]
