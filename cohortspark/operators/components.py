@@ -1,9 +1,11 @@
 """Connected components of an undirected graph."""
 
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortspark.functions.sql_text import columns
@@ -15,25 +17,17 @@ from cohortspark.session import task_rows
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each linked ``node`` of a two-column edge list the smallest node of its ``component``.
 
-    The graph is contracted (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour with the
-    lowest hash. A new hash in each step shrinks any graph, long chains too, by a constant factor, so the
-    number of steps is logarithmic. Once the edges left are counted to be few, one task finishes them.
+    The graph is contracted in rounds until no edge is left (Bögeholz, Brand and Todor, 2020). Each task joins up
+    the edges that it holds, and every node merges into the node with the lowest hash that any task has connected
+    it to. A new hash in each round shrinks any graph, long chains too, by a constant factor, so the number of
+    rounds is logarithmic.
     """
-    edges, n_edges = _distinct_edges(edges.toDF("a", "b"))
-    merges = []
-    while n_edges > task_rows(edges.sparkSession):
-        merged_into = _choose_leaders(edges, seed=len(merges))
+    left, merges = _distinct_edges(edges.toDF("a", "b")), []
+    while left.n_rows:
+        merged_into, left = _contract(left, seed=len(merges))
         merges.append(merged_into)
-        for end, other_end in ("ab", "ba"):
-            moved = join_many_to_one(edges, merged_into.toDF(end, "leader"), [end], spread_by=other_end)
-            edges = moved.selectExpr(f"leader AS {end}", other_end)
-        edges, n_edges = _distinct_edges(edges)
-
-    node_type = edges.schema["a"].dataType.simpleString()
-    labels = edges.coalesce(1).mapInPandas(_label_small_graph, f"node {node_type}, label {node_type}")
-    labels = materialize(labels)
-    if not merges:
-        return labels.toDF("node", "component")
+
+    labels = (merges.pop() if merges else left.rows).toDF("node", "label")
     for merged_into in reversed(merges):
         lifted = join_many_to_one(merged_into, labels.toDF("leader", "label"), ["leader"], "left", spread_by="node")
         labels = materialize(lifted.selectExpr("node", "coalesce(label, leader) AS label"))
@@ -41,26 +35,56 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return join_many_to_one(labels, smallest, ["label"], spread_by="node").select("node", "component")
 
 
+def lowest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0 and the edges ``a[i]``-``b[i]`` within one task, the lowest node that each reaches.
+
+    Each edge's higher root is hooked under its lower one and the trees are flattened, until no edge spans two.
+    """
+    root = np.arange(n_nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _distinct_edges(edges: DataFrame) -> Written:
     ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     return materialize_counted(ordered.distinct())
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"IF(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b)"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS offer")
-    return materialize(offers.groupBy("node").agg(*columns(leader=f"min_by(offer, xxhash64({seed}, offer))")))
+def _contract(edges: Written, seed: int) -> tuple[DataFrame, Written]:
+    """One round: each ``node`` with the ``leader`` it merges into, and the edges that remain between leaders."""
+    most_edges = task_rows(edges.rows.sparkSession)
+    node_type = edges.rows.schema["a"].dataType.simpleString()
+    stars = materialize(
+        edges.rows.coalesce(math.ceil(edges.n_rows / most_edges))
+        .selectExpr("a", "b", f"xxhash64({seed}, a) AS hash_a", f"xxhash64({seed}, b) AS hash_b")
+        .mapInArrow(partial(_local_stars, most_edges=most_edges), f"a {node_type}, b {node_type}")
+    )
+    leader = f"min_by(b, struct(xxhash64({seed}, b), b))"
+    merged_into = materialize(stars.groupBy(*columns(node="a")).agg(*columns(leader=leader)))
+    for end, other_end in ("ba", "ab"):
+        moved = join_many_to_one(stars, merged_into.toDF(end, "leader"), [end], spread_by=other_end)
+        stars = moved.selectExpr(f"leader AS {end}", other_end)
+    return merged_into, _distinct_edges(stars)
 
 
-def _label_small_graph(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Hook each edge's higher root under its lower one and flatten the trees, until no edge spans two."""
-    parts = list(batches)
-    if not parts:
-        return
-    ends, nodes = pd.factorize(pd.concat(parts).to_numpy().ravel(), sort=True)
-    ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
-    while (root[ends[:, 0]] != root[ends[:, 1]]).any():
-        np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pd.DataFrame({"node": nodes, "label": nodes[root]})
+def _local_stars(batches: Iterator[pa.RecordBatch], most_edges: int) -> Iterator[pa.RecordBatch]:
+    """Replace a task's edges, about ``most_edges`` at a time, by edges from each node to its local centre."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= most_edges:
+            yield _stars(pa.concat_batches(held))
+            held = []
+    if held:
+        yield _stars(pa.concat_batches(held))
+
+
+def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
+    by_hash = np.argsort(np.concatenate([edges["hash_a"], edges["hash_b"]]))
+    encoded = pa.concat_arrays([edges["a"], edges["b"]]).take(by_hash).dictionary_encode()
+    nodes, ends = encoded.dictionary, np.empty(len(by_hash), np.int64)
+    ends[by_hash] = encoded.indices
+    return pa.record_batch({"a": nodes, "b": nodes.take(lowest_connected(len(nodes), *ends.reshape(2, -1)))})

@@ -4,7 +4,6 @@ A result that is read more than once is written there as Parquet. Unlike a cache
 executor, keeps later plans short, and tells the optimizer its true size.
 """
 
-import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
@@ -30,15 +29,18 @@ class Written(NamedTuple):
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. Only a session on one machine can do without it."""
+    """The folder named in ``spark.checkpoint.dir``. Where that is unset, the session's warehouse folder stands in.
+
+    A cluster whose warehouse is a plain local folder is refused, since its executors would each write to their own.
+    """
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named
-    if not context.master.startswith("local"):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortspark-"))
-    return context.getCheckpointDir()
+    return warehouse
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
