@@ -21,6 +21,7 @@ from cohortspark.operators.partitions import spread
 from cohortspark.operators.quantiles import quantile_of
 from cohortspark.operators.rank_tests import Arms, arm_values
 from cohortspark.scratch import materialize
+from cohortspark.session import task_rows
 
 DEFAULT_RESAMPLES = 1000
 FEWEST_CLUSTERS_PER_ARM = 20
@@ -49,7 +50,7 @@ def median_difference_interval(
     values = arm_values(rows, [*groups, cluster], arms, value)
     cells = values.groupBy(*groups, "is_yes", "value", cluster).agg(*columns(copies="count(*)"))
     cells = cells.selectExpr("*", f"xxhash64({seed:d}, {identifier(cluster)}) AS lot")
-    ordered = SortedGroups.of(cells, [*groups, "is_yes"], ["value", cluster], slice_rows=_BLOCK_ROWS)
+    ordered = SortedGroups.of(cells, [*groups, "is_yes"], ["value", cluster])
 
     middles = ordered.counted_around([0.5], weight="copies")
     arm_medians = middles.groupBy(*groups, "is_yes").agg(*columns(median=quantile_of("value", "n", 0.5)))
@@ -88,7 +89,8 @@ def _resampled_medians(ordered: SortedGroups, resamples: int) -> DataFrame:
         return pd.Series([_values_at(*block) for block in zip(lots, copies, values, draws, ranks)])
 
     arm, block = list(ordered.groups), [*ordered.groups, "block"]
-    blocks = spread(ordered.blocks("value", "lot", "copies"), *block)
+    block_rows = min(_BLOCK_ROWS, task_rows(ordered.rows.sparkSession))
+    blocks = spread(ordered.blocks(block_rows, "value", "lot", "copies"), *block)
     blocks = materialize(blocks.withColumn("weights", weigh("lot", "copies")))
 
     in_resample = f"PARTITION BY {identifiers(arm)}, resample"

@@ -40,20 +40,22 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 def join_many_to_one(
-    many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str
+    many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str, null_safe: bool = False
 ) -> DataFrame:
     """Join rows to a table with one row per key, without sending all rows of a frequent key to one task.
 
     ``one`` is broadcast if its checked size allows. Otherwise one pass over the keys of ``many`` finds those
     with more than a task's worth of rows; their rows are salted by the column ``spread_by``, and their one
     partner is copied to every salt. That pass evaluates ``many``, so it should be cheap or materialized.
+    Null keys match each other if the join is ``null_safe``.
     """
+    join = join_null_safe if null_safe else DataFrame.join
     if fits_broadcast(one):
-        return many.join(F.broadcast(one), list(keys), how)
+        return join(many, F.broadcast(one), list(keys), how)
     key_hash = f"xxhash64({identifiers(keys)})"
     tasks_needed = _frequent_keys(many, key_hash)
     if not tasks_needed:
-        return many.join(one, list(keys), how)
+        return join(many, one, list(keys), how)
 
     cases = " ".join(
         f"WHEN {key_hash} IN ({', '.join(f'{key}L' for key in hashes)}) THEN {n_salts}L"
@@ -62,7 +64,7 @@ def join_many_to_one(
     salts = f"CASE {cases} ELSE 1L END"
     salted = many.selectExpr("*", f"pmod(xxhash64({identifier(spread_by)}), {salts}) AS _salt")
     copies = one.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS _salt")
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return join(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def _frequent_keys(rows: DataFrame, key_hash: str) -> dict[int, list[int]]:

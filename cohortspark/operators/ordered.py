@@ -10,19 +10,24 @@ only the balance: results are exact.
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 from typing import Literal
 
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.functions.sql_text import columns, identifiers
+from cohortspark.functions.sql_text import array, columns, identifier, identifiers
 from cohortspark.operators.joins import join_null_safe
-from cohortspark.scratch import Written, materialize_counted
+from cohortspark.scratch import Written, materialize, materialize_counted
 from cohortspark.session import task_rows
 
 MAX_CUTS = 2**18
-"""Slices grow beyond the wanted size rather than exceed this number, which bounds every broadcast below."""
+MAX_CUT_BYTES = 2**24
+"""About how many cut points there may be, and how much their keys and group names may take up together.
+
+These bound every broadcast below. Beyond them slices grow, which costs balance but no memory: their sorts spill.
+"""
 
 _DRAWS_PER_SLICE = 16
 _MOST_TIES_IN_MEMORY = 500_000
@@ -38,7 +43,7 @@ class SortedGroups:
     results from the slice's totals and are neither shuffled nor sorted.
     """
 
-    source: Written
+    source: Written | None
     rows: DataFrame
     groups: tuple[str, ...]
     order: tuple[str, ...]
@@ -59,10 +64,17 @@ class SortedGroups:
         source = rows if isinstance(rows, Written) else materialize_counted(rows)
         wanted = min(slice_rows or math.inf, task_rows(source.rows.sparkSession))
         slice_rows = max(wanted, math.ceil(source.n_rows / MAX_CUTS))
-        sliced = _slice_large_groups(source.rows, groups, order, slice_rows) if source.n_rows > slice_rows else None
+        sliced = _slice_large_groups(source, groups, order, slice_rows) if source.n_rows > slice_rows else None
         rows = source.rows.selectExpr("*", "0 AS _slice") if sliced is None else sliced
         return cls(source, rows, tuple(groups), tuple(order), slice_rows, has_cuts=sliced is not None)
 
+    @classmethod
+    def of_small(cls, rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> "SortedGroups":
+        """For groups that are known to fit in a task. Nothing is written or sampled, and there is no ``source``."""
+        if not groups:
+            rows, groups = rows.selectExpr("*", "0 AS _whole"), ["_whole"]
+        return cls(None, rows.selectExpr("*", "0 AS _slice"), tuple(groups), tuple(order), 0, has_cuts=False)
+
     def running(self, function: Literal["sum", "min"], **terms: str) -> "SortedGroups":
         """Aggregate each SQL expression in ``terms`` along the order, adding three columns per name.
 
@@ -93,17 +105,17 @@ class SortedGroups:
         needed = join_null_safe(self.rows, F.broadcast(verdicts), slice_keys, "left").where("_is_needed IS NOT FALSE")
         return self._running_across_slices(needed, "sum", terms).drop("_is_needed", *_HELPER_COLUMNS)
 
-    def blocks(self, *names: str) -> DataFrame:
-        """One row per group and ``block``, with an array in sort order for each named column.
+    def blocks(self, block_rows: int, *names: str) -> DataFrame:
+        """One row per group and ``block``, with an array of at most ``block_rows`` values for each named column.
 
-        Blocks follow each other in the order of their numbers. ``order`` must be unique within a group, so
-        that a block is no larger than a slice.
+        Arrays are in sort order, and blocks follow each other in the order of their numbers, which have gaps.
+        ``order`` must be unique within a group.
         """
-        members = identifiers(dict.fromkeys([*self.order, *names]))
-        packed = self.rows.groupBy(*self.groups, *columns(block="_slice")).agg(
-            *columns(_members=f"sort_array(collect_list(struct({members})))")
-        )
-        return packed.select(*self.groups, "block", *(f"_members.{name}" for name in names))
+        in_slice = f"PARTITION BY {identifiers(self.groups)}, _slice ORDER BY {identifiers(self.order)}"
+        block = f"shiftleft(bigint(_slice), 32) + (row_number() OVER ({in_slice}) - 1) div {block_rows:d} AS block"
+        members = f"sort_array(collect_list(struct({identifiers(dict.fromkeys([*self.order, *names]))})))"
+        packed = self.rows.selectExpr("*", block).groupBy(*self.groups, "_slice", "block").agg(*columns(_all=members))
+        return packed.select(*self.groups, "block", *(f"_all.{name}" for name in names))
 
     def _windows(self, function: str, terms: dict[str, str], partition: Sequence[str]) -> list[str]:
         keys, order = identifiers(partition), identifiers(self.order)
@@ -153,19 +165,23 @@ class SortedGroups:
 
 
 def _slice_large_groups(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[str], slice_rows: int
+    source: Written, groups: Sequence[str], order: Sequence[str], slice_rows: int
 ) -> DataFrame | None:
     """Add the slice columns, or return None if no group needs cutting."""
     key = identifiers(order) if len(order) == 1 else f"struct({identifiers(order)})"
-    rows, stride = rows.selectExpr("*", f"{key} AS _key"), min(_DRAWS_PER_SLICE, slice_rows)
-    every_slice = f"filter(sort_array(collect_list(_key)), (_draw, _i) -> (_i + 1) % {stride} = 0)"
+    rows, stride = source.rows.selectExpr("*", f"{key} AS _key"), min(_DRAWS_PER_SLICE, slice_rows)
+    # A key that is longer than its part of the bytes is drawn that much less often.
+    width = f"octet_length(string(struct({identifiers(groups)}, _key)))"
+    affordable = f"rand(2) * {width} < {MAX_CUT_BYTES * slice_rows / source.n_rows}D"
     repeated = "filter(_cuts, (_cut, _i) -> _cut = get(_cuts, _i + 1) AND NOT _cut <=> get(_cuts, _i - 1))"
     found = (
         rows.select(*groups, "_key")
         .sample(stride / slice_rows, seed=1)
+        .where(affordable)
+        .selectExpr("*", f"row_number() OVER (PARTITION BY {identifiers(groups)} ORDER BY _key) AS _draw")
+        .where(f"_draw % {stride} = 0")
         .groupBy(*groups)
-        .agg(*columns(_cuts=every_slice))
-        .where("size(_cuts) > 0")
+        .agg(*columns(_cuts="sort_array(collect_list(_key))"))
         .selectExpr("*", f"{repeated} AS _frequent")
         .toArrow()
     )
@@ -197,6 +213,21 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str], in
     return counted.withColumnRenamed("_rows_so_far", into).drop("_rows_tied", "_rows_overall")
 
 
+def number_once(rows: DataFrame, order: Sequence[str], into: str) -> DataFrame:
+    """Number all rows from 1 along a unique ``order``, for a result that is read more than once.
+
+    The rows are sorted and written here, with their places in their partitions. Reading them only adds the rows of
+    the partitions before, whereas every use of :func:`number_rows` sorts anew.
+    """
+    ordered = rows.orderBy(*map(identifier, order))
+    placed = materialize(ordered.selectExpr("*", "monotonically_increasing_id() AS _place"))
+    partition, place = "int(shiftright(_place, 33))", f"(_place & {2**33 - 1}L)"
+    sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
+    firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    number = f"{array(f'{first}L' for first in firsts)}[{partition}] + {place}"
+    return placed.select("*", *columns(**{into: number})).drop("_place")
+
+
 def look_back(
     rows: DataFrame, groups: Sequence[str], order: Sequence[str], length: int, **aggregates: str
 ) -> DataFrame:

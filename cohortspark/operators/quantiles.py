@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from cohortspark.functions.sql_text import columns, identifier
-from cohortspark.operators.joins import join_null_safe
+from cohortspark.operators.joins import join_many_to_one
 from cohortspark.operators.ordered import SortedGroups
 from cohortspark.scratch import Written, materialize, materialize_counted
 
@@ -51,13 +51,17 @@ def exact_quantiles(
 
 
 class BoxPlot:
-    """Tukey's box-plot statistics of ``value`` in each group, for rows as :func:`exact_quantiles` takes them."""
+    """Tukey's box-plot statistics of ``value`` in each group, for rows as :func:`exact_quantiles` takes them.
 
-    def __init__(self, rows: DataFrame | Written, groups: Sequence[str], value: str):
+    Pass the ``boxes``, each group's ``n`` and quartiles, if they are known already.
+    """
+
+    def __init__(self, rows: DataFrame | Written, groups: Sequence[str], value: str, boxes: DataFrame | None = None):
         values = rows if isinstance(rows, Written) else materialize_counted(rows.where(is_number(value)))
         self._groups, self._value, self._row_columns = list(groups), identifier(value), values.rows.columns
-        boxes = materialize(exact_quantiles(values, groups, value, QUARTILES))
-        self._boxed_rows = join_null_safe(values.rows, boxes, groups)
+        boxes = materialize(exact_quantiles(values, groups, value, QUARTILES)) if boxes is None else boxes
+        numbered = values.rows.selectExpr("*", "monotonically_increasing_id() AS _row")
+        self._boxed_rows = join_many_to_one(numbered, boxes, groups, spread_by="_row", null_safe=True)
 
     def summary(self) -> DataFrame:
         """Size, quartiles and whiskers. A whisker ends at the farthest value within 1.5 box lengths."""

@@ -3,28 +3,27 @@
 Each arm is sorted into blocks. Of all pairs of a yes block and a no block, only a thin band can hold a
 difference near the median; the others are counted from the blocks' outlines alone. A pass over that band
 counts the differences at or below a few probes by binary search, and narrows each wanted value to the gap
-between two probes. A handful of passes pin it down.
+between two probes. A handful of passes pin it down. Outlines and band stay in Spark; only counts are collected.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Hashable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortspark.functions.distributions import Z_95
-from cohortspark.functions.sql_text import columns, identifier
+from cohortspark.functions.sql_text import columns, doubles_by_key, identifier
 from cohortspark.operators.joins import join_many_to_one
 from cohortspark.operators.ordered import SortedGroups
 from cohortspark.operators.partitions import spread
 from cohortspark.operators.rank_tests import Arms, arm_values
 from cohortspark.scratch import materialize
-from cohortspark.session import small_frame
+from cohortspark.session import small_frame, task_rows
 
 TOLERANCE = 1e-7
 
@@ -32,12 +31,16 @@ _BLOCK_ROWS = 2048
 _EVEN_PROBES = np.arange(1, 8) / 8
 _PROBES_AROUND_GUESS = np.outer([-1, 1], 4.0 ** -np.arange(3, 8)).ravel()
 
+_Probes = list[tuple[Hashable, np.ndarray]]
+"""For each search, what it looks through and the differences at which it wants a count."""
+
 
 @dataclass
 class _Search:
-    """The ``rank``-th smallest difference within a group's band is known to lie from ``low`` to ``high``.
+    """The ``rank``-th smallest of some differences is known to lie from ``low`` to ``high``.
 
-    Once counted, ``n_below`` differences lie below ``low``, and ``n_up_to`` at or below ``high``.
+    Once counted, ``n_below`` differences lie below ``low``, and ``n_up_to`` at or below ``high``. The search
+    ends early once no more than ``slack`` differences lie between the two.
     """
 
     rank: float
@@ -45,10 +48,12 @@ class _Search:
     high: float
     n_below: float = math.nan
     n_up_to: float = math.nan
+    slack: float = 0
 
     @property
     def is_open(self) -> bool:
-        return self.high - self.low > max(TOLERANCE, 1e-13 * abs(self.high))
+        is_narrow = self.high - self.low <= max(TOLERANCE, 1e-13 * abs(self.high))
+        return not (is_narrow or self.n_up_to - self.n_below <= self.slack)
 
     @property
     def probes(self) -> np.ndarray:
@@ -67,34 +72,29 @@ class _Search:
 
 
 class _Differences:
-    """One group's band of block pairs, and the searches within it. Built from the outlines of its blocks."""
+    """The order statistics that are wanted of one group, and the searches for them."""
 
-    def __init__(self, yes: pd.DataFrame, no: pd.DataFrame):
-        self.n_yes, self.n_no = int(yes.n.sum()), int(no.n.sum())
+    def __init__(self, sizes: Row, block_rows: int):
+        self.name, self.n_yes, self.n_no = sizes.name, sizes.n_yes, sizes.n_no
         n_pairs = self.n_yes * self.n_no
         tail = math.floor(n_pairs / 2 - Z_95 * math.sqrt(n_pairs * (self.n_yes + self.n_no + 1) / 12))
         self._middle = [(n_pairs + 1) // 2, n_pairs // 2 + 1]
         self._limits = [tail, n_pairs + 1 - tail] if tail >= 1 else []
-        ranks = sorted({*self._middle, *self._limits})
-
-        no_from = _sums_from_each(no.n.to_numpy(float))
-
-        def pairs_up_to(yes_ends: pd.Series, no_ends: pd.Series) -> Callable[[float], float]:
-            sizes, xs, ys = yes.n.to_numpy(), yes_ends.to_numpy(), no_ends.to_numpy()
-            return lambda difference: sizes @ no_from[ys.searchsorted(xs - difference)]
+        self._ranks = sorted({*self._middle, *self._limits})
+        slack = float(block_rows * (self.n_yes + self.n_no))
+        self.edges = [
+            _Search(float(rank), sizes.lowest, sizes.highest, 0, float(n_pairs), slack)
+            for rank in (self._ranks[0], self._ranks[-1])
+        ]
+        self.searches: dict[int, _Search] = {}
 
-        # A pair of blocks counted at its smallest difference overstates the count, and at its largest understates it.
-        span = (yes.low.min() - no.high.max(), yes.high.max() - no.low.min())
-        low = _bisect(pairs_up_to(yes.low, no.high), ranks[0], *span)[0]
-        high = _bisect(pairs_up_to(yes.high, no.low), ranks[-1], *span)[1]
+    @property
+    def span(self) -> tuple[float, float]:
+        """All wanted differences lie between these two."""
+        return self.edges[0].low, self.edges[1].high
 
-        # Each yes block meets the run of no blocks that can give it a difference between those limits.
-        starts = no.high.searchsorted(yes.low - high - TOLERANCE)
-        ends = no.low.searchsorted(yes.high - low + TOLERANCE, "right")
-        self.yes_blocks = np.repeat(yes.block_id.to_numpy(), ends - starts)
-        self.no_blocks = np.concatenate([no.block_id.to_numpy()[start:end] for start, end in zip(starts, ends)])
-        below_band = int(yes.n.to_numpy() @ no_from[ends])
-        self.searches = {rank: _Search(float(rank - below_band), low, high) for rank in ranks}
+    def search_band(self, n_below_band: int) -> None:
+        self.searches = {rank: _Search(float(rank - n_below_band), *self.span) for rank in self._ranks}
 
     def estimates(self) -> tuple[float, float | None, float | None]:
         found = {rank: float(search.low + search.high) / 2 for rank, search in self.searches.items()}
@@ -107,73 +107,119 @@ def _sums_from_each(sizes: np.ndarray) -> np.ndarray:
     return np.append(sizes[::-1].cumsum()[::-1], 0)
 
 
-def _bisect(count: Callable[[float], float], rank: int, low: float, high: float) -> tuple[float, float]:
-    for _ in range(60):
-        middle = (low + high) / 2
-        low, high = (middle, high) if count(middle) < rank else (low, middle)
-    return low, high
-
-
 def hodges_lehmann(rows: DataFrame, group: str, arms: Arms, value: str) -> DataFrame:
     """Per group with both arms: n_yes, n_no, ``shift`` and its 95% interval, all to within ``TOLERANCE``.
 
     The shift is the median of all yes minus no differences. The interval is null for very small arms. This is
-    meant for few large groups: the search is steered from one outline per block, and each arm has a block.
+    meant for few groups, of any size.
     """
+    block_rows = min(_BLOCK_ROWS, task_rows(rows.sparkSession))
     values = arm_values(rows, [group], arms, value).toDF("name", "is_yes", "value")
-    cells = values.groupBy("name", "is_yes", *columns(value="double(value)")).agg(*columns(copies="count(*)"))
-    ordered = SortedGroups.of(cells, ["name", "is_yes"], ["value"], slice_rows=_BLOCK_ROWS)
-    outline = columns(
-        block_id="xxhash64(name, is_yes, block)",
-        low="array_min(value)",
-        high="array_max(value)",
-        n="aggregate(copies, 0L, (total, more) -> total + more)",
+    blocks = materialize(_blocks(values, block_rows))
+    sizes = columns(
+        n_yes="sum(IF(is_yes, n, 0))",
+        n_no="sum(IF(is_yes, 0, n))",
+        lowest="min(IF(is_yes, low, NULL)) - max(IF(is_yes, NULL, high))",
+        highest="max(IF(is_yes, high, NULL)) - min(IF(is_yes, NULL, low))",
     )
-    packed = F.pandas_udf(_pack, "binary")("value", "copies").alias("packed")
-    blocks = materialize(ordered.blocks("value", "copies").select("name", "is_yes", *outline, packed))
-    outlines = blocks.drop("packed").toArrow().to_pandas().sort_values("low")
-    groups = {
-        name: _Differences(own[own.is_yes], own[~own.is_yes])
-        for name, own in outlines.groupby("name")
-        if own.is_yes.nunique() == 2
-    }
-
-    searches = [
-        (number, search) for number, found in enumerate(groups.values()) for search in found.searches.values()
-    ]
-    band = _pair_blocks(blocks, list(groups.values())) if groups else None
-    while searches := [(number, search) for number, search in searches if search.is_open]:
-        counts = _count_differences(band, [(number, search.probes) for number, search in searches])
-        for position, search_counts in counts.groupby("search"):
-            searches[position][1].narrow(search_counts)
+    two_armed = blocks.groupBy("number", "name").agg(*sizes).where("lowest IS NOT NULL")
+    groups = {row.number: _Differences(row, block_rows) for row in two_armed.collect()}
+
+    if groups:
+        outlines = blocks.drop("name", "packed")
+        edges = [((number, end == 1), found.edges[end]) for number, found in groups.items() for end in (0, 1)]
+        _narrow_all(edges, partial(_count_outlines, outlines))
+        reaches = materialize(_reaches(outlines, {number: found.span for number, found in groups.items()}))
+        below_band = F.expr("sum(CAST(n AS decimal(19, 0)) * n_beyond)")
+        for number, n_below in reaches.where("is_yes").groupBy("number").agg(below_band).collect():
+            groups[number].search_band(int(n_below))
+        searches = [(number, search) for number, found in groups.items() for search in found.searches.values()]
+        _narrow_all(searches, partial(_count_differences, _pair_blocks(blocks, reaches)))
 
     name_type = values.schema["name"].dataType.simpleString()
     return small_frame(
         rows.sparkSession,
-        [(name, found.n_yes, found.n_no, *found.estimates()) for name, found in groups.items()],
+        [(found.name, found.n_yes, found.n_no, *found.estimates()) for found in groups.values()],
         f"{identifier(group)} {name_type}, n_yes bigint, n_no bigint, shift double, ci_low double, ci_high double",
     )
 
 
+def _narrow_all(searches: list[tuple[Hashable, _Search]], count: Callable[[_Probes], pd.DataFrame]) -> None:
+    """Narrow the searches until none is open. One pass counts for all of them."""
+    while searches := [(subject, search) for subject, search in searches if search.is_open]:
+        for position, counts in count([(subject, search.probes) for subject, search in searches]).groupby("search"):
+            searches[position][1].narrow(counts)
+
+
+def _blocks(values: DataFrame, block_rows: int) -> DataFrame:
+    """Each arm's distinct values in sorted blocks, each with its outline: ``low``, ``high`` and ``n``."""
+    cells = values.groupBy("name", "is_yes", *columns(value="double(value)")).agg(*columns(copies="count(*)"))
+    blocks = SortedGroups.of(cells, ["name", "is_yes"], ["value"]).blocks(block_rows, "value", "copies")
+    outline = columns(
+        number="xxhash64(name)",
+        low="array_min(value)",
+        high="array_max(value)",
+        n="aggregate(copies, 0L, (total, more) -> total + more)",
+    )
+    packed = F.pandas_udf(_pack, "binary")("value", "copies").alias("packed")
+    return blocks.select("name", "is_yes", "block", *outline, packed)
+
+
 def _pack(values: pd.Series, copies: pd.Series) -> pd.Series:
     """A block as raw bytes, which every pass then reads without converting it number by number."""
     return pd.Series([np.array(block, dtype=float).tobytes() for block in zip(values, copies)])
 
 
-def _pair_blocks(blocks: DataFrame, groups: list[_Differences]) -> DataFrame:
-    pairing = {
-        "number": np.repeat(np.arange(len(groups)), [len(group.yes_blocks) for group in groups]),
-        "yes_block": np.concatenate([group.yes_blocks for group in groups]),
-        "no_block": np.concatenate([group.no_blocks for group in groups]),
-    }
-    band = spread(blocks.sparkSession.createDataFrame(pa.table(pairing)), "yes_block", "no_block")
+def _count_outlines(outlines: DataFrame, probes: _Probes) -> pd.DataFrame:
+    """Like :func:`_count_differences`, with every pair of blocks at one end of its range.
+
+    At its smallest difference a pair overstates the count, which finds the band's lower edge. At its largest it
+    understates it, which finds the upper one.
+    """
+    listed = [(*edge, search, *probe) for search, (edge, own) in enumerate(probes) for probe in enumerate(own)]
+    asked = small_frame(outlines.sparkSession, listed, "number long, upper boolean, search int, probe int, gap double")
+    yes = outlines.where("is_yes").join(asked, "number").selectExpr("*", "IF(upper, high, low) - gap AS at")
+    no = outlines.where("NOT is_yes").selectExpr("*", "stack(2, true, low, false, high) AS (upper, at)")
+    merged = SortedGroups.of(yes.unionByName(no, allowMissingColumns=True), ["number", "upper"], ["at"])
+    counted = merged.running("sum", no="IF(is_yes, 0, n)").frame().where("is_yes")
+    n_up_to = "sum(double(n) * (no_overall - no_so_far + no_tied))"
+    counts = columns(n_up_to=n_up_to, last_below="max(gap)", first_above="max(gap)")
+    return counted.groupBy("search", "probe").agg(*counts).toArrow().to_pandas()
+
+
+def _reaches(outlines: DataFrame, spans: dict[int, tuple[float, float]]) -> DataFrame:
+    """For each yes block, the no blocks from ``first`` until ``last`` that can give it a difference within the span.
+
+    ``n_beyond`` counts the no values after those. For a no block, ``first`` is its own place from 0.
+    """
+    at = f"IF(is_start, IF(is_yes, low - span[1] - {TOLERANCE}, low), IF(is_yes, high - span[0] + {TOLERANCE}, high))"
+    ends = outlines.select("*", *columns(span=doubles_by_key("number", spans))).where("span IS NOT NULL")
+    ends = ends.selectExpr("*", "explode(array(true, false)) AS is_start").select("*", *columns(at=at))
+    opens, closes = "NOT is_yes AND is_start", "NOT is_yes AND NOT is_start"
+    counted = SortedGroups.of(ends, ["number"], ["at"]).running(
+        "sum", opened=f"int({opens})", closed=f"int({closes})", no=f"IF({opens}, n, 0)"
+    )
+    reach = columns(
+        first="min(closed_so_far - closed_tied)", last="max(opened_so_far) - 1", n_beyond="min(no_overall - no_so_far)"
+    )
+    return counted.frame().groupBy("number", "is_yes", "block", "n").agg(*reach)
+
+
+def _pair_blocks(blocks: DataFrame, reaches: DataFrame) -> DataFrame:
+    wanted = reaches.where("is_yes AND first <= last").selectExpr(
+        "number", "block AS yes_block", "explode(sequence(first, last)) AS place"
+    )
+    places = reaches.where("NOT is_yes").selectExpr("number", "block AS no_block", "first AS place")
+    band = join_many_to_one(wanted, places, ["number", "place"], spread_by="yes_block")
+    band = spread(band, "number", "yes_block", "no_block")
     for arm, other in (("yes", "no"), ("no", "yes")):
-        contents = blocks.selectExpr(f"block_id AS {arm}_block", f"packed AS {arm}")
-        band = join_many_to_one(band, contents, [f"{arm}_block"], spread_by=f"{other}_block")
+        own = blocks.where(F.col("is_yes") == (arm == "yes"))
+        contents = own.selectExpr("number", f"block AS {arm}_block", f"packed AS {arm}")
+        band = join_many_to_one(band, contents, ["number", f"{arm}_block"], spread_by=f"{other}_block")
     return materialize(band)
 
 
-def _count_differences(band: DataFrame, probes: list[tuple[int, np.ndarray]]) -> pd.DataFrame:
+def _count_differences(band: DataFrame, probes: _Probes) -> pd.DataFrame:
     """Per search and probe: how many differences are at most the probe, and the nearest on either side."""
     schema = "search bigint, probe bigint, n_up_to double, last_below double, first_above double"
     merged = columns(n_up_to="sum(n_up_to)", last_below="max(last_below)", first_above="min(first_above)")
@@ -181,7 +227,7 @@ def _count_differences(band: DataFrame, probes: list[tuple[int, np.ndarray]]) ->
     return counts.toArrow().to_pandas()
 
 
-def _probe_band(probes: list[tuple[int, np.ndarray]], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _probe_band(probes: _Probes, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         pairs = {number: list(part.itertuples()) for number, part in batch.groupby("number")}
         results = []

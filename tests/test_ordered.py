@@ -5,9 +5,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from cohortspark.operators import ordered as ordered_module
 from cohortspark.operators.deduplicate import first_per_key, last_per_key
 from cohortspark.operators.joins import join_many_to_one, join_null_safe
-from cohortspark.operators.ordered import SortedGroups, look_back, number_rows
+from cohortspark.operators.ordered import SortedGroups, look_back, number_once, number_rows
+from cohortspark.operators.quantiles import BoxPlot
 from tests.compare import sorted_rows
 from tests.trials import crowded_session
 
@@ -79,8 +81,35 @@ def test_lost_shuffle_output_is_recomputed_to_the_same_result(crowded, lopsided)
 def test_rows_are_numbered_in_code_point_order(either_session):
     letters = ("a", "B", "É", "\N{FULLWIDTH TILDE}", "\N{MICROSCOPE}")
     names = [f"{letter}{number}" for letter in letters for number in range(70)]
-    numbered = number_rows(either_session.createDataFrame(pd.DataFrame({"name": names})), [], ["name"], "id")
-    assert dict(numbered.collect()) == {name: number for number, name in enumerate(sorted(names), start=1)}
+    session = either_session.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows, uncoalesced = (own.createDataFrame(pd.DataFrame({"name": names})) for own in (either_session, session))
+    for numbered in number_rows(rows, [], ["name"], "id"), number_once(uncoalesced, ["name"], "id"):
+        assert dict(numbered.collect()) == {name: number for number, name in enumerate(sorted(names), start=1)}
+
+
+def test_blocks_keep_their_size_when_slices_must_grow(crowded, lopsided, monkeypatch):
+    monkeypatch.setattr(ordered_module, "MAX_CUTS", 3)
+    blocks = SortedGroups.of(crowded.createDataFrame(lopsided), [], ["id"]).blocks(25, "id").orderBy("block").collect()
+    assert max(len(block.id) for block in blocks) == 25
+    assert [number for block in blocks for number in block.id] == list(range(3000))
+
+
+def test_long_keys_get_fewer_cuts(crowded, monkeypatch):
+    monkeypatch.setattr(ordered_module, "MAX_CUT_BYTES", 20_000)
+    rows = crowded.range(4000).selectExpr("id", "rpad(lpad(string(id), 4, '0'), 2000, 'x') AS text")
+    counted = SortedGroups.of(rows, [], ["text"]).running("sum", n="1").rows
+    n_slices, n_right = counted.selectExpr("count(DISTINCT _slice)", "count_if(n_so_far = id + 1)").first()
+    assert 5 < n_slices < 15 and n_right == 4000
+
+
+def test_the_values_of_one_box_are_spread_over_tasks(spark):
+    session = crowded_session(spark, task_rows=500)
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(20_000).selectExpr("string(NULL) AS name", "double(IF(id % 5 = 0, id + 9, 1)) AS value")
+    outliers = BoxPlot(rows, ["name"], "value").outliers()
+    assert outliers.count() == 4000 and largest_partition(outliers) < 500
 
 
 def test_look_back_reaches_across_blocks(either_session, lopsided):
