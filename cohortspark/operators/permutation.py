@@ -25,7 +25,7 @@ DEFAULT_SHUFFLES = 2000
 
 _BLOCK_ROWS = 1024
 _EQUAL_WITHIN = 1e-9
-_LARGEST_URN = 10**9
+_SHUFFLES_AT_ONCE = 64
 
 
 def permutation_test(
@@ -110,26 +110,33 @@ def _labels_of_block(seed: int, block: int, size: int, n_yes: int, block_rows: i
     while end - first > 1:
         middle = (first + end) // 2
         left, right = (middle - first) * block_rows, min(end * block_rows, size) - middle * block_rows
-        to_left = _hypergeometric(np.random.default_rng([seed, first, end]), left, right, labels)
+        to_left = hypergeometric(np.random.default_rng([seed, first, end]), left, right, labels)
         labels, first, end = (to_left, first, middle) if block < middle else (labels - to_left, middle, end)
     return labels
 
 
-def _hypergeometric(generator: np.random.Generator, good: int, bad: int, draws: np.ndarray) -> np.ndarray:
-    """NumPy's sampler, or its normal limit for urns beyond the size that NumPy accepts."""
-    if max(good, bad) < _LARGEST_URN:
-        return generator.hypergeometric(good, bad, draws)
-    chance = good / (good + bad)
-    deviation = np.sqrt(draws * chance * (1 - chance) * (1 - draws / (good + bad)))
-    drawn = np.rint(generator.normal(draws * chance, deviation)).astype(np.int64)
-    return drawn.clip(np.maximum(draws - bad, 0), np.minimum(draws, good))
+def hypergeometric(generator: np.random.Generator, good: int, bad: int, draws: np.ndarray) -> np.ndarray:
+    """The number of good balls among each number of ``draws`` without replacement, exactly, for an urn of any size.
+
+    Every ball has a uniform lot, and the lowest lots are drawn. Two binomial numbers say how many good and bad balls
+    lie below the expected limit. If these are too many the search goes on among them, and otherwise among the rest.
+    What is left to decide shrinks to its square root in every step.
+    """
+    found, undecided = np.zeros(len(draws), np.int64), np.arange(len(draws))
+    urns, wanted = np.tile(np.int64([[good], [bad]]), len(draws)), np.int64(draws)
+    while len(undecided):
+        below = generator.binomial(urns, wanted / np.maximum(urns.sum(axis=0), 1))
+        all_drawn = below.sum(axis=0) <= wanted
+        found[undecided] += below[0] * all_drawn
+        urns, wanted = np.where(all_drawn, urns - below, below), wanted - below.sum(axis=0) * all_drawn
+        undecided, urns, wanted = undecided[wanted > 0], urns[:, wanted > 0], wanted[wanted > 0]
+    return found
 
 
 def _subset_sums(generator: np.random.Generator, values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The sums of uniformly drawn subsets of the given sizes, by selection sampling of all subsets at once."""
-    sums, wanted = np.zeros(len(sizes)), sizes.astype(float)
-    for seen, value in enumerate(values):
-        taken = generator.random(len(sizes)) * (len(values) - seen) < wanted
-        wanted -= taken
-        sums += value * taken
-    return sums
+    """The sums of uniformly drawn subsets of the given sizes: each is the beginning of a shuffle of the values."""
+    sums = []
+    for some in np.array_split(sizes, 1 + len(sizes) // _SHUFFLES_AT_ONCE):
+        shuffled = generator.permuted(np.tile(values, (len(some), 1)), axis=1)
+        sums.append(shuffled.sum(axis=1, where=np.arange(len(values)) < some[:, None]))
+    return np.concatenate(sums)

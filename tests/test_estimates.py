@@ -1,13 +1,15 @@
 """Sketches, resampling and the shift estimate, against brute force."""
 
 import itertools
+import math
 
 import numpy as np
 import pandas as pd
 import pytest
 from pytest import approx
 
-from cohortspark.operators.permutation import permutation_test
+from cohortspark.operators import ordered
+from cohortspark.operators.permutation import hypergeometric, permutation_test
 from cohortspark.operators.rank_tests import Arms
 from cohortspark.operators.shift import hodges_lehmann
 from cohortspark.queries import comparisons, measurements, sheets
@@ -38,7 +40,8 @@ def test_shift_equals_that_of_all_pairs(trial_run):
     assert shifts == {name: approx(shift_from_all_pairs(*arms), abs=1e-7) for name, arms in groups.items()}
 
 
-def test_shift_of_odd_arms(either_session):
+def test_shift_of_odd_arms(either_session, monkeypatch):
+    monkeypatch.setattr(ordered, "MAX_CUTS", 4)
     draw = np.random.default_rng(4)
     groups = {
         "single values": ([1.5], [0.25]),
@@ -116,6 +119,14 @@ def test_shuffles_stay_uniform_when_a_stratum_is_cut_into_blocks(crowded):
     assert result.first().p_value == approx(exact, abs=0.007)
 
 
+@pytest.mark.parametrize(("good", "bad", "n_draws"), [(5, 9, 6), (3, 4, 7), (3 * 10**9, 10**12, 400), (2, 1, 0)])
+def test_hypergeometric_draws_have_the_exact_distribution_for_any_urn(good, bad, n_draws):
+    drawn = hypergeometric(np.random.default_rng(0), good, bad, np.full(200_000, n_draws))
+    ways = [math.comb(good, k) * math.comb(bad, n_draws - k) for k in range(min(n_draws, 8) + 1)]
+    exact = [count / math.comb(good + bad, n_draws) for count in ways]
+    assert [np.mean(drawn == k) for k in range(len(exact))] == approx(exact, abs=0.004)
+
+
 @pytest.mark.parametrize("query", [comparisons.bootstrap_median_difference, comparisons.subject_permutation_test])
 def test_resampling_repeats_itself_under_other_partitioning(spark, small_trial, query):
     other = spark.newSession()
