@@ -19,3 +19,11 @@ class MissingInputError(TrialDataError, FileNotFoundError):
 
 class ConcurrentChangeError(TrialDataError, RuntimeError):
     """Another job changed the same store first."""
+
+
+class OutputInUseError(TrialDataError, FileExistsError):
+    """An output path holds something that this package did not put there."""
+
+
+class NotConvergedError(TrialDataError, ArithmeticError):
+    """A model was still moving after its last pass. That is not the same as having no estimate."""

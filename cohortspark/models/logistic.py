@@ -12,10 +12,10 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, Row
 
+from cohortspark.errors import NotConvergedError
 from cohortspark.functions.sql_text import array, columns, dot, doubles_by_key
 from cohortspark.models.moments import is_singular, symmetric_matrix, unpack
 
-_MAX_PASSES = 100
 _LAST_STEP = 1e-8
 
 
@@ -68,12 +68,20 @@ class _Newton:
 
 
 def fit_logistic(
-    rows: DataFrame, model: str, label: str, features: Sequence[str], *, fewest: int = 1, ridge: float = 0.0
+    rows: DataFrame,
+    model: str,
+    label: str,
+    features: Sequence[str],
+    *,
+    fewest: int = 1,
+    ridge: float = 0.0,
+    max_passes: int = 100,
 ) -> dict[int, LogisticFit]:
     """Fit the boolean ``label`` on the features, once for each value of the integer column ``model``.
 
     Models with fewer than ``fewest`` rows of either class are left out. There should be few models, and
-    ``rows`` should be cheap to scan again. ``ridge`` penalises the standardised slopes.
+    ``rows`` should be cheap to scan again. ``ridge`` penalises the standardised slopes. A model that has neither
+    settled nor proved to have no estimate after ``max_passes`` raises :class:`NotConvergedError`.
     """
     summaries = rows.groupBy(model).agg(
         *columns(
@@ -85,10 +93,11 @@ def fit_logistic(
     )
     large_enough = summaries.where(f"least(n_positive, n_negative) >= {fewest:d}")
     searches = {summary[model]: _Newton(summary, ridge) for summary in large_enough.collect()}
-    for _ in range(_MAX_PASSES):
-        running = {key: search for key, search in searches.items() if not search.is_done}
-        if not running:
-            break
+    n_passes = 0
+    while running := {key: search for key, search in searches.items() if not search.is_done}:
+        if n_passes == max_passes:
+            raise NotConvergedError(f"The fit for {model} {sorted(running)} did not settle in {max_passes} passes.")
+        n_passes += 1
         for sums in _likelihood_sums(rows, model, label, features, running).collect():
             running[sums[model]].advance(sums)
     return {key: search.fit for key, search in searches.items()}

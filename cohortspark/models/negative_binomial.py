@@ -4,8 +4,9 @@
     Var[count] = E[count] + dispersion * E[count]^2
 
 It is fitted by penalised quasi-likelihood (Breslow and Clayton, 1993) with Schall's (1991) variance updates.
-Clusters are many, so their effects never leave the executors: in each pass a task solves them for the current
-parameters and reports sums per site, from which the few other parameters take a Newton step.
+Neither random effect leaves the executors. In each pass tasks solve the cluster effects for the current parameters
+and sum them up per site; Spark eliminates the site effects from these sums, and the few numbers that are left of
+each group give its Newton step.
 """
 
 from collections.abc import Iterator
@@ -14,20 +15,21 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from cohortspark.functions.sql_text import array, columns
+from cohortspark.functions.sql_text import array, columns, doubles_by_key
+from cohortspark.models.moments import symmetric_matrix, unpack
+from cohortspark.operators.joins import join_many_to_one
 from cohortspark.scratch import materialize
 from cohortspark.session import small_frame
 
 FEWEST_CLUSTERS_PER_ARM = 5
-MAX_GROUP_SITES = 1_000_000
 
-_MAX_PASSES = 60
 # A fit has settled when a pass moves its test statistic and, relative to a cluster's noise, its variances this little.
 _SETTLED_TEST, _SETTLED_VARIANCES = 2e-3, 1e-2
 _VARIANCE_RANGE = (1e-8, 100.0)
 _EXPOSURE_CLASSES_PER_DOUBLING = 4
+_SITE = ["group", "site", "site_effect", "var_site"]
 _SITE_SUMS = (
     # Gradient and information of a site's level and of the effect, with the cluster effects eliminated.
     "score",
@@ -43,35 +45,31 @@ _SITE_SUMS = (
     "residual_freedom",
     "residual_overlap",
 )
+_PARAMETERS = ("intercept", "effect", "dispersion", "var_site", "var_cluster", "intercept_step", "effect_step")
 _RESULT = (
     "group bigint, n_rows bigint, n_clusters bigint, n_sites bigint, intercept double, effect double, "
-    "se double, dispersion double, var_site double, var_cluster double"
+    "se double, dispersion double, var_site double, var_cluster double, status string"
 )
 
 
-def fit_negative_binomial(rows: DataFrame) -> DataFrame:
+def fit_negative_binomial(rows: DataFrame, max_passes: int = 60) -> DataFrame:
     """Fit rows of group, site, cluster (integers), treated (boolean), count and a positive exposure.
 
-    Returns each group's sizes, its intercept and ``effect`` with standard error ``se``, the dispersion and
-    both variances. The estimates are null if an arm has too few clusters with a positive count, or if the fit
-    does not settle. Groups and sites are expected to be few; their number is checked.
+    Returns each group's sizes, its intercept and ``effect`` with standard error ``se``, the dispersion and both
+    variances. These are null unless the ``status`` is ``converged``. It is ``too_few_clusters`` if an arm has too few
+    clusters with a positive count, and ``not_converged`` if the fit still moves after ``max_passes``. Groups are
+    meant to be few; there may be any number of sites and clusters.
     """
     clusters = materialize(_pack_clusters(rows))
-    described = _describe_sites(clusters).limit(MAX_GROUP_SITES + 1).toArrow().to_pandas()
-    if len(described) > MAX_GROUP_SITES:
-        raise ValueError(f"More than {MAX_GROUP_SITES} pairs of group and site. Fit fewer groups at a time.")
-    fits = {group: _Fit(sites) for group, sites in described.sort_values("site").groupby("group")}
-
-    schema = ", ".join(["group bigint, site bigint", *(f"{name} double" for name in _SITE_SUMS)])
-    for _ in range(_MAX_PASSES):
-        running = {group: fit.parameters() for group, fit in fits.items() if fit.is_running}
+    fits = {sizes.group: _Fit(sizes) for sizes in _describe_groups(clusters).collect()}
+    sites = None
+    for _ in range(max_passes):
+        running = {group: fit.parameters() for group, fit in fits.items() if fit.status == "not_converged"}
         if not running:
             break
-        unsettled = clusters.where(f"array_contains({array(f'{group}L' for group in running)}, group)")
-        sums = unsettled.mapInArrow(partial(_sum_sites, pd.concat(running)), schema).groupBy("group", "site")
-        totals = sums.agg(*columns(**{name: f"sum({name})" for name in _SITE_SUMS})).toArrow().to_pandas()
-        for group, sites in totals.sort_values("site").groupby("group"):
-            fits[group].advance(sites)
+        sites = materialize(_next_sites(clusters, sites, running))
+        for sums in _group_sums(sites).collect():
+            fits[sums.group].advance(sums)
     return small_frame(rows.sparkSession, [(group, *fit.summary()) for group, fit in fits.items()], _RESULT)
 
 
@@ -102,62 +100,97 @@ def _pack_clusters(rows: DataFrame) -> DataFrame:
     )
 
 
-def _describe_sites(clusters: DataFrame) -> DataFrame:
-    return clusters.groupBy("group", "site").agg(
+def _describe_groups(clusters: DataFrame) -> DataFrame:
+    return clusters.groupBy("group").agg(
         *columns(
             n_rows="sum(n_rows)",
             n_clusters="count(*)",
-            rates="sum(rate)",
-            n_treated="count_if(seen_treated)",
-            n_untreated="count_if(seen_untreated)",
+            n_sites="count(DISTINCT site)",
+            mean_rate="avg(rate)",
+            smaller_arm="least(count_if(seen_treated), count_if(seen_untreated))",
+        )
+    )
+
+
+def _next_sites(clusters: DataFrame, sites: DataFrame | None, parameters: dict[int, list[float]]) -> DataFrame:
+    """One pass over the clusters: each site's effect after the last step, its sums, and how it would move next.
+
+    It moves by its own ``pull``, less what the steps of the intercept and the effect take over.
+    """
+    named = {name: f"parameters[{place}]" for place, name in enumerate(_PARAMETERS)}
+    rows = clusters.select("*", *columns(parameters=doubles_by_key("group", parameters)))
+    rows = rows.where("parameters IS NOT NULL").select("group", "site", "cluster", "cells", *columns(**named))
+    site_effect = "0D"
+    if sites is not None:
+        before = sites.selectExpr("group", "site", "site_effect AS before", "pull", "per_intercept", "per_effect")
+        rows = join_many_to_one(rows, before, ["group", "site"], spread_by="cluster")
+        move = "pull - per_intercept * intercept_step - per_effect * effect_step"
+        site_effect = f"before + greatest(-1D, least(1D, {move}))"
+
+    schema = ", ".join(["group bigint, site bigint", *(f"{name} double" for name in (*_SITE[2:], *_SITE_SUMS))])
+    sums = rows.select("*", *columns(site_effect=site_effect)).mapInArrow(_sum_sites, schema)
+    totals = sums.groupBy(*_SITE).agg(*columns(**{name: f"sum({name})" for name in _SITE_SUMS}))
+    moves = columns(
+        pull="(score - site_effect / var_site) / precision",
+        per_intercept="information / precision",
+        per_effect="mixed_information / precision",
+    )
+    return totals.selectExpr("*", "information + 1 / var_site AS precision").select("*", *moves)
+
+
+def _group_sums(sites: DataFrame) -> DataFrame:
+    """What a group's step needs. What a site effect could explain as well is no freedom of its clusters or rows."""
+    information = (
+        "information * (1 - per_intercept)",
+        "mixed_information * (1 - per_intercept)",
+        "treated_information - mixed_information * per_effect",
+    )
+    return sites.groupBy("group").agg(
+        *columns(
+            gradient="array(sum(score - information * pull), sum(treated_score - mixed_information * pull))",
+            curvature=array(f"sum({term})" for term in information),
+            level_information="sum(information)",
+            residual_squares="sum(residual_squares)",
+            site_squares=symmetric_matrix("sum({} * {})", ["(site_effect + pull)", "per_intercept", "per_effect"]),
+            cluster_squares="sum(cluster_squares)",
+            residual_freedom="sum(residual_freedom - residual_overlap / precision)",
+            site_freedom="sum(per_intercept)",
+            cluster_freedom="sum(cluster_freedom - cluster_overlap / precision)",
         )
     )
 
 
 class _Fit:
-    """One group's intercept, effect, site effects and variances while they are being fitted."""
-
-    def __init__(self, sites: pd.DataFrame):
-        self._sites = sites
-        self.is_running = min(sites.n_treated.sum(), sites.n_untreated.sum()) >= FEWEST_CLUSTERS_PER_ARM
-        mean_rate = sites.rates.sum() / sites.n_clusters.sum()
-        self._beta = np.array([np.log(mean_rate) if self.is_running else 0.0, 0.0])
-        self._site_effects = np.zeros(len(sites))
+    """One group's intercept, effect and variances while they are being fitted."""
+
+    def __init__(self, sizes: Row):
+        self._sizes = sizes
+        has_enough = sizes.smaller_arm >= FEWEST_CLUSTERS_PER_ARM
+        self.status = "not_converged" if has_enough else "too_few_clusters"
+        self._beta, self._step = np.array([np.log(sizes.mean_rate) if has_enough else 0.0, 0.0]), np.zeros(2)
         self._dispersion, self._var_site, self._var_cluster = 0.1, 0.05, 0.1
-        self._last_pull, self._gain = np.zeros(3), np.ones(3)
-        self._se, self._has_settled = np.inf, False
-
-    def parameters(self) -> pd.DataFrame:
-        """What a task needs to know about each site."""
-        shared = {"effect": self._beta[1], "dispersion": self._dispersion, "var_cluster": self._var_cluster}
-        return pd.DataFrame({"level": self._beta[0] + self._site_effects, **shared}, index=self._sites.site)
-
-    def advance(self, sums: pd.DataFrame) -> None:
-        """Take a Newton step with the site effects eliminated, then update the variances."""
-        links = sums[["information", "mixed_information"]].to_numpy()
-        site_precision = links[:, 0] + 1 / self._var_site
-        site_score = sums.score.to_numpy() - self._site_effects / self._var_site
-        direct = np.array([links.sum(axis=0), [links[:, 1].sum(), sums.treated_information.sum()]])
-        covariance = np.linalg.inv(direct - links.T @ (links / site_precision[:, None]))
-        step = covariance @ ([sums.score.sum(), sums.treated_score.sum()] - links.T @ (site_score / site_precision))
-        self._beta = self._beta + step.clip(-1, 1)
-        self._site_effects = self._site_effects + ((site_score - links @ step) / site_precision).clip(-1, 1)
-
-        # What a site effect could explain as well is no freedom of its clusters or rows.
-        squares = sums.residual_squares.sum(), np.square(self._site_effects).sum(), sums.cluster_squares.sum()
-        expected = (
-            (sums.residual_freedom - sums.residual_overlap / site_precision).sum(),
-            (links[:, 0] / site_precision).sum() * self._var_site,
-            (sums.cluster_freedom - sums.cluster_overlap / site_precision).sum() * self._var_cluster,
-        )
+        self._last_pull, self._gain, self._se = np.zeros(3), np.ones(3), np.inf
+
+    def parameters(self) -> list[float]:
+        """The values of ``_PARAMETERS``."""
+        return [*self._beta, self._dispersion, self._var_site, self._var_cluster, *self._step]
+
+    def advance(self, sums: Row) -> None:
+        """Take a Newton step, then update the variances."""
+        covariance = np.linalg.inv(unpack(sums.curvature))
+        self._step = covariance @ sums.gradient
+        self._beta = self._beta + self._step.clip(-1, 1)
+
+        site_terms = np.append(1, -self._step)
+        squares = sums.residual_squares, site_terms @ unpack(sums.site_squares) @ site_terms, sums.cluster_squares
+        expected = sums.residual_freedom, sums.site_freedom * self._var_site, sums.cluster_freedom * self._var_cluster
         before, after = self._update_variances(np.divide(squares, expected))
 
         earlier_se, self._se = self._se, np.sqrt(covariance[1, 1])
-        cluster_noise = self._sites.n_clusters.sum() / links[:, 0].sum()
-        test_moved = max(abs(step[1]), abs(earlier_se - self._se)) / self._se
-        variances_moved = np.abs(after - before).max() / cluster_noise
-        self._has_settled = test_moved < _SETTLED_TEST and variances_moved < _SETTLED_VARIANCES
-        self.is_running = not self._has_settled
+        cluster_noise = self._sizes.n_clusters / sums.level_information
+        test_moved = max(abs(self._step[1]), abs(earlier_se - self._se)) / self._se
+        if test_moved < _SETTLED_TEST and np.abs(after - before).max() / cluster_noise < _SETTLED_VARIANCES:
+            self.status = "converged"
 
     def _update_variances(self, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Scale each variance by its observed over expected squares, and return them before and after.
@@ -174,15 +207,15 @@ class _Fit:
 
     def summary(self) -> tuple:
         estimates = [*self._beta, self._se, self._dispersion, self._var_site, self._var_cluster]
-        sizes = self._sites.n_rows.sum(), self._sites.n_clusters.sum(), len(self._sites)
-        return (*sizes, *(estimates if self._has_settled else [None] * len(estimates)))
+        sizes = self._sizes.n_rows, self._sizes.n_clusters, self._sizes.n_sites
+        return (*sizes, *(estimates if self.status == "converged" else [None] * len(estimates)), self.status)
 
 
-def _sum_sites(parameters: pd.DataFrame, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sum_sites(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keys = batch.select(["group", "site"]).to_pandas()
-        per_cluster = _solve_clusters(batch["cells"], parameters.reindex(pd.MultiIndex.from_frame(keys)))
-        yield pa.RecordBatch.from_pandas(per_cluster.groupby(level=["group", "site"]).sum().reset_index())
+        clusters = batch.drop_columns("cells").to_pandas().eval("level = intercept + site_effect").set_index(_SITE)
+        per_site = _solve_clusters(batch["cells"], clusters).groupby(level=_SITE).sum()
+        yield pa.RecordBatch.from_pandas(per_site.reset_index())
 
 
 def _solve_clusters(cells: pa.ListArray, parameters: pd.DataFrame) -> pd.DataFrame:

@@ -87,7 +87,7 @@ def differential_abundance(
 
     Unlike a test of shares, it knows that a count of 3 in 30 cells says less than 3,000 in 30,000.
     ``log_fold`` is the natural logarithm of responders' abundance over non-responders'. Negative counts and
-    samples of unknown projects are left out.
+    samples of unknown projects are left out. Where there is no estimate, ``status`` says why.
     """
     counts = counts_with_totals(tables, tables.with_names(outcome_samples(tables, cohort), "project"), selective=True)
     rows = counts.where("count >= 0 AND total_count > 0").selectExpr(
@@ -110,6 +110,7 @@ def differential_abundance(
         "dispersion",
         "var_site AS var_project",
         "var_cluster AS var_subject",
+        "status",
         f"{two_sided_normal_tail('z')} AS p_value",
     )
     return flag_discoveries(tests, alpha=alpha)

@@ -2,8 +2,10 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 from pytest import approx
 
+from cohortspark.errors import NotConvergedError
 from cohortspark.jobs.models import train_classifier
 from cohortspark.models.logistic import fit_logistic
 from cohortspark.models.negative_binomial import fit_negative_binomial
@@ -150,7 +152,16 @@ def test_count_model_is_calibrated_without_an_effect(spark):
 def test_count_model_gives_no_estimate_for_an_arm_without_cells(spark):
     rows = simulated_counts(np.random.default_rng(14), 100, -3, 0, (0.05, 0.05, 0.1))
     fits = fit_simulations(spark, [rows.assign(count=rows["count"] * rows.treated)])
-    assert fits.n_clusters[0] == 100 and fits.effect.isna().all()
+    assert fits.n_clusters[0] == 100 and fits.effect.isna().all() and fits.status[0] == "too_few_clusters"
+
+
+def test_a_fit_that_runs_out_of_passes_says_so(spark):
+    counts = simulated_counts(np.random.default_rng(14), 100, -3, 0, (0.05, 0.05, 0.1))
+    rows = materialize(spark.createDataFrame(counts.assign(group=0)))
+    fit = fit_negative_binomial(rows, max_passes=1).first()
+    assert (fit.status, fit.effect) == ("not_converged", None)
+    with pytest.raises(NotConvergedError):
+        fit_logistic(rows, "group", "treated", ["count"], max_passes=1)
 
 
 def test_count_model_fits_every_well_measured_population(trial_run):
