@@ -1,7 +1,8 @@
 """A two-dimensional map of any number of points that keeps neighbours close.
 
 t-SNE (van der Maaten and Hinton, 2008) compares all pairs, so it is run on a fixed number of landmarks: the
-k-means centres of all points. Every point is then placed among its nearest landmarks, without a shuffle.
+k-means centres of all points, refined until they settle. Every point is then placed among its nearest
+landmarks, without a shuffle.
 """
 
 from collections.abc import Sequence
@@ -15,6 +16,7 @@ from cohortspark.operators.clustering import in_pieces, k_means, squared_distanc
 
 DEFAULT_LANDMARKS = 400
 
+_SETTLED_LANDMARKS = 0.03
 _PERPLEXITY = 15
 _LAYOUT_STEPS = 400
 _ANCHORS = 5
@@ -22,7 +24,7 @@ _ANCHORS = 5
 
 def embed(rows: DataFrame, features: Sequence[str], n_landmarks: int = DEFAULT_LANDMARKS) -> DataFrame:
     """Add the map coordinates ``x`` and ``y``. Equal points get the same place. ``rows`` is read twice."""
-    landmarks = k_means(rows, features, n_landmarks, starts=1, max_passes=1).means
+    landmarks = k_means(rows, features, n_landmarks, starts=1, settled=_SETTLED_LANDMARKS).means
     if len(landmarks) < 2:
         return rows.selectExpr("*", "0D AS x", "0D AS y")
     places = _lay_out(landmarks)
@@ -37,7 +39,11 @@ def embed(rows: DataFrame, features: Sequence[str], n_landmarks: int = DEFAULT_L
 
 
 def _affinities(points: np.ndarray) -> np.ndarray:
-    """Gaussian neighbour probabilities, each point's width bisected until it has the wanted perplexity."""
+    """Gaussian neighbour probabilities, each point's width bisected until it has the wanted perplexity.
+
+    Two points attract only as far as each is the other's neighbour. A small remote batch has a single landmark, and
+    would otherwise be drawn to the edge of the nearest crowd.
+    """
     gaps = squared_distances(points, points)
     np.fill_diagonal(gaps, np.inf)
     gaps -= gaps.min(axis=1, keepdims=True)
@@ -48,7 +54,8 @@ def _affinities(points: np.ndarray) -> np.ndarray:
         chances /= chances.sum(axis=1, keepdims=True)
         entropy = -(chances * np.log(chances + 1e-300)).sum(axis=1, keepdims=True)
         log_sharpness, stride = log_sharpness + np.sign(entropy - wanted_entropy) * stride, stride / 2
-    return (chances + chances.T) / (2 * len(points))
+    mutual = np.sqrt(chances * chances.T)
+    return mutual / mutual.sum()
 
 
 def _lay_out(points: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ from cohortspark.scratch import materialize
 
 _CORESET_DRAWS = 4096
 _DISTANCES_AT_ONCE = 2**14
-_SETTLED_FRACTION = 0.002
+_SETTLED = 0.002
 # Sums of doubles depend on their order in the last bits; centres are cut short of those.
 _CENTRE_DECIMALS = 10
 
@@ -58,9 +58,12 @@ def in_pieces(points: np.ndarray, n_centres: int) -> list[np.ndarray]:
 
 
 def k_means(
-    rows: DataFrame, features: Sequence[str], k: int, *, starts: int = 40, max_passes: int = 100, seed: int = 0
+    rows: DataFrame, features: Sequence[str], k: int, *, starts: int = 40, settled: float = _SETTLED, seed: int = 0
 ) -> Clusters:
-    """Divide the rows into ``k`` clusters, or into one per distinct point if there are fewer."""
+    """Divide the rows into ``k`` clusters, or into one per distinct point if there are fewer.
+
+    Passes over all rows go on until one moves no more than the fraction ``settled`` of them to another cluster.
+    """
     points = materialize(rows.groupBy(*features).agg(*columns(weight="double(count(*))")))
     sample, weights = _coreset(points, features, seed)
     if len(sample) == 0:
@@ -73,9 +76,9 @@ def k_means(
     seeds = min(tries, key=lambda centres: weights @ squared_distances(sample, centres).min(axis=1))
 
     clusters, _ = _assign_all(points, features, seeds, seeds)
-    for _ in range(max_passes - 1):
+    while True:
         refined, n_moved = _assign_all(points, features, clusters.means, clusters.seeds)
-        if n_moved <= _SETTLED_FRACTION * clusters.sizes.sum() or len(refined.sizes) < len(clusters.sizes):
+        if n_moved <= settled * clusters.sizes.sum() or len(refined.sizes) < len(clusters.sizes):
             break
         clusters = refined
     order = np.argsort(-clusters.sizes, kind="stable")
@@ -87,12 +90,12 @@ def _coreset(points: DataFrame, features: Sequence[str], seed: int) -> tuple[np.
     powers = [f"pow({identifier(name)}, {exponent})" for exponent in (1, 2) for name in features]
     moments = [f"try_divide(sum(weight * {power}), sum(weight))" for power in powers]
     n_distinct, n_rows, *averages = points.selectExpr("count(*)", "sum(weight)", *moments).first()
-    chance = "1D"
-    if n_distinct > _CORESET_DRAWS:
-        mean, mean_square = np.reshape(averages, (2, -1))
-        variance = max(np.sum(mean_square - mean**2), 1e-12)
-        importance = f"weight / {n_rows}D * (1 + ({squared_distance(features, doubles(mean))}) / {variance}D)"
-        chance = f"least(1D, {_CORESET_DRAWS} * ({importance} + 1 / {n_distinct}D))"
+    if not n_distinct:
+        return np.zeros((0, len(features))), np.zeros(0)
+    mean, mean_square = np.reshape(averages, (2, -1))
+    variance = max(np.sum(mean_square - mean**2), 1e-12)
+    importance = f"weight / {n_rows}D * (1 + ({squared_distance(features, doubles(mean))}) / {variance}D)"
+    chance = f"least(1D, {_CORESET_DRAWS} * ({importance} + 1 / {n_distinct}D))"
     uniform = f"(xxhash64({seed:d}, {identifiers(features)}) / {2.0**64}D + 0.5)"
     drawn = points.where(f"{uniform} <= {chance}").selectExpr(*map(identifier, features), f"weight / {chance} AS w")
     table = drawn.toArrow().to_pandas().sort_values(list(features)).to_numpy()
@@ -120,7 +123,7 @@ def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.
         if not sizes.all():
             break
         centres, proposal = proposal, sums / sizes[:, None]
-        if np.average(labels != previous, weights=weights) <= _SETTLED_FRACTION:
+        if np.average(labels != previous, weights=weights) <= _SETTLED:
             break
     return centres
 

@@ -16,54 +16,50 @@ from pyspark.sql import functions as F
 from cohortspark.functions.sql_text import columns
 from cohortspark.operators.joins import join_many_to_one
 from cohortspark.operators.partitions import spread
-from cohortspark.scratch import materialize, materialize_counted
+from cohortspark.scratch import materialize
 from cohortspark.session import task_rows
 
-MAX_REGIONS = 2**16
+PARTS_PER_SPLIT = 256
+"""A region is split into at most this many at a time. Those that are still too large are split again."""
 
 _REGION_POINTS = 4096
 _LEAF_POINTS = 96
-_DRAWS_PER_REGION = 32
+_DRAWS_PER_REGION = 64
 _QUERIES_AT_ONCE = 4096
 
 
-class _Regions:
-    """A k-d tree of median splits. Its axes are tilted, so that distinct points do not tie on one."""
+class _Tree:
+    """A k-d tree of median splits. The root is node 1, and the children of node i are 2i and 2i + 1."""
 
-    def __init__(self, points: np.ndarray, n_regions: float):
-        self._depth = math.ceil(math.log2(max(n_regions, 1)))
-        self._normals = np.zeros((2**self._depth, points.shape[1]))
-        self._offsets = np.zeros(2**self._depth)
-        axes = np.linalg.qr(np.random.default_rng(0).normal(size=(points.shape[1],) * 2)).Q
-        members = {1: points @ axes}
-        for node in range(1, 2**self._depth):
-            tilted = members.pop(node)
-            axis = np.ptp(tilted, axis=0).argmax() if len(tilted) else 0
-            self._normals[node] = axes[:, axis]
-            self._offsets[node] = np.median(tilted[:, axis]) if len(tilted) else 0
-            beyond = tilted[:, axis] > self._offsets[node]
-            members[2 * node], members[2 * node + 1] = tilted[~beyond], tilted[beyond]
+    def __init__(self, points: np.ndarray, n_leaves: float):
+        self.depth = math.ceil(math.log2(max(n_leaves, 1)))
+        self.axes, self.offsets = np.zeros(2**self.depth, np.int32), np.zeros(2**self.depth)
+        members = {1: points}
+        for node in range(1, 2**self.depth):
+            own = members.pop(node)
+            if len(own):
+                self.axes[node] = np.ptp(own, axis=0).argmax()
+                self.offsets[node] = np.median(own[:, self.axes[node]])
+            beyond = own[:, self.axes[node]] > self.offsets[node]
+            members[2 * node], members[2 * node + 1] = own[~beyond], own[beyond]
 
     def home(self, points: np.ndarray) -> np.ndarray:
-        """The region of each point."""
+        """The leaf of each point."""
         nodes = np.ones(len(points), dtype=np.int64)
-        for _ in range(self._depth):
-            nodes = 2 * nodes + (self._height(points, nodes) > 0)
+        for _ in range(self.depth):
+            nodes = 2 * nodes + (points[np.arange(len(points)), self.axes[nodes]] > self.offsets[nodes])
         return nodes
 
     def abroad(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The other regions that may lie within each point's radius, as point positions and regions."""
+        """The other leaves that may lie within each point's radius, as point positions and leaves."""
         who, nodes = np.arange(len(points)), np.ones(len(points), dtype=np.int64)
-        for _ in range(self._depth):
-            height = self._height(points[who], nodes)
+        for _ in range(self.depth):
+            height = points[who, self.axes[nodes]] - self.offsets[nodes]
             near, far = height <= radii[who], height > -radii[who]
             who, nodes = np.append(who[near], who[far]), np.append(2 * nodes[near], 2 * nodes[far] + 1)
         away = nodes != self.home(points)[who]
         return who[away], nodes[away]
 
-    def _height(self, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        return (points * self._normals[nodes]).sum(axis=1) - self._offsets[nodes]
-
 
 def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
     """For each row of a unique ``id`` and a ``point`` array, its ``k`` nearest others by Euclidean distance.
@@ -73,8 +69,7 @@ def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
     points = materialize(points.select("id", "point"))
     # Spark applies this limit in every task before the shuffle, so a large group of copies never travels.
     copy_no = "row_number() OVER (PARTITION BY point ORDER BY id) AS copy_no"
-    candidates, n_candidates = materialize_counted(points.selectExpr("*", copy_no).where(f"copy_no <= {k + 1}"))
-    nearest = _nearest_to_each_place(candidates, n_candidates, k + 1)
+    nearest = _nearest_to_each_place(points.selectExpr("*", copy_no).where(f"copy_no <= {k + 1}"), k + 1)
     others = f"slice(filter(nearest, found -> found.neighbour != id), 1, {k})"
     return (
         join_many_to_one(points, nearest, ["point"], spread_by="id")
@@ -83,24 +78,61 @@ def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _nearest_to_each_place(candidates: DataFrame, n_candidates: int, k: int) -> DataFrame:
-    """For each distinct ``point``, the sorted array ``nearest`` of its k nearest candidates, its own too."""
-    spark = candidates.sparkSession
-    n_regions = min(MAX_REGIONS, n_candidates / min(_REGION_POINTS, task_rows(spark)))
-    fraction = min(1.0, 2 * _DRAWS_PER_REGION * max(n_regions, 1) / max(n_candidates, 1))
-    drawn = candidates.select("point").sample(fraction, seed=1).toArrow()["point"].to_pylist()
-    regions = _Regions(np.array(drawn or [[0.0]]), n_regions)
+def divide_into_regions(points: DataFrame, region_points: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Give each ``point`` a ``region`` of at most twice ``region_points``; also return the trees that lead there.
 
-    @F.pandas_udf("bigint")
-    def home(point: pd.Series) -> pd.Series:
-        return pd.Series(regions.home(np.stack(point)))
+    In every round, tasks grow a tree from a sample of each region that is too large. The trees split the ``tilted``
+    points, which are turned so that distinct ones do not tie on an axis. Only equal points cannot be parted.
+    """
+    tilted = F.pandas_udf(_tilt, "array<double>")("point")
+    points, levels, largest = materialize(points.withColumns({"tilted": tilted, "region": F.expr("1L")})), [], math.inf
+
+    def grow(drawn: pd.DataFrame) -> pd.DataFrame:
+        tree = _Tree(np.stack(drawn.tilted), drawn.n_parts.iloc[0])
+        return pd.DataFrame([(drawn.region.iloc[0], tree.depth, tree.axes, tree.offsets)])
+
+    while True:
+        crowded = materialize(points.groupBy("region").count().where(f"count > {2 * region_points}"))
+        before, largest = largest, crowded.agg(F.max("count")).first()[0]
+        if largest in (None, before):
+            return points, levels
+        drawn = (
+            join_many_to_one(points, crowded, ["region"], spread_by="tilted")
+            .selectExpr("*", f"least(count / {region_points}, {PARTS_PER_SPLIT}) AS n_parts")
+            .where(f"pmod(xxhash64(point, region), count) < {_DRAWS_PER_REGION} * n_parts")
+        )
+        schema = "region long, depth int, axes array<int>, offsets array<double>"
+        levels.append(materialize(drawn.groupBy("region").applyInPandas(grow, schema)))
+        points = materialize(_descend(points, levels[-1], radius="0D"))
+
+
+def _tilt(points: pd.Series) -> pd.Series:
+    matrix = np.stack(points)
+    return pd.Series(list(matrix @ np.linalg.qr(np.random.default_rng(0).normal(size=matrix.shape[1:] * 2)).Q))
+
+
+def _descend(points: DataFrame, trees: DataFrame, radius: str) -> DataFrame:
+    """Move each point from a region that has a tree on to every part of it within ``radius``: at 0, just its own."""
+    height = "tilted[axes[node]] - offsets[node]"
+    children = f"array(IF({height} <= {radius}, 2 * node, NULL), IF({height} > -{radius}, 2 * node + 1, NULL))"
+    step = f"(nodes, level) -> flatten(transform(nodes, node -> array_compact({children})))"
+    leaves = f"aggregate(sequence(1, depth), array(1), {step})"
+    region = F.expr("coalesce(shiftleft(region - 1, depth) + leaf, region)")
+    routed = join_many_to_one(points, trees, ["region"], "left", spread_by="tilted")
+    arrived = routed.selectExpr("*", f"explode_outer({leaves}) AS leaf")
+    return arrived.withColumn("region", region).select(points.columns)
+
+
+def _nearest_to_each_place(candidates: DataFrame, k: int) -> DataFrame:
+    """For each distinct ``point``, the sorted array ``nearest`` of its k nearest candidates, its own too."""
+    region_points = max(min(_REGION_POINTS, task_rows(candidates.sparkSession)), 2 * k)
+    residents, levels = divide_into_regions(candidates, region_points)
 
     def search_at_home(residents: pd.DataFrame) -> pd.DataFrame:
-        found = _search(residents[residents.copy_no == 1].assign(radius=np.inf), residents, k)
+        queries = residents[residents.copy_no == 1].reset_index()
+        found = _search(queries.assign(radius=np.inf), residents, k)
         radii = found.distance.map(lambda distances: distances[-1] if len(distances) == k else np.inf)
-        who, where = regions.abroad(np.stack(found.point), radii.to_numpy())
-        trips = np.split(where[who.argsort()], np.bincount(who, minlength=len(found)).cumsum()[:-1])
-        return found.assign(radius=radii, trips=trips)
+        return found.assign(radius=radii, tilted=queries.tilted, home=queries.region)
 
     def search_abroad(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
         return _search(visitors, residents, k) if len(visitors) and len(residents) else pd.DataFrame()
@@ -110,21 +142,24 @@ def _nearest_to_each_place(candidates: DataFrame, n_candidates: int, k: int) ->
 
     id_type = candidates.schema["id"].dataType.simpleString()
     finds = f"point array<double>, distance array<double>, neighbour array<{id_type}>"
-    residents = candidates.withColumn("region", home("point"))
-    at_home = by_region(residents).applyInPandas(search_at_home, f"{finds}, radius double, trips array<bigint>")
-    at_home = materialize(at_home)
-    visitors = at_home.selectExpr("point", "radius", "explode(trips) AS region")
+    whereabouts = "radius double, tilted array<double>, home long"
+    at_home = materialize(by_region(residents).applyInPandas(search_at_home, f"{finds}, {whereabouts}"))
+    visitors = at_home.selectExpr("point", "radius", "tilted", "home", "1L AS region")
+    for trees in levels:
+        visitors = _descend(visitors, trees, "radius")
+    visitors = visitors.where("region != home")
     abroad = by_region(visitors).cogroup(by_region(residents)).applyInPandas(search_abroad, finds)
     merged = f"slice(sort_array(flatten(collect_list(arrays_zip(distance, neighbour)))), 1, {k})"
-    return at_home.drop("radius", "trips").unionByName(abroad).groupBy("point").agg(*columns(nearest=merged))
+    return at_home.select(abroad.columns).unionByName(abroad).groupBy("point").agg(*columns(nearest=merged))
 
 
 def _search(queries: pd.DataFrame, residents: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The up to k nearest residents within each query's radius. The same tree, finer, serves as the index."""
+    """The up to k nearest residents within each query's radius. A finer tree serves as the index."""
     residents = residents.sort_values("id")
     places, targets, radii = np.stack(queries.point), np.stack(residents.point), queries.radius.to_numpy()
-    leaves = _Regions(targets, len(targets) / _LEAF_POINTS)
-    members_of = _positions_by_value(leaves.home(targets))
+    tilted_places, tilted_targets = np.stack(queries.tilted), np.stack(residents.tilted)
+    leaves = _Tree(tilted_targets, len(targets) / _LEAF_POINTS)
+    members_of = _positions_by_value(leaves.home(tilted_targets))
     distances, found = np.full((len(places), k), np.inf), np.zeros((len(places), k), dtype=np.int64)
 
     def visit(who: np.ndarray, where: np.ndarray) -> None:
@@ -136,8 +171,8 @@ def _search(queries: pd.DataFrame, residents: pd.DataFrame, k: int) -> pd.DataFr
                 best = pool[0].argsort(axis=1)[:, :k]
                 distances[rows], found[rows] = (np.take_along_axis(side, best, axis=1) for side in pool)
 
-    visit(np.arange(len(places)), leaves.home(places))
-    visit(*leaves.abroad(places, np.minimum(radii, distances[:, -1])))
+    visit(np.arange(len(places)), leaves.home(tilted_places))
+    visit(*leaves.abroad(tilted_places, np.minimum(radii, distances[:, -1])))
 
     ids, n_found = residents.id.to_numpy()[found], (distances < radii[:, None]).sum(axis=1)
     results = {

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.sql_text import array, columns, dot, doubles, doubles_by_key
-from cohortspark.models.embedding import embed
+from cohortspark.models.embedding import DEFAULT_LANDMARKS, embed
 from cohortspark.models.moments import is_singular, symmetric_matrix, unpack
 from cohortspark.operators.clustering import k_means, squared_distance
 from cohortspark.operators.deduplicate import first_per_key
@@ -138,6 +138,6 @@ def unusual_profiles(tables: TrialTables) -> DataFrame:
     )
 
 
-def map_profiles(tables: TrialTables) -> DataFrame:
-    """Every profile's place ``x``, ``y`` on a map where batches and subgroups show as islands."""
-    return embed(_all_profiles(tables), CORE_POPULATIONS).select("sample", "x", "y")
+def map_profiles(tables: TrialTables, n_landmarks: int = DEFAULT_LANDMARKS) -> DataFrame:
+    """Every profile's place ``x``, ``y`` on a map where batches show as islands. More landmarks show finer ones."""
+    return embed(_all_profiles(tables), CORE_POPULATIONS, n_landmarks).select("sample", "x", "y")

@@ -2,12 +2,14 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pytest import approx
 
 from cohortspark.jobs.models import publish_clusters, publish_components
 from cohortspark.models.embedding import embed
-from cohortspark.operators.neighbours import nearest_neighbours
+from cohortspark.operators import neighbours
+from cohortspark.operators.neighbours import divide_into_regions, nearest_neighbours
 from cohortspark.plans.imputation import impute_core_counts
 from cohortspark.queries import models
 from cohortspark.schema import CORE_POPULATIONS
@@ -52,6 +54,15 @@ def test_neighbours_among_copies_lines_and_outliers(either_session, n):
     assert_true_neighbours(nearest_neighbours(frame, 4).toPandas(), pd.DataFrame(points), 4)
 
 
+def test_large_regions_are_split_again_until_all_are_small(crowded, monkeypatch):
+    monkeypatch.setattr(neighbours, "PARTS_PER_SPLIT", 4)
+    points = np.random.default_rng(16).standard_cauchy((2000, 3))
+    frame = small_frame(crowded, enumerate(points.tolist()), "id bigint, point array<double>")
+    divided, levels = divide_into_regions(frame, 40)
+    assert len(levels) >= 3 and max(row["count"] for row in divided.groupBy("region").count().collect()) <= 80
+    assert_true_neighbours(nearest_neighbours(frame, 4).toPandas(), pd.DataFrame(points), 4)
+
+
 def best_of_ten_k_means(points: np.ndarray) -> float:
     draw, costs = np.random.default_rng(8), []
     for _ in range(10):
@@ -166,6 +177,16 @@ def test_batches_become_islands_on_the_map(spark):
     assert np.mean(all_distances(mapped[["x", "y"]].to_numpy(), islands).argmin(axis=1) == mapped.batch) > 0.99
 
 
+def test_a_batch_of_one_sample_in_a_thousand_is_an_island(spark):
+    draw = np.random.default_rng(10)
+    points = np.vstack([draw.normal([6, 0, 0, 0], 0.2, (40, 4)), draw.normal(size=(40_000, 4))])
+    rows = spark.createDataFrame(pa.table({**dict(zip("abcd", points.T)), "planted": np.arange(len(points)) < 40}))
+    mapped = embed(rows, list("abcd")).toArrow().to_pandas()
+    batch, others = (mapped.loc[which, ["x", "y"]].to_numpy() for which in (mapped.planted, ~mapped.planted))
+    gap = all_distances(batch, others).min()
+    assert gap > all_distances(batch, batch).max() and gap > 0.05 * np.ptp(others, axis=0).max()
+
+
 def test_held_out_imputation_rivals_a_least_squares_fit_to_all_rows(trial_run):
     session, folder = trial_run
     samples = trial_frame(folder, "FROM core_counts JOIN described USING (sample_id)")
