@@ -13,7 +13,7 @@ from cohortspark.functions.cleaning import clean_text, whole_number
 from cohortspark.functions.sql_text import array, columns, identifier, literal, stack
 from cohortspark.operators.deduplicate import first_per_key, last_value
 from cohortspark.operators.joins import join_many_to_one, union_all
-from cohortspark.operators.ordered import number_rows
+from cohortspark.operators.ordered import number_once
 from cohortspark.schema import CORE_PANEL, FOREIGN_KEYS, LOOKUPS, STORED_TABLES, TIME, Panel
 from cohortspark.scratch import materialize
 from cohortspark.session import run_together, small_frame
@@ -62,9 +62,10 @@ class NormalisedSheet:
                 for table, _, name_column in lookups
             )
             values = values.join(known, ["lookup", "name"], "left_anti")
-        last_ids = ", ".join(f"'{table}', {self._last_id[id_column]}L" for table, id_column, _ in lookups)
-        numbered = number_rows(values, ["lookup"], ["name"], "position")
-        return materialize(numbered.selectExpr("lookup", f"map({last_ids})[lookup] + position AS id", "name"))
+        numbered = number_once(values, ["lookup", "name"], "position")
+        firsts = dict(numbered.groupBy("lookup").min("position").collect())
+        shifts = (f"'{table}', {self._last_id[column] + 1 - firsts.get(table, 0)}L" for table, column, _ in lookups)
+        return numbered.selectExpr("lookup", f"map({', '.join(shifts)})[lookup] + position AS id", "name")
 
     def lookup(self, category: str) -> DataFrame:
         """The whole lookup table of a category."""
@@ -106,17 +107,21 @@ class NormalisedSheet:
     @cached_property
     def cell_counts(self) -> DataFrame:
         """One row per sample and population with a count."""
+        return upsert_counts(self._stored["cell_counts"], self.sheet_counts) if self._stored else self.sheet_counts
+
+    @cached_property
+    def sheet_counts(self) -> DataFrame:
+        """Those rows of ``cell_counts`` that the sheet gives."""
         cells = [(f"{self._population_ids[name]}L", identifier(name)) for name in self._panel]
         counts = self._sheet_samples.selectExpr("sample_id", stack(cells, "population_id", "count"))
-        counts = counts.where("count IS NOT NULL")
-        return upsert_counts(self._stored["cell_counts"], counts) if self._stored else counts
+        return counts.where("count IS NOT NULL")
 
     @cached_property
     def _new_subjects(self) -> DataFrame:
         described = self._accepted.select("subject", "row_ord", *SUBJECT_ATTRIBUTES)
         subjects = first_per_key(described, ["subject"], "row_ord")
         new = self._with_stored_id(subjects, "subjects", "subject").where("stored_id IS NULL")
-        numbered = number_rows(new, [], ["row_ord"], "position")
+        numbered = number_once(new, ["row_ord"], "position")
         return numbered.selectExpr("*", f"{self._last_id['subject_id']}L + position AS subject_id")
 
     @cached_property
@@ -128,7 +133,11 @@ class NormalisedSheet:
         }
         samples = self._accepted.groupBy("sample").agg(*columns(**settled))
         samples = self._with_stored_id(samples, "samples", "sample").selectExpr("*", "stored_id IS NULL AS is_new")
-        numbered = number_rows(samples, ["is_new"], ["row_ord"], "position")
+        if self._stored:
+            samples = materialize(samples)
+        numbered = number_once(samples.where("is_new"), ["row_ord"], "position")
+        if self._stored:
+            numbered = numbered.unionByName(samples.where("NOT is_new"), allowMissingColumns=True)
         return numbered.selectExpr("*", f"coalesce(stored_id, {self._last_id['sample_id']}L + position) AS sample_id")
 
     @cached_property

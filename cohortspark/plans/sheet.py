@@ -19,6 +19,7 @@ from cohortspark.operators.partitions import use_all_cores
 from cohortspark.schema import (
     CATEGORY_COLUMNS,
     CORE_PANEL,
+    OVERLONG_RECORD,
     VALID_AGE,
     VALID_SEX,
     Panel,
@@ -36,13 +37,14 @@ SUBJECT_FAULTS = {
 """What keeps a cleaned row from introducing its subject."""
 
 
-def row_faults(panel: Panel = CORE_PANEL) -> dict[str, str]:
-    """What makes a cleaned row unusable wherever it stands."""
+def row_faults(sheet: DataFrame, panel: Panel = CORE_PANEL) -> dict[str, str]:
+    """What makes a cleaned row of this sheet unusable wherever it stands."""
     return {
         "no_subject": "coalesce(subject, '') = ''",
         "no_sample": "coalesce(sample, '') = ''",
         "bad_number": "bad_number",
         "negative_count": " OR ".join(f"{identifier(name)} < 0" for name in panel),
+        **({"overlong": f"delivered.{OVERLONG_RECORD} IS NOT NULL"} if OVERLONG_RECORD in sheet.columns else {}),
     }
 
 
@@ -87,7 +89,7 @@ def find_faults(sheet: DataFrame, panel: Panel = CORE_PANEL) -> DataFrame:
     ``faults`` lists the row's faults of both kinds alphabetically, and ``has_row_fault`` tells whether one
     of them makes it unusable. A faulty row keeps all its original columns in the struct ``delivered``.
     """
-    own_faults = row_faults(panel)
+    own_faults = row_faults(sheet, panel)
     names = (f"IF({rule}, '{name}', NULL)" for name, rule in sorted({**own_faults, **SUBJECT_FAULTS}.items()))
     sheet = sheet.drop("faults", "delivered")
     packed = sheet.selectExpr("*", f"struct({identifiers(sheet.columns)}) AS delivered")
@@ -110,7 +112,7 @@ class ScreenedSheet:
     """
 
     def __init__(self, sheet: DataFrame, panel: Panel = CORE_PANEL):
-        self.panel = panel
+        self.panel, self._row_faults = panel, row_faults(sheet, panel)
         self.rows = materialize(find_faults(use_all_cores(sheet), panel))
 
     @cached_property
@@ -142,7 +144,7 @@ class ScreenedSheet:
         """
         subject_flags = self.rows.where("subject != ''").select("subject", "row_ord", *columns(**SUBJECT_FAULTS))
         first_rows = first_per_key(subject_flags, ["subject"], "row_ord")
-        return _count_violations(self.rows, row_faults(self.panel)).unionByName(
+        return _count_violations(self.rows, self._row_faults).unionByName(
             _count_violations(first_rows, {name: name for name in SUBJECT_FAULTS})
         )
 

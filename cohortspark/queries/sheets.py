@@ -6,6 +6,7 @@ from cohortspark.plans import sheet_quality
 from cohortspark.plans.sheet import ScreenedSheet, clean
 from cohortspark.queries.shared_sql import ACCEPTED, CLEANED, DESCRIBED, MISSING, each
 from cohortspark.schema import CORE_POPULATIONS, TIME, number_columns, sheet_columns
+from cohortspark.sources.csv_files import CsvFiles
 from cohortspark.sources.sheet_csv import SheetFiles
 from cohortspark.sources.store import Store
 from cohortspark.sources.tables import TrialTables, read_table
@@ -13,12 +14,12 @@ from cohortspark.sources.tables import TrialTables, read_table
 
 def sheet_file_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all delivered CSV files in the fifteen sheet columns, each with its file and position."""
-    return SheetFiles(read_table(spark, folder, "sheet_files")).sheet_rows()
+    return SheetFiles(CsvFiles.of_texts(read_table(spark, folder, "sheet_files"))).sheet_rows()
 
 
 def sheet_header_check(spark: SparkSession, folder: str) -> DataFrame:
     """What each delivered file lacks or has in excess, so that a laboratory can fix all of it at once."""
-    return SheetFiles(read_table(spark, folder, "sheet_files")).check_headers()
+    return SheetFiles(CsvFiles.of_texts(read_table(spark, folder, "sheet_files"))).check_headers()
 
 
 def sheet_cleaning(spark: SparkSession, folder: str) -> DataFrame:

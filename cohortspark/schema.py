@@ -37,6 +37,9 @@ DESCRIPTIVE_COLUMNS = (
 )
 OPTIONAL_COLUMNS = tuple(name for name in DESCRIPTIVE_COLUMNS if name not in CODE_COLUMNS)
 
+OVERLONG_RECORD = "overlong_record"
+"""In a sheet read from CSV: the record as written if it has more fields than the header, else null."""
+
 VALID_AGE = "age BETWEEN 0 AND 120"
 VALID_SEX = "sex IN ('M', 'F')"
 HAS_OUTCOME = "response IN ('yes', 'no')"

@@ -146,6 +146,12 @@ class Change:
         writes = [partial(self.write, name, rows, file_format) for name, rows in tables.items()]
         run_together(self.before.spark, writes)
 
+    def with_earlier(self, name: str, rows: DataFrame) -> DataFrame:
+        """These rows and those that the table already has, each once. A column that one side lacks is null there."""
+        if name not in self.tables:
+            return rows
+        return self.preview().read(name).unionByName(rows, allowMissingColumns=True).distinct()
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a Parquet table without touching its earlier files."""
         earlier = self.tables[name].folders if name in self.tables else []

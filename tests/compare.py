@@ -1,12 +1,16 @@
 """Comparing a Spark result with that of a DuckDB statement."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import SparkStageInfo
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortspark.queries.shared_sql import CORE_COUNTS, SHARES
 from cohortspark.schema import CORE_POPULATIONS
@@ -52,6 +56,19 @@ def sorted_rows(frame: DataFrame) -> list[tuple]:
     return rows_of(frame.orderBy(*frame.columns))
 
 
+@contextmanager
+def watched_stages(spark: SparkSession) -> Iterator[list[SparkStageInfo]]:
+    """A list that, after the ``with`` block, holds the stages of the jobs that the block started."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    yield stages
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    ids = (stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
+    stages += filter(None, map(tracker.getStageInfo, ids))
+
+
 def trial_frame(folder: str, select: str) -> pd.DataFrame:
     """Run a DuckDB ``SELECT`` that may use the shared table expressions for shares and core counts."""
     return open_duckdb(folder).sql(f"WITH {SHARES}, {CORE_COUNTS} {select}").df()

@@ -102,6 +102,15 @@ def test_two_merges_equal_one_load_and_a_third_changes_nothing(spark, hand_sheet
     assert contents(load_sheet(hand_sheet, warehouse, onto=merged).tables) == contents(merged)
 
 
+def test_a_merge_keeps_the_earlier_quarantine_and_a_repeated_one_does_not_double_it(spark, hand_sheet, tmp_path):
+    warehouse, tables = Store(spark, tmp_path), None
+    first, second = with_field(hand_sheet, 3, b_cell="-1"), with_field(hand_sheet, 5, sample=None).drop("age")
+    for sheet, expected in (first, [3]), (hand_sheet, [3]), (second, [3, 5]), (second, [3, 5]):
+        tables = load_sheet(sheet, warehouse, onto=tables).tables
+        assert sorted(row.row_ord for row in warehouse.snapshot().read("quarantine").collect()) == expected
+    assert load_sheet(hand_sheet, warehouse).snapshot.read("quarantine").isEmpty()
+
+
 def test_an_exported_sheet_loads_to_the_same_data(spark, hand_sheet, tmp_path):
     odd = with_field(hand_sheet, 3, sample='0,"7"\\', project="#two\nlines")
     original = load_sheet(odd, Store(spark, tmp_path / "first")).tables

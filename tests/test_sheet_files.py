@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 import re
 from collections import Counter
 from fractions import Fraction
@@ -9,16 +10,18 @@ from fractions import Fraction
 import pyarrow.parquet as pq
 import pytest
 
-from cohortspark.errors import MissingInputError, SheetRefusedError
+from cohortspark.errors import MissingColumnsError, MissingInputError, SheetRefusedError
 from cohortspark.functions.cleaning import MISSING_TOKENS
-from cohortspark.jobs.load import load_folder
+from cohortspark.jobs.load import load_csv, load_folder
 from cohortspark.queries import loading, sheets
 from cohortspark.queries.shared_sql import LOADED
 from cohortspark.schema import OPTIONAL_COLUMNS, required_columns, sheet_columns
 from cohortspark.session import small_frame
-from cohortspark.sources.sheet_csv import RECORDS_PER_BLOCK, SheetFiles, read_sheet, write_sheet_files
+from cohortspark.sources import csv_files
+from cohortspark.sources.csv_files import RECORDS_PER_BLOCK, CsvFiles
+from cohortspark.sources.sheet_csv import SheetFiles, read_csv, read_sheet, write_sheet_files
 from cohortspark.sources.store import Store
-from tests.compare import assert_same_rows, open_duckdb, rows_of, sorted_rows
+from tests.compare import assert_same_rows, open_duckdb, rows_of, sorted_rows, watched_stages
 from tests.trials import write_tables
 
 HEADER = ",".join(required_columns())
@@ -100,7 +103,7 @@ def test_a_folder_load_reports_what_it_could_not_read(spark, tmp_path):
     folder.mkdir()
     files = {
         "run10.csv": f"{HEADER}\np,a,s1,10,1,1,1,1\np,a,s2,1,1,1,1,1,surplus\n",
-        "run9.csv": f"{HEADER}\np,a,s1,9,1,1,1,1\np,,s3,1,1,1,1,1\n",
+        "run9.CSV": f"{HEADER}\np,a,s1,9,1,1,1,1\np,,s3,1,1,1,1,1\n",
         "empty.csv": "",
         "narrow 100%.csv": "project,Subject,sample,b_cell,cd8_t_cell,cd4_t_cell,monocyte\n",
         "notes.txt": "not a sheet",
@@ -113,9 +116,23 @@ def test_a_folder_load_reports_what_it_could_not_read(spark, tmp_path):
         "empty.csv": sorted(required_columns()),
         "narrow 100%.csv": ["nk_cell", "subject"],
     }
-    assert rows_of(loaded.read("overlong_records")) == [(4, 2, "p,a,s2,1,1,1,1,1,surplus")]
+    assert rows_of(loaded.read("overlong_records")) == [(4, "run10.csv", 2, "p,a,s2,1,1,1,1,1,surplus")]
+    assert rows_of(loaded.read("skipped_files")) == [("notes.txt",)]
     assert rows_of(loaded.read("quarantine").select("file_id", "record_no", "faults")) == [(3, 2, "no_subject")]
     assert sorted_rows(loaded.read("cell_counts"))[0] == (1, 1, 10)
+    with pytest.raises(SheetRefusedError, match="refused files"):
+        load_folder(folder, Store(spark, tmp_path / "strict"), strict=True)
+
+
+def test_merging_a_folder_keeps_the_findings_of_earlier_ones(spark, tmp_path):
+    deliveries = {"first/a.csv": f"{HEADER}\np,a,s2,1,1,1,1,1,surplus\n", "first/b.csv": "", "second/c.csv": HEADER}
+    for name, text in deliveries.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    warehouse = Store(spark, tmp_path / "warehouse")
+    merged = load_folder(tmp_path / "second", warehouse, onto=load_folder(tmp_path / "first", warehouse).tables)
+    for findings, file_name in ("overlong_records", "a.csv"), ("refused_files", "b.csv"):
+        assert rows_of(merged.snapshot.read(findings).select("file_name")) == [(file_name,)]
 
 
 def test_missing_input_is_an_error(spark, tmp_path):
@@ -137,7 +154,7 @@ def test_a_large_file_keeps_its_numbering_and_its_long_fields(spark, n_records):
     text = io.StringIO()
     lines = [[long_field if n == 1 else "p", "x", n] for n in range(1, n_records + 1)]
     csv.writer(text).writerows([required_columns(), *lines])
-    files = SheetFiles(small_frame(spark, [(1, text.getvalue())], "file_id bigint, csv_text string"))
+    files = SheetFiles(CsvFiles.of_texts(small_frame(spark, [(1, text.getvalue())], "file_id bigint, csv_text string")))
     records = sorted_rows(files.sheet_rows().select("record_no", "sample", "project"))
     assert records == [(n, str(n), long_field if n == 1 else "p") for n in range(1, n_records + 1)]
 
@@ -148,18 +165,51 @@ def test_one_sheet_keeps_its_order_when_it_is_split_over_tasks(spark, tmp_path):
         (tmp_path / f"part{part}.csv").write_text(f"sample,note\n{lines}")
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "5000")
-    sheet = read_sheet(session, tmp_path, line_breaks_in_fields=False)
+    sheet = read_sheet(session, tmp_path).drop("overlong_record")
     assert Counter(rows_of(sheet)) == Counter((n, str(n), None) for n in range(1, 6001))
 
 
-@pytest.mark.parametrize("line_breaks", [True, False])
-def test_one_sheet_as_a_spreadsheet_program_saves_it(spark, tmp_path, line_breaks):
+def test_one_sheet_as_a_spreadsheet_program_saves_it(spark, tmp_path):
     path = tmp_path / "sheet.csv"
     path.write_text('\N{BYTE ORDER MARK}sample,note\r\n007,"a ""b"", c\\"\r\n\r\n#short\r\n x ,"NA"\r\n', newline="")
-    sheet = read_sheet(spark, path, line_breaks_in_fields=line_breaks)
-    assert sheet.columns == ["row_ord", "sample", "note"]
-    assert sorted_rows(sheet) == [(1, "007", 'a "b", c\\'), (2, "#short", None), (3, " x ", None)]
-
-    path.write_text("sample,note\n1,a\n2,a,surplus\n")
-    with pytest.raises(SheetRefusedError, match="more fields"):
-        read_sheet(spark, path, line_breaks_in_fields=line_breaks)
+    sheet = read_sheet(spark, path)
+    assert sheet.columns == ["row_ord", "sample", "note", "overlong_record"]
+    assert sorted_rows(sheet) == [(1, "007", 'a "b", c\\', None), (2, "#short", None, None), (3, " x ", None, None)]
+
+
+def test_a_file_with_quoted_line_breaks_is_read_by_many_tasks_as_the_csv_module_reads_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "RECORDS_PER_BLOCK", 7)
+    draw = random.Random(3)
+    lookalike = '"' + 'x,""y"",z\n' * 400 + '"'
+    fields = ["plain", "", '5" tube', '""', '"\n"', '"\r\n\r\n,"', '"""\n"""', '"é,\n""a"",b\n\n"'] * 30 + [lookalike]
+    lines = (",".join(draw.choices(fields, k=3)) + draw.choice(["\n", "\r\n", "\n\n"]) for _ in range(1500))
+    text = "\n" * 9 + '"a\n\n\n\n\n\n\n\na",b,c\n' + "".join(lines) + "no,line,end"
+    (tmp_path / "sheet.csv").write_text(text, newline="")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+
+    header, *records = filter(None, csv.reader(io.StringIO(text, newline="")))
+    with watched_stages(session) as stages:
+        rows = read_csv(session, tmp_path / "sheet.csv")
+    assert max(stage.numTasks for stage in stages) > 20 and rows.columns[1:-1] == header
+    assert sorted(rows_of(rows)) == [(number, *record, None) for number, record in enumerate(records, start=1)]
+
+
+def test_any_surplus_column_is_ignored_and_an_overlong_record_is_quarantined(spark, tmp_path):
+    path, warehouse = tmp_path / "sheet.csv", Store(spark, tmp_path / "warehouse")
+    overlong = "2,x,p,a,s2,1,1,1,1,1,x,x,,surplus"
+    path.write_text(f",Sample,{HEADER},SAMPLE,row_ord,\n1,x,p,a,s1,1,1,1,1,1,x,x,\n{overlong}\n")
+    load = load_csv(path, warehouse)
+    assert rows_of(load.tables["samples"].select("sample_code")) == [("s1",)]
+    assert rows_of(load.snapshot.read("quarantine").select("overlong_record", "faults")) == [(overlong, "overlong")]
+    with pytest.raises(SheetRefusedError, match="overlong"):
+        load_csv(path, warehouse, strict=True)
+
+
+def test_a_header_that_cannot_be_used_is_a_clear_error(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(HEADER.replace("sample", "Sample").replace("nk_cell", ""))
+    with pytest.raises(MissingColumnsError, match="sample, nk_cell"):
+        load_csv(tmp_path / "a.csv", Store(spark, tmp_path / "warehouse"))
+    (tmp_path / "b.csv").write_text(HEADER)
+    with pytest.raises(SheetRefusedError, match="a.csv and b.csv have different headers"):
+        read_sheet(spark, tmp_path)
