@@ -1,27 +1,36 @@
 """The analysis jobs. Each writes its tables as CSV with a header and replaces those of its last run."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from cohortspark.functions.sql_text import literal
 from cohortspark.operators.false_discovery import DEFAULT_ALPHA
 from cohortspark.operators.joins import union_all
-from cohortspark.operators.quantiles import BoxPlot
 from cohortspark.plans.baseline import (
     DEFAULT_STRATUM,
     Stratum,
+    baseline_members,
     baseline_samples,
     breakdowns,
     count_samples,
     mean_count,
 )
 from cohortspark.plans.cohorts import DEFAULT_COHORT, Cohort
-from cohortspark.plans.comparisons import BOX_GROUPS, compare_populations, significant_only
-from cohortspark.plans.frequencies import cohort_shares, population_frequencies, wide_sheet
-from cohortspark.scratch import materialize, materialize_counted
+from cohortspark.plans.comparisons import BOX_GROUPS, compare_populations, compare_with_boxes, significant_only
+from cohortspark.plans.frequencies import (
+    cohort_shares,
+    panel_frequencies,
+    population_frequencies,
+    sample_panels,
+    wide_sheet,
+)
+from cohortspark.scratch import materialize
 from cohortspark.session import run_together
+from cohortspark.sources.export import export_csv
 from cohortspark.sources.store import Snapshot, Store
 from cohortspark.sources.tables import TrialTables
 
@@ -33,23 +42,21 @@ def _publish_csv(reports: Store, tables: Mapping[str, DataFrame]) -> None:
         change.write_all(tables, "csv")
 
 
+def _with_capital_u(comparison: DataFrame) -> DataFrame:
+    return comparison.withColumnRenamed("u", "U")
+
+
 def report_frequencies(tables: TrialTables, reports: Store) -> DataFrame:
-    """Write ``population_freq``, every population's percentage of every sample, and return its rows."""
-    frequencies = population_frequencies(tables)
-    _publish_csv(reports, {"population_freq": frequencies})
-    return frequencies
+    """Write ``population_freq``, every population's percentage of every sample, and return its rows, unsorted."""
+    panels = sample_panels(tables)
+    _publish_csv(reports, {"population_freq": panel_frequencies(panels.orderBy("sample"))})
+    return panel_frequencies(panels)
 
 
 def _responder_tables(tables: TrialTables, cohort: Cohort, alpha: float) -> dict[str, DataFrame]:
     """The comparison and its box plots. The cohort is cut out of the counts once for all of them."""
-    shown = ["population", "sort_order", "response", "sample", "percentage"]
-    frequencies = materialize_counted(cohort_shares(tables, cohort).select(*shown))
-    comparison, boxes = run_together(
-        tables.spark,
-        [lambda: compare_populations(frequencies.rows, alpha), lambda: BoxPlot(frequencies, BOX_GROUPS, "percentage")],
-    )
-    display_order = tables["cell_populations"].selectExpr("population_name AS population", "sort_order")
-    panels = boxes.summary().join(display_order, "population").orderBy("sort_order", *BOX_GROUPS)
+    comparison, boxes = compare_with_boxes(cohort_shares(tables, cohort), alpha)
+    panels = boxes.summary().coalesce(1).orderBy("sort_order", *BOX_GROUPS)
     return {
         "responder_stats": comparison,
         "significant_populations": significant_only(comparison),
@@ -67,7 +74,7 @@ def report_responders(
     """
     results = _responder_tables(tables, cohort, alpha)
     comparison = results["responder_stats"]
-    _publish_csv(reports, {**results, "responder_stats": comparison.withColumnRenamed("u", "U")})
+    _publish_csv(reports, {**results, "responder_stats": _with_capital_u(comparison)})
     found = [row.population for row in reports.snapshot().read("significant_populations").collect()]
     logger.info("Significant at a false discovery rate of %s: %s", alpha, found or "none")
     return comparison
@@ -80,7 +87,7 @@ def report_baseline(
 
     Its rows are section, label, n and avg_count, ordered by section and then by label, null first.
     """
-    baseline = materialize(baseline_samples(tables, cohort))
+    baseline = materialize(baseline_members(tables, cohort))
     counted = {"baseline_size": count_samples(baseline).selectExpr("'all'", "n_samples"), **breakdowns(baseline)}
     sections = [
         rows.toDF("label", "n").selectExpr(f"'{name}' AS section", "label", "n", "double(NULL) AS avg_count")
@@ -94,6 +101,26 @@ def report_baseline(
     return report
 
 
+def deliver_reports(
+    tables: TrialTables, folder: str, cohort: Cohort = DEFAULT_COHORT, alpha: float = DEFAULT_ALPHA
+) -> list[str]:
+    """Put the current ``population_freq.csv`` and ``responder_stats.csv`` into a folder, and return their URIs.
+
+    Their paths never change, so other tools need no manifest to find them. See :func:`export_csv`.
+    """
+    reports = {
+        "population_freq": lambda: population_frequencies(tables),
+        "responder_stats": lambda: _with_capital_u(compare_populations(cohort_shares(tables, cohort), alpha)),
+    }
+    results = zip(reports, run_together(tables.spark, reports.values()), strict=True)
+    return run_together(tables.spark, [partial(export_csv, rows, f"{folder}/{name}.csv") for name, rows in results])
+
+
+def export_query(tables: TrialTables, text: str, values: Mapping[str, Any] | Sequence[Any], path: str) -> str:
+    """Write the whole result of :meth:`TrialTables.sql` as CSV at a fixed path, and return its URI."""
+    return export_csv(tables.sql(text, values), path)
+
+
 def export_sheet(tables: TrialTables, reports: Store) -> DataFrame:
     """Write and return ``sample_sheet``: the stored tables in the wide form that the load job reads."""
     sheet = materialize(wide_sheet(tables))

@@ -11,15 +11,19 @@ from cohortspark.operators.ordered import SortedGroups
 DEFAULT_ALPHA = 0.05
 
 
-def benjamini_hochberg(tests: DataFrame, family: Sequence[str] = (), into: str = "p_adj") -> DataFrame:
+def benjamini_hochberg(
+    tests: DataFrame, family: Sequence[str] = (), into: str = "p_adj", *, small_families: bool = False
+) -> DataFrame:
     """Adjust ``p_value`` within each family of tests (Benjamini and Hochberg, 1995).
 
-    A test without a p-value stays null and does not count as a test. A family may be of any size.
+    A test without a p-value stays null and does not count as a test. A family may be of any size. Say that
+    they are ``small_families`` if something bounds them, such as the panel; the tests are then not written first.
     """
+    sort = SortedGroups.of_small if small_families else SortedGroups.of
     largest_first = tests.selectExpr("*", "coalesce(-p_value, 1D) AS _descending")
     rank = "_tests_overall - _tests_so_far + _tests_tied"
     stepped = (
-        SortedGroups.of(largest_first, family, ["_descending"])
+        sort(largest_first, family, ["_descending"])
         .running("sum", _tests="int(p_value IS NOT NULL)")
         .running("min", _scaled=f"p_value * try_divide(_tests_overall, {rank})")
         .frame()
@@ -28,7 +32,9 @@ def benjamini_hochberg(tests: DataFrame, family: Sequence[str] = (), into: str =
     return stepped.select(*tests.columns, *columns(**{into: adjusted}))
 
 
-def flag_discoveries(tests: DataFrame, family: Sequence[str] = (), alpha: float = DEFAULT_ALPHA) -> DataFrame:
+def flag_discoveries(
+    tests: DataFrame, family: Sequence[str] = (), alpha: float = DEFAULT_ALPHA, *, small_families: bool = False
+) -> DataFrame:
     """Add ``p_adj``, and ``significant`` where it lies strictly below ``alpha``."""
     significant = F.coalesce(F.col("p_adj") < alpha, F.lit(False))
-    return benjamini_hochberg(tests, family).withColumn("significant", significant)
+    return benjamini_hochberg(tests, family, small_families=small_families).withColumn("significant", significant)

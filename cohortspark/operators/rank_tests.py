@@ -4,7 +4,8 @@ Each test sorts its values once and reads everything it needs off running counts
 ever formed. Null and NaN values are ignored, and equal values take their mean rank.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from types import MappingProxyType
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,9 +16,10 @@ from cohortspark.functions.sql_text import columns, identifier
 from cohortspark.operators.joins import join_null_safe
 from cohortspark.operators.ordered import SortedGroups
 from cohortspark.operators.quantiles import exact_quantiles, is_number, quantile_of
-from cohortspark.scratch import materialize
+from cohortspark.scratch import Written, materialize
 
 LARGEST_EXACT_ARM = 8
+MEDIAN = MappingProxyType({"median": 0.5})
 
 
 class Arms(NamedTuple):
@@ -28,14 +30,19 @@ class Arms(NamedTuple):
     no: Any = "no"
 
 
-def arm_values(rows: DataFrame, keep: Sequence[str], arms: Arms, value: str) -> DataFrame:
-    """The usable rows of both arms, as the columns ``keep``, ``is_yes`` and ``value``."""
+def arm_values[Rows: (DataFrame, Written)](rows: Rows, keep: Sequence[str], arms: Arms, value: str) -> Rows:
+    """The usable rows of both arms, as the columns ``keep``, ``is_yes`` and ``value``.
+
+    ``Written`` rows stay so, with their number as an upper bound, and need not be written again to be sorted.
+    """
+    if isinstance(rows, Written):
+        return rows._replace(rows=arm_values(rows.rows, keep, arms, value))
     arm = F.col(arms.column)
     usable = rows.where(arm.isin(arms.yes, arms.no)).where(is_number(value))
     return usable.select(*keep, (arm == arms.yes).alias("is_yes"), *columns(value=identifier(value)))
 
 
-def count_arms(values: DataFrame, groups: Sequence[str], prefix: str = "") -> DataFrame:
+def count_arms(values: DataFrame | Written, groups: Sequence[str], prefix: str = "") -> DataFrame:
     """Add the running counts ``yes`` and ``no`` (see :meth:`SortedGroups.running`) to :func:`arm_values`."""
     counters = {f"{prefix}yes": "int(is_yes)", f"{prefix}no": "int(NOT is_yes)"}
     return SortedGroups.of(values, groups, ["value"]).running("sum", **counters).frame()
@@ -49,15 +56,21 @@ def _rank_spread(n: str, tied: str) -> str:
     return f"sum(double(({n}) - ({tied})) * (({n}) + ({tied})))"
 
 
-def u_statistics(rows: DataFrame, groups: Sequence[str], arms: Arms, value: str) -> DataFrame:
-    """Per group: arm sizes and medians, U of the yes arm, and what its null distribution depends on."""
+def u_statistics(
+    rows: DataFrame | Written, groups: Sequence[str], arms: Arms, value: str, quantiles: Mapping[str, float] = MEDIAN
+) -> DataFrame:
+    """Per group: arm sizes and quantiles, U of the yes arm, and what its null distribution depends on."""
     counted = count_arms(arm_values(rows, groups, arms, value), groups)
+    per_arm = {
+        f"{name}_{arm}": quantile_of("value", arm, fraction)
+        for name, fraction in quantiles.items()
+        for arm in ("yes", "no")
+    }
     return counted.groupBy(*groups).agg(
         *columns(
             n_yes="count_if(is_yes)",
             n_no="count_if(NOT is_yes)",
-            median_yes=quantile_of("value", "yes", 0.5),
-            median_no=quantile_of("value", "no", 0.5),
+            **per_arm,
             u="sum(IF(is_yes AND no_overall > 0, no_so_far - no_tied / 2, NULL))",
             has_ties="max(yes_tied + no_tied) > 1",
             rank_spread=_rank_spread("yes_overall + no_overall", "yes_tied + no_tied"),
@@ -85,15 +98,17 @@ def _with_u_p_value(statistics: DataFrame) -> DataFrame:
     return prepared.withColumn("p_value", F.coalesce(exact, normal)).drop("_z", "has_ties", "rank_spread")
 
 
-def mann_whitney(rows: DataFrame, groups: Sequence[str], arms: Arms, value: str) -> DataFrame:
+def mann_whitney(
+    rows: DataFrame | Written, groups: Sequence[str], arms: Arms, value: str, quantiles: Mapping[str, float] = MEDIAN
+) -> DataFrame:
     """The two-sided Mann-Whitney test in each group.
 
     Returns n_yes, n_no, median_yes, median_no, u, is_exact and p_value. ``u`` counts the pairs whose yes
     value is the larger, ties half. The p-value is exact if an arm has at most eight values and nothing ties;
     otherwise it is the normal approximation with tie and continuity corrections. A group with an empty arm
-    has null for the last three.
+    has null for the last three. The same sort gives any other named ``quantiles`` of each arm.
     """
-    return _with_u_p_value(u_statistics(rows, groups, arms, value))
+    return _with_u_p_value(u_statistics(rows, groups, arms, value, quantiles))
 
 
 def mann_whitney_without_each(

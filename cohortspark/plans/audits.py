@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.functions.sql_text import columns
+from cohortspark.functions.sql_text import array, columns, literal, stack
 from cohortspark.operators.joins import union_all
 from cohortspark.schema import FOREIGN_KEYS, LOOKUPS, VALID_AGE, VALID_SEX
+from cohortspark.session import small_frame
 from cohortspark.sources.tables import TrialTables
 
 UNIQUE_KEYS = {
@@ -23,30 +24,56 @@ VALUE_RULES = {
     "cell_counts": {"count_range": "count >= 0"},
 }
 
+_BROKEN = [f"broken_{place}" for place in range(1 + max(map(len, VALUE_RULES.values())))]
+
 
 def constraint_violations(tables: TrialTables) -> DataFrame:
-    """The ``n_violations`` of every null, key, uniqueness and range ``rule`` of every table, zeros too."""
-    return union_all(
-        findings.selectExpr(f"'{table}' AS table_name", "rule", "n_violations")
+    """The ``n_violations`` of every null, key, uniqueness and range ``rule`` of every table, zeros too.
+
+    Each table is scanned once: the tallies of its row rules travel with its primary key. The counts are grouped on
+    their own, because their shuffle is by far the largest and needs no room for a name.
+    """
+    entities = union_all(_keyed(tables, table) for table in UNIQUE_KEYS if table != "cell_counts")
+    counts = _keyed(tables, "cell_counts").drop("name")
+    rules = [
+        (table, key, place, rule)
         for table, keys in UNIQUE_KEYS.items()
-        for findings in (
-            _broken_row_rules(table, tables[table]),
-            *(_repeated_keys(tables[table], rule, key) for rule, key in keys.items()),
-        )
+        for key in keys
+        for place, rule in enumerate([key, *_row_rules(table, key)])
+    ]
+    listed = small_frame(tables.spark, rules, "table_name string, key string, place int, rule string")
+    tallies = _tallies(entities).unionByName(_tallies(counts))
+    return listed.join(tallies, ["table_name", "key"], "left").selectExpr(
+        "table_name", "rule", "coalesce(tallies[place], 0) AS n_violations"
     )
 
 
-def _broken_row_rules(table: str, rows: DataFrame) -> DataFrame:
-    mandatory = [name for key in UNIQUE_KEYS[table].values() for name in key]
+def _row_rules(table: str, key: str) -> dict[str, str]:
+    """The conditions on single rows that are tallied along with a key."""
+    mandatory = [name for names in UNIQUE_KEYS[table].values() for name in names]
     mandatory += MANDATORY_BESIDES_KEYS.get(table, [])
     rules = {"not_null": " AND ".join(f"{name} IS NOT NULL" for name in mandatory), **VALUE_RULES.get(table, {})}
-    tallies = ", ".join(f"'{rule}', count_if(NOT ({holds}))" for rule, holds in rules.items())
-    return rows.selectExpr(f"map({tallies}) AS tallies").selectExpr("explode(tallies) AS (rule, n_violations)")
+    return rules if key == "primary_key" else {}
 
 
-def _repeated_keys(rows: DataFrame, rule: str, key: list[str]) -> DataFrame:
-    copies = rows.dropna(subset=key).groupBy(*key).agg(*columns(n_extra="count(*) - 1"))
-    return copies.selectExpr(f"'{rule}' AS rule", "coalesce(sum(n_extra), 0) AS n_violations")
+def _keyed(tables: TrialTables, table: str) -> DataFrame:
+    """A row for each unique key of each row: the key's values, whether it ``is_complete``, and the broken rules."""
+    rows = []
+    for key, names in UNIQUE_KEYS[table].items():
+        values = [*[*names, "0L"][:2], "''"] if key == "primary_key" else ["0L", "0L", *names]
+        broken = [f"NOT ({holds})" for holds in _row_rules(table, key).values()] + ["false"] * len(_BROKEN)
+        is_complete = " AND ".join(f"{name} IS NOT NULL" for name in names)
+        rows.append([literal(table), literal(key), *values, is_complete, *broken[: len(_BROKEN)]])
+    return tables[table].selectExpr(stack(rows, "table_name", "key", "id", "other_id", "name", "is_complete", *_BROKEN))
+
+
+def _tallies(keyed: DataFrame) -> DataFrame:
+    """Per table and key, the ``tallies`` of its surplus rows and then of each of its row rules."""
+    per_value = {name: f"count_if({name})" for name in _BROKEN}
+    copies = keyed.groupBy(*keyed.drop("is_complete", *_BROKEN).columns).agg(
+        *columns(n_extra="greatest(count_if(is_complete) - 1, 0)", **per_value)
+    )
+    return copies.groupBy("table_name", "key").agg(*columns(tallies=array(f"sum({n})" for n in ("n_extra", *_BROKEN))))
 
 
 def orphans(tables: TrialTables) -> DataFrame:

@@ -41,9 +41,13 @@ DEFAULT_STRATUM = Stratum()
 
 def baseline_samples(tables: TrialTables, cohort: Cohort = DEFAULT_COHORT) -> DataFrame:
     """A cohort's samples at its baseline time, with any response, by project and subject."""
+    return baseline_members(tables, cohort).orderBy("project", "subject", "sample")
+
+
+def baseline_members(tables: TrialTables, cohort: Cohort = DEFAULT_COHORT) -> DataFrame:
+    """The :func:`baseline_samples` in no order, which is all that counting them needs."""
     samples = cohort_samples(tables, cohort).where(F.col(TIME) == cohort.baseline)
-    listed = tables.with_names(samples, "project").select("sample", "subject", "project", "response", "sex")
-    return listed.orderBy("project", "subject", "sample")
+    return tables.with_names(samples, "project").select("sample", "subject", "project", "response", "sex")
 
 
 def count_samples(baseline: DataFrame, *by: str) -> DataFrame:

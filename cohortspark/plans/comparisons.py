@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.arithmetic import rounded_to_even
+from cohortspark.functions.sql_text import literal, stack
 from cohortspark.operators.false_discovery import DEFAULT_ALPHA, benjamini_hochberg, flag_discoveries
-from cohortspark.operators.quantiles import BoxPlot
+from cohortspark.operators.quantiles import QUARTILES, BoxPlot
 from cohortspark.operators.rank_tests import Arms, kruskal_wallis, mann_whitney
 from cohortspark.plans.cohorts import (
     COHORT_IDS,
@@ -24,6 +25,7 @@ from cohortspark.plans.cohorts import (
 )
 from cohortspark.plans.frequencies import cohort_shares, counts_of, population_pairs, shares, with_pair_names
 from cohortspark.schema import HAS_OUTCOME, TIME
+from cohortspark.scratch import Written, materialize, materialize_counted
 from cohortspark.sources.tables import TrialTables
 
 RESPONSE = Arms("response", yes="yes", no="no")
@@ -32,7 +34,7 @@ TEST_COLUMNS = ("n_resp", "n_nonresp", "u", "p_value")
 BOX_GROUPS = ("population", "response")
 
 
-def compare_arms(rows: DataFrame, groups: Sequence[str], value: str = "percentage") -> DataFrame:
+def compare_arms(rows: DataFrame | Written, groups: Sequence[str], value: str = "percentage") -> DataFrame:
     """Test responders against non-responders in each group that has values of both."""
     return mann_whitney(rows, groups, RESPONSE, value).withColumnsRenamed(ARM_LABELS).where("u IS NOT NULL")
 
@@ -44,7 +46,22 @@ def compare_populations(frequencies: DataFrame, alpha: float = DEFAULT_ALPHA) ->
     ties. A population with an empty arm keeps its row, without a test.
     """
     groups = [name for name in ("sort_order", "population") if name in frequencies.columns]
-    tests = mann_whitney(frequencies, groups, RESPONSE, "percentage").selectExpr(
+    return _comparison(materialize(mann_whitney(frequencies, groups, RESPONSE, "percentage")), groups, alpha)
+
+
+def compare_with_boxes(shares_of_cohort: DataFrame, alpha: float = DEFAULT_ALPHA) -> tuple[DataFrame, BoxPlot]:
+    """:func:`compare_populations` and :func:`response_boxes` of a cohort, whose shares are written and sorted once."""
+    groups = ["sort_order", "population"]
+    written = materialize_counted(shares_of_cohort.select(*groups, "response", "sample", "percentage"))
+    tests = materialize(mann_whitney(written, groups, RESPONSE, "percentage", QUARTILES))
+    arms = [(literal(arm), *(f"{name}_{arm}" for name in ("n", *QUARTILES))) for arm in ("yes", "no")]
+    boxes = tests.selectExpr(*groups, stack(arms, "response", "n", *QUARTILES))
+    return _comparison(tests, groups, alpha), BoxPlot(written, [*groups, "response"], "percentage", boxes)
+
+
+def _comparison(tests: DataFrame, groups: Sequence[str], alpha: float) -> DataFrame:
+    """There is one test for each population of the panel, so they are corrected and ordered without a shuffle."""
+    tests = tests.coalesce(1).selectExpr(
         *groups,
         "n_yes AS n_resp",
         "n_no AS n_nonresp",
@@ -54,7 +71,8 @@ def compare_populations(frequencies: DataFrame, alpha: float = DEFAULT_ALPHA) ->
         "u",
         "p_value",
     )
-    return flag_discoveries(tests, alpha=alpha).orderBy(F.asc_nulls_last("p_adj"), *groups).drop("sort_order")
+    flagged = flag_discoveries(tests, alpha=alpha, small_families=True)
+    return flagged.orderBy(F.asc_nulls_last("p_adj"), *groups).drop("sort_order")
 
 
 def significant_only(comparison: DataFrame) -> DataFrame:
@@ -78,7 +96,8 @@ def compare_all_cohorts(tables: TrialTables, alpha: float = DEFAULT_ALPHA) -> Da
     tests = mann_whitney(shares_of_all_cohorts(tables), [*COHORT_IDS, "population_id"], RESPONSE, "percentage")
     named = tables.with_names(tests.withColumnsRenamed(ARM_LABELS), *COHORT_NAMES, "population")
     shown = [*COHORT_NAMES, "population", *ARM_LABELS.values(), "u", "p_value"]
-    adjusted = flag_discoveries(benjamini_hochberg(named.select(*shown), into="p_adj_all"), COHORT_NAMES, alpha)
+    over_all = benjamini_hochberg(named.select(*shown), into="p_adj_all")
+    adjusted = flag_discoveries(over_all, COHORT_NAMES, alpha, small_families=True)
     return adjusted.select(*shown, "p_adj", "p_adj_all", "significant")
 
 
@@ -90,7 +109,7 @@ def compare_within_projects(
     named = tables.with_names(tests, "project").select(
         "project", "population", "n_resp", "n_nonresp", "u", "is_exact", "p_value"
     )
-    return flag_discoveries(named, ["project"], alpha)
+    return flag_discoveries(named, ["project"], alpha, small_families=True)
 
 
 def compare_at_each_time(
@@ -98,7 +117,7 @@ def compare_at_each_time(
 ) -> DataFrame:
     """The comparison at each time, corrected per time. A difference at baseline is no effect of treatment."""
     tests = compare_arms(cohort_shares(tables, cohort).where(f"{TIME} IS NOT NULL"), [TIME, "population"])
-    return flag_discoveries(tests.select(TIME, "population", *TEST_COLUMNS), [TIME], alpha)
+    return flag_discoveries(tests.select(TIME, "population", *TEST_COLUMNS), [TIME], alpha, small_families=True)
 
 
 def compare_ratios(tables: TrialTables, cohort: Cohort = DEFAULT_COHORT, alpha: float = DEFAULT_ALPHA) -> DataFrame:

@@ -66,22 +66,31 @@ def cohort_shares(tables: TrialTables, cohort: Cohort = DEFAULT_COHORT) -> DataF
 
 def population_frequencies(tables: TrialTables) -> DataFrame:
     """Each population's percentage of every sample, to two decimals, by sample code and display order."""
+    return panel_frequencies(sample_panels(tables).orderBy("sample"))
+
+
+def sample_panels(tables: TrialTables) -> DataFrame:
+    """One written row per ``sample`` with its ``total_count`` and its ``panel`` of counts, in display order."""
+    populations = tables["cell_populations"].selectExpr("population_id", "population_name AS population", "sort_order")
+    counts = tables["cell_counts"].repartition("sample_id").join(populations, "population_id", "left")
+    panel = "sort_array(collect_list(IF(population IS NULL, NULL, struct(sort_order, population, count))))"
+    panels = counts.groupBy("sample_id").agg(*columns(total_count="sum(count)", panel=panel))
+    return materialize(panels.join(samples_of(tables), "sample_id").select("sample", "total_count", "panel"))
+
+
+def panel_frequencies(panels: DataFrame) -> DataFrame:
+    """One row per count of the :func:`sample_panels`, in their order, with its rounded ``percentage``."""
     shown = ["sample", "total_count", "population", "count"]
     percentage = rounded_quotient("count", "total_count", times=100)
-    rows = counts_with_totals(tables, samples_of(tables)).select(*shown, "sort_order")
-    return _sorted(rows, "sample", "sort_order", "population").selectExpr(*shown, f"{percentage} AS percentage")
+    return panels.selectExpr("*", "inline(panel)").selectExpr(*shown, f"{percentage} AS percentage")
 
 
 def frequencies_by_response(tables: TrialTables, cohort: Cohort = DEFAULT_COHORT) -> DataFrame:
     """The unrounded percentages of a cohort's yes and no samples, by display order, response and sample."""
     shown = ["sample", "response", "population", "count", "total_count", "percentage"]
     rows = counts_with_totals(tables, outcome_samples(tables, cohort), selective=True).select(*shown, "sort_order")
-    return _sorted(rows, "sort_order", "response", "sample", "population").select(*shown)
-
-
-def _sorted(rows: DataFrame, *order: str) -> DataFrame:
-    """A global sort reads its input twice, first to sample it, so the joins behind ``rows`` are run before."""
-    return materialize(rows).orderBy(*order)
+    # A global sort reads its input twice, first to sample it, so the joins are run before.
+    return materialize(rows).orderBy("sort_order", "response", "sample", "population").select(*shown)
 
 
 def wide_counts(tables: TrialTables, panel: Panel = CORE_PANEL) -> DataFrame:

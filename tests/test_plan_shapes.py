@@ -2,16 +2,21 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
 from cohortspark.jobs.load import load_sheet
 from cohortspark.jobs.maintenance import withdraw_samples
+from cohortspark.jobs.reports import report_responders
+from cohortspark.plans.audits import constraint_violations
 from cohortspark.plans.baseline import baseline_samples
 from cohortspark.plans.cohorts import samples_of
 from cohortspark.plans.frequencies import cohort_shares, shares
+from cohortspark.plans.normalise import NormalisedSheet
 from cohortspark.plans.readings import resolve_readings
-from cohortspark.plans.sheet import find_faults
+from cohortspark.plans.sheet import ScreenedSheet, find_faults
+from cohortspark.schema import STORED_TABLES
 from cohortspark.scratch import materialize
 from cohortspark.sources.store import Store
 from cohortspark.sources.tables import TrialTables, read_table
@@ -65,6 +70,24 @@ def test_cleaning_needs_no_shuffle_and_no_python_and_stays_compilable(spark, sma
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", explain(checked, "codegen")))) < 8000
 
 
+def test_the_audit_scans_each_table_once(crowded, small_trial, explain):
+    plan = explain(constraint_violations(TrialTables.open(crowded, small_trial)))
+    assert plan.count("FileScan") == len(STORED_TABLES)
+
+
+def test_ids_are_numbered_once_and_the_counts_need_no_further_shuffle(spark, hand_sheet, explain):
+    tables = NormalisedSheet(ScreenedSheet(hand_sheet).accepted).tables()
+    assert not any(re.search("Window|Sort|Exchange (hash|range)", explain(rows)) for rows in tables.values())
+
+
+def test_the_responder_report_writes_the_cohort_once(spark, hand_load, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path / "shared"))
+    report_responders(TrialTables.open(session, hand_load.snapshot.root), Store(session, tmp_path / "reports"))
+    assert sorted(len(pq.read_table(path)) for path in tmp_path.glob("shared/*/table-*")) == [5, 20]
+
+
 def test_a_bucketed_warehouse_gives_shares_without_a_shuffle(spark, crowded, hand_sheet, hand_load, tmp_path, explain):
     def all_shares(tables: TrialTables) -> DataFrame:
         return shares(tables, samples_of(tables))
