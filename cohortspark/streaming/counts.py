@@ -1,8 +1,11 @@
 """Streams of readings that change or are judged against the stored counts."""
 
+import math
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortspark.functions.arithmetic import share
 from cohortspark.functions.sql_text import columns
@@ -12,12 +15,12 @@ from cohortspark.operators.joins import join_many_to_one
 from cohortspark.operators.quantiles import exact_quantiles, side_of_fences
 from cohortspark.plans.cohorts import DEFAULT_COHORT, Cohort, outcome_samples
 from cohortspark.plans.comparisons import TEST_COLUMNS, compare_arms
-from cohortspark.plans.frequencies import shares
+from cohortspark.plans.frequencies import counts_of, shares
 from cohortspark.plans.normalise import COUNT_KEY, upsert_counts
-from cohortspark.plans.readings import latest_readings, resolve_readings
-from cohortspark.scratch import materialize
-from cohortspark.session import run_together
-from cohortspark.sources.store import Change, Snapshot, Store
+from cohortspark.plans.readings import latest_readings, newer_readings, resolve_readings
+from cohortspark.scratch import Written, materialize, materialize_counted
+from cohortspark.session import run_together, task_rows
+from cohortspark.sources.store import Buckets, Change, Snapshot, Store
 from cohortspark.sources.tables import TrialTables
 from cohortspark.streaming.sink import GrowingTable, StreamJob
 
@@ -26,17 +29,19 @@ SET_ASIDE = GrowingTable("set_aside", lambda rows: rows.distinct())
 ALERTS = GrowingTable("alerts")
 
 _STARTING_COUNTS = "starting_counts"
+_PANEL_PARTS_PER_TASK = 16
+_MOST_PANEL_PARTS = 2**16
 
 
-def _start_with(store: Store, name: str, rows: DataFrame) -> None:
+def _start_with(store: Store, name: str, rows: Callable[[], DataFrame]) -> None:
     """Write a table that a job starts from, unless an earlier run of the job has done so."""
     if name not in store.snapshot().tables:
         with store.change() as change:
-            change.write(name, rows)
+            change.write(name, rows())
 
 
 def current_counts(snapshot: Snapshot) -> DataFrame:
-    """The counts that a job of this module started with, and its readings so far in their place."""
+    """The counts that :func:`apply_readings` started with, and its readings so far in their place."""
     counts = snapshot.read(_STARTING_COUNTS)
     return upsert_counts(counts, CORRECTIONS.read(snapshot)) if CORRECTIONS.name in snapshot.tables else counts
 
@@ -46,7 +51,7 @@ def apply_readings(readings: DataFrame, tables: TrialTables, store: Store) -> St
 
     Read the outcome with :func:`current_counts`. Unusable readings go to ``SET_ASIDE`` with their reason.
     """
-    _start_with(store, _STARTING_COUNTS, tables["cell_counts"])
+    _start_with(store, _STARTING_COUNTS, lambda: tables["cell_counts"])
 
     def apply_batch(batch: DataFrame, change: Change) -> None:
         resolved = resolve_readings(batch, tables)
@@ -62,20 +67,34 @@ def monitor_responders(
 ) -> StreamJob:
     """Keep ``responder_stats`` current while readings arrive.
 
-    One corrected count moves all shares of its sample and so the ranks of others, so the test is run anew for
-    each batch. It runs on the job's own copy of the cohort's counts, not on the whole trial.
+    The job stores the cohort's shares, and computes anew only those of the samples that a batch corrects. Such a
+    correction moves the ranks of other samples, so the test is then run again. Any other batch costs no test.
     """
     members = outcome_samples(tables, cohort).withColumnRenamed("sample", "sample_code")
-    _start_with(store, "cohort", members.select("sample_id", "sample_code", "sample_type_id", "response"))
-    samples = store.snapshot().read("cohort")
-    _start_with(store, _STARTING_COUNTS, tables["cell_counts"].join(samples, "sample_id", "left_semi"))
-    tables = tables.replacing(samples=samples)
+    _start_with(store, "cohort", lambda: members.select("sample_id", "sample_code", "sample_type_id", "response"))
+    tables = tables.replacing(samples=store.snapshot().read("cohort"))
+
+    def with_shares(counts: DataFrame) -> DataFrame:
+        labelled = counts_of(tables.replacing(cell_counts=counts), tables["samples"].select("sample_id", "response"))
+        return labelled.select("*", *columns(percentage=share("count", "sum(count) OVER (PARTITION BY sample_id)")))
+
+    counts = tables["cell_counts"].selectExpr("*", "bigint(NULL) AS feed_id")
+    _start_with(store, "shares", lambda: with_shares(counts))
 
     def apply_batch(batch: DataFrame, change: Change) -> None:
-        CORRECTIONS.add(change, latest_readings(resolve_readings(batch, tables)))
-        current = shares(tables.replacing(cell_counts=current_counts(change.preview())), samples)
-        tests = compare_arms(current, ["population"]).select("population", *TEST_COLUMNS)
-        change.write("responder_stats", benjamini_hochberg(tests))
+        stored = change.before.read("shares")
+        news, n_news = materialize_counted(latest_readings(resolve_readings(batch, tables)))
+        if n_news:
+            news, n_news = materialize_counted(newer_readings(news, stored.where("feed_id IS NOT NULL")))
+        if n_news:
+            touched, untouched = (stored.join(news, "sample_id", how) for how in ("left_semi", "left_anti"))
+            corrected = with_shares(upsert_counts(touched.select(counts.columns), news))
+            change.write("shares", untouched.unionByName(corrected))
+        if n_news or "responder_stats" not in change.tables:
+            current = change.preview().read("shares")
+            tests = tables.with_names(compare_arms(Written(current, current.count()), ["population_id"]), "population")
+            adjusted = benjamini_hochberg(tests.select("population", *TEST_COLUMNS), small_families=True)
+            change.write("responder_stats", adjusted)
 
     return StreamJob(readings, store, apply_batch)
 
@@ -84,25 +103,22 @@ def alert_on_outliers(readings: DataFrame, tables: TrialTables, store: Store) ->
     """Append to ``alerts`` each reading that would give its sample a share beyond the box-plot fences.
 
     The fences come from the stored shares of the same sample type and population. Every reading is judged
-    alone against the stored tables, and alerts once however often it is delivered.
+    alone against the stored tables, and alerts once however often it is delivered. The samples' panels are written
+    once, in parts by a hash of the code, and a batch reads only the parts that it touches.
     """
     fence_key = ["sample_type_id", "population_id"]
-    if "fences" not in store.snapshot().tables:
-        typed = shares(tables, tables.with_names(tables["samples"], "sample_type"))
-        _start_with(store, "fences", exact_quantiles(typed, fence_key, "percentage", {"q1": 0.25, "q3": 0.75}))
+    typed = shares(tables, tables.with_names(tables["samples"], "sample_type"))
+    _start_with(store, "fences", lambda: exact_quantiles(typed, fence_key, "percentage", {"q1": 0.25, "q3": 0.75}))
+    part, panels = _panels_in_parts(tables, store)
 
     def apply_batch(batch: DataFrame, change: Change) -> None:
-        usable = materialize(resolve_readings(batch, tables).where("reason IS NULL"))
-        panels = (
-            tables["cell_counts"]
-            .join(usable.select("sample_id").distinct(), "sample_id")
-            .groupBy("sample_id")
-            .agg(*columns(total="sum(count)", stored="map_from_entries(collect_list(struct(population_id, count)))"))
-        )
-        fenced = join_many_to_one(usable, change.before.read("fences"), fence_key, spread_by="feed_id")
+        parts, first, last = batch.selectExpr(f"collect_set({part})", "min(feed_id)", "max(feed_id)").first()
+        usable = batch.where("count >= 0").join(tables["cell_populations"], "population_name")
+        touched = panels.where(f"part IN ({', '.join(map(str, parts or [-1]))})")
+        judged = join_many_to_one(usable, touched, ["sample_code"], spread_by="feed_id")
         new_total = "coalesce(total, 0) - coalesce(try_element_at(stored, population_id), 0) + count"
         alerts = (
-            join_many_to_one(fenced, panels, ["sample_id"], "left", spread_by="feed_id")
+            join_many_to_one(judged, change.before.read("fences"), fence_key, spread_by="feed_id")
             .selectExpr("*", f"{share('count', new_total)} AS percentage")
             .selectExpr(
                 "feed_id",
@@ -115,7 +131,27 @@ def alert_on_outliers(readings: DataFrame, tables: TrialTables, store: Store) ->
             .distinct()
         )
         if ALERTS.name in change.tables:
-            alerts = alerts.join(ALERTS.read(change.before), "feed_id", "left_anti")
+            earlier = ALERTS.read(change.before).where(F.col("feed_id").between(first, last))
+            alerts = alerts.join(earlier, "feed_id", "left_anti")
         ALERTS.add(change, alerts)
 
     return StreamJob(readings, store, apply_batch)
+
+
+def _panels_in_parts(tables: TrialTables, store: Store) -> tuple[str, DataFrame]:
+    """SQL for a code's ``part``, and each sample's part, code, type, ``total`` and map of ``stored`` counts."""
+
+    def part(n_parts: int) -> str:
+        return f"int(pmod(xxhash64(sample_code), {n_parts}))"
+
+    if "panels" not in store.snapshot().tables:
+        n_tasks = max(tables["samples"].count(), 1) / task_rows(store.spark)
+        n_parts = min(math.ceil(_PANEL_PARTS_PER_TASK * n_tasks), _MOST_PANEL_PARTS)
+        stored = "map_from_entries(collect_list(struct(population_id, count)))"
+        counts = tables["cell_counts"].groupBy("sample_id").agg(*columns(total="sum(count)", stored=stored))
+        samples = tables["samples"].select("sample_id", "sample_code", "sample_type_id", *columns(part=part(n_parts)))
+        with store.change() as change:
+            change.buckets["panels"], change.marks["panel_parts"] = Buckets("part", n_parts), n_parts
+            change.write("panels", samples.join(counts, "sample_id", "left"))
+    snapshot = store.snapshot()
+    return part(snapshot.marks["panel_parts"]), snapshot.read("panels")

@@ -1,12 +1,14 @@
 """Streams that watch the readings themselves. They need no stored table; Spark's state is their memory."""
 
+import math
+
 from pyspark.sql import DataFrame
 
 from cohortspark.functions.arithmetic import MICROSECONDS_PER_DAY, utc_day
 from cohortspark.functions.sql_text import array, columns, literals
 from cohortspark.schema import CORE_POPULATIONS
 from cohortspark.sources.store import Store
-from cohortspark.streaming.sink import GrowingTable, LatestRows, StreamJob
+from cohortspark.streaming.sink import GrowingTable, LatestRows, StreamJob, state_partitions
 
 DAILY_VOLUME = LatestRows("daily_volume", ["measured_day", "population_name"])
 PANEL_STATUS = LatestRows("panel_status", ["sample_code"])
@@ -60,12 +62,14 @@ def track_panels(readings: DataFrame, store: Store) -> StreamJob:
     return StreamJob(panels, store, PANEL_STATUS.apply, "update")
 
 
-def catch_withdrawn_readings(readings: DataFrame, requests: DataFrame, store: Store, n_salts: int = 16) -> StreamJob:
+def catch_withdrawn_readings(readings: DataFrame, requests: DataFrame, store: Store) -> StreamJob:
     """Append to ``withdrawn_readings`` each reading received at or after a request to withdraw its sample.
 
     Either may arrive first. A streaming join cannot be rebalanced while it runs, so each sample's readings are
-    spread over ``n_salts`` partitions and the few requests copied to all. Keep that number across restarts.
+    salted and its few requests copied to every salt. More salts spread a frequent sample further but copy more
+    requests; the load of a partition is least when their number follows the root of the number of partitions.
     """
+    n_salts = math.ceil(4 * math.sqrt(state_partitions(store)))
     salted = readings.selectExpr(
         "feed_id", "sample_code", "received_at", f"pmod(xxhash64(feed_id), {n_salts:d}) AS salt"
     )

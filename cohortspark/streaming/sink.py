@@ -16,6 +16,7 @@ from cohortspark.sources.store import Change, Snapshot, Store
 FOLDERS_PER_MERGE = 16
 
 _LAST_BATCH = "last_batch"
+_PARTITIONS = "state_partitions"
 # No stream forgets a key, so its state belongs on disk rather than on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -34,6 +35,18 @@ def arriving(spark: SparkSession, folder: str, delivery: str, max_bytes_per_batc
     return reader.parquet(folder)
 
 
+def state_partitions(store: Store, wanted: int | None = None) -> int:
+    """The number of partitions of the job that a store serves. The first call decides for good.
+
+    Every partition of the state costs files in every batch, so by default there is one per core. Call this with a
+    higher number before the job is first made if the cluster is yet to grow.
+    """
+    if _PARTITIONS not in store.snapshot().marks:
+        with store.change() as change:
+            change.marks[_PARTITIONS] = wanted or store.spark.sparkContext.defaultParallelism
+    return store.snapshot().marks[_PARTITIONS]
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream and what each of its batches does to a store. A store serves one such job."""
@@ -43,15 +56,11 @@ class StreamJob:
     apply_batch: Callable[[DataFrame, Change], None]
     output_mode: str = "append"
 
-    def start(self, interval: str | None = None, n_partitions: int | None = None) -> StreamingQuery:
-        """Start, or resume after a stop. Without an ``interval`` it ends once all that has arrived is applied.
-
-        Every partition of the state costs files in every batch, so there is one per core unless ``n_partitions``
-        says otherwise. The number of the first start holds for good; give it if the cluster is yet to grow.
-        """
+    def start(self, interval: str | None = None) -> StreamingQuery:
+        """Start, or resume after a stop. Without an ``interval`` it ends once all that has arrived is applied."""
         spark = self.rows.sparkSession
         settings = {name: spark.conf.get(name, None) or value for name, value in _STATE_DEFAULTS.items()}
-        settings["spark.sql.shuffle.partitions"] = str(n_partitions or spark.sparkContext.defaultParallelism)
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions(self.store))
         writer = (
             self.rows.writeStream.outputMode(self.output_mode)
             .foreachBatch(self.apply_once)

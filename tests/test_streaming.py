@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 import time
 from dataclasses import dataclass, replace
 from datetime import timedelta
@@ -17,6 +18,7 @@ from cohortspark.sources.tables import TrialTables, read_table
 from cohortspark.streaming import counts, monitors, sheets, sink
 from cohortspark.streaming.sink import LatestRows, StreamJob, arriving
 from tests.compare import assert_same_rows, open_duckdb, sorted_rows
+from tests.trials import crowded_session
 
 JOBS = {
     "sheet_ingest": (["sample_sheet"], sheets.ingest_sheets, sheets.ingested_sheet),
@@ -97,6 +99,40 @@ def test_unusable_readings_are_set_aside_once_with_their_reason(spark, awkward_t
     assert_same_rows(counts.SET_ASIDE.read(store.snapshot()), expected.to_arrow_table())
 
 
+def test_a_batch_that_changes_no_count_of_the_cohort_runs_no_test(spark, awkward_trial, tmp_path):
+    readings, store = read_table(spark, awkward_trial, "count_feed"), Store(spark, tmp_path)
+    job = counts.monitor_responders(readings, TrialTables.open(spark, awkward_trial), store)
+    job.apply_once(readings, 0)
+    published = store.snapshot().tables
+    for batch_id, batch in enumerate([readings.where("sample_code = 'nobody'"), readings], start=1):
+        job.apply_once(batch, batch_id)
+    assert store.snapshot().tables == published
+
+
+def test_a_small_batch_is_judged_from_the_one_part_of_the_panels_that_it_touches(spark, awkward_trial, tmp_path):
+    session, folder = crowded_session(spark, task_rows=1000), shutil.copytree(awkward_trial, tmp_path / "trial")
+    batch, store = read_table(session, folder, "count_feed").where("sample_code = 'S10'"), Store(session, tmp_path)
+    job = counts.alert_on_outliers(batch, TrialTables.open(session, folder), store)
+    files = list(tmp_path.glob("v*/panels/*.parquet"))
+    others = [path for path in files if "S10" not in pq.read_table(path)["sample_code"].to_pylist()]
+    # Deliberately corrupted, so that reading any of these files would fail.
+    for path in *others, folder / "cell_counts.parquet", folder / "samples.parquet":
+        path.write_bytes(bytes(path.stat().st_size))
+    job.apply_once(batch, 0)
+
+    expected = open_duckdb(awkward_trial).sql(streams.STREAM_OUTLIER_ALERTS_SQL).filter("sample = 'S10'")
+    assert len(others) > 5 and len(expected) > 0
+    assert_same_rows(store.snapshot().read("alerts"), expected.to_arrow_table())
+
+
+def test_salts_follow_the_partitions_of_the_first_start(spark, awkward_trial, tmp_path):
+    store = Store(spark, tmp_path)
+    assert [sink.state_partitions(store, wanted) for wanted in (400, 8, None)] == [400] * 3
+    deliveries = (read_table(spark, awkward_trial, name) for name in ("count_feed", "withdrawals"))
+    job = monitors.catch_withdrawn_readings(*deliveries, store)
+    assert "sequence(0, 79," in job.rows._jdf.queryExecution().analyzed().toString()
+
+
 def test_a_streamed_row_is_quarantined_for_a_subject_fault_wherever_it_stands(spark, hand_sheet, tmp_path):
     rows, store = hand_sheet.replace("99", "199", "age"), Store(spark, tmp_path)
     job = sheets.ingest_sheets(rows, store)
