@@ -1,6 +1,7 @@
 """Load sample sheets and report on them."""
 
 import argparse
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -14,23 +15,25 @@ from cohortspark.jobs import reports
 from cohortspark.jobs.load import load_folder, load_sheet
 from cohortspark.jobs.maintenance import withdraw_samples
 from cohortspark.jobs.trial import run_trial
+from cohortspark.jobs.update import Deliveries, update_warehouse
 from cohortspark.operators.false_discovery import DEFAULT_ALPHA
 from cohortspark.plans.cohorts import DEFAULT_COHORT, Cohort
 from cohortspark.queries import named_queries
 from cohortspark.session import build_session
 from cohortspark.sources.sheet_csv import read_sheet
 from cohortspark.sources.store import Store
-from cohortspark.sources.tables import TrialTables
+from cohortspark.sources.tables import TrialTables, read_table
 
 _ROWS_SHOWN = 100
 
-Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
+Command = Callable[[SparkSession, argparse.Namespace], DataFrame | list[str]]
+"""A command returns rows to show the start of, or paths to print."""
 
 
 def _sheet(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.input.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(options.input)
-    return read_sheet(spark, options.input, line_breaks_in_fields=not options.one_line_records)
+    return read_sheet(spark, options.input)
 
 
 def _cohort(options: argparse.Namespace) -> Cohort:
@@ -72,6 +75,13 @@ def withdraw(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return remaining.row_counts("samples", "cell_counts")
 
 
+def update(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Apply one period's sample_sheet, count_feed and withdrawals, given as Parquet tables in a folder."""
+    delivered = (read_table(spark, options.input, name) for name in ("sample_sheet", "count_feed", "withdrawals"))
+    updated = update_warehouse(Store(spark, options.warehouse), Deliveries(*delivered), options.run_no)
+    return updated.row_counts(*sorted(updated.tables))
+
+
 def frequencies(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write each population's percentage of every sample."""
     return reports.report_frequencies(_stored(spark, options), Store(spark, options.output))
@@ -100,9 +110,22 @@ def dashboard(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return published.row_counts(*sorted(published.tables))
 
 
-def sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Run Spark SQL over the warehouse."""
-    return _stored(spark, options).sql(options.text, dict(pair.split("=", 1) for pair in options.bind))
+def deliver(spark: SparkSession, options: argparse.Namespace) -> list[str]:
+    """Put population_freq.csv and responder_stats.csv at fixed paths in the output folder."""
+    return reports.deliver_reports(_stored(spark, options), options.output, _cohort(options), options.alpha)
+
+
+def sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame | list[str]:
+    """Run Spark SQL over the warehouse. With --output the whole result goes to that path as CSV."""
+    tables, values = _stored(spark, options), dict(options.bind) or options.value
+    if options.output:
+        return [reports.export_query(tables, options.text, values, options.output)]
+    return tables.sql(options.text, values)
+
+
+def path(spark: SparkSession, options: argparse.Namespace) -> list[str]:
+    """Print where the current files of a table or report lie."""
+    return Store(spark, options.store).snapshot().paths(options.table)
 
 
 def query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -112,19 +135,34 @@ def query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return change.preview().read(options.name)
 
 
+def _value(text: str) -> Any:
+    """A number or a quoted string as JSON has them. Anything else, such as ``007``, is text as it stands."""
+    try:
+        value = json.loads(text, parse_constant=str)
+    except ValueError:
+        return text
+    return value if type(value) in (int, float, str) else text
+
+
+def _named_value(text: str) -> tuple[str, Any]:
+    name, value = text.split("=", 1)
+    return name, _value(value)
+
+
 def _parser() -> argparse.ArgumentParser:
     arguments = {
         "input": {"help": "the file or folder to read"},
-        "text": {"help": "a statement, with :name for each value to bind"},
+        "text": {"help": "a statement, with :name or ? for each value to bind"},
+        "store": {"help": "a warehouse or a folder that was published to"},
+        "table": {"help": "the name of a table or report in it"},
         "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of %(choices)s"},
         "--warehouse": {"required": True, "help": "the folder of the stored tables"},
         "--output": {"required": True, "help": "the folder to publish to"},
         "--merge": {"action": "store_true", "help": "add to the stored tables instead of replacing them"},
         "--strict": {"action": "store_true", "help": "refuse the whole input if a row breaks a rule"},
         "--buckets": {"type": int, "help": "bucket samples and counts by sample, to spare analyses a shuffle"},
-        "--one-line-records": {"action": "store_true", "help": "no field has a line break, so split large files"},
+        "--run-no": {"type": int, "required": True, "help": "the period's number; a repeated one is skipped"},
         "--alpha": {"type": float, "default": DEFAULT_ALPHA, "help": "false discovery rate (%(default)s)"},
-        "--bind": {"action": "append", "default": [], "metavar": "NAME=VALUE"},
     }
     cohort = {
         f"--{name.replace('_', '-')}": {"type": type(value), "default": value, "help": "default: %(default)s"}
@@ -132,25 +170,33 @@ def _parser() -> argparse.ArgumentParser:
     }
     loading = ["input", "--merge", "--strict", "--buckets"]
     commands: dict[Command, list[str]] = {
-        run: [*loading, "--one-line-records", "--output", *cohort, "--alpha"],
-        load: [*loading, "--one-line-records"],
+        run: [*loading, "--output", *cohort, "--alpha"],
+        load: loading,
         load_files: loading,
         withdraw: ["input"],
+        update: ["input", "--run-no"],
         frequencies: ["--output"],
         compare: ["--output", *cohort, "--alpha"],
         baseline: ["--output", *cohort],
         export: ["--output"],
         dashboard: ["--output", *cohort, "--alpha"],
-        sql: ["text", "--bind"],
+        deliver: ["--output", *cohort, "--alpha"],
+        sql: ["text"],
         query: ["name", "--output"],
+        path: ["store", "table"],
     }
     parser = argparse.ArgumentParser(prog="cohortspark", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for command, names in commands.items():
         subparser = subparsers.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
         subparser.set_defaults(command=command)
-        for name in ("--warehouse", *names):
+        for name in names if command is path else ["--warehouse", *names]:
             subparser.add_argument(name, **(arguments | cohort)[name])
+
+    subparsers.choices["sql"].add_argument("--output", help="the path to export the whole result to")
+    values = subparsers.choices["sql"].add_mutually_exclusive_group()
+    values.add_argument("--bind", action="append", default=[], type=_named_value, metavar="NAME=VALUE")
+    values.add_argument("--value", action="append", default=[], type=_value, help="the value of the next ?")
     return parser
 
 
@@ -161,11 +207,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("cohortspark").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     try:
-        options.command(spark, options).show(_ROWS_SHOWN, truncate=60)
+        result = options.command(spark, options)
     except TrialDataError as error:
         print(error, file=sys.stderr)
         return 1
-    if "output" in options:
+    if isinstance(result, list):
+        print(*result, sep="\n")
+        return 0
+    result.show(_ROWS_SHOWN, truncate=60)
+    if vars(options).get("output"):
         published = Store(spark, options.output).snapshot()
         for name in published.tables:
             print(f"{name}: {' '.join(published.paths(name))}")

@@ -1,9 +1,18 @@
 """The standard reports of a trial: frequencies, the responder comparison and the baseline subsets."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortspark.functions.sql_text import columns
-from cohortspark.jobs.reports import publish_dashboard, report_baseline, report_frequencies, report_responders
+from cohortspark.jobs.maintenance import withdraw_samples
+from cohortspark.jobs.reports import (
+    deliver_reports,
+    publish_dashboard,
+    report_baseline,
+    report_frequencies,
+    report_responders,
+)
 from cohortspark.jobs.trial import run_trial
 from cohortspark.plans.baseline import baseline_samples, count_samples, count_subjects, mean_count
 from cohortspark.plans.comparisons import compare_populations, response_boxes, significant_only
@@ -18,6 +27,9 @@ from cohortspark.queries.shared_sql import (
     SHARES,
     two_decimals,
 )
+from cohortspark.scratch import scratch_path
+from cohortspark.session import run_together, small_frame
+from cohortspark.sources.sheet_csv import read_csv
 from cohortspark.sources.store import Store
 from cohortspark.sources.tables import TrialTables, read_table
 
@@ -52,6 +64,45 @@ def responder_comparison_report(spark: SparkSession, folder: str) -> DataFrame:
 RESPONDER_COMPARISON_REPORT_SQL = f"WITH {SHARES}, {RESPONDER_STATS} SELECT * FROM responder_stats"
 
 
+_CONTROL_TOTALS = {"population_freq.csv": "bigint(count)", "responder_stats.csv": "bigint(n_resp) + bigint(n_nonresp)"}
+
+
+def report_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliver both reports to fixed paths before and after the withdrawals, and sum up what a reader finds there."""
+    given, output = TrialTables.open(spark, folder), scratch_path(spark, "delivery")
+    remaining = withdraw_samples(given, read_table(spark, folder, "withdrawals"), Store.scratch(spark, "warehouse"))
+    stages = {"first": given, "second": given.replacing(**{name: remaining.read(name) for name in remaining.tables})}
+
+    def receipt(stage: str, path: str) -> tuple:
+        records = read_csv(spark, f"{output}/{path}")
+        totals = records.selectExpr("count(*)", f"coalesce(sum({_CONTROL_TOTALS[path]}), 0)").first()
+        return stage, path, ",".join(records.columns[1:-1]), *totals
+
+    receipts = []
+    for stage, tables in stages.items():
+        deliver_reports(tables, output)
+        receipts += run_together(spark, [partial(receipt, stage, path) for path in _CONTROL_TOTALS])
+    return small_frame(spark, receipts, "stage string, path string, header string, n_rows long, control_total long")
+
+
+REPORT_DELIVERY_SQL = f"""
+WITH {SHARES},
+staged AS (
+    SELECT 'first' AS stage, * FROM counted
+    UNION ALL SELECT 'second', * FROM counted ANTI JOIN withdrawals ON sample = sample_code),
+flagged AS (
+    SELECT *, {IN_COHORT} AND response IN ('yes', 'no') AND percentage IS NOT NULL AS is_tested
+    FROM (VALUES ('first'), ('second')) AS stages(stage) LEFT JOIN staged USING (stage))
+SELECT stage, 'population_freq.csv' AS path, 'sample,total_count,population,count,percentage' AS header,
+    count(sample) AS n_rows, coalesce(sum(count), 0)::BIGINT AS control_total
+FROM flagged GROUP BY stage
+UNION ALL
+SELECT stage, 'responder_stats.csv',
+    'population,n_resp,n_nonresp,median_resp,median_nonresp,median_diff,U,p_value,p_adj,significant',
+    count(DISTINCT population) FILTER (is_tested), count(*) FILTER (is_tested)
+FROM flagged GROUP BY stage"""
+
+
 def significant_populations(spark: SparkSession, folder: str) -> DataFrame:
     """The populations whose share differs between responders and non-responders after correction."""
     return significant_only(compare_populations(cohort_shares(TrialTables.open(spark, folder))))

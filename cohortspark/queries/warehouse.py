@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.functions.sql_text import columns
-from cohortspark.jobs.maintenance import StoredTotals, withdraw_samples
-from cohortspark.jobs.reports import export_sheet
+from cohortspark.jobs.maintenance import StoredTotals, record_history, withdraw_samples
+from cohortspark.jobs.reports import export_query, export_sheet
+from cohortspark.jobs.update import Deliveries, counts_with_origins, update_warehouse
 from cohortspark.operators.joins import union_all
 from cohortspark.plans import audits
 from cohortspark.plans.cohorts import described_samples
 from cohortspark.plans.readings import latest_readings, resolve_readings, withdrawn_samples
-from cohortspark.queries.shared_sql import CORE_COUNTS, CORRECTED_COUNTS, DESCRIBED, SHARES, each
-from cohortspark.schema import FOREIGN_KEYS, LOOKUPS, sheet_columns
+from cohortspark.queries.shared_sql import ACCEPTED, CORE_COUNTS, CORRECTED_COUNTS, DESCRIBED, SHARES, each
+from cohortspark.schema import FOREIGN_KEYS, LOOKUPS, TIME, sheet_columns
+from cohortspark.scratch import scratch_path
 from cohortspark.sources.project_counts import ProjectCounts
+from cohortspark.sources.sheet_csv import read_csv
 from cohortspark.sources.store import Store
 from cohortspark.sources.tables import TrialTables, read_table, total_per_sample
 
@@ -87,6 +90,27 @@ FROM calls LEFT JOIN (described JOIN totals USING (sample_id)) USING (treatment,
 GROUP BY ALL"""
 
 
+_COUNTS_OF_TYPE = """
+    SELECT sample_code AS sample, time_from_treatment_start, population_name AS population, count, total_count
+    FROM cell_counts JOIN samples USING (sample_id) JOIN view_sample_total USING (sample_id)
+    JOIN sample_types USING (sample_type_id) JOIN cell_populations USING (population_id)
+    WHERE sample_type_name = {} AND time_from_treatment_start >= {}"""
+
+
+def sql_result_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export one statement twice to the same path, bound by name and then by position, and read that path back."""
+    tables, path = TrialTables.open(spark, folder), f"{scratch_path(spark, 'export')}/counts.csv"
+    export_query(tables, _COUNTS_OF_TYPE.format(":type", ":day"), {"type": "wb", "day": 0}, path)
+    export_query(tables, _COUNTS_OF_TYPE.format("?", "?"), ["pbmc", 7], path)
+    numbers = {name: F.col(name).cast("bigint") for name in (TIME, "count", "total_count")}
+    return read_csv(spark, path).withColumns(numbers).select("sample", TIME, "population", "count", "total_count")
+
+
+SQL_RESULT_EXPORT_SQL = f"""
+WITH {SHARES}
+SELECT sample, {TIME}, population, count, total_count FROM counted WHERE sample_type = 'pbmc' AND {TIME} >= 7"""
+
+
 def sample_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each sample's total cell count."""
     return total_per_sample(TrialTables.open(spark, folder)["cell_counts"])
@@ -121,6 +145,77 @@ def sample_withdrawal(spark: SparkSession, folder: str) -> DataFrame:
 SAMPLE_WITHDRAWAL_SQL = f"SELECT * FROM cell_counts WHERE sample_id NOT IN {_WITHDRAWN}"
 
 
+_LATER_RUNS = ("2025-04-01", "2025-07-01", "2025-10-01")
+
+
+def scheduled_store_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Update a copy of the stored tables quarter by quarter, and list every count with what set it last."""
+
+    def of_run(run_no: int, delivery: str, arrival: str = "received_at") -> DataFrame:
+        begun = (f"int({arrival} IS NULL OR {arrival} >= timestamp'{day} 00:00:00Z')" for day in _LATER_RUNS)
+        return read_table(spark, folder, delivery).where(f"1 + {' + '.join(begun)} = {run_no}")
+
+    warehouse = Store.scratch(spark, "warehouse")
+    with warehouse.change() as change:
+        change.write_all(TrialTables.open(spark, folder).all())
+    for run_no in range(1, len(_LATER_RUNS) + 2):
+        sheet, readings = of_run(run_no, "sample_sheet"), of_run(run_no, "count_feed")
+        update_warehouse(warehouse, Deliveries(sheet, readings, of_run(run_no, "withdrawals", "requested_at")), run_no)
+    return counts_with_origins(warehouse.snapshot())
+
+
+_RUN_NO = "1 + " + each("(epoch_us(received_at) >= epoch_us(TIMESTAMP '$'))::BIGINT", _LATER_RUNS, " + ")
+SCHEDULED_STORE_UPDATE_SQL = f"""
+WITH {ACCEPTED},
+taken AS (
+    FROM (SELECT *, {_RUN_NO} AS run_no FROM flagged)
+    QUALIFY NOT row_fault
+        AND bool_or(NOT row_fault AND NOT subject_fault) OVER (PARTITION BY run_no, subject ORDER BY row_ord)),
+known AS (
+    SELECT sample, min(run_no) AS since
+    FROM (SELECT sample, run_no FROM taken UNION ALL SELECT sample_code, 0 FROM samples) GROUP BY ALL),
+offered AS (
+    SELECT sample, population_name AS population, {_RUN_NO} AS run_no,
+        arg_max(count, feed_id) AS count, max(feed_id) AS sent
+    FROM count_feed JOIN known ON sample = sample_code JOIN cell_populations USING (population_name)
+    WHERE count >= 0 AND run_no >= since GROUP BY ALL),
+settings AS (
+    SELECT sample_code AS sample, population_name AS population, count, 'stored' AS source, 0::BIGINT AS run_no
+    FROM cell_counts JOIN samples USING (sample_id) JOIN cell_populations USING (population_id)
+    UNION ALL
+    SELECT sample, population, arg_max(count, row_ord), 'sheet', run_no
+    FROM taken UNPIVOT (count FOR population IN ({each("$")})) GROUP BY ALL
+    UNION ALL
+    SELECT sample, population, count, 'feed', run_no FROM offered
+    QUALIFY sent = max(sent) OVER (PARTITION BY sample, population ORDER BY run_no))
+SELECT DISTINCT ON (sample, population) * FROM settings ANTI JOIN withdrawals ON sample = sample_code
+ORDER BY run_no DESC, source"""
+
+
+def count_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every value that each count has had, with the period in which it held, and read that back."""
+    tables, readings = TrialTables.open(spark, folder), read_table(spark, folder, "count_feed")
+    return record_history(tables, readings, Store.scratch(spark, "history"))
+
+
+COUNT_HISTORY_SQL = """
+WITH offered AS (
+    SELECT sample_code AS sample, population_name AS population, received_at, count, feed_id
+    FROM count_feed JOIN samples USING (sample_code) JOIN cell_populations USING (population_name) WHERE count >= 0),
+states AS (
+    SELECT DISTINCT sample, population, received_at, arg_max(count, feed_id) OVER w AS held, max(feed_id) OVER w AS sent
+    FROM offered WINDOW w AS (PARTITION BY sample, population ORDER BY received_at)
+    UNION ALL
+    SELECT sample_code, population_name, NULL, count, NULL
+    FROM cell_counts JOIN samples USING (sample_id) JOIN cell_populations USING (population_id)),
+changes AS (
+    FROM states
+    QUALIFY held IS DISTINCT FROM lag(held) OVER (PARTITION BY sample, population ORDER BY received_at NULLS FIRST))
+SELECT sample, population, row_number() OVER w AS version_no, held AS count, received_at AS valid_from,
+    lead(received_at) OVER w AS valid_to, sent AS feed_id
+FROM changes WINDOW w AS (PARTITION BY sample, population ORDER BY received_at NULLS FIRST)"""
+
+
 def partitioned_count_store(spark: SparkSession, folder: str) -> DataFrame:
     """Store the counts by project, write the largest project once more, and sum up what the store then holds."""
     tables, store = TrialTables.open(spark, folder), ProjectCounts(Store.scratch(spark, "project-counts"))

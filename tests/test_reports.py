@@ -5,24 +5,35 @@ import logging
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pytest import approx
 
 from cohortspark.cli import main
-from cohortspark.errors import MissingInputError, SheetRefusedError
-from cohortspark.jobs.reports import publish_dashboard, report_baseline, report_frequencies, report_responders
+from cohortspark.errors import MissingInputError, OutputInUseError, SheetRefusedError
+from cohortspark.jobs.reports import (
+    deliver_reports,
+    publish_dashboard,
+    report_baseline,
+    report_frequencies,
+    report_responders,
+)
 from cohortspark.jobs.trial import run_trial
 from cohortspark.plans.baseline import Stratum, baseline_samples, mean_count
 from cohortspark.plans.cohorts import Cohort
 from cohortspark.plans.frequencies import frequencies_by_response
 from cohortspark.schema import CORE_POPULATIONS
+from cohortspark.sources.export import export_csv
 from cohortspark.sources.store import Store
 from cohortspark.sources.tables import TrialTables
 from tests.compare import rows_of, trial_frame
 
 
 def written_csv(store: Store, name: str) -> tuple[list[str], list[list[str]]]:
-    """The header and the records of a report's files, read in the order of their names."""
-    (folder,) = store.snapshot().paths(name)
+    return csv_in(*store.snapshot().paths(name))
+
+
+def csv_in(folder: str) -> tuple[list[str], list[list[str]]]:
+    """The header and the records of a folder's files, read in the order of their names."""
     parts = []
     for path in sorted(Path(folder.removeprefix("file:")).glob("*.csv")):
         with path.open(newline="") as file:
@@ -124,6 +135,27 @@ def test_the_stratum_is_a_parameter(hand_load):
     assert rows_of(mean_count(hand_load.tables, Stratum(time=99))) == [(None,)]
 
 
+def test_a_delivery_replaces_the_reports_at_their_paths_and_keeps_the_earlier_ones_aside(hand_load, tmp_path):
+    deliver_reports(hand_load.tables, tmp_path)
+    fewer = hand_load.tables.replacing(samples=hand_load.tables["samples"].where("sample_code IN ('s05', 's06')"))
+    deliver_reports(fewer, tmp_path)
+    assert [record[0] for record in csv_in(f"{tmp_path}/population_freq.csv")[1]] == ["s05"] * 5 + ["s06"] * 2
+    header, records = csv_in(f"{tmp_path}/responder_stats.csv")
+    assert "U" in header and records == []
+    assert sorted(len(csv_in(str(path))[1]) for path in (tmp_path / "_earlier").iterdir()) == [5, 37]
+
+
+def test_an_export_harms_neither_foreign_files_nor_the_export_before_it(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text("kept")
+    for path in tmp_path, tmp_path / "notes.csv":
+        with pytest.raises(OutputInUseError):
+            export_csv(spark.range(1), path)
+    exported = export_csv(spark.range(1), tmp_path / "ids")
+    with pytest.raises(PySparkException, match="planned failure"):
+        export_csv(spark.range(1).where("raise_error('planned failure') IS NULL"), tmp_path / "ids")
+    assert csv_in(exported) == (["id"], [["0"]]) and {path.name for path in tmp_path.iterdir()} == {"ids", "notes.csv"}
+
+
 def test_an_empty_dashboard_panel_keeps_its_columns(spark, hand_load, tmp_path):
     published = publish_dashboard(hand_load.tables, Store(spark, tmp_path))
     panel = spark.read.parquet(*published.paths("significant_populations"))
@@ -157,3 +189,10 @@ def test_command_line_from_sheet_to_answers(hand_sheet_path, tmp_path, capsys):
     assert "sbj2" in capsys.readouterr().out
     assert main(["query", "stratum_mean", *warehouse, *output]) == 0
     assert "152.5" in capsys.readouterr().out
+
+    statement = "SELECT id, typeof(?) AS a, ? AS b, ? AS c FROM range(150)"
+    values = [part for value in ("7", "007", '"7"') for part in ("--value", value)]
+    assert main(["sql", statement, *values, *warehouse, "--output", str(tmp_path / "result.csv")]) == 0
+    assert csv_in(capsys.readouterr().out.strip())[1] == [[str(number), "int", "007", "7"] for number in range(150)]
+    assert main(["path", output[1], "population_freq"]) == 0
+    assert len(csv_in(capsys.readouterr().out.strip())[1]) == 37
