@@ -1,6 +1,5 @@
 """Connected components of an undirected graph."""
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from cohortspark.functions.sql_text import columns
 from cohortspark.operators.joins import join_many_to_one
-from cohortspark.scratch import Written, materialize, materialize_counted
+from cohortspark.scratch import Written, materialize_counted
 from cohortspark.session import task_rows
 
 
@@ -24,15 +23,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     left, merges = _distinct_edges(edges.toDF("a", "b")), []
     while left.n_rows:
-        merged_into, left = _contract(left, seed=len(merges))
+        merged_into, left = _contract(left.rows, seed=len(merges))
         merges.append(merged_into)
 
-    labels = (merges.pop() if merges else left.rows).toDF("node", "label")
+    labels, n_nodes = merges.pop() if merges else left
     for merged_into in reversed(merges):
         lifted = join_many_to_one(merged_into, labels.toDF("leader", "label"), ["leader"], "left", spread_by="node")
-        labels = materialize(lifted.selectExpr("node", "coalesce(label, leader) AS label"))
+        labels, n_nodes = materialize_counted(lifted.selectExpr("node", "coalesce(label, leader) AS label"))
+    labels = labels.toDF("node", "label")
     smallest = labels.groupBy("label").agg(*columns(component="min(node)"))
-    return join_many_to_one(labels, smallest, ["label"], spread_by="node").select("node", "component")
+    return join_many_to_one(Written(labels, n_nodes), smallest, ["label"], spread_by="node").select("node", "component")
 
 
 def lowest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -53,19 +53,18 @@ def _distinct_edges(edges: DataFrame) -> Written:
     return materialize_counted(ordered.distinct())
 
 
-def _contract(edges: Written, seed: int) -> tuple[DataFrame, Written]:
+def _contract(edges: DataFrame, seed: int) -> tuple[Written, Written]:
     """One round: each ``node`` with the ``leader`` it merges into, and the edges that remain between leaders."""
-    most_edges = task_rows(edges.rows.sparkSession)
-    node_type = edges.rows.schema["a"].dataType.simpleString()
-    stars = materialize(
-        edges.rows.coalesce(math.ceil(edges.n_rows / most_edges))
-        .selectExpr("a", "b", f"xxhash64({seed}, a) AS hash_a", f"xxhash64({seed}, b) AS hash_b")
-        .mapInArrow(partial(_local_stars, most_edges=most_edges), f"a {node_type}, b {node_type}")
-    )
+    most_edges = task_rows(edges.sparkSession)
+    node_type = edges.schema["a"].dataType.simpleString()
+    hashed = edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS hash_a", f"xxhash64({seed}, b) AS hash_b")
+    stars = hashed.mapInArrow(partial(_local_stars, most_edges=most_edges), f"a {node_type}, b {node_type}")
+    stars, n_stars = materialize_counted(stars)
     leader = f"min_by(b, struct(xxhash64({seed}, b), b))"
-    merged_into = materialize(stars.groupBy(*columns(node="a")).agg(*columns(leader=leader)))
+    merged_into = materialize_counted(stars.groupBy(*columns(node="a")).agg(*columns(leader=leader)))
     for end, other_end in ("ba", "ab"):
-        moved = join_many_to_one(stars, merged_into.toDF(end, "leader"), [end], spread_by=other_end)
+        leaders = merged_into.rows.toDF(end, "leader")
+        moved = join_many_to_one(Written(stars, n_stars), leaders, [end], spread_by=other_end)
         stars = moved.selectExpr(f"leader AS {end}", other_end)
     return merged_into, _distinct_edges(stars)
 

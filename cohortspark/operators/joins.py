@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.functions.sql_text import identifier, identifiers
-from cohortspark.operators.partitions import estimated_bytes
+from cohortspark.operators.partitions import estimated_bytes, fair_share
+from cohortspark.scratch import Written
 from cohortspark.session import task_rows
 
 MAX_SALTED_KEYS = 10_000
@@ -40,20 +41,29 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 def join_many_to_one(
-    many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str, null_safe: bool = False
+    many: DataFrame | Written,
+    one: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: str,
+    null_safe: bool = False,
 ) -> DataFrame:
     """Join rows to a table with one row per key, without sending all rows of a frequent key to one task.
 
     ``one`` is broadcast if its checked size allows. Otherwise one pass over the keys of ``many`` finds those
     with more than a task's worth of rows; their rows are salted by the column ``spread_by``, and their one
     partner is copied to every salt. That pass evaluates ``many``, so it should be cheap or materialized.
+    If it is ``Written``, its number is known, and a key is salted as soon as it exceeds a partition's fair share.
     Null keys match each other if the join is ``null_safe``.
     """
+    spark = one.sparkSession
+    many, limit = (many.rows, fair_share(spark, many.n_rows)) if isinstance(many, Written) else (many, task_rows(spark))
     join = join_null_safe if null_safe else DataFrame.join
     if fits_broadcast(one):
         return join(many, F.broadcast(one), list(keys), how)
     key_hash = f"xxhash64({identifiers(keys)})"
-    tasks_needed = _frequent_keys(many, key_hash)
+    tasks_needed = _frequent_keys(many, key_hash, limit)
     if not tasks_needed:
         return join(many, one, list(keys), how)
 
@@ -67,13 +77,12 @@ def join_many_to_one(
     return join(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _frequent_keys(rows: DataFrame, key_hash: str) -> dict[int, list[int]]:
-    """The hashes of keys that are too large for one task, by the number of salts to give them.
+def _frequent_keys(rows: DataFrame, key_hash: str, limit: int) -> dict[int, list[int]]:
+    """The hashes of keys with more than ``limit`` rows, by the number of salts to give them.
 
     The sample only steers the balance, never the result. Should there be more than ``MAX_SALTED_KEYS`` such
     keys, the smaller ones are joined unsalted and left to Spark's adaptive skew handling.
     """
-    limit = task_rows(rows.sparkSession)
     fraction = min(1.0, _DRAWS_PER_TASK / limit)
     draws = rows.selectExpr(f"{key_hash} AS key").sample(fraction, seed=1).groupBy("key").count()
     largest = draws.where(f"count > {limit * fraction}").orderBy(F.desc("count")).limit(MAX_SALTED_KEYS)

@@ -1,9 +1,12 @@
 """Parallelism for rows that take little space but much work. Spark sizes its tasks by bytes alone."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from cohortspark.session import task_rows
 
 _WORTH_SPREADING_BYTES = 2**20
 _BYTES_PER_CORE = 4 * 2**20
+_NEVER_WORTH_SPLITTING = 256
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -22,3 +25,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     spark = rows.sparkSession
     wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _BYTES_PER_CORE)
     return rows.repartition(min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
+
+
+def fair_share(spark: SparkSession, n_rows: int) -> int:
+    """How many of ``n_rows`` rows one key may hold before it would make its shuffle partition stand out."""
+    per_partition = n_rows // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(per_partition, _NEVER_WORTH_SPLITTING), task_rows(spark))

@@ -6,7 +6,7 @@ executor, keeps later plans short, and tells the optimizer its true size.
 
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import NamedTuple
@@ -69,10 +69,14 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return a DataFrame that reads the written result."""
-    path = scratch_path(rows.sparkSession, "table")
-    # Some rows hold a whole block of values, so Parquet must not wait for a hundred before it checks their size.
-    rows.write.option("parquet.page.size.row.check.min", "1").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write(rows, scratch_path(rows.sparkSession, "table"))
+
+
+def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``steps`` return, and remove the scratch tables that they wrote on the way."""
+    path = scratch_path(spark, "table")
+    with short_lived_scratch(spark):
+        return _write(steps(), path)
 
 
 def materialize_counted(rows: DataFrame) -> Written:
@@ -80,3 +84,9 @@ def materialize_counted(rows: DataFrame) -> Written:
     observation = Observation()
     written = materialize(rows.observe(observation, F.expr("count(*) AS n_rows")))
     return Written(written, observation.get["n_rows"])
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    # Some rows hold a whole block of values, so Parquet must not wait for a hundred before it checks their size.
+    rows.write.option("parquet.page.size.row.check.min", "1").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -10,6 +10,7 @@ from cohortspark.operators.deduplicate import first_per_key, last_per_key
 from cohortspark.operators.joins import join_many_to_one, join_null_safe
 from cohortspark.operators.ordered import SortedGroups, look_back, number_once, number_rows
 from cohortspark.operators.quantiles import BoxPlot
+from cohortspark.scratch import Written
 from tests.compare import sorted_rows
 from tests.trials import crowded_session
 
@@ -127,13 +128,15 @@ def test_salting_does_not_change_a_join(either_session, lopsided, how):
     assert sorted_rows(joined) == sorted_rows(many.join(one, "name", how))
 
 
-def test_a_hot_join_key_is_spread_over_tasks(spark):
-    session = crowded_session(spark, task_rows=500)
+@pytest.mark.parametrize("is_counted", [False, True])
+def test_a_hot_join_key_is_spread_over_tasks(spark, is_counted):
+    session = crowded_session(spark, task_rows=10**6 if is_counted else 500)
     session.conf.set("spark.sql.shuffle.partitions", "64")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     many = session.range(60_000).selectExpr("id", "IF(id % 3 = 0, 5, id) AS key")
     one = session.range(60_000).selectExpr("id AS key")
-    assert largest_partition(join_many_to_one(many, one, ["key"], spread_by="id")) < 3000
+    joined = join_many_to_one(Written(many, 60_000) if is_counted else many, one, ["key"], spread_by="id")
+    assert largest_partition(joined) < 3000
 
 
 def test_null_keys_can_match(spark):
