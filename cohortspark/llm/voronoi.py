@@ -1,33 +1,48 @@
 """Exact top-k search by inner product, as a Voronoi k-nearest-neighbour join (Lu, Shen, Chen and Ooi, 2012).
 
-One more coordinate puts all vectors on the unit sphere, where the nearest point is the one with the highest inner
-product (Neyshabur and Srebro, 2015). Queries and data are grouped there by their nearest pivot. From a summary of
-each cell follows how far a group of queries has to look, and so which ring of which cells it needs. Only those
-vectors are paired with the group, block by block, and scored exactly.
+1. Queries and data are divided into cells by their nearest pivot, and each cell into *blocks* of bounded size.
+2. The cells' summaries bound how far each block of queries has to look, and so which ring of which cells it needs.
+3. Neighbouring blocks of queries form a *group*, and only the data in its rings is replicated to it.
+4. A task takes one group and one *slice* of its data, and scores them exactly. The best of all slices remain.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.functions.sql_text import columns
+from cohortspark.functions.sql_text import array, columns
 from cohortspark.llm.corpus import Carried, broadcast_fields
-from cohortspark.llm.texts import Texts, ranges
+from cohortspark.llm.texts import Texts, bounds_of
+from cohortspark.llm.voronoi_cells import Diagram, Summaries
 from cohortspark.scratch import materialize
 
-_SLACK = 1e-6
-"""Distances are at most 2 and have rounding errors near 1e-8. Every bound is loosened by this much."""
-
 _NO_SCORE = np.iinfo(np.int64).min
-_DRAWS_PER_PIVOT = 8
-_NEEDS_TYPE = "array<struct<cell: int, n_blocks: int, inner: double, outer: double>>"
+_BLOCKS_PER_CELL = 4
+_PLACED_AT_ONCE = 1024
+_RING = pa.struct({"first_block": pa.int64(), "last_block": pa.int64(), "least": pa.float64(), "most": pa.float64()})
+
+
+@dataclass(frozen=True)
+class Tiling:
+    """How the work is cut up. This bounds what a task holds and what is broadcast, and never changes the result."""
+
+    block_rows: int = 1024
+    group_blocks: int = 16
+    slice_blocks: int = 64
+    max_pivots: int = 1024
+
+
+class Tiles(NamedTuple):
+    """Blocks of vectors, each once for every ``group`` and ``slice`` in whose task it is needed."""
+
+    queries: DataFrame
+    data: DataFrame
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -40,182 +55,161 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     return usable.selectExpr("vec_id", f"transform(embedding, x -> floor({scale:d} * double(x))) AS vector")
 
 
-def top_inner_products(
-    queries: DataFrame, data: DataFrame, k: int = 5, *, block_rows: int = 1024, max_pivots: int = 1024
-) -> DataFrame:
+def top_inner_products(queries: DataFrame, data: DataFrame, k: int = 5, tiling: Tiling = Tiling()) -> DataFrame:
     """For each query, the ``k`` rows of ``data`` with the highest inner product, other than the one with its own id.
 
     Both inputs have ``vec_id`` and an integer ``vector``. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and
-    ``score``; ties go to the smaller id. ``block_rows`` is about how many vectors a task compares at once, and a
-    larger cell, also one of equal vectors, is split. ``max_pivots`` bounds what the pivots and summaries take up
-    when collected and broadcast. Neither changes the result.
+    ``score``; ties go to the smaller id. Of any number of equal vectors only the first ``k + 1`` can win, so only
+    they are searched.
 
     Rows with a null id, vector or component take no part. Of the rows with one id, the smallest vector counts. Short
     vectors are filled up with zeros, and a score beyond 64 bits stops at their limit. With fewer than ``k``
-    candidates a query gets them all. Other columns are ignored.
+    candidates a query gets them all, and an empty table gives no rows. Other columns are ignored.
     """
-    pairs = needed_blocks(queries, data, k, block_rows, max_pivots)
-    found = pairs.mapInArrow(partial(_solve, k=k), "query_id long, vec_id long, score long")
+    if k < 1:
+        raise ValueError("At least one match must be wanted.")
+
+    def solve(own_queries: pa.Table, own_data: pa.Table) -> pa.Table:
+        return _search_tile(own_queries, own_data, k)
+
+    asking, needed = (blocks.groupBy("group", "slice") for blocks in plan_tiles(queries, data, k, tiling))
+    found = asking.cogroup(needed).applyInArrow(solve, "query_id long, vec_id long, score long")
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
     return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k:d}")
 
 
-def needed_blocks(queries: DataFrame, data: DataFrame, k: int, block_rows: int, max_pivots: int) -> DataFrame:
-    """Blocks of ``queries``, each with those ``candidates`` of a block of data that the bounds cannot rule out."""
-    spark, queries, data = data.sparkSession, _usable(queries), _usable(data)
-    diagram = broadcast_fields(spark, _Diagram.fit(data, block_rows, max_pivots))
+def plan_tiles(queries: DataFrame, data: DataFrame, k: int, tiling: Tiling) -> Tiles:
+    """Steps 1 to 3."""
+    spark = data.sparkSession
+    copy_no = "row_number() OVER (PARTITION BY vector ORDER BY vec_id) AS copy_no"
+    data = materialize(_usable(data).selectExpr("*", copy_no).where(f"copy_no <= {k + 1}"))
+    diagram = broadcast_fields(spark, Diagram.fit(data, _BLOCKS_PER_CELL * tiling.block_rows, tiling.max_pivots))
+    n_cells = len(diagram().pivots)
     placed = materialize(_place(data, diagram, is_query=False))
-    cells = broadcast_fields(spark, _Summaries.of(placed, len(diagram().pivots), k + 1, block_rows))
-
-    @F.arrow_udf(_NEEDS_TYPE)
-    def needs(blocks: pa.Array) -> pa.Array:
-        fields = {"cell": pa.int32(), "n_blocks": pa.int32(), "inner": pa.float64(), "outer": pa.float64()}
-        rings = [cells().needed_rings(diagram(), _matrix(block.values)) for block in blocks]
-        return pa.array(rings, pa.list_(pa.struct(fields)))
-
-    groups = _blocks(materialize(_place(queries, diagram, is_query=True)), block_rows)
-    wanted = groups.select(F.col("members").alias("queries"), F.inline(needs.asNondeterministic()("members")))
-    wanted = wanted.selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS block")
-    return wanted.join(_blocks(placed, block_rows).hint("merge"), ["cell", "block"]).selectExpr(
-        "queries", "filter(members, member -> member.distance BETWEEN `inner` AND `outer`) AS candidates"
-    )
+    summaries = broadcast_fields(spark, Summaries.of(placed, n_cells, k + 1))
+    data_blocks, firsts = _blocks(placed, n_cells, tiling.block_rows)
 
+    @F.arrow_udf("array<struct<first_block: long, last_block: long, least: double, most: double>>")
+    def rings(blocks: pa.Array) -> pa.Array:
+        needs = (summaries().needed_rings(diagram(), _Block.of(block.values).vectors) for block in blocks)
+        listed = [[(firsts[cell], firsts[cell + 1] - 1, least, most) for cell, least, most in own] for own in needs]
+        return pa.array(listed, pa.list_(_RING))
 
-@dataclass(frozen=True)
-class _Diagram:
-    """Pivots on the unit sphere, and the length of the longest data vector, which scales the data into it."""
-
-    pivots: np.ndarray
-    longest: float
-
-    @classmethod
-    def fit(cls, data: DataFrame, block_rows: int, max_pivots: int) -> "_Diagram":
-        """Choose pivots by farthest-first traversal of a small sample. They affect speed, never results."""
-        length = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))"
-        n_rows, width, longest = data.selectExpr("count(*)", "max(size(vector))", f"max({length})").first()
-        n_pivots = min(max_pivots, max(8, math.ceil(n_rows / (4 * block_rows))))
-        sample = data.orderBy(F.xxhash64("vec_id")).limit(_DRAWS_PER_PIVOT * n_pivots).toArrow()
-        blank = cls(np.zeros((1, (width or 1) + 1)), longest or 1.0)
-        if not n_rows:
-            return blank
-        points = blank.lift(blank.dense(sample["vector"].combine_chunks()), is_query=False)
-        chosen, nearest = [], np.full(len(points), np.inf)
-        while len(chosen) < n_pivots and nearest.max() > _SLACK:
-            chosen.append(nearest.argmax())
-            nearest = np.minimum(nearest, _distances(points, points[chosen[-1:]])[:, 0])
-        return cls(points[chosen], blank.longest)
-
-    def dense(self, vectors: pa.Array) -> np.ndarray:
-        """Vectors as rows of the data's width. What a query has beyond that only ever meets zeros."""
-        width = self.pivots.shape[1] - 1
-        lengths = pc.list_value_length(vectors).to_numpy()
-        matrix = np.zeros((len(vectors), max(width, lengths.max(initial=0))), np.int64)
-        matrix[np.repeat(np.arange(len(vectors)), lengths), ranges(0, lengths)] = vectors.flatten().to_numpy()
-        return np.ascontiguousarray(matrix[:, :width])
-
-    def lift(self, vectors: np.ndarray, is_query: bool) -> np.ndarray:
-        """Points whose distance falls as the inner product of a query and a data vector rises."""
-        lengths = np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
-        if is_query:
-            return np.hstack([vectors / np.maximum(lengths, 1), np.zeros_like(lengths)])
-        return np.hstack([vectors / self.longest, np.sqrt(np.maximum(1 - (lengths / self.longest) ** 2, 0))])
-
-
-@dataclass(frozen=True)
-class _Summaries:
-    """Per cell: its number of blocks, its radius, and the distances of the points closest to its pivot."""
-
-    n_blocks: np.ndarray
-    radius: np.ndarray
-    closest: np.ndarray
-
-    @classmethod
-    def of(cls, placed: DataFrame, n_cells: int, n_closest: int, block_rows: int) -> "_Summaries":
-        summaries = cls(np.zeros(n_cells, int), np.zeros(n_cells), np.full((n_cells, n_closest), np.inf))
-        for cell, n_rows, radius in placed.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
-            summaries.n_blocks[cell], summaries.radius[cell] = math.ceil(n_rows / block_rows), radius
-        ranked = placed.selectExpr("cell", "distance", "row_number() OVER (PARTITION BY cell ORDER BY distance) AS place")
-        for cell, distance, place in ranked.where(f"place <= {n_closest}").collect():
-            summaries.closest[cell, place - 1] = distance
-        return summaries
-
-    def needed_rings(self, diagram: _Diagram, queries: np.ndarray) -> list[tuple]:
-        """The cells in which a group of queries may have neighbours, and at which distances from the pivot."""
-        to_pivots, n_closest = _distances(diagram.lift(queries, is_query=True), diagram.pivots), self.closest.shape[1]
-        near = np.argsort(to_pivots, axis=1)[:, :n_closest]
-        via_pivots = np.take_along_axis(to_pivots, near, axis=1)[:, :, None] + self.closest[near]
-        # So many points lie within reach that k remain if one is the query's own row.
-        reach = np.sort(via_pivots.reshape(len(queries), -1), axis=1)[:, n_closest - 1, None] + _SLACK
-
-        between = _distances(diagram.pivots[near[:, 0]], diagram.pivots) + _SLACK
-        crosses_border = to_pivots**2 - to_pivots.min(axis=1, keepdims=True) ** 2 <= 2 * reach * between + _SLACK
-        is_needed = crosses_border & (to_pivots - reach <= self.radius) & (self.n_blocks > 0)
-        inner = np.where(is_needed, to_pivots - reach, np.inf).min(axis=0)
-        outer = np.where(is_needed, to_pivots + reach, 0).max(axis=0)
-        return [(cell, self.n_blocks[cell], inner[cell], outer[cell]) for cell in np.flatnonzero(is_needed.any(axis=0))]
+    query_blocks, _ = _blocks(materialize(_place(_usable(queries), diagram, is_query=True)), n_cells, tiling.block_rows)
+    asking = query_blocks.selectExpr(f"block div {tiling.group_blocks:d} AS group", "members")
+    asking = materialize(asking.withColumn("rings", rings("members")))
+    slice_blocks = min(tiling.slice_blocks, math.ceil(firsts[-1] / spark.sparkContext.defaultParallelism) or 1)
+    return _replicate(asking, data_blocks, slice_blocks)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = Carried(vectors, "vec_id", "vector").rows
     rows = rows.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
-    return materialize(rows.groupBy(*columns(vec_id="bigint(vec_id)")).agg(*columns(vector="min(vector)")))
+    return rows.groupBy(*columns(vec_id="bigint(vec_id)")).agg(*columns(vector="min(vector)"))
 
 
-def _place(vectors: DataFrame, diagram: Callable[[], _Diagram], is_query: bool) -> DataFrame:
-    """Each vector's ``cell`` and ``distance`` from its pivot, with its components packed as 64-bit integers."""
+def _place(vectors: DataFrame, diagram: Callable[[], Diagram], is_query: bool) -> DataFrame:
+    """Each vector's ``cell`` and ``distance`` from its pivot, with its components ``packed``, ``size`` bytes each."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[first : first + 1024] for batch in batches for first in range(0, len(batch), 1024)):
-            matrix = diagram().dense(rows["vector"])
-            to_pivots = _distances(diagram().lift(matrix, is_query), diagram().pivots)
-            packed = Texts(matrix.view(np.uint8).ravel(), np.arange(len(rows) + 1) * matrix[0].nbytes).to_arrow()
-            parts = [rows["vec_id"], to_pivots.argmin(axis=1).astype(np.int32), to_pivots.min(axis=1), packed]
-            yield pa.record_batch(parts, ["vec_id", "cell", "distance", "packed"])
-
-    return vectors.mapInArrow(place, "vec_id long, cell int, distance double, packed binary")
-
-
-def _blocks(placed: DataFrame, block_rows: int) -> DataFrame:
-    """Each cell's vectors, salted by id into blocks of about ``block_rows`` ``members`` in id order."""
-    sizes = placed.groupBy("cell").agg(*columns(n_blocks=f"ceil(count(*) / {block_rows:d})"))
-    salted = placed.join(F.broadcast(sizes), "cell").selectExpr("*", "int(pmod(xxhash64(vec_id), n_blocks)) AS block")
-    members = "sort_array(collect_list(struct(vec_id, distance, packed)))"
-    return salted.groupBy("cell", "block").agg(*columns(members=members))
-
-
-def _solve(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pairs = zip(batch["queries"], batch["candidates"], strict=True)
-        if found := [_best(queries.values, candidates.values, k) for queries, candidates in pairs if len(candidates)]:
-            yield pa.concat_batches(found)
-
-
-def _best(queries: pa.StructArray, candidates: pa.StructArray, k: int) -> pa.RecordBatch:
-    """Each query's best candidates. They are in id order, so the first of equal scores has the smallest id."""
-    query_ids, ids = queries.field("vec_id").to_numpy(), candidates.field("vec_id").to_numpy()
-    scores = _inner_products(_matrix(queries), _matrix(candidates))
-    scores[query_ids[:, None] == ids] = _NO_SCORE
-    rows, found = np.arange(len(query_ids)), []
-    for _ in range(min(k, len(ids))):
-        best = scores.argmax(axis=1)
-        found.append([query_ids, ids[best], scores[rows, best]])
-        scores[rows, best] = _NO_SCORE
-    found = np.hstack(found)
-    return pa.record_batch(list(found[:, found[2] != _NO_SCORE]), ["query_id", "vec_id", "score"])
-
-
-def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Exact products: in doubles while every partial sum is a whole double, else in Python's integers."""
-    as_doubles = left.astype(float), right.astype(float)
-    if np.abs(as_doubles[0]).max() * np.abs(as_doubles[1]).max() * left.shape[1] < 2**53:
-        return (as_doubles[0] @ as_doubles[1].T).astype(np.int64)
-    return (left.astype(object) @ right.astype(object).T).clip(_NO_SCORE + 1, -(_NO_SCORE + 1)).astype(np.int64)
-
+        for batch in batches:
+            for rows in (batch.slice(first, _PLACED_AT_ONCE) for first in range(0, len(batch), _PLACED_AT_ONCE)):
+                matrix = diagram().dense(rows["vector"])
+                to_pivots, narrow = diagram().to_pivots(matrix, is_query), matrix.astype(kind)
+                packed = Texts(narrow.view(np.uint8).ravel(), np.arange(len(rows) + 1) * narrow[0].nbytes).to_arrow()
+                parts = [rows["vec_id"], to_pivots.argmin(axis=1).astype(np.int32), to_pivots.min(axis=1), packed]
+                yield pa.record_batch(parts, ["vec_id", "cell", "distance", "packed"])
+
+    kind = np.dtype(np.int64) if is_query else diagram().data_type
+    placed = vectors.mapInArrow(place, "vec_id long, cell int, distance double, packed binary")
+    return placed.withColumn("size", F.lit(kind.itemsize))
+
+
+def _blocks(placed: DataFrame, n_cells: int, block_rows: int) -> tuple[DataFrame, np.ndarray]:
+    """Each cell salted by id into blocks of about ``block_rows`` ``members`` in id order, and each cell's first."""
+    sizes = dict(placed.groupBy("cell").count().collect())
+    firsts = bounds_of([math.ceil(sizes.get(cell, 0) / block_rows) for cell in range(n_cells)])
+    first = array(f"{number}L" for number in firsts)
+    block = f"{first}[cell] + pmod(xxhash64(vec_id), {first}[cell + 1] - {first}[cell])"
+    members = "sort_array(collect_list(struct(vec_id, distance, size, packed)))"
+    return placed.groupBy(*columns(block=block)).agg(*columns(members=members)), firsts
+
+
+def _replicate(asking: DataFrame, data_blocks: DataFrame, slice_blocks: int) -> Tiles:
+    """Give each group the data within its rings, and send each block of queries to the slices that hold its own."""
+    # The alias lets Spark tell this side's column from that of the queries when the two are cogrouped.
+    wanted = (
+        asking.selectExpr("group AS group", "inline(rings)")
+        .groupBy("group", "first_block", "last_block")
+        .agg(*columns(least="min(least)", most="max(most)"))
+        .selectExpr("*", "explode(sequence(first_block, last_block)) AS block")
+    )
+    within = "filter(members, member -> member.distance BETWEEN least AND most) AS members"
+    needed = wanted.join(data_blocks.hint("merge"), "block")
+    needed = needed.selectExpr("group", f"block div {slice_blocks} AS slice", "block", within)
+    slices = f"ring -> sequence(ring.first_block div {slice_blocks}, ring.last_block div {slice_blocks})"
+    sent = asking.selectExpr("*", f"explode(array_distinct(flatten(transform(rings, {slices})))) AS slice")
+    return Tiles(sent, needed)
 
-def _matrix(members: pa.StructArray) -> np.ndarray:
-    return Texts.of(members.field("packed")).data.view(np.int64).reshape(len(members), -1)
 
+class _Block(NamedTuple):
+    ids: np.ndarray
+    vectors: np.ndarray
+    longest: float
 
-def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    squares = (points**2).sum(axis=1)[:, None] + (others**2).sum(axis=1) - 2 * points @ others.T
-    return np.sqrt(np.maximum(squares, 0))
+    @classmethod
+    def of(cls, members: pa.StructArray) -> "_Block":
+        packed = Texts.of(members.field("packed")).data
+        vectors = packed.view(f"<i{members.field('size')[0]}").reshape(len(members), -1)
+        return cls(members.field("vec_id").to_numpy(), vectors, np.linalg.norm(vectors.astype(float), axis=1).max())
+
+    def inner_products(self, other: "_Block") -> np.ndarray:
+        """Exact products: in the fastest floats that hold every partial sum as a whole number, else in integers."""
+        for kind in np.float32, np.float64:
+            if self.longest * other.longest < 2 ** np.finfo(kind).nmant:
+                return self.vectors.astype(kind) @ other.vectors.astype(kind).T
+        exact = self.vectors.astype(object) @ other.vectors.astype(object).T
+        return exact.clip(_NO_SCORE + 1, -(_NO_SCORE + 1)).astype(np.int64)
+
+
+class _Best:
+    """The best matches so far of a block of queries, in rank order."""
+
+    def __init__(self, queries: _Block, k: int):
+        self._queries, self._k = queries, k
+        self._ids, self._scores = np.zeros((len(queries.ids), k), np.int64), np.full((len(queries.ids), k), _NO_SCORE)
+
+    def offer(self, candidates: _Block) -> None:
+        """Candidates are in id order, so the first of equal scores has the smallest id."""
+        products = self._queries.inner_products(candidates)
+        hopeful = np.flatnonzero(products.max(axis=1).astype(np.int64) >= self._scores[:, -1])
+        products, rows = products[hopeful].astype(np.int64), np.arange(len(hopeful))
+        products[self._queries.ids[hopeful, None] == candidates.ids] = _NO_SCORE
+        ids, scores = [self._ids[hopeful]], [self._scores[hopeful]]
+        for _ in range(self._k):
+            best = products.argmax(axis=1)
+            ids.append(candidates.ids[best])
+            scores.append(products[rows, best])
+            products[rows, best] = _NO_SCORE
+        ids, scores = np.column_stack(ids), np.column_stack(scores)
+        ranked = rows[:, None], np.lexsort((ids, ~scores))[:, : self._k]
+        self._ids[hopeful], self._scores[hopeful] = ids[ranked], scores[ranked]
+
+    def table(self) -> pa.Table:
+        rows, ranks = np.nonzero(self._scores != _NO_SCORE)
+        found = self._queries.ids[rows], self._ids[rows, ranks], self._scores[rows, ranks]
+        return pa.table(list(found), ["query_id", "vec_id", "score"])
+
+
+def _search_tile(queries: pa.Table, data: pa.Table, k: int) -> pa.Table:
+    """Step 4. Within its group, too, a block of queries meets only the cells that it needs."""
+    numbered = zip(data["block"].to_pylist(), data["members"], strict=True)
+    blocks, found = {number: _Block.of(members.values) for number, members in numbered if len(members)}, []
+    for members, rings in zip(queries["members"], queries["rings"], strict=True):
+        best = _Best(_Block.of(members.values), k)
+        firsts, lasts = (rings.values.field(name).to_numpy() for name in ("first_block", "last_block"))
+        for number, candidates in blocks.items():
+            if ((firsts <= number) & (number <= lasts)).any():
+                best.offer(candidates)
+        found.append(best.table())
+    return pa.concat_tables(found)

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from cohortspark.llm.voronoi import needed_blocks, quantize, top_inner_products
+from cohortspark.llm.voronoi import Tiling, plan_tiles, quantize, top_inner_products
 from cohortspark.session import small_frame
 from tests.compare import sorted_rows
 
@@ -39,16 +39,25 @@ def test_search_agrees_with_brute_force(spark, shape):
         "unequal lengths": (rng.normal(size=(900, 2)) * rng.lognormal(4, 1, (900, 1))).astype(int),
     }[shape]
     data = list(zip(rng.permutation(900).tolist(), points.tolist(), strict=True))
-    result = top_inner_products(vectors(spark, data[::7]), vectors(spark, data), k=5, block_rows=8)
+    result = top_inner_products(vectors(spark, data[::7]), vectors(spark, data), k=5, tiling=Tiling(8, 4, 8))
     assert sorted_rows(result) == brute_force(data[::7], data, 5)
 
 
 def test_far_cells_are_not_replicated_and_large_cells_are_split(spark):
-    points = clustered(np.random.default_rng(1), 1500).tolist()
-    data = list(enumerate(points + [points[0]] * 500))
-    pairs = needed_blocks(vectors(spark, data[:1500:10]), vectors(spark, data), k=5, block_rows=50, max_pivots=16)
-    n_pairs, largest = pairs.selectExpr("sum(size(queries) * size(candidates))", "max(size(candidates))").first()
-    assert n_pairs < 0.3 * 150 * 2000 and largest < 100
+    rng = np.random.default_rng(1)
+    points = clustered(rng, 1500)
+    data = list(enumerate([*points.tolist(), *(points[0] + rng.integers(-2, 3, (500, 6))).tolist()]))
+    tiling = Tiling(block_rows=50, group_blocks=1, max_pivots=16)
+    needed = plan_tiles(vectors(spark, data[:1500:10]), vectors(spark, data), 5, tiling).data
+    sizes = needed.selectExpr("count(DISTINCT group)", "sum(size(members))", "max(size(members))")
+    n_groups, n_replicas, largest = sizes.first()
+    assert n_replicas < 0.3 * n_groups * 2000 and largest < 100
+
+
+def test_of_many_equal_vectors_only_those_that_can_win_are_searched(spark):
+    data = [(key, [3, 4]) for key in range(500)]
+    needed = plan_tiles(vectors(spark, data[:1]), vectors(spark, data), 5, Tiling()).data
+    assert [member.vec_id for block in needed.collect() for member in block.members] == list(range(6))
 
 
 def test_odd_vectors(spark):
