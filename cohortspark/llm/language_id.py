@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.llm.corpus import Carried, broadcast_fields
@@ -25,6 +25,10 @@ _HAS_LETTER = r"coalesce(text RLIKE r'\p{L}', false)"
 _LONGEST_SUBWORD = 4
 _LONGEST_PASSAGE = 256
 _BLOCK_BYTES = 2**14
+_SAVED_SCHEMA = (
+    "languages array<string>, embeddings binary, weights array<array<float>>, "
+    "sharpness double, half_evidence double, threshold double"
+)
 
 
 @dataclass(frozen=True)
@@ -56,6 +60,19 @@ class LanguageModel:
     """The number of subwords at which a text's logits count half."""
     threshold: float = 0.5
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """Read a model that :meth:`save` has written."""
+        languages, embeddings, weights, *calibration = spark.read.parquet(path).first()
+        embeddings = np.frombuffer(embeddings, np.float32).reshape(-1, len(weights))
+        return cls(tuple(languages), embeddings, np.float32(weights), *calibration)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one Parquet row to a new path, to apply it to other corpora."""
+        calibration = self.sharpness, self.half_evidence, self.threshold
+        row = self.languages, self.embeddings.tobytes(), self.weights.tolist(), *calibration
+        small_frame(spark, [row], _SAVED_SCHEMA).write.parquet(path)
+
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """One row per lower-case text and one column per language."""
         return self._calibrated(*self._logits(_spaced(texts)))
@@ -165,7 +182,8 @@ def _draw_passages(docs: DataFrame, training: Training) -> tuple[tuple[str, ...]
         for label, (lang, n, lowest) in enumerate(sizes)
     ]
     drawn = docs.join(F.broadcast(small_frame(spark, plan, "lang string, label int, highest long, n int")), "lang")
-    drawn = drawn.where("draw <= highest").selectExpr("*", "explode(transform(sequence(1, n), i -> xxhash64(draw, i))) AS die")
+    dice = "explode(transform(sequence(1, n), i -> xxhash64(draw, i))) AS die"
+    drawn = drawn.where("draw <= highest").selectExpr("*", dice)
     length = f"int(4 * pow({_LONGEST_PASSAGE // 4}, pmod(die, 1000) / 999))"
     start = f"1 + int(pmod(xxhash64(die), greatest(length(text) - {length}, 0) + 1))"
     passage = f"binary(lower(substr(text, {start}, {length}))) AS passage"
@@ -175,7 +193,9 @@ def _draw_passages(docs: DataFrame, training: Training) -> tuple[tuple[str, ...]
     return tuple(row.lang for row in sizes), sample.sort_by([("die", "ascending"), ("label", "ascending")])
 
 
-def _descend(model: LanguageModel, texts: Texts, labels: np.ndarray, training: Training, rng: np.random.Generator) -> None:
+def _descend(
+    model: LanguageModel, texts: Texts, labels: np.ndarray, training: Training, rng: np.random.Generator
+) -> None:
     """Minimise the cross-entropy in place, in shuffled batches of 32 with a rate that falls to zero."""
     embeddings, weights = model.embeddings, model.weights
     none = np.zeros((_LONGEST_SUBWORD - 1, 0), np.uint32)
@@ -191,7 +211,8 @@ def _descend(model: LanguageModel, texts: Texts, labels: np.ndarray, training: T
         errors = _softmax(means @ weights)
         errors[np.arange(len(batch)), labels[batch]] -= 1
         steps = np.repeat((rate * errors @ weights.T / counts[:, None]).astype(np.float32), counts, axis=0)
-        np.subtract.at(embeddings.ravel(), (used[:, None] * len(weights) + np.arange(len(weights))).ravel(), steps.ravel())
+        entries = used[:, None] * training.dimensions + np.arange(training.dimensions)
+        np.subtract.at(embeddings.ravel(), entries.ravel(), steps.ravel())
         # Every passage moves all the weights but few embeddings, so the weights take much smaller steps.
         weights -= rate / 1000 * means.T @ errors
 

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cohortspark.llm.language_id import Training, drop_rejected, identify_languages, train_language_model
+from cohortspark.llm.language_id import LanguageModel, Training, drop_rejected, identify_languages, train_language_model
 from tests.llm.corpora import CLASHING, documents, prose
 
 SYLLABLES = {"aa": "ka lo mi su ta ri en or", "bb": "ka lo sch ü ung ei en or", "cc": "ka mi eau é que oi en or"}
@@ -63,6 +63,13 @@ def test_a_text_is_judged_alike_whatever_stands_next_to_it(model):
     np.testing.assert_allclose(model.probabilities(pa.array(texts)), alone, atol=1e-6)
 
 
+def test_a_saved_model_judges_alike(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "model"))
+    loaded, texts = LanguageModel.load(spark, str(tmp_path / "model")), pa.array(["ka lo", "schung ei"])
+    assert (loaded.languages, loaded.threshold) == (model.languages, model.threshold)
+    np.testing.assert_array_equal(loaded.probabilities(texts), model.probabilities(texts))
+
+
 def test_training_does_not_depend_on_the_partitions(training_docs, model):
     np.testing.assert_array_equal(train_language_model(training_docs.coalesce(1), TRAINING).weights, model.weights)
 
