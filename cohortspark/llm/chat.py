@@ -9,6 +9,7 @@ model is trained on.
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -72,6 +73,9 @@ class Layout(NamedTuple):
     name: str
     parts: Sequence[Turn | Messages]
 
+    def required_paths(self) -> list[str]:
+        return [path for part in self.parts for path in part.required_paths()]
+
 
 _SYSTEM = Turn("system", "system", optional=True)
 
@@ -106,8 +110,10 @@ class Template:
     def __post_init__(self):
         for control in self.controls:
             tails = [control[place:] for place in range(1, len(control))]
-            overlaps = any(other.startswith(tail) or tail.startswith(other) for tail in tails for other in self.controls)
-            if not tails or overlaps or "\\" in control or sum(other.startswith(control) for other in self.controls) > 1:
+            pairs = product(tails, self.controls)
+            overlaps = any(other.startswith(tail) or tail.startswith(other) for tail, other in pairs)
+            begins_another = sum(other.startswith(control) for other in self.controls) > 1
+            if not tails or overlaps or begins_another or "\\" in control:
                 raise ValueError(f"{control!r} is too short, holds a backslash or overlaps a control string.")
 
     @property
@@ -159,9 +165,8 @@ def as_records(rows: DataFrame, conversation: str, position: str | None = None,
 def schema_census(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """Each ``fingerprint`` with its ``paths``, its ``n_records`` and its ``layout``, which is null if none fits."""
     cases = " ".join(
-        f"WHEN size(array_except({array(literal(path) for part in parts for path in part.required_paths())}, paths)) = 0 "
-        f"THEN {literal(name)}"
-        for name, parts in layouts
+        f"WHEN size(array_except(array({literals(layout.required_paths())}), paths)) = 0 THEN {literal(layout.name)}"
+        for layout in layouts
     )
     census = _fingerprinted(records, layouts).groupBy("fingerprint", "paths").agg(*columns(n_records="count(*)"))
     return census.selectExpr("*", f"CASE {cases} END AS layout")
@@ -216,7 +221,7 @@ def format_conversations(
 
 def _fingerprinted(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """Add each record's field ``paths``, as deep as any layout looks, and their ``fingerprint``."""
-    depth = 1 + max(path.count(".") for layout in layouts for part in layout.parts for path in part.required_paths())
+    depth = 1 + max(path.count(".") for layout in layouts for path in layout.required_paths())
     paths = f"array_sort(array_distinct({_paths('record', literal(''), depth)})) AS paths"
     listed = Carried(records, "conv_id", "position", "record").rows.selectExpr("conv_id", "position", "record", paths)
     return listed.selectExpr("*", "sha2(to_json(paths), 256) AS fingerprint")

@@ -17,7 +17,7 @@ from cohortspark.llm.corpus import Carried, words_of
 from cohortspark.operators.joins import join_many_to_one, join_null_safe
 from cohortspark.operators.ordered import number_rows
 from cohortspark.operators.partitions import use_all_cores
-from cohortspark.scratch import materialize, materialize_counted
+from cohortspark.scratch import Written, materialize, materialize_counted
 from cohortspark.session import small_frame
 
 Weighting = Callable[[DataFrame], DataFrame]
@@ -58,29 +58,32 @@ class Mix:
     """
 
     docs: Carried
-    sized: DataFrame
+    sized: Written
     sources: DataFrame
     seed: int
     n_buckets: int
 
     @classmethod
-    def of(cls, docs: DataFrame, weighting: Weighting, budget: float = 1, max_epochs: float = 2, seed: int = 0) -> "Mix":
+    def of(
+        cls, docs: DataFrame, weighting: Weighting, budget: float = 1, max_epochs: float = 2, seed: int = 0
+    ) -> "Mix":
         """Plan a mix of ``budget`` times the corpus. With a fractional cap, a document is taken up to its ceiling."""
         carried = Carried(docs, "doc_id", "text", "source")
         drawn = _with_draw(use_all_cores(carried.rows.drop(*carried.others)), seed)
-        sized, n_docs = materialize_counted(drawn.selectExpr("* EXCEPT (text)", f"bigint(size({words_of('text')})) AS size"))
-        sources = weighting(sized.groupBy("source").agg(*columns(source_size="sum(size)")))
-        sources = water_fill(sources, budget, max_epochs).selectExpr(
-            f"{_SOURCE} AS _source", "source_size", "target", "coalesce(floor(try_divide(target, source_size)), 0) AS _epochs"
+        sized = materialize_counted(drawn.selectExpr("* EXCEPT (text)", f"bigint(size({words_of('text')})) AS size"))
+        weighted = weighting(sized.rows.groupBy("source").agg(*columns(source_size="sum(size)")))
+        whole_epochs = "coalesce(floor(try_divide(target, source_size)), 0)"
+        sources = water_fill(weighted, budget, max_epochs).select(
+            "source_size", "target", *columns(_source=_SOURCE, _epochs=whole_epochs)
         )
-        n_buckets = math.isqrt(n_docs) + 1
-        cutoffs = _last_documents_taken(sized, sources, n_buckets)
+        n_buckets = math.isqrt(sized.n_rows) + 1
+        cutoffs = _last_documents_taken(sized.rows, sources, n_buckets)
         return cls(carried, sized, materialize(sources.join(cutoffs, "_source", "left")), seed, n_buckets)
 
     def allotments(self) -> DataFrame:
         """Per row ``doc_id``, ``size``, its source's ``source_size`` and ``target``, words ``taken`` and ``copies``."""
-        counted = self._with_copies(self.sized)
-        return counted.selectExpr("doc_id", "size", "source_size", "target", "size * _copies AS taken", "_copies AS copies")
+        amounts = columns(taken="size * _copies", copies="_copies")
+        return self._with_copies(self.sized.rows).select("doc_id", "size", "source_size", "target", *amounts)
 
     def documents(self) -> DataFrame:
         """The mixed corpus: every row, with all its columns, as many times as it is taken."""
@@ -89,7 +92,7 @@ class Mix:
 
     def _with_copies(self, drawn: DataFrame) -> DataFrame:
         once_more = f"coalesce(struct(pmod(_draw, {self.n_buckets}) AS bucket, _draw) <= _last, false)"
-        joined = join_many_to_one(drawn, self.sources, ["_source"], spread_by="_draw")
+        joined = join_many_to_one(self.sized._replace(rows=drawn), self.sources, ["_source"], spread_by="_draw")
         return joined.selectExpr("*", f"_epochs + int({once_more}) AS _copies")
 
 
@@ -101,7 +104,10 @@ def water_fill(sources: DataFrame, budget: float, max_epochs: float) -> DataFram
     while True:
         is_clamped = f"weight * {level!r}D > {cap}"
         total, clamped_words, free_weight, n_now = sources.selectExpr(
-            "sum(source_size)", f"sum(IF({is_clamped}, {cap}, 0))", f"sum(IF({is_clamped}, 0, weight))", f"count_if({is_clamped})"
+            "sum(source_size)",
+            f"sum(IF({is_clamped}, {cap}, 0))",
+            f"sum(IF({is_clamped}, 0, weight))",
+            f"count_if({is_clamped})",
         ).first()
         if n_now == n_clamped or not free_weight:
             return sources.selectExpr("*", f"least(weight * {level!r}D, {cap}) AS target")

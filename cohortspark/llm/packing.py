@@ -153,15 +153,17 @@ def _pools(
         yield pool()
 
 
-def _pack_pool(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, packing: Packing, first_id: int) -> pa.RecordBatch:
+def _pack_pool(
+    doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, packing: Packing, first_id: int
+) -> pa.RecordBatch:
+    """The rows of ``SEQUENCES_SCHEMA`` for one pool, numbered from ``first_id``."""
     windows = plan_windows(counts.tolist(), packing)
     docs, starts, lengths = np.array([piece for window in windows for piece in window]).T.copy()
     firsts, positions = bounds_of([len(window) for window in windows]), bounds_of(lengths)
     bounds = positions[firsts]
     offsets = positions[:-1] - np.repeat(bounds[:-1], np.diff(firsts))
-    pieces = pa.StructArray.from_arrays(
-        [doc_ids.take(docs), starts, lengths, counts[docs], offsets], ["doc_id", "start", "length", "doc_tokens", "offset"]
-    )
+    fields = [doc_ids.take(docs), starts, lengths, counts[docs], offsets]
+    pieces = pa.StructArray.from_arrays(fields, ["doc_id", "start", "length", "doc_tokens", "offset"])
     sources = zip((bounds_of(counts)[docs] + starts).tolist(), lengths.tolist(), strict=True)
     packed = np.concatenate([ids[first : first + length] for first, length in sources])
     return pa.record_batch(

@@ -9,14 +9,14 @@ Sizes are rounded up to ``PRECISION_BITS`` significant bits, by less than 0.1%.
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortspark.functions.sql_text import columns, identifier, identifiers
 from cohortspark.llm.balanced_tree import BalancedTree
 from cohortspark.llm.corpus import Carried
 from cohortspark.operators.joins import join_many_to_one
 from cohortspark.operators.ordered import number_rows
-from cohortspark.scratch import materialize
+from cohortspark.scratch import Written, materialize, materialize_counted
 from cohortspark.session import small_frame, task_rows
 
 PRECISION_BITS = 11
@@ -56,7 +56,7 @@ def assign_shards(
     if (capacity is None) == (n_shards is None) or (capacity or n_shards or 0) < 1:
         raise ValueError("Give either a positive capacity or a positive number of shards.")
     carried = Carried(rows, size, group, order)
-    rows = materialize(carried.rows.selectExpr("*", f"struct({identifier(group)} AS value) AS _group"))
+    rows, n_rows = materialize_counted(carried.rows.selectExpr("*", f"struct({identifier(group)} AS value) AS _group"))
 
     total = f"greatest(sum(greatest(bigint({identifier(size)}), 0)), 1)"
     unit = f"shiftleft(1L, greatest(length(bin(total)) - {PRECISION_BITS}, 0))"
@@ -66,8 +66,9 @@ def assign_shards(
     histogram = sorted(map(tuple, groups.groupBy("size").count().collect()), reverse=True)
     plan = best_fit_decreasing(histogram, lambda _: capacity) if capacity else fit_into(histogram, n_shards)
 
-    shards = groups.join(_shard_by_rank(rows, plan), ["size", "rank"]).selectExpr("_group", "shard AS _shard")
-    placed = join_many_to_one(rows, materialize(shards), ["_group"], spread_by=order).selectExpr(
+    shards = groups.join(_shard_by_rank(rows.sparkSession, plan), ["size", "rank"])
+    shards = materialize(shards.selectExpr("_group", "shard AS _shard"))
+    placed = join_many_to_one(Written(rows, n_rows), shards, ["_group"], spread_by=order).selectExpr(
         "*",
         f"coalesce(bigint({identifier(order)}), {-(2**63)}L) AS _order",
         f"xxhash64(string(struct({identifiers(carried.rows.columns)}))) AS _content",
@@ -140,10 +141,12 @@ def fit_into(histogram: Histogram, n_shards: int) -> list[Run]:
     return plan
 
 
-def _shard_by_rank(rows: DataFrame, plan: list[Run]) -> DataFrame:
+def _shard_by_rank(spark: SparkSession, plan: list[Run]) -> DataFrame:
     """The plan with one row per group. Long runs are dealt out in pieces before they are unrolled."""
-    piece = task_rows(rows.sparkSession)
-    runs = small_frame(rows.sparkSession, plan, "size long, first long, n_groups long, shard int")
+    piece = task_rows(spark)
+    runs = small_frame(spark, plan, "size long, first long, n_groups long, shard int")
     runs = runs.selectExpr("size", "shard", "first", "first + n_groups - 1 AS last")
     pieces = runs.selectExpr("*", f"explode(sequence(first, last, {piece})) AS begin").repartition("size", "begin")
-    return pieces.selectExpr("size", "shard", f"explode(sequence(begin, least(begin + {piece - 1}, last))) AS rank").hint("merge")
+    ranks = pieces.selectExpr("size", "shard", f"explode(sequence(begin, least(begin + {piece - 1}, last))) AS rank")
+    # Spark takes this for as small as the plan, and would broadcast it.
+    return ranks.hint("merge")

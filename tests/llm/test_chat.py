@@ -15,7 +15,8 @@ BRACKETS = Template(opening="[INST]", separator="[/INST]", closing="</s>")
 
 def turn_rows(spark, rows):
     frame = small_frame(spark, rows, "conv_id long, turn long, role string, text string").repartition(3)
-    return as_records(frame.selectExpr("*", "1 AS record", "2 AS position", "3 AS TEXT", "4 AS paths"), "conv_id", "turn")
+    clashing = frame.selectExpr("*", "1 AS record", "2 AS position", "3 AS TEXT", "4 AS paths")
+    return as_records(clashing, "conv_id", "turn")
 
 
 def read_back(formatted, template):
@@ -72,8 +73,8 @@ def test_no_text_can_forge_a_turn_and_every_text_comes_back(spark, template):
 
 
 def test_odd_rows_and_long_conversations(crowded):
-    rows = [(1, None, "user", "last"), (1, 0, "user", None), (1, 0, None, "a"), (1, 0, None, "a"), (None, 0, "user", "")]
-    rows += [(2, turn, "assistant", f"{turn} " * 20_000) for turn in range(-1, 5)]
+    rows = [(1, None, "user", "last"), (1, 0, "user", None), (1, 0, None, "a"), (1, 0, None, "a")]
+    rows += [(None, 0, "user", ""), *((2, turn, "assistant", f"{turn} " * 20_000) for turn in range(-1, 5))]
     parts = read_back(format_conversations(turn_rows(crowded, rows), part_records=4), Template())
     assert [(part.conv_id, part.part) for part in parts] == [(1, 0), (1, None), (2, -1), (2, 0), (2, 1), (None, 0)]
     assert list(map(tuple, parts[0].turns)) == [("", "a"), ("", "a"), ("user", "")]

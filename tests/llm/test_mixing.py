@@ -39,7 +39,7 @@ def test_sources_meet_their_capped_targets(either_session, rows, budget):
 
     mix = Mix.of(documents(either_session, rows, ", source string"), weights_in_turn([5, 2, 1]), budget)
     result, taken = mix.allotments().collect(), Counter()
-    assert Counter((row.doc_id, row.size) for row in result) == Counter((key, len(words(text))) for key, text, _ in rows)
+    assert Counter(row[:2] for row in result) == Counter((key, len(words(text))) for key, text, _ in rows)
     for row in result:
         source = source_of[row.doc_id]
         assert (row.source_size, row.target) == (sizes[source], pytest.approx(targets[source]))

@@ -1,4 +1,8 @@
-"""The named queries on the sample tables."""
+"""The named queries on the sample tables, against plain SQL or brute force."""
+
+import zlib
+from collections import Counter, defaultdict
+from hashlib import sha256
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -6,33 +10,84 @@ import pytest
 
 from cohortspark.llm import queries
 from tests.compare import assert_same_rows, open_duckdb
+from tests.llm.corpora import covered_by_later_windows, spans, words
+from tests.llm.test_mixing import plain_targets
+from tests.llm.test_packing import both_encoders
+from tests.llm.test_quality import statistics
+from tests.llm.test_simhash import plain_groups
+
+
+@pytest.fixture(scope="module")
+def docs(medium_trial):
+    return {row["doc_id"]: row for row in pq.read_table(f"{medium_trial}/documents.parquet").to_pylist()}
+
+
+@pytest.fixture(scope="module")
+def texts(docs):
+    return {key: row["text"] or "" for key, row in docs.items()}
+
+
+@pytest.mark.parametrize("name", ["nearest_embeddings", "repeated_words"])
+def test_query_agrees_with_its_sql(spark, medium_trial, name):
+    expected = open_duckdb(medium_trial).sql(getattr(queries, f"{name.upper()}_SQL"))
+    assert_same_rows(getattr(queries, name)(spark, medium_trial), expected.to_arrow_table())
+
+
+def test_shards_are_equal_but_for_those_that_one_text_fills(spark, medium_trial, texts):
+    rows, shards = queries.balanced_shards(spark, medium_trial).collect(), defaultdict(list)
+    measured = [(key, len(text.encode()) + 16, zlib.crc32(text.encode()), "bytes") for key, text in texts.items()]
+    assert sorted(row[:4] for row in rows) == sorted(measured)
+    for row in rows:
+        shards[row.shard].append(row)
+    assert all(sorted(row.slot for row in own) == list(range(len(own))) for own in shards.values())
+    loads = [sum(row.size for row in own) for own in shards.values() if len({row.text_crc32 for row in own}) > 1]
+    assert sorted(shards) == list(range(40)) and max(loads) < 1.01 * min(loads)
+
+
+def test_repeated_bytes_agree_with_brute_force(spark, medium_trial, texts):
+    contents, expected = {key: text.encode() for key, text in texts.items()}, []
+    for key, flags in covered_by_later_windows(contents, 100).items():
+        kept = bytes(byte for byte, gone in zip(contents[key], flags, strict=True) if not gone)
+        expected.append((key, len(flags), sum(flags), len(spans(flags)), sha256(kept).hexdigest()))
+    assert sorted(queries.repeated_bytes(spark, medium_trial).collect()) == expected
+
+
+def test_quality_statistics_agree_with_brute_force(spark, medium_trial, texts):
+    rows = queries.document_quality(spark, medium_trial).collect()
+    assert sorted(row[:6] for row in rows) == sorted((key, *statistics(text)) for key, text in texts.items())
+
+
+def test_each_source_comes_within_half_a_document_of_its_target(spark, medium_trial, docs):
+    rows, by_source = queries.source_mix(spark, medium_trial).collect(), defaultdict(list)
+    assert sorted(row[:2] for row in rows) == sorted((key, len(words(doc["text"]))) for key, doc in docs.items())
+    for row in rows:
+        by_source[docs[row.doc_id]["source"]].append(row)
+    order = sorted(by_source, key=lambda source: (source is None, source))
+    sizes = {source: sum(row.size for row in by_source[source]) for source in order}
+    targets = plain_targets(sizes, {source: (5, 2, 1)[place % 3] for place, source in enumerate(order)}, 1.5, 2)
+    for source, own in by_source.items():
+        assert all(row[2:4] == (sizes[source], pytest.approx(targets[source])) for row in own)
+        assert abs(sum(row.taken for row in own) - targets[source]) <= max(row.size for row in own) / 2
+
+
+def test_near_duplicates_agree_with_brute_force(spark, medium_trial, texts):
+    prints, groups = plain_groups(texts.items())
+    expected = [(key, f"{prints[key]:016x}", min(group)) for group in groups for key in group]
+    assert sorted(queries.near_duplicates(spark, medium_trial).collect()) == sorted(expected)
+
 
-COLUMNS = {
-    queries.balanced_shards: "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,grown_shard:int",
-    queries.repeated_bytes: "doc_id:bigint,n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept_sha256:string",
-    queries.source_mix: "doc_id:bigint,size:bigint,source_size:bigint,target:double,taken:bigint,copies:bigint",
-    queries.near_duplicates: "doc_id:bigint,fingerprint:string,component_id:bigint",
-    queries.packed_pieces: (
-        "doc_id:bigint,start:bigint,length:bigint,ids_crc32:bigint,doc_tokens:bigint,sequence_id:bigint,offset:bigint"
-    ),
-}
-
-
-@pytest.mark.parametrize(
-    ("query", "statement"),
-    [(queries.nearest_embeddings, queries.NEAREST_EMBEDDINGS_SQL), (queries.repeated_words, queries.REPEATED_WORDS_SQL)],
-    ids=["nearest_embeddings", "repeated_words"],
-)
-def test_query_agrees_with_its_sql(spark, medium_trial, query, statement):
-    assert_same_rows(query(spark, medium_trial), open_duckdb(medium_trial).sql(statement).to_arrow_table())
-
-
-@pytest.mark.parametrize("query", COLUMNS)
-def test_query_covers_every_document(spark, small_trial, query):
-    result = query(spark, small_trial)
-    assert result.schema.simpleString() == f"struct<{COLUMNS[query]}>"
-    expected = pq.read_table(f"{small_trial}/documents.parquet")["doc_id"]
-    assert {row.doc_id for row in result.collect()} == set(expected.to_pylist())
+def test_packed_pieces_hold_the_tokenizers_ids_with_little_padding(spark, medium_trial, texts):
+    encoded = both_encoders(queries.VOCABULARY)[1].encode_batch(list(texts.values()), add_special_tokens=False)
+    ids = {key: np.array([*own.ids, 1], "<u4") for key, own in zip(texts, encoded, strict=True)}
+    covered, filled = Counter(), Counter()
+    for row in sorted(queries.packed_pieces(spark, medium_trial).collect()):
+        own = ids[row.doc_id]
+        assert (row.start, row.doc_tokens) == (covered[row.doc_id], len(own))
+        assert row.ids_crc32 == zlib.crc32(own[row.start :][: row.length].tobytes())
+        covered[row.doc_id] += row.length
+        filled[row.sequence_id] += row.length
+    assert covered == {key: len(own) for key, own in ids.items()}
+    assert max(filled.values()) == 2048 and filled.total() > 0.98 * 2048 * len(filled)
 
 
 def test_held_out_languages_are_recognised(spark, medium_trial):

@@ -55,7 +55,8 @@ def test_removal_agrees_with_brute_force(crowded, window, group_windows):
 
 def test_rewriting_keeps_the_layout_and_drops_what_is_left_without_words(spark):
     passage = prose(random.Random(4), 25)
-    rows = [(1, passage, 7), (2, f"Title\n\n{passage}\nThe  end", 0), (3, f" {passage}", 0), (4, None, None), (5, "", 0)]
+    rows = [(1, passage, 7), (2, f"Title\n\n{passage}\nThe  end", 0), (3, f" {passage}", 0)]
+    rows += [(4, None, None), (5, "", 0)]
     docs = documents(spark, rows, ", n_chars long")
     result = without_repeated_words(docs)
     assert result.dtypes == docs.dtypes

@@ -84,7 +84,8 @@ def test_documents_fill_near_equal_shards_and_copies_stay_together(either_sessio
 
 def test_shards_of_a_given_capacity_are_written_in_slot_order(spark, tmp_path):
     rows = [(1, 6, "a"), (2, 3, "b"), (3, 2, "b"), (4, 4, None), (5, None, None), (6, 5, "c"), (7, 30, "d")]
-    sharded = assign_shards(small_frame(spark, rows, "n long, bytes long, key string"), "bytes", "key", "n", capacity=10)
+    frame = small_frame(spark, rows, "n long, bytes long, key string")
+    sharded = assign_shards(frame, "bytes", "key", "n", capacity=10)
     write_shards(sharded, str(tmp_path / "shards"), rows_per_file=2)
     written = spark.read.parquet(str(tmp_path / "shards")).orderBy("shard", "slot").select("shard", "part", "n")
     expected = [(0, 0, 7), (1, 0, 1), (1, 0, 4), (1, 1, 5), (2, 0, 2), (2, 0, 3), (2, 1, 6)]

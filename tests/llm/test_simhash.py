@@ -32,12 +32,14 @@ def partition(nodes, links):
 def rows():
     long_text = prose(random.Random(5), 2000)
     near = [(1000 + step, long_text.upper().replace("É", "é")[: len(long_text) - 25 * step]) for step in range(12)]
-    return [*repetitive_rows(), (999, long_text), *near, (1100, "Two Words"), (1101, "two\twords"), (1102, "É"), (1103, "é")]
+    short = [(1100, "Two Words"), (1101, "two\twords"), (1102, "É"), (1103, "é")]
+    return [*repetitive_rows(), (999, long_text), *near, *short]
 
 
 def plain_groups(rows):
     prints = {key: plain_fingerprint(text) for key, text in rows}
-    return prints, partition(prints, [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2])
+    links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2]
+    return prints, partition(prints, links)
 
 
 def test_groups_agree_with_brute_force(either_session, rows):
