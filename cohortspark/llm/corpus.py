@@ -5,13 +5,15 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortspark.functions.sql_text import identifier
+from cohortspark.functions.sql_text import columns, identifier
 from cohortspark.session import temporary_settings
 
 WORD = r"r'[^\x20\x09-\x0D]+'"
 """A word is a run of anything but ASCII white space. This is its pattern, as a SQL constant."""
 
 DOCUMENT_KEY = ["_id", "_variant"]
+NULL_ID = f"{2**63 - 1}L"
+"""The ``_id`` of a document without a ``doc_id``, as a SQL constant."""
 
 
 def words_of(text: str) -> str:
@@ -25,9 +27,8 @@ def with_document_key(docs: DataFrame) -> DataFrame:
     Null ids come last. Different texts under one id are ordered by a hash. Rows that repeat both the id and the
     text are the same document.
     """
-    return docs.selectExpr(
-        "*", f"coalesce(bigint(doc_id), {2**63 - 1}L) AS _id", "xxhash64(coalesce(text, '')) AS _variant"
-    )
+    key = columns(_id=f"coalesce(bigint(doc_id), {NULL_ID})", _variant="xxhash64(coalesce(text, ''))")
+    return docs.select("*", *key)
 
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:

@@ -68,6 +68,13 @@ def maximal_repeats(segments: Texts, min_length: int) -> Repeats:
     return Repeats(groups, lengths[groups], suffixes.texts[members], suffixes.offsets[members])
 
 
+def window_counts(segments: Texts, length: int) -> np.ndarray:
+    """How often the string of ``length`` bytes occurs, for each place where one starts, in the order of the places."""
+    suffixes = enhanced_suffix_array(segments, length)
+    subtrees = np.cumsum(suffixes.common < length)
+    return np.bincount(subtrees)[subtrees][np.lexsort((suffixes.offsets, suffixes.texts))]
+
+
 def _left_diverse_intervals(common: list[int], changes_before: list[int]) -> Iterator[tuple[int, int, int]]:
     """Walk the tree of common-prefix intervals bottom-up, and yield (prefix length, first suffix, size) of some.
 

@@ -2,8 +2,8 @@
 
 No machine holds the suffix array of a large corpus. :mod:`segments` deals the suffixes that can match out to tasks,
 each with the segment of less than ``2 * min_length`` bytes around it, and every task scans the enhanced suffix
-array of its own segments. A repeat is therefore maximal within its segments: a passage that is longer shows as a
-chain of overlapping groups.
+array of its own segments. The groups that it finds are maximal within those segments, which is all that removal
+needs. :func:`repeat_groups` also extends them across the segments' ends, to their full length.
 """
 
 from functools import partial
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.sql_text import columns
-from cohortspark.llm.corpus import DOCUMENT_KEY, Carried, with_document_key
+from cohortspark.llm.corpus import DOCUMENT_KEY, NULL_ID, Carried, with_document_key
 from cohortspark.llm.segments import (
     SPANS_TYPE,
     Ranges,
@@ -24,8 +24,9 @@ from cohortspark.llm.segments import (
     minimizers,
     with_first_windows,
 )
-from cohortspark.llm.suffix_array import Repeats, maximal_repeats
-from cohortspark.llm.texts import Texts, bounds_of, chunks
+from cohortspark.llm.suffix_array import Repeats, maximal_repeats, window_counts
+from cohortspark.llm.texts import Texts, bounds_of, chunks, ranges
+from cohortspark.llm.whole_repeats import whole_repeats
 from cohortspark.operators.joins import join_many_to_one
 
 GROUP_BYTES = 16 * 2**20
@@ -55,23 +56,27 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 100, group_bytes: i
 
 
 def repeat_groups(docs: DataFrame, min_length: int = 100, group_bytes: int = GROUP_BYTES) -> DataFrame:
-    """All occurrences of the maximal repeats of at least ``min_length`` bytes, to see who shares what.
+    """The maximal repeats of a corpus with all their occurrences, to see who shares what.
 
-    Returns ``group_id`` (the SHA-256 of the repeated bytes), ``length``, ``doc_id`` and ``start``. Any two equal
-    strings of ``min_length`` bytes lie at the same offset in two occurrences of one group. Odd rows are treated as
+    Every string of ``min_length`` bytes that occurs more than once is extended both ways for as long as it loses no
+    occurrence, and each distinct outcome is a group. Returns one row per occurrence: the ``first_doc_id``,
+    ``first_start`` and ``length`` that name its group, and its own ``doc_id`` and ``start``. Odd rows are treated as
     in :func:`remove_repeated_bytes`; other columns are dropped.
     """
-    search = _search(min_length, group_bytes)
-    segments = find_segments(with_document_key(Carried(docs, "doc_id", "text").rows), search)
-    found = compare(segments, partial(_members, min_length=min_length), "content binary, offset int, length int")
+    search, docs = _search(min_length, group_bytes), with_document_key(Carried(docs, "doc_id", "text").rows)
+    segments = find_segments(docs, search)
+    found = compare(segments, partial(_seeds, min_length=min_length), "content binary, offset int, length int")
     repeats = found.groupBy("content").agg(*columns(repeats="collect_list(struct(offset, length))"))
     occurrences = segments.shared.select(*DOCUMENT_KEY, "start", "content").distinct()
-    members = join_many_to_one(occurrences, repeats, ["content"], spread_by="_id").selectExpr("*", "inline(repeats)")
-    return members.selectExpr(
-        "sha2(substr(content, offset + 1, length), 256) AS group_id",
+    seeds = join_many_to_one(occurrences, repeats, ["content"], spread_by="_id").selectExpr("*", "inline(repeats)")
+    repeat = "unhex(sha2(substr(content, offset + 1, length), 256)) AS repeat"
+    seeds = seeds.selectExpr(repeat, "length", *DOCUMENT_KEY, "start + offset AS start")
+    return whole_repeats(seeds, docs.selectExpr(*DOCUMENT_KEY, "binary(text) AS content")).selectExpr(
+        f"nullif(first._id, {NULL_ID}) AS first_doc_id",
+        "first.start AS first_start",
         "length",
-        f"nullif(_id, {2**63 - 1}L) AS doc_id",
-        "start + offset AS start",
+        f"nullif(_id, {NULL_ID}) AS doc_id",
+        "start",
     )
 
 
@@ -96,14 +101,21 @@ def _later_windows(segments: pa.RecordBatch, min_length: int) -> Ranges:
     return Ranges(starts[is_later], repeats.lengths[is_later] - min_length + 1)
 
 
-def _members(segments: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
-    """Where in each distinct segment a maximal repeat lies. A segment that has copies is one as a whole."""
-    repeats = _repeats(segments, min_length)
+def _seeds(segments: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
+    """Where in each distinct segment a maximal repeat lies. A segment that has copies is one as a whole.
+
+    Only a repeat with a window that occurs nowhere else is sure to have all its occurrences within segments.
+    """
+    repeats, n_windows = _repeats(segments, min_length), segments["n_windows"].to_numpy()
     copied = np.flatnonzero(np.asarray(segments["has_copies"]))
-    wholes = [copied, np.zeros_like(copied), segments["n_windows"].to_numpy()[copied] + min_length - 1]
-    texts, offsets, lengths = np.unique(np.hstack([[repeats.texts, repeats.offsets, repeats.lengths], wholes]), axis=1)
-    places = {"offset": offsets.astype(np.int32), "length": lengths.astype(np.int32)}
-    return pa.record_batch({"content": segments["content"].take(texts), **places})
+    texts, offsets = np.append(repeats.texts, copied), np.append(repeats.offsets, np.zeros_like(copied))
+    widths = np.append(repeats.lengths - min_length + 1, n_windows[copied])
+    n_occurrences = np.append(np.bincount(repeats.groups)[repeats.groups], np.ones_like(copied))
+
+    counts = window_counts(Texts.of(segments["content"]), min_length)
+    rarest = np.minimum.reduceat(counts[ranges(bounds_of(n_windows)[texts] + offsets, widths)], bounds_of(widths)[:-1])
+    places = {"offset": offsets.astype(np.int32), "length": (widths + min_length - 1).astype(np.int32)}
+    return pa.record_batch({"content": segments["content"].take(texts), **places}).filter(rarest == n_occurrences)
 
 
 def _cut(search: WindowSearch, contents: pa.Array, firsts: pa.Array) -> pa.Array:

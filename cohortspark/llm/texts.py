@@ -73,7 +73,8 @@ class Texts(NamedTuple):
 
     def take(self, starts: np.ndarray, lengths: np.ndarray) -> "Texts":
         """One text for each range of bytes."""
-        return Texts(self.data[ranges(starts, lengths)], bounds_of(lengths))
+        data, spans = self.data.tobytes(), zip(starts.tolist(), (starts + lengths).tolist(), strict=True)
+        return Texts(np.frombuffer(b"".join([data[start:end] for start, end in spans]), np.uint8), bounds_of(lengths))
 
     def without(self, starts: np.ndarray, lengths: np.ndarray) -> "Texts":
         """The texts without some ranges of bytes, which ascend, do not overlap and each lie within one text."""

@@ -1,6 +1,6 @@
 """Repeated byte strings, against a set of all windows and a list of all substrings."""
 
-import hashlib
+import os
 import random
 from collections import defaultdict
 from functools import partial
@@ -52,19 +52,21 @@ def test_removal_agrees_with_brute_force(spark, min_length, group_bytes):
         assert [row[name] for name in CLASHING] == CLASHING
 
 
-def test_groups_hold_every_occurrence_of_every_repeated_window(spark):
-    texts = {key: (text or "").encode() for key, text in repetitive_rows()}
-    places = defaultdict(set)
-    for key, text in texts.items():
-        for start in range(len(text) - 99):
-            places[text[start : start + 100]].add((key, start))
-    groups, in_groups = defaultdict(set), set()
-    for group_id, length, key, start in repeat_groups(documents(spark, repetitive_rows())).collect():
-        assert hashlib.sha256(texts[key][start : start + length]).hexdigest() == group_id
-        groups[group_id].add((key, start))
-        in_groups.update((key, start + shift) for shift in range(length - 99))
-    assert min(map(len, groups.values())) == 2 and max(map(len, groups.values())) > 12
-    assert in_groups == set().union(*(found for found in places.values() if len(found) > 1))
+def test_groups_are_the_repeated_windows_at_full_length_with_all_their_occurrences(spark):
+    rng = random.Random(5)
+    before, middle, after = (prose(rng, n_words) for n_words in (30, 900, 30))
+    rows = [*repetitive_rows(), (700, f"{before} {middle} {after}"), (701, f"{before} {middle} {after}"), (702, middle)]
+    texts, places = {key: (text or "").encode() for key, text in rows}, defaultdict(list)
+    for key in sorted(texts, key=lambda key: (key is None, key)):
+        for start in range(len(texts[key]) - 99):
+            places[texts[key][start : start + 100]].append((key, start))
+    expected = set()
+    for found in (found for found in places.values() if len(found) > 1):
+        left = len(os.path.commonprefix([texts[key][:start][::-1] for key, start in found]))
+        right = len(os.path.commonprefix([texts[key][start:] for key, start in found]))
+        expected.update((found[0][0], found[0][1] - left, left + right, key, start - left) for key, start in found)
+    groups = repeat_groups(documents(spark, rows)).collect()
+    assert len(groups) == len(expected) and set(map(tuple, groups)) == expected
 
 
 def test_a_line_in_every_document_does_not_gather_them_in_one_group(spark):
@@ -83,4 +85,4 @@ def test_different_texts_under_one_id_keep_a_shared_passage_once(spark):
 
 
 def test_an_empty_table_gives_no_rows(spark):
-    assert remove_repeated_bytes(documents(spark, [])).collect() == []
+    assert remove_repeated_bytes(documents(spark, [])).collect() == repeat_groups(documents(spark, [])).collect() == []
