@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from cohortspark.scratch import materialize
 from cohortspark.session import small_frame
@@ -12,13 +14,17 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, _i
 SYLLABLES = {"aa": "ka lo mi su ta ri", "bb": "sch ü ung ei en be"}
 
 
+def document(key, text):
+    return key, text, "aa" if key % 2 else "bb", f"s{key % 3}", len(text or ""), "x", "y"
+
+
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
     rng = random.Random(0)
     texts = {key: prose(rng, 80, SYLLABLES["aa" if key % 2 else "bb"]) for key in range(60)}
     texts[61] = prose(rng, 30_000, SYLLABLES["aa"])
     own = prose(rng, 90, SYLLABLES["aa"])
     texts |= {101: None, 103: "", 105: "12 34", 201: texts[1], 203: texts[61] + " ka", 301: f"{own}\n{texts[3]}"}
-    rows = [(key, text, "aa" if key % 2 else "bb", f"s{key % 3}", len(text or ""), "x", "y") for key, text in texts.items()]
+    rows = [document(key, text) for key, text in texts.items()]
     rows += [rows[0], (None, prose(rng, 50, SYLLABLES["bb"]), None, None, None, None, None)]
 
     docs, results = small_frame(spark, rows, SCHEMA), []
@@ -36,6 +42,25 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
     assert Counter(row.doc_id for row in results[4] if row.start == 0) == mixed
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("language_id", {1: 2, 2: 1, None: 1}),
+        ("simhash_near_dedup", {1: 1, 2: 1, 3: 1, None: 1}),
+        ("substring_dedup", {1: 2, 2: 1, 3: 1, 4: 1, None: 2}),
+        ("source_mixing", {1: 4, 2: 1, 4: 2, None: 4}),
+        ("packing", {1: 2, 2: 1, 3: 1, 4: 1, None: 2}),
+    ],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, name, expected):
+    rng = random.Random(1)
+    twice, long_text, nameless = (prose(rng, *kind) for kind in [(40,), (20_000, SYLLABLES["bb"]), (30,)])
+    rows = [*[document(1, twice)] * 2, document(2, long_text), document(3, None), document(4, "")]
+    rows += [(None, nameless, *[None] * 5), (None,) * 7]
+    result = dict(corpus_pipeline.STAGES)[name](spark, small_frame(spark, rows, SCHEMA), "")
+    assert Counter(row.doc_id for row in result.collect() if row.asDict().get("start", 0) == 0) == expected
+
+
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     small_frame(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
