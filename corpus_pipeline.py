@@ -1,10 +1,12 @@
 """From raw documents to packed training sequences.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of input tables. All but the
-last return the columns that they were given. Nulls, empty and long texts, repeated rows and further columns are
-treated as each stage's operator says, and an empty table passes through all of them.
+last return the columns that they were given, further ones too, whatever their names. Long texts are processed whole,
+and an empty table passes through all stages. What becomes of nulls and repeated rows is said for each stage.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortspark.llm.corpus import releasing_shuffles
@@ -13,31 +15,47 @@ from cohortspark.llm.packing import pack_documents, pieces_of
 from cohortspark.llm.queries import VOCABULARY, standard_mix
 from cohortspark.llm.recompression import without_repeated_words
 from cohortspark.llm.simhash import drop_near_duplicates
-from cohortspark.scratch import materialize
+from cohortspark.scratch import materialize_outcome
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents that name theirs, and drop those whose language stays uncertain."""
+    """Learn the languages from the documents that name theirs, and drop those whose language stays uncertain.
+
+    A text that is null or has no letter goes. A null ``lang`` teaches nothing but is judged like any other, and
+    repeated rows stay or go together. If no document names its language, none can be recognised.
+    """
     return drop_rejected(docs, train_language_model(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
+    """Of each group of near duplicates, keep the document with the smallest id.
+
+    Null and empty texts form one group, null ids come last, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages of 20 words or more that occur earlier, and drop the documents that had nothing else."""
+    """Cut out the passages of 20 words or more that occur earlier, and drop the documents that had nothing else.
+
+    Null and empty texts stay as they are, and null ids come last. Rows that repeat id and text do not cut each other.
+    """
     return without_repeated_words(docs, window=20)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents so that each source meets its target. A repeated document keeps its id."""
+    """Leave out or repeat documents so that each source meets its target. A repeated document keeps its id.
+
+    Null and empty texts count no words, the null source is the last source, and repeated rows are taken equally often.
+    """
     return standard_mix(docs).documents()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ``ids``, its ``sequence_id`` and its ``offset`` there."""
+    """One row per piece of a document, with its token ``ids``, its ``sequence_id`` and its ``offset`` there.
+
+    A null or empty text is just the end id. Every row is packed, also a repeated one or one without an id.
+    """
     return pieces_of(pack_documents(docs, VOCABULARY)).selectExpr("*", "crc32(ids) AS ids_crc32")
 
 
@@ -55,5 +73,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     with releasing_shuffles(spark):
         for _, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir))
+            docs = materialize_outcome(spark, partial(stage, spark, docs, sf_dir))
     return docs
