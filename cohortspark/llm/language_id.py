@@ -1,8 +1,9 @@
 """Language identification by averaged embeddings of hashed subwords and a linear softmax (Joulin et al., 2017).
 
 The model is trained by stochastic gradient descent on a bounded sample, and applied in Spark to every subword of
-every text. A part of the sample is held back to calibrate its probabilities, which depend on how much text there is,
-and to choose the probability below which a text is rejected.
+every text. Beside the languages it learns one class for "none of them", from enciphered passages, so that a text in an
+unknown language is not forced on the nearest known one. A part of the sample is held back to calibrate the
+probabilities, which depend on how much text there is, and to choose the one below which a text is rejected.
 """
 
 import math
@@ -25,6 +26,8 @@ _HAS_LETTER = r"coalesce(text RLIKE r'\p{L}', false)"
 _LONGEST_SUBWORD = 4
 _LONGEST_PASSAGE = 256
 _BLOCK_BYTES = 2**14
+_PASSAGES_PER_STRANGER = 4
+_FEWEST_UPDATES = 4096
 _SAVED_SCHEMA = (
     "languages array<string>, embeddings binary, weights array<array<float>>, "
     "sharpness double, half_evidence double, threshold double"
@@ -55,6 +58,7 @@ class LanguageModel:
     embeddings: np.ndarray
     """One row per bucket. Row 0 stands for no subword. It stays zero, like the rows of subwords never seen."""
     weights: np.ndarray
+    """One column per language, and a last one for none of them."""
     sharpness: float = 1.0
     half_evidence: float = 0.0
     """The number of subwords at which a text's logits count half."""
@@ -74,8 +78,8 @@ class LanguageModel:
         small_frame(spark, [row], _SAVED_SCHEMA).write.parquet(path)
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """One row per lower-case text and one column per language."""
-        return self._calibrated(*self._logits(_spaced(texts)))
+        """One row per lower-case text and one column per language. What a row lacks of 1 is the chance of none."""
+        return self._calibrated(*self._logits(_spaced(texts)))[:, :-1]
 
     def calibrate(self, texts: Texts, labels: np.ndarray, max_error: float) -> "LanguageModel":
         """Scale the logits to the highest likelihood of unseen passages, and set the threshold from their errors."""
@@ -88,11 +92,11 @@ class LanguageModel:
 
         grid = ((sharpness, half) for sharpness in 2 ** np.arange(-1, 4.1, 0.5) for half in 4.0 ** np.arange(5))
         model = min((replace(self, sharpness=sharpness, half_evidence=half) for sharpness, half in grid), key=loss)
-        probabilities = model._calibrated(logits, n_subwords)
+        probabilities = model._calibrated(logits, n_subwords)[:, :-1]
         order = np.argsort(-probabilities.max(axis=1))
         errors = np.cumsum((probabilities.argmax(axis=1) != labels)[order]) / np.arange(1, len(order) + 1)
-        last_accepted = np.flatnonzero(errors <= max_error).max(initial=0)
-        threshold = probabilities[order[last_accepted]].max() if errors[-1] > max_error else 0
+        n_accepted = np.flatnonzero(errors <= max_error).max(initial=-1) + 1
+        threshold = probabilities[order[n_accepted:]].max(initial=0)
         return replace(model, threshold=max(self.threshold, float(threshold)))
 
     def _logits(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -119,15 +123,19 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     languages, sample = _draw_passages(Carried(docs, "text", "lang").rows, training)
     rng = np.random.default_rng(training.seed)
     embeddings = np.zeros((2**training.bucket_bits, training.dimensions), np.float32)
-    weights = rng.normal(0, training.dimensions**-0.5, (training.dimensions, len(languages))).astype(np.float32)
+    weights = rng.normal(0, training.dimensions**-0.5, (training.dimensions, len(languages) + 1)).astype(np.float32)
     model = LanguageModel(languages, embeddings, weights)
     if not languages:
         return model
     passages, labels = sample["passage"].combine_chunks(), sample["label"].to_numpy()
     held_back = sample["held_back"].to_numpy()
     held_back = held_back & np.isin(labels, labels[~held_back])
-    _descend(model, _spaced(passages.filter(~held_back)), labels[~held_back], training, rng)
-    return model.calibrate(_spaced(passages.filter(held_back)), labels[held_back], training.max_error)
+    learned, unseen = (
+        _with_strangers(_spaced(passages.filter(part)), labels[part], len(languages), rng)
+        for part in (~held_back, held_back)
+    )
+    _descend(model, *learned, training, rng)
+    return model.calibrate(*unseen, training.max_error)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -193,6 +201,21 @@ def _draw_passages(docs: DataFrame, training: Training) -> tuple[tuple[str, ...]
     return tuple(row.lang for row in sizes), sample.sort_by([("die", "ascending"), ("label", "ascending")])
 
 
+def _with_strangers(texts: Texts, labels: np.ndarray, label: int, rng: np.random.Generator) -> tuple[Texts, np.ndarray]:
+    """Add copies of some passages under another ``label``, each with its letters shifted along the alphabet.
+
+    Such a copy has the word lengths, digits and punctuation of real text, but the subwords of no language.
+    """
+    copies = texts.take(texts.bounds[:-1][::_PASSAGES_PER_STRANGER], np.diff(texts.bounds)[::_PASSAGES_PER_STRANGER])
+    lengths, shifted = np.diff(copies.bounds), copies.data.copy()
+    shifts = np.repeat(rng.integers(1, 26, len(lengths)), lengths)
+    for first, size in (ord("a"), 26), (0x80, 64):
+        within = (copies.data >= first) & (copies.data < first + size)
+        shifted[within] = first + (copies.data[within] + shifts[within] - first) % size
+    bounds = np.append(texts.bounds, texts.bounds[-1] + copies.bounds[1:])
+    return Texts(np.append(texts.data, shifted), bounds), np.append(labels, np.full(len(lengths), label))
+
+
 def _descend(
     model: LanguageModel, texts: Texts, labels: np.ndarray, training: Training, rng: np.random.Generator
 ) -> None:
@@ -202,7 +225,8 @@ def _descend(
     buckets = np.hstack([none, *(block for _, block in _subwords(texts, len(embeddings)))]).T
     subwords, bounds = buckets[buckets > 0].astype(np.int64), bounds_of((buckets > 0).sum(axis=1))[texts.bounds]
     usable = np.flatnonzero(np.diff(bounds))
-    order = np.concatenate([rng.permutation(usable) for _ in range(training.epochs)])
+    n_epochs = max(training.epochs, _FEWEST_UPDATES // max(len(usable), 1))
+    order = np.concatenate([rng.permutation(usable) for _ in range(n_epochs)])
     for first in range(0, len(order), 32):
         batch, rate = order[first : first + 32], training.learning_rate * (1 - first / len(order))
         counts = bounds[batch + 1] - bounds[batch]

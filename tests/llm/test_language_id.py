@@ -1,6 +1,7 @@
 """Language identification on three made-up languages, by held-out accuracy and calibration."""
 
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +58,12 @@ def test_odd_rows_and_unknown_scripts(spark, model):
     assert kept.columns == docs.columns and [row.doc_id for row in kept.collect()] == [5, 5]
 
 
+def test_a_language_that_was_never_seen_and_random_letters_are_rejected(spark, model):
+    rng = random.Random(5)
+    strangers = [prose(rng, 300, "vy zy bra wak pij dox fu"), prose(rng, 300, " ".join(string.ascii_lowercase))]
+    assert drop_rejected(documents(spark, list(enumerate(strangers))), model).collect() == []
+
+
 def test_a_text_is_judged_alike_whatever_stands_next_to_it(model):
     texts = [text for _, text, _ in labelled(4, 20, 3)]
     alone = np.concatenate([model.probabilities(pa.array([text])) for text in texts])
@@ -78,5 +85,5 @@ def test_without_examples_everything_is_rejected_and_one_example_is_enough(spark
     docs = documents(spark, [(1, "word", "aa")], ", lang string")
     blank, single = train_language_model(docs.limit(0)), train_language_model(docs)
     assert identify_languages(docs, blank).first()[-3:] == ("und", 0, True)
-    assert identify_languages(docs, single).first()[-3:] == ("aa", 1, False)
+    assert identify_languages(docs, single).first()[-3:] == ("aa", pytest.approx(1, abs=0.01), False)
     assert identify_languages(docs.limit(0), single).collect() == []
