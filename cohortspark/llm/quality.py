@@ -24,6 +24,11 @@ REPEAT_WINDOW = 8
 BASE_FAILED = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
 REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+Rates = dict[int, float]
+"""How often a rule casts each vote; 0 stands for abstaining."""
+Patterns = Sequence[tuple[Sequence[int], int]]
+"""Each pattern of votes that occurs, with its number of documents."""
+
 
 class Rule(NamedTuple):
     """SQL conditions on a text's statistics under which a rule votes. If neither holds, it abstains."""
@@ -45,7 +50,7 @@ RULES = (
         bad="word_chars < 3 * n_words OR word_chars > 10 * n_words",
     ),
     Rule("duplicate_lines", good="false", bad="n_dup_lines > 0.3 * n_lines"),
-    Rule("repeated_passages", good="false", bad="n_repeat_words > 0.2 * n_words"),
+    Rule("repeated_passages", good="false", bad="n_repeat_words > 0.3 * n_words"),
     Rule("vocabulary", good="n_distinct_words > pow(n_words, 0.9)", bad="n_distinct_words < pow(n_words, 0.7)"),
 )
 
@@ -55,8 +60,8 @@ class LabelModel:
     """The share of good documents, and how likely each rule is to cast each vote on a good and on a bad one."""
 
     good_share: float
-    on_good: tuple[dict[int, float], ...]
-    on_bad: tuple[dict[int, float], ...]
+    on_good: tuple[Rates, ...]
+    on_bad: tuple[Rates, ...]
 
     @classmethod
     def assumed(cls, n_rules: int) -> "LabelModel":
@@ -64,25 +69,31 @@ class LabelModel:
         return cls(0.8, ({GOOD: 0.6, 0: 0.39, BAD: 0.01},) * n_rules, ({GOOD: 0.3, 0: 0.3, BAD: 0.4},) * n_rules)
 
     @classmethod
-    def fit(cls, patterns: Sequence[tuple[Sequence[int], int]], n_rules: int, prior_weight: float = 10) -> "LabelModel":
+    def fit(cls, patterns: Patterns, n_rules: int, prior_weight: float = 10) -> "LabelModel":
         """Estimate from the votes and counts of ``patterns``. The assumed model weighs like a few documents."""
-        model = prior = cls.assumed(n_rules)
+        model, total, before = cls.assumed(n_rules), sum(count for _, count in patterns), [math.inf] * len(patterns)
+        while True:
+            n_good = [count * model.posterior(votes) for votes, count in patterns]
+            if sum(abs(new - old) for new, old in zip(n_good, before, strict=True)) <= 1e-7 * total:
+                return model
+            model, before = cls._most_likely(patterns, n_good, n_rules, prior_weight), n_good
+
+    @classmethod
+    def _most_likely(cls, patterns: Patterns, n_good: list[float], n_rules: int, prior_weight: float) -> "LabelModel":
+        """The maximisation step, given how many documents of each pattern are expected to be good."""
+        prior = cls.assumed(n_rules)
 
-        def rates(weights: list[float], assumed: tuple[dict[int, float], ...]) -> tuple[dict[int, float], ...]:
+        def tallies(weights: list[float], assumed: tuple[Rates, ...]) -> list[Rates]:
             counts = [{vote: prior_weight * rate for vote, rate in rule.items()} for rule in assumed]
             for (votes, _), weight in zip(patterns, weights, strict=True):
                 for rule, vote in zip(counts, votes, strict=True):
                     rule[vote] += weight
-            return tuple({vote: count / sum(rule.values()) for vote, count in rule.items()} for rule in counts)
+            return counts
 
-        total, before = sum(count for _, count in patterns), [math.inf] * len(patterns)
-        while True:
-            good = [count * model.posterior(votes) for votes, count in patterns]
-            if sum(abs(new - old) for new, old in zip(good, before, strict=True)) <= 1e-7 * total:
-                return model
-            bad = [count - weight for (_, count), weight in zip(patterns, good, strict=True)]
-            share = (sum(good) + prior_weight * prior.good_share) / (total + prior_weight)
-            model, before = cls(share, rates(good, prior.on_good), rates(bad, prior.on_bad)), good
+        n_bad = [count - good for (_, count), good in zip(patterns, n_good, strict=True)]
+        share = (sum(n_good) + prior_weight * prior.good_share) / (sum(n_good) + sum(n_bad) + prior_weight)
+        rates = map(_vote_rates, tallies(n_good, prior.on_good), tallies(n_bad, prior.on_bad))
+        return cls(share, *zip(*rates, strict=True))
 
     def accuracy(self, rule: int) -> float:
         """How often a rule is right when it does vote."""
@@ -172,6 +183,18 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     return split.select("*", *columns(**{name: f"bigint({sql})" for name, sql in counts.items()})).drop(*parts)
 
 
+def _vote_rates(on_good: Rates, on_bad: Rates) -> tuple[Rates, Rates]:
+    """The likeliest rates for one rule's tallies, among those under which abstaining never speaks against a text."""
+    totals = sum(on_good.values()), sum(on_bad.values())
+    silent = on_good[0] / totals[0], on_bad[0] / totals[1]
+    if silent[1] > silent[0]:
+        silent = ((on_good[0] + on_bad[0]) / sum(totals),) * 2
+    return tuple(
+        {0: rate, **{vote: (1 - rate) * tally[vote] / (tally[GOOD] + tally[BAD]) for vote in (GOOD, BAD)}}
+        for tally, rate in zip((on_good, on_bad), silent, strict=True)
+    )
+
+
 def _let(name: str, value: str, body: str) -> str:
     """SQL that computes ``value`` once, however often ``body`` uses ``name``."""
     return f"transform(array({value}), {name} -> {body})[0]"

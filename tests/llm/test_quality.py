@@ -40,6 +40,11 @@ def test_accuracies_are_recovered_without_labels():
     assert model.good_share == pytest.approx(0.7, abs=0.015)
 
 
+def test_abstaining_never_speaks_against_a_document():
+    model = LabelModel.fit([((1, 1, 1), 9000), ((-1, -1, 0), 500), ((0, -1, -1), 500), ((0, 0, 0), 3)], 3)
+    assert model.posterior((0, 0, 0)) > 0.85 and model.posterior((0, -1, 0)) < 0.05
+
+
 @pytest.mark.parametrize("n_junk", [0, 20])
 def test_junk_goes_and_a_rule_that_votes_at_random_cannot_veto(spark, n_junk):
     rng = random.Random(1)
