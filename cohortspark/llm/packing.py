@@ -9,7 +9,9 @@ import math
 import os
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from operator import attrgetter
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +45,14 @@ class Packing:
             raise ValueError("The capacity must be positive, and the share of padding between 0 and 1.")
 
 
+class Piece(NamedTuple):
+    """``length`` tokens of a pool's document, from its token ``start`` on."""
+
+    doc: int
+    start: int
+    length: int
+
+
 def pack_documents(
     docs: DataFrame, vocabulary: str, packing: Packing = Packing(), tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -66,7 +76,8 @@ def pack_documents(
             next_id += len(sequences)
             yield sequences
 
-    texts = Carried(docs, "doc_id", "text").rows.selectExpr("bigint(doc_id) AS doc_id", "binary(text) AS text")
+    texts = Carried(docs, "doc_id", "text").rows
+    texts = texts.selectExpr("bigint(doc_id) AS doc_id", "binary(make_valid_utf8(text)) AS text")
     return use_all_cores(texts).sortWithinPartitions("doc_id", "text").mapInArrow(pack, SEQUENCES_SCHEMA)
 
 
@@ -101,35 +112,49 @@ def difference(lengths: Sequence[int], n_windows: int) -> list[tuple[int, list[i
     return partitions[0][3] if partitions else []
 
 
-def plan_windows(doc_tokens: Sequence[int], packing: Packing) -> list[list[tuple[int, int, int]]]:
-    """Windows of pieces (document, start, length) that hold every token once and none more than the capacity.
+def plan_windows(doc_tokens: Sequence[int], packing: Packing) -> list[list[Piece]]:
+    """Windows of pieces that hold every token once and none more than the capacity.
 
     Differencing starts with the fewest windows that could do, and gets more whenever one overflows. Once more
-    windows would mean too much padding, the overflow is instead cut off the longest piece of its window.
+    windows would mean too much padding, what still overflows is cut off and moved to the windows with room.
     """
     capacity, full, pieces = packing.capacity, [], []
     for doc, n_tokens in enumerate(doc_tokens):
         rest = n_tokens % capacity
-        full += [[(doc, start, capacity)] for start in range(0, n_tokens - rest, capacity)]
-        pieces += [(doc, n_tokens - rest, rest)] if rest else []
+        full += [[Piece(doc, start, capacity)] for start in range(0, n_tokens - rest, capacity)]
+        pieces += [Piece(doc, n_tokens - rest, rest)] if rest else []
     n_windows = math.ceil(sum(doc_tokens) / capacity) - len(full)
     most_windows = math.ceil(sum(doc_tokens) / capacity / (1 - packing.max_padding)) - len(full)
 
     while True:
-        windows = difference([length for _, _, length in pieces], n_windows)
-        overflows = [(load - capacity, members) for load, members in windows if load > capacity]
-        if not overflows:
-            return full + [sorted(pieces[member] for member in members) for _, members in windows]
-        if n_windows < most_windows:
-            n_windows = min(most_windows, n_windows + math.ceil(sum(excess for excess, _ in overflows) / capacity))
-            continue
-        for excess, members in overflows:
-            longest = max(members, key=lambda member: pieces[member][2])
-            doc, start, length = pieces[longest]
-            tail = min(excess, length // 2)
-            if tail:
-                pieces[longest] = doc, start, length - tail
-                pieces.append((doc, start + length - tail, tail))
+        windows = difference([piece.length for piece in pieces], n_windows)
+        excess = sum(max(load - capacity, 0) for load, _ in windows)
+        if not excess or n_windows == most_windows:
+            return full + _move_overflow([[pieces[member] for member in members] for _, members in windows], capacity)
+        n_windows = min(most_windows, n_windows + math.ceil(excess / capacity))
+
+
+def _move_overflow(windows: list[list[Piece]], capacity: int) -> list[list[Piece]]:
+    """Cut each window's excess off its longest piece, and give those ends, longest first, to the emptiest windows."""
+    ends, loads = [], []
+    for number, window in enumerate(windows):
+        load = sum(piece.length for piece in window)
+        window.sort(key=attrgetter("length"))
+        while load > capacity:
+            doc, start, length = window.pop()
+            cut = min(length, load - capacity)
+            window += [Piece(doc, start, length - cut)] if cut < length else []
+            ends.append(Piece(doc, start + length - cut, cut))
+            load -= cut
+        heapq.heappush(loads, (load, number))
+    for doc, start, length in sorted(ends, key=attrgetter("length"), reverse=True):
+        while length:
+            load, number = loads[0]
+            taken = min(length, capacity - load)
+            windows[number].append(Piece(doc, start, taken))
+            heapq.heapreplace(loads, (load + taken, number))
+            start, length = start + taken, length - taken
+    return [sorted(window) for window in windows]
 
 
 def _pools(
@@ -143,7 +168,8 @@ def _pools(
         held.clear()
         return pa.concat_arrays(doc_ids), np.concatenate(ids), np.concatenate(counts)
 
-    for texts in (batch[rows] for batch in batches if len(batch) for rows in chunks(batch["text"], 2**20)):
+    parts = (batch[rows] for batch in batches if len(batch) for rows in chunks(batch["text"], packing.pool_tokens))
+    for texts in parts:
         encoder = encoder or Encoder(definition)
         ids, bounds = encoder.encode(texts["text"])
         held.append((texts["doc_id"], np.insert(ids, bounds[1:], packing.end_id), np.diff(bounds) + 1))

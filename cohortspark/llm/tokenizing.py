@@ -5,15 +5,16 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from cohortspark.llm.texts import Texts, bounds_of, is_space, ranges
+from cohortspark.llm.texts import Texts, bounds_of, chunks, is_space, ranges
 
 ID_TYPE = np.dtype("<u4")
 
 _MAX_REMEMBERED = 400_000
 _LONGEST_REMEMBERED = 64
-_WORDS_PER_CALL = 256
+_WORDS_PER_STRING = 64
 
 # The first bytes in UTF-8 of the white space beyond ASCII, and the ASCII separators that may count as white space.
 _MAYBE_SPACE = [0xC2, 0xE1, 0xE2, 0xE3, 0x1C, 0x1D, 0x1E, 0x1F]
@@ -24,7 +25,7 @@ class Encoder:
 
     A byte-level tokenizer never merges across the white space before a word, or from a letter into punctuation. Its
     texts are cut there, and each distinct word is encoded only once, which is several times faster. Any other
-    tokenizer gets whole texts. Bytes that are not UTF-8 are read as the replacement character.
+    tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -32,28 +33,28 @@ class Encoder:
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        added = tokenizer.get_added_tokens_decoder().values()
-        splitter, added_text = tokenizer.pre_tokenizer, "".join(token.content for token in added)
-        self._cuts_words = (
-            isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and tokenizer.normalizer is None
-            and not any(token.lstrip or token.rstrip or token.single_word for token in added)
-            and not any(map(str.isspace, added_text))
-        )
-        self._is_mark = np.isin(np.arange(256), [ord(mark) for mark in ".,;:!?)" if mark not in added_text])
-        self._is_visible = ~is_space(np.arange(256)) & ~np.isin(np.arange(256), _MAYBE_SPACE)
+        self._cuts_words = _is_plain_byte_level(tokenizer)
         self._remembered: dict[bytes, bytes] = {}
 
+        added = {number: token.content.encode() for number, token in tokenizer.get_added_tokens_decoder().items()}
+        spellings = {number: token for token, number in tokenizer.get_vocab().items()} | added
+        self._token_bytes = np.array([len(spellings.get(number, "")) for number in range(max(spellings) + 1)])
+        every_byte = np.arange(256)
+        self._is_mark = np.isin(every_byte, [mark for mark in b".,;:!?)" if mark not in b"".join(added.values())])
+        unsure = [*_MAYBE_SPACE, *(token[0] for token in added.values())]
+        self._opens_word = ~is_space(every_byte) & ~np.isin(every_byte, unsure)
+
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and the bounds between the texts. A null text has none."""
+        """The ids of all UTF-8 texts in a row, and the bounds between the texts. A null text has none."""
         texts = Texts.of(column)
-        begins = np.append(self._word_starts(texts.data), True)
-        begins[texts.bounds] = True
+        if not self._cuts_words:
+            return self._encode_whole(texts)
+        begins = np.zeros(len(texts.data) + 1, bool)
+        for places in self._word_starts(texts.data), self._marks_after_letters(texts.data), texts.bounds:
+            begins[places] = True
         edges = np.flatnonzero(begins)
         words = Texts(texts.data, edges).to_arrow().dictionary_encode()
-        distinct = Texts.of(pa.array(self._look_up(words.dictionary.to_numpy(False).tolist()), pa.large_binary()))
+        distinct = self._look_up(words.dictionary)
 
         id_bounds, which = distinct.bounds // ID_TYPE.itemsize, words.indices.to_numpy()
         lengths = np.diff(id_bounds)[which]
@@ -61,25 +62,50 @@ class Encoder:
         return ids, bounds_of(lengths)[np.searchsorted(edges, texts.bounds)]
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
-        starts = np.zeros(len(data), bool)
-        if self._cuts_words:
-            spaces, marks = np.flatnonzero(is_space(data[:-1])), np.flatnonzero(self._is_mark.take(data[1:]))
-            starts[spaces] = self._is_visible[data[spaces + 1]]
-            starts[marks + 1] = (data[marks] | 0x20) - ord("a") < 26
-        return starts
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
+        spaces = np.flatnonzero(is_space(data[:-1]))
+        return spaces[self._opens_word[data[spaces + 1]]]
+
+    def _marks_after_letters(self, data: np.ndarray) -> np.ndarray:
+        before = np.flatnonzero(self._is_mark.take(data[1:]))
+        return before[(data[before] | 0x20) - ord("a") < 26] + 1
+
+    def _look_up(self, words: pa.Array) -> Texts:
         """Each word's packed ids. The first words that a task meets, and so the frequent ones, are remembered."""
-        found = list(map(self._remembered.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            texts = [words[place].decode(errors="replace") for place in places]
-            encoded = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            packed, start = np.fromiter(chain.from_iterable(encoded), ID_TYPE).tobytes(), 0
-            has_room = len(self._remembered) < _MAX_REMEMBERED
-            for place, ids in zip(places, encoded, strict=True):
-                found[place] = packed[start : (start := start + 4 * len(ids))]
-                if has_room and len(words[place]) <= _LONGEST_REMEMBERED:
-                    self._remembered[words[place]] = found[place]
-        return found
+        known = pa.array(list(map(self._remembered.get, words.to_numpy(False))), pa.binary())
+        new_words = words.filter(known.is_null())
+        new_ids = self._encode_words(Texts.of(new_words)).to_arrow()
+        if len(self._remembered) < _MAX_REMEMBERED:
+            is_short = pc.binary_length(new_words).to_numpy() <= _LONGEST_REMEMBERED
+            self._remembered.update(zip(new_words.to_numpy(False)[is_short], new_ids.to_numpy(False)[is_short]))
+        return Texts.of(pc.replace_with_mask(known, known.is_null(), new_ids))
+
+    def _encode_words(self, words: Texts) -> Texts:
+        """The tokenizer is twice as fast on words that are strung together. The tokens' lengths part them again."""
+        begins_string = ~np.isin(words.bounds, self._word_starts(words.data), kind="table")
+        begins_string[::_WORDS_PER_STRING] = True
+        ids, _ = self._encode_whole(Texts(words.data, words.bounds[begins_string]))
+        id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), words.bounds)
+        return Texts(ids.view(np.uint8), id_bounds * ID_TYPE.itemsize)
+
+    def _encode_whole(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        strings, encoded = texts.to_arrow().cast(pa.string()), []
+        for rows in chunks(strings, 2**14):
+            encodings = self._tokenizer.encode_batch_fast(strings[rows].to_pylist(), add_special_tokens=False)
+            encoded += [encoding.ids for encoding in encodings]
+        return np.fromiter(chain.from_iterable(encoded), ID_TYPE), bounds_of(list(map(len, encoded)))
+
+
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether the tokens of a text spell exactly its bytes, and are split off by the usual byte-level pattern."""
+    splitter, model, added = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and isinstance(model, models.BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(model.token_to_id, splitter.alphabet())
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and not any(character.isspace() for token in added for character in token.content)
+    )

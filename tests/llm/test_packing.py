@@ -11,7 +11,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -31,6 +31,7 @@ def both_encoders(vocabulary):
 
 @pytest.mark.parametrize("vocabulary", [VOCABULARY, "word_bpe_49k.json"])
 @settings(deadline=None, max_examples=400)
+@example(["a\n\n<|endoftext|> b", "", "it's, <|", "endoftext|>"])
 @given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=4))
 def test_encoding_word_by_word_gives_the_tokenizers_ids(vocabulary, texts):
     encoder, tokenizer = both_encoders(vocabulary)
