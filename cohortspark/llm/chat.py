@@ -188,13 +188,19 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
 
 
 def format_conversations(
-    records: DataFrame, template: Template = Template(), layouts: Sequence[Layout] = LAYOUTS, part_records: int = 256
+    records: DataFrame,
+    template: Template = Template(),
+    layouts: Sequence[Layout] = LAYOUTS,
+    *,
+    part_records: int = 256,
+    parts_together: bool = False,
 ) -> DataFrame:
     """Render the records of :func:`as_records` as ``conv_id``, ``part``, ``formatted`` and ``loss_spans``.
 
     A span (``start`` and ``length``, in code points) covers the escaped text of a turn with a trained role. A
     conversation continues in a new ``part`` every ``part_records`` positions, so that an endless one is not gathered
-    in one task. ``n_unmapped`` counts a part's records that fit no layout.
+    in one task. A caller that must gather them anyway saves a shuffle with ``parts_together``. ``n_unmapped`` counts
+    a part's records that fit no layout.
 
     Null roles and texts are empty, and long texts stay whole. Null positions come last, in a null part. Turns at the
     same position are ordered by role and text, and repeated ones are all kept. Rows with a null ``conv_id`` form one
@@ -204,7 +210,9 @@ def format_conversations(
     part = f"(position - pmod(position, {part_records:d})) div {part_records:d} AS part"
     turns = canonical_turns(records, layouts).selectExpr("*", part)
     in_order = "OVER (PARTITION BY conv_id, part ORDER BY position, step, role, text ROWS UNBOUNDED PRECEDING)"
-    escaped = turns.repartition("conv_id", "part").select("*", *columns(head=head, body=template.escape("text")))
+    # Shuffled here, before rendering adds more copies of each text.
+    dealt = turns.repartition("conv_id") if parts_together else turns.repartition("conv_id", "part")
+    escaped = dealt.select("*", *columns(head=head, body=template.escape("text")))
     rendered = escaped.selectExpr("*", f"concat(head, body, {literal(template.closing)}) AS rendered")
     placed = rendered.selectExpr("*", f"sum(length(rendered)) {in_order} AS finish")
 

@@ -130,7 +130,7 @@ def conversation_digests(turns: DataFrame, template: Template = Template()) -> D
 
     SHA-256 cannot be computed in parts, so here, unlike in the formatting, a conversation has to fit in one row.
     """
-    parts = format_conversations(as_records(turns, "conv_id", "turn"), template).selectExpr(
+    parts = format_conversations(as_records(turns, "conv_id", "turn"), template, parts_together=True).selectExpr(
         "conv_id",
         "struct(part IS NULL AS is_last, part) AS place",
         "length(formatted) AS n_chars",
