@@ -22,7 +22,7 @@ from cohortspark.llm.texts import Words, bounds_of, chunks, ranges
 from cohortspark.operators.components import connected_components, lowest_connected
 from cohortspark.operators.joins import join_many_to_one, union_all
 from cohortspark.operators.partitions import use_all_cores
-from cohortspark.scratch import materialize, materialize_counted
+from cohortspark.scratch import Written, materialize, materialize_counted
 
 BUCKET_ROWS = 256
 
@@ -38,8 +38,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     returned. A null id names no group, so a group of only such rows has a null ``component_id``. An empty table
     gives no rows, and other columns are ignored.
     """
-    rows = _grouped(Carried(docs, "doc_id", "text").rows, shingle_words, max_distance)
-    return rows.select("doc_id", "fingerprint", "component_id")
+    rows = _fingerprinted(Carried(docs, "doc_id", "text").rows, shingle_words)
+    in_company = materialize(_groups(rows.rows, max_distance).where("has_company"))
+    grouped = join_many_to_one(rows, in_company, ["fingerprint"], "left", spread_by="_id")
+    return grouped.selectExpr("doc_id", "fingerprint", "coalesce(component_id, doc_id) AS component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -48,7 +50,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     Null ids come last, and a hash decides between rows with the same id.
     """
     carried = Carried(docs, "doc_id", "text")
-    firsts = _grouped(carried.rows, shingle_words, max_distance).select("_first.*").distinct()
+    groups = _groups(_fingerprinted(carried.rows, shingle_words).rows, max_distance)
+    firsts = groups.select("first.*").distinct()
     content = f"xxhash64(string(struct({identifiers(['doc_id', *carried.others])}, text IS NULL)))"
     copy = f"row_number() OVER (PARTITION BY {identifiers(DOCUMENT_KEY)} ORDER BY {content}) AS _copy"
     once = with_document_key(carried.rows).selectExpr("*", copy).where("_copy = 1")
@@ -96,8 +99,8 @@ def close_links(prints: DataFrame, max_distance: int, bucket_rows: int = BUCKET_
     crowded, n_crowded = prints.selectExpr("fingerprint", "0L AS mask"), 1
     while n_crowded:
         members = crowded.selectExpr("fingerprint", finer_masks).selectExpr("*", "fingerprint & mask AS bits")
-        members = materialize(members.distinct())
-        too_many, n_crowded = materialize_counted(members.groupBy(*bucket).count().where(f"count > {bucket_rows}"))
+        members = materialize_counted(members.distinct())
+        too_many, n_crowded = materialize_counted(members.rows.groupBy(*bucket).count().where(f"count > {bucket_rows}"))
         members = join_many_to_one(members, too_many, bucket, "left", spread_by="fingerprint")
         settled.append(members.where("count IS NULL"))
         crowded = members.where("count IS NOT NULL")
@@ -107,21 +110,27 @@ def close_links(prints: DataFrame, max_distance: int, bucket_rows: int = BUCKET_
     return shared.mapInArrow(partial(_verify, max_distance=max_distance), "a long, b long")
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's ``doc_id``, ``fingerprint`` and ``component_id``, and the key of its group's ``_first`` document."""
+def _fingerprinted(docs: DataFrame, shingle_words: int) -> Written:
+    """Each row's ``doc_id``, document key and ``fingerprint``."""
 
     @F.arrow_udf("long")
     def fingerprint(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([fingerprints(texts[rows], shingle_words) for rows in chunks(texts)]))
 
     keyed = with_document_key(use_all_cores(docs.select("doc_id", "text")))
-    rows = materialize(keyed.withColumn("fingerprint", fingerprint(F.col("text").cast("binary"))).drop("text"))
-    components = connected_components(close_links(rows.select("fingerprint").distinct(), max_distance))
-    components = materialize(components.toDF("fingerprint", "component"))
-    rows = join_many_to_one(rows, components, ["fingerprint"], "left", spread_by="_id")
-    rows = materialize(rows.withColumn("component", F.coalesce("component", "fingerprint")))
-    leaders = rows.groupBy("component").agg(*columns(component_id="min(doc_id)", _first="min(struct(_id, _variant))"))
-    return join_many_to_one(rows, leaders, ["component"], spread_by="_id")
+    return materialize_counted(keyed.withColumn("fingerprint", fingerprint(F.col("text").cast("binary"))).drop("text"))
+
+
+def _groups(rows: DataFrame, max_distance: int) -> DataFrame:
+    """Per distinct ``fingerprint``: its group's ``component_id`` and ``first`` key, and whether it ``has_company``."""
+    own = columns(component_id="min(doc_id)", first="min(struct(_id, _variant))", has_company="count(*) > 1")
+    prints = materialize(rows.groupBy("fingerprint").agg(*own))
+    components = connected_components(close_links(prints, max_distance)).toDF("fingerprint", "component")
+    linked = materialize_counted(prints.join(components, "fingerprint"))
+    leaders = linked.rows.groupBy("component").agg(*columns(lowest_id="min(component_id)", lowest_key="min(first)"))
+    led = join_many_to_one(linked, leaders, ["component"], spread_by="fingerprint")
+    led = led.selectExpr("fingerprint", "lowest_id AS component_id", "lowest_key AS first", "true AS has_company")
+    return prints.join(linked.rows, "fingerprint", "left_anti").unionByName(led)
 
 
 def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
