@@ -28,9 +28,9 @@ from pyspark.sql import DataFrame
 from cohortspark.functions.sql_text import columns
 from cohortspark.llm.corpus import DOCUMENT_KEY, releasing_shuffles
 from cohortspark.llm.texts import GOLDEN, Texts, Words, bounds_of, chunks, gaps, ranges, scramble
-from cohortspark.operators.joins import join_many_to_one
-from cohortspark.operators.partitions import use_all_cores
-from cohortspark.scratch import materialize, materialize_counted
+from cohortspark.operators.joins import join_many_to_one, union_all
+from cohortspark.operators.partitions import fair_share, use_all_cores
+from cohortspark.scratch import Written, materialize, materialize_counted, materialize_outcome
 
 Units = Texts | Words
 Anchoring = Callable[[np.ndarray, int], tuple[np.ndarray, np.ndarray]]
@@ -39,6 +39,8 @@ Anchoring = Callable[[np.ndarray, int], tuple[np.ndarray, np.ndarray]]
 SPANS_TYPE = "array<struct<start: int, length: int>>"
 
 _BLOCK_UNITS = 2**15
+_LONGER_ANCHORS = (0.7, 0.9, 1.0)
+"""The part of a window that decides its anchor, in each round of splitting."""
 _PLACE = "_id long, _variant long, start int, n_windows int"
 _ANCHORED = f"{_PLACE}, anchor long, periodic boolean"
 
@@ -92,7 +94,11 @@ class Segments(NamedTuple):
 
 @dataclass(frozen=True)
 class WindowSearch:
-    """How tasks cut texts into segments. An anchor is split if its distinct segments exceed ``group_windows``."""
+    """How tasks cut texts into segments.
+
+    An anchor is split if its distinct segments have more than ``group_windows`` windows, or are more than the fair
+    share of one partition.
+    """
 
     read_units: Callable[[pa.Array], Units]
     window: int
@@ -169,7 +175,7 @@ def find_segments(docs: DataFrame, search: WindowSearch) -> Segments:
         counted = anchors.groupBy("anchor").agg(*columns(n="sum(1 + int(periodic))", **place))
         lonely = materialize(_per_document(counted.where("n = 1")))
         shared = _cut_out(texts.join(lonely, DOCUMENT_KEY, "left"), search)
-        return Segments(lonely, *_split_crowded(shared, search, shares=(0.7, 0.9, 1.0)))
+        return Segments(lonely, *_split_crowded(shared, search))
 
 
 def compare(segments: Segments, solve: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
@@ -186,35 +192,43 @@ def with_first_windows(
     ``find_repeats`` gets what ``solve`` gets in :func:`compare`. Numbering the windows of its segments consecutively,
     it returns ranges, in any order, that cover those which equal an earlier one.
     """
-    segments = find_segments(docs, search)
+
+    def first_windows() -> DataFrame:
+        segments = find_segments(docs, search)
+        found = _per_document(compare(segments, partial(_firsts, find_repeats), _PLACE))
+        both = segments.lonely.union(found).groupBy(*DOCUMENT_KEY)
+        return both.agg(*columns(_firsts="flatten(collect_list(_firsts))"))
+
     with releasing_shuffles(docs.sparkSession):
-        found = materialize(_per_document(compare(segments, partial(_firsts, find_repeats), _PLACE)))
-    firsts = segments.lonely.union(found).groupBy(*DOCUMENT_KEY)
-    return docs.join(firsts.agg(*columns(_firsts="flatten(collect_list(_firsts))")), DOCUMENT_KEY, "left")
+        return docs.join(materialize_outcome(docs.sparkSession, first_windows), DOCUMENT_KEY, "left")
 
 
-def _cut_out(texts: DataFrame, search: WindowSearch) -> DataFrame:
-    return materialize(texts.mapInArrow(search.cut_out, f"{_ANCHORED}, content binary"))
+def _cut_out(texts: DataFrame, search: WindowSearch) -> Written:
+    return materialize_counted(texts.mapInArrow(search.cut_out, f"{_ANCHORED}, content binary"))
 
 
-def _split_crowded(shared: DataFrame, search: WindowSearch, shares: tuple[float, ...]) -> tuple[DataFrame, DataFrame]:
-    """The segments and the distinct ones, with those of crowded anchors cut anew by ever longer minimizers."""
+def _distinct(shared: DataFrame) -> Written:
     place, same = "struct(_id, _variant, start)", ["anchor", "content", "n_windows", "periodic"]
     firsts = shared.groupBy(*same).agg(*columns(first=f"min({place})", has_copies=f"min({place}) != max({place})"))
-    distinct = materialize(firsts.select(*same, "has_copies", "first.*"))
-    if not shares:
-        return shared, distinct
-    loads = distinct.groupBy("anchor").agg(*columns(crowded=f"sum(n_windows) > {search.group_windows}"))
-    crowded, n_crowded = materialize_counted(loads.where("crowded"))
-    if not n_crowded:
-        return shared, distinct
-
-    shared = join_many_to_one(shared, crowded, ["anchor"], "left", spread_by="_id")
-    distinct = join_many_to_one(distinct, crowded, ["anchor"], "left", spread_by="content")
-    to_split = shared.where("crowded").selectExpr("*", "CAST(NULL AS array<long>) AS _firsts")
-    recut = _cut_out(to_split, replace(search, anchoring=partial(minimizers, share=shares[0])))
-    roomy = (rows.where("crowded IS NULL").drop("crowded") for rows in (shared, distinct))
-    return tuple(map(DataFrame.unionByName, roomy, _split_crowded(recut, search, shares[1:])))
+    return materialize_counted(firsts.select(*same, "has_copies", "first.*"))
+
+
+def _split_crowded(shared: Written, search: WindowSearch) -> tuple[DataFrame, DataFrame]:
+    """The segments and the distinct ones, with those of crowded anchors cut anew by ever longer minimizers."""
+    distinct, settled = _distinct(shared.rows), []
+    most_segments = fair_share(shared.rows.sparkSession, distinct.n_rows)
+    is_crowded = f"sum(n_windows) > {search.group_windows} OR count(*) > {most_segments}"
+    for share in _LONGER_ANCHORS:
+        loads = distinct.rows.groupBy("anchor").agg(*columns(crowded=is_crowded))
+        crowded, n_crowded = materialize_counted(loads.where("crowded"))
+        if not n_crowded:
+            break
+        marked = [join_many_to_one(rows, crowded, ["anchor"], "left", spread_by="_id") for rows in (shared, distinct)]
+        settled.append([rows.where("crowded IS NULL").drop("crowded") for rows in marked])
+        to_split = marked[0].where("crowded").selectExpr("*", "CAST(NULL AS array<long>) AS _firsts")
+        shared = _cut_out(to_split, replace(search, anchoring=partial(minimizers, share=share)))
+        distinct = _distinct(shared.rows)
+    return tuple(map(union_all, zip(*settled, (shared.rows, distinct.rows), strict=True)))
 
 
 def _places(texts: pa.RecordBatch, bounds: np.ndarray, windows: Ranges) -> pa.RecordBatch:
