@@ -7,7 +7,13 @@ import pytest
 
 from cohortspark.errors import ConcurrentChangeError, MissingInputError
 from cohortspark.plans.cohorts import described_samples
-from cohortspark.scratch import materialize, materialize_counted, shared_folder, short_lived_scratch
+from cohortspark.scratch import (
+    materialize,
+    materialize_counted,
+    materialize_outcome,
+    shared_folder,
+    short_lived_scratch,
+)
 from cohortspark.session import run_together
 from cohortspark.sources.project_counts import ProjectCounts
 from cohortspark.sources.store import Store
@@ -106,8 +112,23 @@ def test_short_lived_scratch_removes_only_its_own_tables(spark):
     assert still_there == [True, False]
 
 
+def test_only_the_outcome_of_some_steps_is_kept(spark):
+    on_the_way = []
+
+    def steps():
+        written = materialize(spark.range(3))
+        on_the_way.extend(written.inputFiles())
+        return written.where("id > 0")
+
+    assert materialize_outcome(spark, steps).count() == 2
+    assert on_the_way and not any(Path(file.removeprefix("file:")).exists() for file in on_the_way)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
-    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    settings = {"spark.sql.warehouse.dir": "file:/home/analyst/spark-warehouse"}
+    cluster = Mock(conf=settings, **{"sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+    settings["spark.sql.warehouse.dir"] = "hdfs:/warehouse"
+    assert shared_folder(cluster) == "hdfs:/warehouse"
