@@ -9,6 +9,7 @@ probabilities, which depend on how much text there is, and to choose the one bel
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -45,8 +46,10 @@ class Training:
     dimensions: int = 16
     epochs: int = 4
     learning_rate: float = 4.0
-    max_error: float = 0.02
-    """The share of wrong answers that is tolerated among the accepted calibration passages, most of them short."""
+    min_score: float = 0.5
+    """The calibrated probability that a language must exceed."""
+    max_strangers: float = 0.01
+    """That threshold is raised until at most this share of the held-back text in no language passes it."""
     seed: int = 0
 
 
@@ -81,23 +84,20 @@ class LanguageModel:
         """One row per lower-case text and one column per language. What a row lacks of 1 is the chance of none."""
         return self._calibrated(*self._logits(_spaced(texts)))[:, :-1]
 
-    def calibrate(self, texts: Texts, labels: np.ndarray, max_error: float) -> "LanguageModel":
-        """Scale the logits to the highest likelihood of unseen passages, and set the threshold from their errors."""
+    def calibrate(self, texts: Texts, labels: np.ndarray, training: Training) -> "LanguageModel":
+        """Scale the logits to the highest likelihood of unseen passages, and set the threshold from their scores."""
         if not len(labels):
             return self
         logits, n_subwords = self._logits(texts)
-
-        def loss(model: LanguageModel) -> float:
-            return -np.log(model._calibrated(logits, n_subwords)[np.arange(len(labels)), labels] + 1e-4).mean()
-
-        grid = ((sharpness, half) for sharpness in 2 ** np.arange(-1, 4.1, 0.5) for half in 4.0 ** np.arange(5))
-        model = min((replace(self, sharpness=sharpness, half_evidence=half) for sharpness, half in grid), key=loss)
-        probabilities = model._calibrated(logits, n_subwords)[:, :-1]
-        order = np.argsort(-probabilities.max(axis=1))
-        errors = np.cumsum((probabilities.argmax(axis=1) != labels)[order]) / np.arange(1, len(order) + 1)
-        n_accepted = np.flatnonzero(errors <= max_error).max(initial=-1) + 1
-        threshold = probabilities[order[n_accepted:]].max(initial=0)
-        return replace(model, threshold=max(self.threshold, float(threshold)))
+        grid = product(2 ** np.arange(-1, 4.1, 0.5), 4.0 ** np.arange(5))
+        model = max(
+            (replace(self, sharpness=sharpness, half_evidence=half) for sharpness, half in grid),
+            key=lambda candidate: _noisy_likelihood(candidate._calibrated(logits, n_subwords), labels),
+        )
+        is_stranger = labels == len(self.languages)
+        scores, sizes = model._calibrated(logits, n_subwords)[is_stranger, :-1].max(axis=1), n_subwords[is_stranger]
+        too_high = np.quantile(scores, 1 - training.max_strangers, method="inverted_cdf", weights=sizes + 1)
+        return replace(model, threshold=max(self.threshold, float(too_high)))
 
     def _logits(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         sums, counts = np.zeros((len(texts.bounds) - 1, len(self.weights))), np.zeros(len(texts.bounds) - 1)
@@ -124,7 +124,7 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     rng = np.random.default_rng(training.seed)
     embeddings = np.zeros((2**training.bucket_bits, training.dimensions), np.float32)
     weights = rng.normal(0, training.dimensions**-0.5, (training.dimensions, len(languages) + 1)).astype(np.float32)
-    model = LanguageModel(languages, embeddings, weights)
+    model = LanguageModel(languages, embeddings, weights, threshold=training.min_score)
     if not languages:
         return model
     passages, labels = sample["passage"].combine_chunks(), sample["label"].to_numpy()
@@ -135,7 +135,7 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
         for part in (~held_back, held_back)
     )
     _descend(model, *learned, training, rng)
-    return model.calibrate(*unseen, training.max_error)
+    return model.calibrate(*unseen, training)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -262,6 +262,21 @@ def _subwords(texts: Texts, n_buckets: int) -> Iterator[tuple[int, np.ndarray]]:
         yield first, np.array(rows)
 
 
+def _noisy_likelihood(probabilities: np.ndarray, labels: np.ndarray) -> float:
+    """The mean log likelihood of labels of which some are wrong, at rates that are estimated along the way.
+
+    A passage has its document's label, also if it is a quotation or a notice in another language. Taking such labels
+    at their word would flatten all probabilities, and get good documents rejected.
+    """
+    n_classes = probabilities.shape[1]
+    label_given_class = 0.9 * np.eye(n_classes) + 0.1 / n_classes
+    for _ in range(10):
+        joint, tallies = probabilities * label_given_class[labels], np.eye(n_classes) + 1e-3
+        np.add.at(tallies, labels, joint / joint.sum(axis=1, keepdims=True))
+        label_given_class = tallies / tallies.sum(axis=0)
+    return np.log(joint.sum(axis=1)).mean()
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     odds = np.exp(logits - logits.max(axis=1, keepdims=True))
     return odds / odds.sum(axis=1, keepdims=True)

@@ -45,6 +45,13 @@ def test_scores_of_short_texts_are_calibrated_and_rejection_removes_errors(spark
     assert is_right[is_kept].mean() > is_right[~is_kept].mean() + 0.3
 
 
+def test_wrong_labels_in_training_do_not_get_good_documents_rejected(spark):
+    rows = [(key, text, lang if key % 7 else "aa") for key, text, lang in labelled(6, 900, 150)]
+    model = train_language_model(documents(spark, rows, ", lang string"), TRAINING)
+    result = identify_languages(documents(spark, labelled(7, 400, 150), ", lang string"), model).collect()
+    assert np.mean([row.lang_pred == row.lang and not row.rejected for row in result]) > 0.97
+
+
 def test_odd_rows_and_unknown_scripts(spark, model):
     rng = random.Random(3)
     mostly_later = f"{prose(rng, 4000, SYLLABLES['aa'])} {prose(rng, 40_000, SYLLABLES['cc']).upper()}"
