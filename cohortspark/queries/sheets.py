@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortspark.operators.partitions import use_all_cores
 from cohortspark.plans import sheet_quality
 from cohortspark.plans.sheet import ScreenedSheet, clean
 from cohortspark.queries.shared_sql import ACCEPTED, CLEANED, DESCRIBED, MISSING, each
@@ -24,7 +25,7 @@ def sheet_header_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def sheet_cleaning(spark: SparkSession, folder: str) -> DataFrame:
     """Every row of the sample sheet, typed and normalised."""
-    return clean(read_table(spark, folder, "sample_sheet"))
+    return clean(use_all_cores(read_table(spark, folder, "sample_sheet")))
 
 
 SHEET_CLEANING_SQL = f"WITH {CLEANED} SELECT * EXCLUDE (received_at) FROM cleaned"
