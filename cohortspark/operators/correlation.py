@@ -1,19 +1,78 @@
-"""Rank correlation within groups of any size."""
+"""Rank correlation between every two variables, within groups of any size.
+
+The ranks of a variable depend on its partner, because only the units that have both count. Yet each variable is
+sorted only once. Its order is cut into blocks; a task ranks a block's values for every partner, and the blocks' totals
+tell where those ranks lie in the whole. Pairs are formed last, unit by unit, and go straight into sums.
+"""
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cohortspark.functions.sql_text import columns
+from cohortspark.functions.sql_text import columns, identifiers
 from cohortspark.operators.ordered import SortedGroups
 from cohortspark.operators.quantiles import is_number
+from cohortspark.scratch import materialize
+from cohortspark.session import task_rows
+
+_BLOCK_ROWS = 2**16
+
 
+def spearman(rows: DataFrame, groups: Sequence[str], unit: str, variable: str, value: str) -> DataFrame:
+    """Per group and two variables ``a`` < ``b``: the number ``n`` of units that have both, and Spearman's ``rho``.
 
-def spearman(rows: DataFrame, groups: Sequence[str], x: str, y: str) -> DataFrame:
-    """Per group, the number ``n`` of complete pairs and Spearman's ``rho``; null if a side is constant."""
-    ranked = rows.where(f"{is_number(x)} AND {is_number(y)}").select(*groups, x, y).toDF(*groups, "x", "y")
-    for side, other in ("xy", "yx"):
-        counted = SortedGroups.of(ranked, groups, [side]).running("sum", n="1").frame()
-        ranked = counted.select(*groups, other, *columns(**{side: "n_so_far - (n_tied + n_overall) / 2"}))
+    A unit lies in one group, and has a ``value`` for each of a few integer variables. ``rho`` is null if a side is
+    constant.
+    """
+    values = rows.where(is_number(value)).select(*groups, unit, variable, value).toDF(*groups, "unit", "own", "value")
+    values = values.selectExpr("*", "sort_array(collect_list(own) OVER (PARTITION BY unit)) AS partners")
+    pairs = (
+        _ranks_by_partner(values, [*groups, "own"])
+        .repartition("unit")
+        .groupBy(*groups, "unit")
+        .agg(*columns(panel="sort_array(collect_list(struct(own, ranks)))"))
+        .selectExpr("*", "posexplode(panel) AS (i, first)")
+        .selectExpr("*", "posexplode(panel) AS (j, second)")
+        .where("i < j")
+        .select(*groups, *columns(a="first.own", b="second.own", x="first.ranks[j]", y="second.ranks[i]"))
+    )
     rho = "try_divide(sum(x * y), sqrt(sum(x * x) * sum(y * y)))"
-    return ranked.groupBy(*groups).agg(*columns(n="count(*)", rho=f"IF(abs({rho}) > 1, sign({rho}), {rho})"))
+    return pairs.groupBy(*groups, "a", "b").agg(*columns(n="count(*)", rho=f"IF(abs({rho}) > 1, sign({rho}), {rho})"))
+
+
+def _ranks_by_partner(values: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Each value's centred ``ranks``, one for each of its partners.
+
+    Equal values share a block. If they are too many they have it to themselves, and it is dealt out in pieces.
+    """
+    block_rows = min(_BLOCK_ROWS, task_rows(values.sparkSession))
+    counted = SortedGroups.of(values, series, ["value"]).running("sum", n="1").frame()
+    block = f"2 * ((n_so_far - n_tied) div {block_rows}) + int(n_tied > {block_rows})"
+    placed = materialize(counted.select(*values.columns, *columns(block=block, pieces=f"ceil(n_tied / {block_rows})")))
+
+    whole = f"PARTITION BY {identifiers(series)}, partner"
+    centre = f"sum(count) OVER ({whole} ORDER BY block) - (count + sum(count) OVER ({whole})) / 2 AS centre"
+    totals = placed.selectExpr("*", "explode(partners) AS partner").groupBy(*series, "block", "pieces", "partner")
+    key = f"struct({identifiers(series)}, block) AS key"
+    centres = totals.count().selectExpr(key, "pieces", "partner", centre)
+    centres = centres.selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece")
+    pieces = placed.selectExpr("*", key, "pmod(xxhash64(unit), pieces) AS piece")
+
+    def rank(piece: pa.Table, own_centres: pa.Table) -> pa.Table:
+        return piece.select([*series, "unit"]).append_column("ranks", _rank_piece(piece, own_centres))
+
+    schema = placed.select(*series, "unit").selectExpr("*", "array(double(NULL)) AS ranks").schema.toNullable()
+    return pieces.groupBy("key", "piece").cogroup(centres.groupBy("key", "piece")).applyInArrow(rank, schema)
+
+
+def _rank_piece(piece: pa.Table, centres: pa.Table) -> pa.Array:
+    lists = piece["partners"].combine_chunks()
+    places = np.unique(piece["value"].to_numpy(), return_inverse=True)[1][lists.value_parent_indices()]
+    partners, ranks = lists.flatten().to_numpy(), np.zeros(len(places))
+    for partner, centre in zip(centres["partner"].to_pylist(), centres["centre"].to_pylist(), strict=True):
+        entries = np.flatnonzero(partners == partner)
+        ties = np.bincount(places[entries])
+        ranks[entries] = centre + (np.cumsum(ties) - (ties + len(entries)) / 2)[places[entries]]
+    return pa.ListArray.from_arrays(lists.offsets, ranks)

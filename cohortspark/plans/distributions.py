@@ -11,7 +11,7 @@ from cohortspark.operators.joins import join_many_to_one
 from cohortspark.operators.ordered import SortedGroups
 from cohortspark.operators.quantiles import exact_quantiles
 from cohortspark.plans.cohorts import DEFAULT_COHORT, Cohort, described_samples
-from cohortspark.plans.frequencies import cohort_shares, population_pairs, shares, with_pair_names
+from cohortspark.plans.frequencies import cohort_shares, shares, with_pair_names
 from cohortspark.scratch import materialize, materialize_counted
 from cohortspark.session import run_together
 from cohortspark.sources.tables import TrialTables
@@ -90,6 +90,8 @@ def centre_projects(tables: TrialTables) -> DataFrame:
 
 def correlate_populations(tables: TrialTables, cohort: Cohort = DEFAULT_COHORT) -> DataFrame:
     """Spearman's correlation of every two populations' shares per response, from three shared samples on."""
-    pairs = population_pairs(cohort_shares(tables, cohort), "percentage")
-    correlations = spearman(pairs, ["response", "id_a", "id_b"], "value_a", "value_b").where("n >= 3")
-    return with_pair_names(tables, correlations).select("response", "population_a", "population_b", "n", "rho")
+    correlations = spearman(cohort_shares(tables, cohort), ["response"], "sample_id", "population_id", "percentage")
+    named = with_pair_names(tables, correlations.where("n >= 3").withColumnsRenamed({"a": "id_a", "b": "id_b"}))
+    both = "population_a, population_b"
+    in_name_order = columns(population_a=f"least({both})", population_b=f"greatest({both})")
+    return named.select("response", *in_name_order, "n", "rho")
