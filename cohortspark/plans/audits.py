@@ -24,56 +24,42 @@ VALUE_RULES = {
     "cell_counts": {"count_range": "count >= 0"},
 }
 
-_BROKEN = [f"broken_{place}" for place in range(1 + max(map(len, VALUE_RULES.values())))]
-
 
 def constraint_violations(tables: TrialTables) -> DataFrame:
     """The ``n_violations`` of every null, key, uniqueness and range ``rule`` of every table, zeros too.
 
-    Each table is scanned once: the tallies of its row rules travel with its primary key. The counts are grouped on
-    their own, because their shuffle is by far the largest and needs no room for a name.
+    Each table is scanned once. The counts are grouped on their own, because their shuffle is by far the largest and
+    needs no room for a name.
     """
-    entities = union_all(_keyed(tables, table) for table in UNIQUE_KEYS if table != "cell_counts")
-    counts = _keyed(tables, "cell_counts").drop("name")
-    rules = [
-        (table, key, place, rule)
-        for table, keys in UNIQUE_KEYS.items()
-        for key in keys
-        for place, rule in enumerate([key, *_row_rules(table, key)])
-    ]
-    listed = small_frame(tables.spark, rules, "table_name string, key string, place int, rule string")
-    tallies = _tallies(entities).unionByName(_tallies(counts))
-    return listed.join(tallies, ["table_name", "key"], "left").selectExpr(
-        "table_name", "rule", "coalesce(tallies[place], 0) AS n_violations"
+    rules = [(table, rule) for table, keys in UNIQUE_KEYS.items() for rule in (*keys, *_row_rules(table))]
+    marks = {table: _marks(tables, table, rules) for table in UNIQUE_KEYS}
+    tallies = union_all(
+        part.groupBy(*part.columns).count().groupBy("rule_no").agg(*columns(n_rows="sum(count)", n_values="count(*)"))
+        for part in (marks.pop("cell_counts").drop("name"), union_all(marks.values()))
+    )
+    listed = [(number, table, rule, rule in UNIQUE_KEYS[table]) for number, (table, rule) in enumerate(rules)]
+    return (
+        small_frame(tables.spark, listed, "rule_no int, table_name string, rule string, is_key boolean")
+        .join(tallies, "rule_no", "left")
+        .selectExpr("table_name", "rule", "coalesce(n_rows - IF(is_key, n_values, 0), 0) AS n_violations")
     )
 
 
-def _row_rules(table: str, key: str) -> dict[str, str]:
-    """The conditions on single rows that are tallied along with a key."""
-    mandatory = [name for names in UNIQUE_KEYS[table].values() for name in names]
+def _row_rules(table: str) -> dict[str, str]:
+    mandatory = [name for key in UNIQUE_KEYS[table].values() for name in key]
     mandatory += MANDATORY_BESIDES_KEYS.get(table, [])
-    rules = {"not_null": " AND ".join(f"{name} IS NOT NULL" for name in mandatory), **VALUE_RULES.get(table, {})}
-    return rules if key == "primary_key" else {}
-
-
-def _keyed(tables: TrialTables, table: str) -> DataFrame:
-    """A row for each unique key of each row: the key's values, whether it ``is_complete``, and the broken rules."""
-    rows = []
-    for key, names in UNIQUE_KEYS[table].items():
-        values = [*[*names, "0L"][:2], "''"] if key == "primary_key" else ["0L", "0L", *names]
-        broken = [f"NOT ({holds})" for holds in _row_rules(table, key).values()] + ["false"] * len(_BROKEN)
-        is_complete = " AND ".join(f"{name} IS NOT NULL" for name in names)
-        rows.append([literal(table), literal(key), *values, is_complete, *broken[: len(_BROKEN)]])
-    return tables[table].selectExpr(stack(rows, "table_name", "key", "id", "other_id", "name", "is_complete", *_BROKEN))
-
-
-def _tallies(keyed: DataFrame) -> DataFrame:
-    """Per table and key, the ``tallies`` of its surplus rows and then of each of its row rules."""
-    per_value = {name: f"count_if({name})" for name in _BROKEN}
-    copies = keyed.groupBy(*keyed.drop("is_complete", *_BROKEN).columns).agg(
-        *columns(n_extra="greatest(count_if(is_complete) - 1, 0)", **per_value)
-    )
-    return copies.groupBy("table_name", "key").agg(*columns(tallies=array(f"sum({n})" for n in ("n_extra", *_BROKEN))))
+    return {"not_null": " AND ".join(f"{name} IS NOT NULL" for name in mandatory), **VALUE_RULES.get(table, {})}
+
+
+def _marks(tables: TrialTables, table: str, rules: list[tuple[str, str]]) -> DataFrame:
+    """For each row, one mark with the values of each of its complete keys, and a blank one for each rule it breaks."""
+    marks = {rule: [f"NOT ({holds})", "0L", "0L", "''"] for rule, holds in _row_rules(table).items()}
+    for rule, key in UNIQUE_KEYS[table].items():
+        values = [*[*key, "0L"][:2], "''"] if rule == "primary_key" else ["0L", "0L", *key]
+        marks[rule] = [" AND ".join(f"{name} IS NOT NULL" for name in key), *values]
+    numbered = [(str(rules.index((table, rule))), *mark) for rule, mark in marks.items()]
+    stacked = tables[table].selectExpr(stack(numbered, "rule_no", "applies", "id", "other_id", "name"))
+    return stacked.where("applies").drop("applies")
 
 
 def orphans(tables: TrialTables) -> DataFrame:
