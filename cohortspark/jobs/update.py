@@ -5,13 +5,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from cohortspark.functions.sql_text import columns
+from cohortspark.jobs.maintenance import WITHDRAWN_CODES, all_withdrawn_codes, without_withdrawn
 from cohortspark.operators.joins import union_all
 from cohortspark.plans.normalise import COUNT_KEY, NormalisedSheet, upsert_counts
-from cohortspark.plans.readings import latest_readings, newer_readings, resolve_readings, withdrawn_samples
+from cohortspark.plans.readings import latest_readings, newer_readings, resolve_readings
 from cohortspark.plans.sheet import ScreenedSheet
 from cohortspark.schema import CORE_PANEL, Panel
 from cohortspark.scratch import materialize, short_lived_scratch
-from cohortspark.session import run_together, small_frame
+from cohortspark.session import small_frame
 from cohortspark.sources.store import Snapshot, Store
 from cohortspark.sources.tables import TrialTables
 
@@ -46,30 +47,17 @@ def update_warehouse(warehouse: Store, deliveries: Deliveries, run_no: int, pane
         sheet = NormalisedSheet(screened.accepted, stored, panel)
         tables = sheet.tables()
         merged = stored.replacing(**{**tables, "samples": materialize(tables["samples"])})
-        codes = change.with_earlier("withdrawn_codes", deliveries.withdrawals.select("sample_code").dropna().distinct())
-        resolved, gone = run_together(
-            spark,
-            [
-                lambda: materialize(resolve_readings(deliveries.readings, merged)),
-                lambda: materialize(withdrawn_samples(codes, merged)),
-            ],
-        )
+
+        resolved = materialize(resolve_readings(deliveries.readings, merged))
         readings = materialize(newer_readings(latest_readings(resolved), _origins(current)))
-        per_sample = {
-            "samples": merged["samples"],
-            "cell_counts": upsert_counts(merged["cell_counts"], readings),
-            _ORIGINS: _next_origins(_origins(current), sheet.sheet_counts, readings, run_no),
-        }
+        corrected = merged.replacing(cell_counts=upsert_counts(merged["cell_counts"], readings))
+        origins = _next_origins(_origins(current), sheet.sheet_counts, readings, run_no)
+
+        codes = all_withdrawn_codes(change, deliveries.withdrawals)
+        tables |= {**without_withdrawn(corrected, codes, **{_ORIGINS: origins}), WITHDRAWN_CODES: codes}
         unusable = resolved.where("reason IS NOT NULL").select(*deliveries.readings.columns, "reason")
         set_aside = {"quarantine": screened.quarantine, "quarantined_readings": unusable}
-        change.write_all(
-            {
-                **tables,
-                **{name: rows.join(gone, "sample_id", "left_anti") for name, rows in per_sample.items()},
-                **{name: change.with_earlier(name, rows) for name, rows in set_aside.items()},
-                "withdrawn_codes": codes,
-            }
-        )
+        change.write_all(tables | {name: change.with_earlier(name, rows) for name, rows in set_aside.items()})
         change.marks[_LAST_RUN] = run_no
     TrialTables.from_snapshot(change.preview()).create_views()
     return change.preview()

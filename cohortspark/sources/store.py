@@ -21,11 +21,12 @@ from pathlib import PurePosixPath
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortspark.errors import ConcurrentChangeError, MissingInputError
 from cohortspark.files import Location, OwnFolder
-from cohortspark.functions.sql_text import literal
+from cohortspark.functions.sql_text import identifier, literal
 from cohortspark.operators.joins import union_all
 from cohortspark.scratch import scratch_path
 from cohortspark.session import run_together
@@ -147,10 +148,16 @@ class Change:
         run_together(self.before.spark, writes)
 
     def with_earlier(self, name: str, rows: DataFrame) -> DataFrame:
-        """These rows and those that the table already has, each once. A column that one side lacks is null there."""
+        """These rows and those that the table already has, each once.
+
+        A column that one side lacks is null there, and one whose types differ becomes text.
+        """
         if name not in self.tables:
             return rows
-        return self.preview().read(name).unionByName(rows, allowMissingColumns=True).distinct()
+        earlier, kinds = self.preview().read(name), dict(rows.dtypes)
+        differing = [column for column, kind in earlier.dtypes if kinds.get(column, kind) != kind]
+        as_text = {column: F.col(identifier(column)).cast("string") for column in differing}
+        return earlier.withColumns(as_text).unionByName(rows.withColumns(as_text), allowMissingColumns=True).distinct()
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a Parquet table without touching its earlier files."""

@@ -104,7 +104,8 @@ def test_two_merges_equal_one_load_and_a_third_changes_nothing(spark, hand_sheet
 
 def test_a_merge_keeps_the_earlier_quarantine_and_a_repeated_one_does_not_double_it(spark, hand_sheet, tmp_path):
     warehouse, tables = Store(spark, tmp_path), None
-    first, second = with_field(hand_sheet, 3, b_cell="-1"), with_field(hand_sheet, 5, sample=None).drop("age")
+    first = with_field(hand_sheet, 3, b_cell="-1").withColumn("age", F.lit(50))
+    second = with_field(hand_sheet, 5, sample=None).drop("sex")
     for sheet, expected in (first, [3]), (hand_sheet, [3]), (second, [3, 5]), (second, [3, 5]):
         tables = load_sheet(sheet, warehouse, onto=tables).tables
         assert sorted(row.row_ord for row in warehouse.snapshot().read("quarantine").collect()) == expected
@@ -128,6 +129,8 @@ def test_a_withdrawal_keeps_subjects_and_can_be_repeated(spark, hand_sheet, tmp_
         after = withdraw_samples(TrialTables.open(spark, tmp_path), requests, warehouse)
         sizes = dict(after.row_counts("subjects", "samples", "cell_counts").collect())
         assert sizes == {"subjects": 6, "samples": 7, "cell_counts": 32}
+    merged = load_sheet(hand_sheet, warehouse, onto=TrialTables.open(spark, tmp_path)).snapshot
+    assert dict(merged.row_counts(*sizes).collect()) == sizes
 
 
 def test_the_audit_measures_nulls_and_repeats(spark, tmp_path):

@@ -169,6 +169,13 @@ def test_one_sheet_keeps_its_order_when_it_is_split_over_tasks(spark, tmp_path):
     assert Counter(rows_of(sheet)) == Counter((n, str(n), None) for n in range(1, 6001))
 
 
+def test_files_of_one_name_in_two_subfolders_stay_apart(spark, tmp_path):
+    for site in "ab":
+        (tmp_path / f"site={site}").mkdir()
+        (tmp_path / f"site={site}" / "run+1 é.csv").write_text(f"sample\n{site}\n")
+    assert sorted_rows(read_sheet(spark, tmp_path)) == [(1, "a", None), (2, "b", None)]
+
+
 def test_one_sheet_as_a_spreadsheet_program_saves_it(spark, tmp_path):
     path = tmp_path / "sheet.csv"
     path.write_text('\N{BYTE ORDER MARK}sample,note\r\n007,"a ""b"", c\\"\r\n\r\n#short\r\n x ,"NA"\r\n', newline="")
