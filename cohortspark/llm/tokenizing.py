@@ -50,7 +50,7 @@ class Encoder:
         if not self._cuts_words:
             return self._encode_whole(texts)
         begins = np.zeros(len(texts.data) + 1, bool)
-        for places in self._word_starts(texts.data), self._marks_after_letters(texts.data), texts.bounds:
+        for places in self._word_starts(texts), self._marks_after_letters(texts.data), texts.bounds:
             begins[places] = True
         edges = np.flatnonzero(begins)
         words = Texts(texts.data, edges).to_arrow().dictionary_encode()
@@ -61,9 +61,12 @@ class Encoder:
         ids = distinct.data.view(ID_TYPE)[ranges(id_bounds[which], lengths)]
         return ids, bounds_of(lengths)[np.searchsorted(edges, texts.bounds)]
 
-    def _word_starts(self, data: np.ndarray) -> np.ndarray:
-        spaces = np.flatnonzero(is_space(data[:-1]))
-        return spaces[self._opens_word[data[spaces + 1]]]
+    def _word_starts(self, texts: Texts) -> np.ndarray:
+        """Where white space is followed by a word of the same text."""
+        after_space = np.append(False, is_space(texts.data))
+        after_space[texts.bounds] = False
+        places = np.flatnonzero(after_space)
+        return places[self._opens_word[texts.data[places]]] - 1
 
     def _marks_after_letters(self, data: np.ndarray) -> np.ndarray:
         before = np.flatnonzero(self._is_mark.take(data[1:]))
@@ -81,7 +84,7 @@ class Encoder:
 
     def _encode_words(self, words: Texts) -> Texts:
         """The tokenizer is twice as fast on words that are strung together. The tokens' lengths part them again."""
-        begins_string = ~np.isin(words.bounds, self._word_starts(words.data), kind="table")
+        begins_string = ~np.isin(words.bounds, self._word_starts(words), kind="table")
         begins_string[::_WORDS_PER_STRING] = True
         ids, _ = self._encode_whole(Texts(words.data, words.bounds[begins_string]))
         id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), words.bounds)

@@ -32,6 +32,7 @@ def both_encoders(vocabulary):
 @pytest.mark.parametrize("vocabulary", [VOCABULARY, "word_bpe_49k.json"])
 @settings(deadline=None, max_examples=400)
 @example(["a\n\n<|endoftext|> b", "", "it's, <|", "endoftext|>"])
+@example(["\n\n", "a\n", "\n", "b"])
 @given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=4))
 def test_encoding_word_by_word_gives_the_tokenizers_ids(vocabulary, texts):
     encoder, tokenizer = both_encoders(vocabulary)
