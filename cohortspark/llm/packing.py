@@ -28,6 +28,8 @@ SEQUENCES_SCHEMA = (
     "pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"
 )
 
+_BYTES_AT_ONCE = 2**20
+
 
 @dataclass(frozen=True)
 class Packing:
@@ -75,6 +77,8 @@ def pack_documents(
             sequences = _pack_pool(*pool, packing, next_id)
             next_id += len(sequences)
             yield sequences
+        # The worker outlives the task, and Arrow would keep its buffers.
+        pa.default_memory_pool().release_unused()
 
     texts = Carried(docs, "doc_id", "text").rows
     texts = texts.selectExpr("bigint(doc_id) AS doc_id", "binary(make_valid_utf8(text)) AS text")
@@ -168,8 +172,7 @@ def _pools(
         held.clear()
         return pa.concat_arrays(doc_ids), np.concatenate(ids), np.concatenate(counts)
 
-    parts = (batch[rows] for batch in batches if len(batch) for rows in chunks(batch["text"], packing.pool_tokens))
-    for texts in parts:
+    for texts in (batch[rows] for batch in batches if len(batch) for rows in chunks(batch["text"], _BYTES_AT_ONCE)):
         encoder = encoder or Encoder(definition)
         ids, bounds = encoder.encode(texts["text"])
         held.append((texts["doc_id"], np.insert(ids, bounds[1:], packing.end_id), np.diff(bounds) + 1))

@@ -12,7 +12,7 @@ from cohortspark.llm.texts import Texts, bounds_of, chunks, is_space, ranges
 
 ID_TYPE = np.dtype("<u4")
 
-_MAX_REMEMBERED = 400_000
+_MAX_REMEMBERED = 150_000
 _LONGEST_REMEMBERED = 64
 _WORDS_PER_STRING = 64
 
