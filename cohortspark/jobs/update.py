@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame
 
 from cohortspark.functions.sql_text import columns
 from cohortspark.jobs.maintenance import WITHDRAWN_CODES, all_withdrawn_codes, without_withdrawn
+from cohortspark.operators.bundles import join_bundled
 from cohortspark.operators.joins import union_all
+from cohortspark.operators.sieve import sieve
 from cohortspark.plans.normalise import COUNT_KEY, NormalisedSheet, upsert_counts
 from cohortspark.plans.readings import latest_readings, newer_readings, resolve_readings
 from cohortspark.plans.sheet import ScreenedSheet
 from cohortspark.schema import CORE_PANEL, Panel
 from cohortspark.scratch import materialize, short_lived_scratch
-from cohortspark.session import small_frame
 from cohortspark.sources.store import Snapshot, Store
 from cohortspark.sources.tables import TrialTables
 
 _LAST_RUN = "last_run"
 _ORIGINS = "count_origins"
-_ORIGINS_SCHEMA = "sample_id bigint, population_id bigint, source string, run_no bigint, feed_id bigint"
 
 
 class Deliveries(NamedTuple):
@@ -46,18 +46,19 @@ def update_warehouse(warehouse: Store, deliveries: Deliveries, run_no: int, pane
         screened = ScreenedSheet(deliveries.sheet, panel)
         sheet = NormalisedSheet(screened.accepted, stored, panel)
         tables = sheet.tables()
-        merged = stored.replacing(**{**tables, "samples": materialize(tables["samples"])})
+        samples = stored["samples"].select(*sheet.new_samples.columns)
+        tables["samples"] = samples.unionByName(materialize(sheet.new_samples, compact=True))
+        merged = stored.replacing(**tables)
 
-        resolved = materialize(resolve_readings(deliveries.readings, merged))
-        readings = materialize(newer_readings(latest_readings(resolved), _origins(current)))
-        corrected = merged.replacing(cell_counts=upsert_counts(merged["cell_counts"], readings))
-        origins = _next_origins(_origins(current), sheet.sheet_counts, readings, run_no)
+        resolved = materialize(resolve_readings(deliveries.readings, merged, keep_repeats=True), compact=True)
+        counts = _next_counts(_traced_counts(current), sheet, latest_readings(resolved), run_no)
 
         codes = all_withdrawn_codes(change, deliveries.withdrawals)
-        tables |= {**without_withdrawn(corrected, codes, **{_ORIGINS: origins}), WITHDRAWN_CODES: codes}
-        unusable = resolved.where("reason IS NOT NULL").select(*deliveries.readings.columns, "reason")
+        tables |= {**without_withdrawn(merged.replacing(cell_counts=counts), codes), WITHDRAWN_CODES: codes}
+        unusable = resolved.where("reason IS NOT NULL").distinct().select(*deliveries.readings.columns, "reason")
         set_aside = {"quarantine": screened.quarantine, "quarantined_readings": unusable}
         change.write_all(tables | {name: change.with_earlier(name, rows) for name, rows in set_aside.items()})
+        change.narrow("cell_counts", [*COUNT_KEY, "count"], whole=_ORIGINS)
         change.marks[_LAST_RUN] = run_no
     TrialTables.from_snapshot(change.preview()).create_views()
     return change.preview()
@@ -66,22 +67,40 @@ def update_warehouse(warehouse: Store, deliveries: Deliveries, run_no: int, pane
 def counts_with_origins(snapshot: Snapshot) -> DataFrame:
     """Each count with the ``source`` and ``run_no`` that set it last: sheet or feed, or else stored and 0."""
     tables = TrialTables.from_snapshot(snapshot)
-    counts = tables["cell_counts"].join(_origins(snapshot), COUNT_KEY, "left").fillna({"source": "stored", "run_no": 0})
-    named = tables.with_names(counts.join(tables["samples"], "sample_id"), "population")
+    counts, codes = _traced_counts(snapshot).drop("feed_id"), tables["samples"].select("sample_id", "sample_code")
+    named = tables.with_names(join_bundled(counts, codes, "sample_id", ["population_id", "count"]), "population")
     return named.selectExpr("sample_code AS sample", "population", "count", "source", "run_no")
 
 
-def _origins(snapshot: Snapshot) -> DataFrame:
-    """For each count that a run has set: what did so last, and the highest ``feed_id`` that ever did."""
-    return snapshot.read(_ORIGINS) if _ORIGINS in snapshot.tables else small_frame(snapshot.spark, [], _ORIGINS_SCHEMA)
+def _traced_counts(snapshot: Snapshot) -> DataFrame:
+    """Each count with the ``source`` and ``run_no`` that set it last, and the highest ``feed_id`` that ever did.
 
-
-def _next_origins(earlier: DataFrame, sheet_counts: DataFrame, readings: DataFrame, run_no: int) -> DataFrame:
-    now = [*COUNT_KEY, f"{run_no:d}L AS run_no"]
+    A run writes these beside the counts. They need a join only if another job has replaced the counts since.
+    """
+    counts = snapshot.read("cell_counts")
+    if _ORIGINS not in snapshot.tables:
+        return counts.select("*", *columns(source="'stored'", run_no="0L", feed_id="bigint(NULL)"))
+    origins = snapshot.read(_ORIGINS)
+    if snapshot.paths(_ORIGINS) == snapshot.paths("cell_counts"):
+        return origins
+    set_by_runs = origins.where("run_no > 0").drop("count")
+    return counts.join(set_by_runs, COUNT_KEY, "left").fillna({"source": "stored", "run_no": 0})
+
+
+def _next_counts(earlier: DataFrame, sheet: NormalisedSheet, latest: DataFrame, run_no: int) -> DataFrame:
+    """The traced counts after a run. Only those of samples that are corrected or named again are shuffled."""
+    applied = earlier.where("feed_id IS NOT NULL")
+    readings = materialize(newer_readings(latest, applied), compact=True)
+    now = [*COUNT_KEY, "count", f"{run_no:d}L AS run_no"]
+    stated = sheet.sheet_counts.selectExpr(*now, "'sheet' AS source", "bigint(NULL) AS feed_id")
+    contested, fresh = sieve(stated, sheet.restated_samples.union(readings.select("sample_id")), "sample_id")
     steps = [
-        earlier.selectExpr("*", "0 AS step"),
-        sheet_counts.selectExpr(*now, "'sheet' AS source", "bigint(NULL) AS feed_id", "1 AS step"),
+        sieve(applied, sheet.restated_samples, "sample_id").candidates.selectExpr("*", "0 AS step"),
+        contested.selectExpr("*", "1 AS step"),
         readings.selectExpr(*now, "'feed' AS source", "feed_id", "2 AS step"),
     ]
-    last = columns(source="max_by(source, step)", run_no="max(run_no)", feed_id="max(feed_id)")
-    return union_all(steps).groupBy(*COUNT_KEY).agg(*last)
+    last = columns(
+        count="max_by(count, step)", source="max_by(source, step)", run_no="max(run_no)", feed_id="max(feed_id)"
+    )
+    changes = materialize(union_all(steps).groupBy(*COUNT_KEY).agg(*last), compact=True)
+    return upsert_counts(earlier, changes).unionByName(fresh)
