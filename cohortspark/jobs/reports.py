@@ -48,9 +48,9 @@ def _with_capital_u(comparison: DataFrame) -> DataFrame:
 
 def report_frequencies(tables: TrialTables, reports: Store) -> DataFrame:
     """Write ``population_freq``, every population's percentage of every sample, and return its rows, unsorted."""
-    panels = sample_panels(tables)
-    _publish_csv(reports, {"population_freq": panel_frequencies(panels.orderBy("sample"))})
-    return panel_frequencies(panels)
+    panels = materialize(sample_panels(tables), compact=True)
+    _publish_csv(reports, {"population_freq": panel_frequencies(tables, panels.orderBy("sample"))})
+    return panel_frequencies(tables, panels)
 
 
 def _responder_tables(tables: TrialTables, cohort: Cohort, alpha: float) -> dict[str, DataFrame]:

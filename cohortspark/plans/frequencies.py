@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.arithmetic import rounded_quotient, share
 from cohortspark.functions.sql_text import columns, identifier, literal, literals
+from cohortspark.operators.bundles import bundle
 from cohortspark.operators.joins import broadcast_limit, fits_broadcast
 from cohortspark.operators.partitions import estimated_bytes
 from cohortspark.plans.cohorts import (
@@ -22,6 +23,8 @@ from cohortspark.sources.tables import TrialTables
 # Counts below this many times the broadcast limit are shuffled sooner than a filter for them is made.
 _WORTH_FILTERING = 10
 
+COUNTS_PER_TASK = 500_000
+
 
 def counts_of(tables: TrialTables, samples: DataFrame, *, selective: bool = False) -> DataFrame:
     """The counts of these samples, with the samples' columns.
@@ -66,23 +69,46 @@ def cohort_shares(tables: TrialTables, cohort: Cohort = DEFAULT_COHORT) -> DataF
 
 def population_frequencies(tables: TrialTables) -> DataFrame:
     """Each population's percentage of every sample, to two decimals, by sample code and display order."""
-    return panel_frequencies(sample_panels(tables).orderBy("sample"))
+    return panel_frequencies(tables, sample_panels(tables).orderBy("sample"))
 
 
 def sample_panels(tables: TrialTables) -> DataFrame:
-    """One written row per ``sample`` with its ``total_count`` and its ``panel`` of counts, in display order."""
-    populations = tables["cell_populations"].selectExpr("population_id", "population_name AS population", "sort_order")
-    counts = tables["cell_counts"].repartition("sample_id").join(populations, "population_id", "left")
-    panel = "sort_array(collect_list(IF(population IS NULL, NULL, struct(sort_order, population, count))))"
-    panels = counts.groupBy("sample_id").agg(*columns(total_count="sum(count)", panel=panel))
-    return materialize(panels.join(samples_of(tables), "sample_id").select("sample", "total_count", "panel"))
-
-
-def panel_frequencies(panels: DataFrame) -> DataFrame:
-    """One row per count of the :func:`sample_panels`, in their order, with its rounded ``percentage``."""
-    shown = ["sample", "total_count", "population", "count"]
-    percentage = rounded_quotient("count", "total_count", times=100)
-    return panels.selectExpr("*", "inline(panel)").selectExpr(*shown, f"{percentage} AS percentage")
+    """One row per ``sample`` with its ``counts``, and their populations' ``places`` in display order.
+
+    An unknown population has a null place. Names are left to :func:`panel_frequencies`, so no shuffle carries them.
+    """
+    numbered = _display_order(tables).selectExpr("posexplode(populations) AS (place, shown)")
+    places = tables["cell_populations"].join(numbered, F.expr("shown = struct(sort_order, population_name)"))
+    counts = tables["cell_counts"].join(F.broadcast(places.select("population_id", "place")), "population_id", "left")
+    n_tasks = _tasks_for_counts(tables)
+    bundles = bundle(counts.select("sample_id", "place", "count"), ["sample_id"]).repartition(n_tasks, "sample_id")
+    panels = bundles.groupBy("sample_id").agg(*columns(parts="collect_list(struct(place, count))"))
+    named = panels.join(samples_of(tables).repartition(n_tasks, "sample_id"), "sample_id")
+    return named.selectExpr("sample", "flatten(parts.place) AS places", "flatten(parts.count) AS counts")
+
+
+def panel_frequencies(tables: TrialTables, panels: DataFrame) -> DataFrame:
+    """One row per count of a known population in the :func:`sample_panels`, in order, with its ``percentage``."""
+    total = "aggregate(counts, bigint(NULL), (_sum, _count) -> coalesce(_sum + _count, _sum, _count))"
+    panel = "sort_array(arrays_zip(places, counts))"
+    totalled = panels.select("sample", *columns(total_count=total, panel=panel))
+    rows = totalled.selectExpr("sample", "total_count", "inline_outer(panel) AS (place, count)")
+    names = _display_order(tables).select("populations.population_name").scalar()
+    percentage = columns(percentage=rounded_quotient("count", "total_count", times=100))
+    return rows.where("place IS NOT NULL").select(
+        "sample", "total_count", F.get(names, "place").alias("population"), "count", *percentage
+    )
+
+
+def _display_order(tables: TrialTables) -> DataFrame:
+    """One row with all ``populations`` in display order. They are as many as one sample's panel may hold."""
+    named = tables["cell_populations"].where("population_name IS NOT NULL")
+    return named.agg(*columns(populations="sort_array(collect_set(struct(sort_order, population_name)))"))
+
+
+def _tasks_for_counts(tables: TrialTables) -> int:
+    """Counts compress so well that tasks which Spark sizes by their bytes would each get many millions."""
+    return max(tables.spark.sparkContext.defaultParallelism, tables["cell_counts"].count() // COUNTS_PER_TASK)
 
 
 def frequencies_by_response(tables: TrialTables, cohort: Cohort = DEFAULT_COHORT) -> DataFrame:

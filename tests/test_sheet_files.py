@@ -220,3 +220,18 @@ def test_a_header_that_cannot_be_used_is_a_clear_error(spark, tmp_path):
     (tmp_path / "b.csv").write_text(HEADER)
     with pytest.raises(SheetRefusedError, match="a.csv and b.csv have different headers"):
         read_sheet(spark, tmp_path)
+
+
+@pytest.mark.parametrize("note", ["plain", '"two\nlines"'])
+def test_a_file_is_read_without_a_copy_even_if_byte_ranges_change_meanwhile(spark, tmp_path, note):
+    draw, path = random.Random(3), tmp_path / "sheet.csv"
+    codes = [draw.randbytes(50).hex() for _ in range(10_000)]
+    path.write_text("code,note\n" + "".join(f"{code},{note}\n" for code in codes))
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path / "shared"))
+    session.conf.set("spark.sql.files.maxPartitionBytes", "400000")
+    rows = read_csv(session, path)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "250000")
+    assert sorted(rows_of(rows.select("row_ord", "code"))) == list(enumerate(codes, start=1))
+    assert sum(file.stat().st_size for file in tmp_path.glob("shared/**/*.parquet")) < path.stat().st_size / 10
