@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortspark.jobs.load import Load, load_sheet
+from cohortspark.operators import sieve
 from cohortspark.session import build_session
 from cohortspark.sources.sheet_csv import read_sheet
 from cohortspark.sources.store import Store
@@ -92,3 +93,16 @@ def hand_sheet(spark: SparkSession, hand_sheet_path: str) -> DataFrame:
 @pytest.fixture(scope="session")
 def hand_load(spark: SparkSession, hand_sheet: DataFrame, tmp_path_factory: pytest.TempPathFactory) -> Load:
     return load_sheet(hand_sheet, Store(spark, tmp_path_factory.mktemp("warehouse")))
+
+
+@pytest.fixture
+def sieved(monkeypatch: pytest.MonkeyPatch) -> list[sieve.Sieved]:
+    """Every division of a table that a sieve makes during the test."""
+    divisions, make = [], sieve.Sieved
+
+    def record(*parts: DataFrame) -> sieve.Sieved:
+        divisions.append(make(*parts))
+        return divisions[-1]
+
+    monkeypatch.setattr(sieve, "Sieved", record)
+    return divisions

@@ -16,7 +16,7 @@ from cohortspark.plans.frequencies import cohort_shares, shares
 from cohortspark.plans.normalise import NormalisedSheet
 from cohortspark.plans.readings import resolve_readings
 from cohortspark.plans.sheet import ScreenedSheet, find_faults
-from cohortspark.schema import STORED_TABLES
+from cohortspark.schema import CORE_POPULATIONS, STORED_TABLES
 from cohortspark.scratch import materialize
 from cohortspark.sources.store import Store
 from cohortspark.sources.tables import TrialTables, read_table
@@ -80,6 +80,14 @@ def test_ids_are_numbered_once_and_the_counts_need_no_further_shuffle(spark, han
     assert not any(re.search("Window|Sort|Exchange (hash|range)", explain(rows)) for rows in tables.values())
 
 
+def test_only_the_rows_of_repeated_samples_are_shuffled_to_be_settled(crowded, sieved):
+    codes = ["id AS row_ord", "'p' AS project", "'a' AS subject", "concat('s', id % 30) AS sample"]
+    sheet = crowded.range(32).selectExpr(*codes, *(f"nullif(id, 31) AS {name}" for name in CORE_POPULATIONS))
+    b_cells = NormalisedSheet(ScreenedSheet(sheet).accepted).cell_counts.where("population_id = 1")
+    assert dict(b_cells.drop("population_id").collect()) == {1: 30} | {number + 1: number for number in range(1, 30)}
+    assert sorted(row.row_ord for row in sieved[0].candidates.collect()) == [0, 1, 30, 31]
+
+
 def test_the_responder_report_writes_the_cohort_once(spark, hand_load, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
