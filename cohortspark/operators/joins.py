@@ -77,6 +77,13 @@ def join_many_to_one(
     return join(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def has_frequent_key(rows: DataFrame, keys: Sequence[str], limit: int) -> str | None:
+    """SQL for whether a row's key is among those with about ``limit`` rows or more; None if there are none."""
+    key_hash = f"xxhash64({identifiers(keys)})"
+    hashes = [f"{key}L" for found in _frequent_keys(rows, key_hash, limit).values() for key in found]
+    return f"{key_hash} IN ({', '.join(hashes)})" if hashes else None
+
+
 def _frequent_keys(rows: DataFrame, key_hash: str, limit: int) -> dict[int, list[int]]:
     """The hashes of keys with more than ``limit`` rows, by the number of salts to give them.
 

@@ -1,12 +1,14 @@
 """Counts in the shapes that analyses start from: shares, wide rows, and pairs of populations."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.arithmetic import rounded_quotient, share
 from cohortspark.functions.sql_text import columns, identifier, literal, literals
 from cohortspark.operators.bundles import bundle
-from cohortspark.operators.joins import broadcast_limit, fits_broadcast
+from cohortspark.operators.joins import broadcast_limit, fits_broadcast, has_frequent_key
 from cohortspark.operators.partitions import estimated_bytes
 from cohortspark.plans.cohorts import (
     DEFAULT_COHORT,
@@ -18,6 +20,7 @@ from cohortspark.plans.cohorts import (
 )
 from cohortspark.schema import CORE_PANEL, Panel, sheet_columns
 from cohortspark.scratch import materialize
+from cohortspark.session import task_rows
 from cohortspark.sources.tables import TrialTables
 
 # Counts below this many times the broadcast limit are shuffled sooner than a filter for them is made.
@@ -62,6 +65,25 @@ def shares(tables: TrialTables, samples: DataFrame, *, selective: bool = False)
     return counts_with_totals(tables, samples, selective=selective).where("total_count != 0")
 
 
+def summarise_shares(
+    tables: TrialTables, samples: DataFrame, keys: Sequence[str], summarise: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``summarise`` to the :func:`shares`. It must combine only rows that agree in the samples' ``keys``.
+
+    This is for groups that are nearly as many as the shares. Aggregating those before their shuffle saves nothing
+    and fills the memory, so the bare shares are shuffled, into tasks of a fixed size. Only keys that are too frequent
+    for one task, such as a control donor's, are aggregated first.
+    """
+    n_tasks = _tasks_for_counts(tables)
+    is_frequent = has_frequent_key(samples, keys, max(task_rows(tables.spark) // len(CORE_PANEL), 1))
+    ordinary = samples.where(f"NOT {is_frequent}") if is_frequent else samples
+    dealt = tables.replacing(cell_counts=tables["cell_counts"].repartition(n_tasks, "sample_id"))
+    summary = summarise(shares(dealt, ordinary.repartition(n_tasks, "sample_id")).repartition(n_tasks, *keys))
+    if is_frequent:
+        summary = summary.unionByName(summarise(shares(tables, samples.where(is_frequent), selective=True)))
+    return summary
+
+
 def cohort_shares(tables: TrialTables, cohort: Cohort = DEFAULT_COHORT) -> DataFrame:
     """The shares of a cohort's samples whose response is yes or no, at any time."""
     return shares(tables, outcome_samples(tables, cohort), selective=True)

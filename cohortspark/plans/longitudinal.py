@@ -19,7 +19,7 @@ from cohortspark.plans.cohorts import (
     described_samples,
 )
 from cohortspark.plans.comparisons import TEST_COLUMNS, compare_arms
-from cohortspark.plans.frequencies import shares
+from cohortspark.plans.frequencies import shares, summarise_shares
 from cohortspark.schema import HAS_OUTCOME, TIME
 from cohortspark.scratch import materialize, materialize_counted
 from cohortspark.sources.tables import TrialTables
@@ -88,13 +88,16 @@ def compare_changes(tables: TrialTables, cohort: Cohort = DEFAULT_COHORT) -> Dat
 
 def trends(tables: TrialTables) -> DataFrame:
     """The least-squares line of share on time, from time 0 on, per subject, sample type and population."""
-    rows = shares(tables, tables["samples"].where(f"{TIME} >= 0"))
     fit = {
         "n_samples": "count(*)",
         "n_times": f"count(DISTINCT {TIME})",
         "slope": f"regr_slope(percentage, {TIME})",
         "intercept": f"regr_intercept(percentage, {TIME})",
     }
-    lines = rows.groupBy("subject_id", "sample_type_id", "population").agg(*columns(**fit)).where("n_times > 1")
-    named = tables.with_names(lines, "sample_type").join(tables["subjects"], "subject_id")
-    return named.selectExpr("subject_code AS subject", "sample_type", "population", *fit)
+
+    def fit_lines(rows: DataFrame) -> DataFrame:
+        lines = rows.groupBy("subject_id", "sample_type_id", "population").agg(*columns(**fit)).where("n_times > 1")
+        named = tables.with_names(lines.join(tables["subjects"], "subject_id"), "sample_type")
+        return named.selectExpr("subject_code AS subject", "sample_type", "population", *fit)
+
+    return summarise_shares(tables, tables["samples"].where(f"{TIME} >= 0"), ["subject_id"], fit_lines)

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from cohortspark.jobs.load import load_sheet
 from cohortspark.jobs.maintenance import withdraw_samples
 from cohortspark.jobs.reports import report_responders
+from cohortspark.plans import frequencies
 from cohortspark.plans.audits import constraint_violations
 from cohortspark.plans.baseline import baseline_samples
 from cohortspark.plans.cohorts import samples_of
 from cohortspark.plans.frequencies import cohort_shares, shares
+from cohortspark.plans.longitudinal import trends
 from cohortspark.plans.normalise import NormalisedSheet
 from cohortspark.plans.readings import resolve_readings
 from cohortspark.plans.sheet import ScreenedSheet, find_faults
@@ -108,3 +110,21 @@ def test_a_bucketed_warehouse_gives_shares_without_a_shuffle(spark, crowded, han
     assert "Exchange hashpartitioning(sample_id" not in explain(bucketed)
     assert sorted_rows(bucketed) == sorted_rows(all_shares(hand_load.tables).where("sample != 's01'"))
     assert all(table.isTemporary for table in spark.catalog.listTables())
+
+
+@pytest.fixture
+def subject_shuffles(spark, small_trial, explain, monkeypatch):
+    """The keys and sizes of an analysis's shuffles by subject, on a trial with counts enough for 50 tasks."""
+    tables = TrialTables.open(spark, small_trial)
+    monkeypatch.setattr(frequencies, "COUNTS_PER_TASK", tables["cell_counts"].count() // 50)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+
+    def shuffles_of(analysis) -> list[str]:
+        plan = re.sub(r"#\d+L?", "", explain(analysis(tables)))
+        return re.findall(r"Exchange hashpartitioning\((subject_id[^)]*)\)", plan)
+
+    return shuffles_of
+
+
+def test_trends_are_fitted_after_one_shuffle_into_tasks_of_a_fixed_size(subject_shuffles):
+    assert subject_shuffles(trends) == ["subject_id, 50"]
