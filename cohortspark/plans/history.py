@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.sql_text import columns
+from cohortspark.operators.bundles import join_bundled
 from cohortspark.operators.deduplicate import last_per_key
 from cohortspark.operators.joins import join_many_to_one
 from cohortspark.operators.ordered import SortedGroups, number_rows
+from cohortspark.operators.sieve import sieve
 from cohortspark.plans.normalise import COUNT_KEY
 from cohortspark.plans.readings import resolve_readings
 from cohortspark.scratch import materialize
@@ -22,11 +24,16 @@ def count_versions(tables: TrialTables, readings: DataFrame) -> DataFrame:
     stored one. A stored count is version 1, without ``valid_from`` and ``feed_id``; the current version has no
     ``valid_to``. Only the counts that have readings are sorted, and one count may have any number of them.
     """
-    changes = _changes(_in_force(tables, readings), tables["cell_counts"])
+    in_force = _in_force(tables, readings)
+    touched, untouched = sieve(tables["cell_counts"], in_force, "sample_id")
+    changes = _changes(in_force, touched)
     following = changes.selectExpr(*COUNT_KEY, "change_no - 1 AS change_no", "received_at AS valid_to")
-    stored = tables["cell_counts"].selectExpr("*", "0L AS change_no", "true AS is_stored")
-    versions = changes.unionByName(stored, allowMissingColumns=True).join(following, [*COUNT_KEY, "change_no"], "left")
-    return tables.with_names(versions.join(tables["samples"], "sample_id"), "population").selectExpr(
+    as_stored = ["*", "0L AS change_no", "true AS is_stored"]
+    versions = changes.unionByName(touched.selectExpr(*as_stored), allowMissingColumns=True)
+    codes = tables["samples"].select("sample_id", "sample_code")
+    revised = versions.join(following, [*COUNT_KEY, "change_no"], "left").join(codes, "sample_id")
+    unrevised = join_bundled(untouched, codes, "sample_id", ["population_id", "count"]).selectExpr(*as_stored)
+    return tables.with_names(revised.unionByName(unrevised, allowMissingColumns=True), "population").selectExpr(
         "sample_code AS sample",
         "population",
         "change_no + int(is_stored) AS version_no",
@@ -46,13 +53,13 @@ def counts_as_of(history: DataFrame, instant: datetime) -> DataFrame:
 
 def _in_force(tables: TrialTables, readings: DataFrame) -> DataFrame:
     """The readings that were not superseded when they arrived, with their ``turn`` within their count."""
-    usable = resolve_readings(readings, tables).where("reason IS NULL")
+    usable = resolve_readings(readings, tables, keep_repeats=True).where("reason IS NULL")
     instant = [*COUNT_KEY, "received_at"]
     arrivals = last_per_key(usable.select(*instant, "count", "feed_id"), instant, "feed_id")
     timed = arrivals.select("*", *columns(moment="unix_micros(received_at)"))
     highest = SortedGroups.of(timed, COUNT_KEY, ["moment"]).running("min", inverted="~feed_id").frame()
     in_force = highest.where("inverted_so_far = ~feed_id").select(*arrivals.columns)
-    return materialize(number_rows(in_force, COUNT_KEY, ["feed_id"], "turn"))
+    return materialize(number_rows(in_force, COUNT_KEY, ["feed_id"], "turn"), compact=True)
 
 
 def _changes(in_force: DataFrame, cell_counts: DataFrame) -> DataFrame:
@@ -63,4 +70,4 @@ def _changes(in_force: DataFrame, cell_counts: DataFrame) -> DataFrame:
     compared = join_many_to_one(compared, stored, COUNT_KEY, "left", spread_by="turn")
     changed = compared.where("NOT count <=> coalesce(count_before, stored_count)")
     changed = changed.selectExpr(*COUNT_KEY, "received_at", "count", "feed_id", "stored_count IS NOT NULL AS is_stored")
-    return materialize(number_rows(changed, COUNT_KEY, ["feed_id"], "change_no"))
+    return materialize(number_rows(changed, COUNT_KEY, ["feed_id"], "change_no"), compact=True)
