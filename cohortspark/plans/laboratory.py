@@ -8,11 +8,13 @@ from cohortspark.functions.sql_text import columns, literal
 from cohortspark.operators.joins import join_many_to_one
 from cohortspark.operators.ordered import look_back
 from cohortspark.plans.cohorts import described_samples, samples_of, subjects_of
-from cohortspark.plans.frequencies import complete_core_counts, shares
+from cohortspark.plans.frequencies import complete_core_counts, shares, summarise_shares
 from cohortspark.schema import CORE_POPULATIONS, TIME
 from cohortspark.scratch import materialize
 from cohortspark.sources.tables import TrialTables
 
+_VISIT = ["subject_id", TIME]
+
 
 def measured_panels(tables: TrialTables) -> DataFrame:
     """For every project and population, how many of the project's samples have a count of it, and a zero."""
@@ -96,11 +98,13 @@ def precision_of_replicates(tables: TrialTables) -> DataFrame:
     ``sd`` is the pooled standard deviation within such visits. Two replicates differ by less than
     ``repeatability`` in 95% of cases, so a smaller change between two visits of a subject means little.
     """
-    rows = shares(tables, tables["samples"].where(f"{TIME} IS NOT NULL"))
+
+    def variances(rows: DataFrame) -> DataFrame:
+        replicates = rows.groupBy(*_VISIT, "sample_type_id", "population")
+        return replicates.agg(*columns(n="count(*)", variance="var_samp(percentage)")).where("n > 1")
+
     pooled = (
-        rows.groupBy("subject_id", TIME, "sample_type_id", "population")
-        .agg(*columns(n="count(*)", variance="var_samp(percentage)"))
-        .where("n > 1")
+        summarise_shares(tables, tables["samples"].where(f"{TIME} IS NOT NULL"), _VISIT, variances)
         .groupBy("sample_type_id", "population")
         .agg(*columns(n_visits="count(*)", n_samples="sum(n)", sd="sqrt(sum((n - 1) * variance) / sum(n - 1))"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from cohortspark.jobs.load import load_sheet
 from cohortspark.jobs.maintenance import withdraw_samples
 from cohortspark.jobs.reports import report_responders
-from cohortspark.plans import frequencies
+from cohortspark.plans import frequencies, laboratory
 from cohortspark.plans.audits import constraint_violations
 from cohortspark.plans.baseline import baseline_samples
 from cohortspark.plans.cohorts import samples_of
@@ -18,7 +18,7 @@ from cohortspark.plans.longitudinal import trends
 from cohortspark.plans.normalise import NormalisedSheet
 from cohortspark.plans.readings import resolve_readings
 from cohortspark.plans.sheet import ScreenedSheet, find_faults
-from cohortspark.schema import CORE_POPULATIONS, STORED_TABLES
+from cohortspark.schema import CORE_POPULATIONS, STORED_TABLES, TIME
 from cohortspark.scratch import materialize
 from cohortspark.sources.store import Store
 from cohortspark.sources.tables import TrialTables, read_table
@@ -128,3 +128,7 @@ def subject_shuffles(spark, small_trial, explain, monkeypatch):
 
 def test_trends_are_fitted_after_one_shuffle_into_tasks_of_a_fixed_size(subject_shuffles):
     assert subject_shuffles(trends) == ["subject_id, 50"]
+
+
+def test_replicates_are_compared_in_tasks_of_a_fixed_size(subject_shuffles):
+    assert subject_shuffles(laboratory.precision_of_replicates) == [f"subject_id, {TIME}, 50"]
