@@ -80,11 +80,13 @@ def control_chart(tables: TrialTables, history: int = 20, sigmas: float = 3.0) -
 def agreement_of_sample_types(tables: TrialTables, first: str = "pbmc", second: str = "wb") -> DataFrame:
     """Bland-Altman bias and limits of agreement, ``second`` minus ``first``, over visits that gave both."""
     typed = tables.with_names(tables["samples"].where(f"{TIME} IS NOT NULL"), "sample_type")
-    rows = shares(tables, typed.where(F.col("sample_type").isin(first, second)))
-    means = (f"avg(IF(sample_type = {literal(name)}, percentage, NULL))" for name in (second, first))
+    means = [f"avg(IF(sample_type = {literal(name)}, percentage, NULL))" for name in (second, first)]
+
+    def differences(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_VISIT, "population").agg(*columns(difference=" - ".join(means)))
+
     return (
-        rows.groupBy("subject_id", TIME, "population")
-        .agg(*columns(difference=" - ".join(means)))
+        summarise_shares(tables, typed.where(F.col("sample_type").isin(first, second)), _VISIT, differences)
         .where("difference IS NOT NULL")
         .groupBy("population")
         .agg(*columns(n_pairs="count(*)", bias="avg(difference)", sd="stddev_samp(difference)"))

@@ -132,3 +132,7 @@ def test_trends_are_fitted_after_one_shuffle_into_tasks_of_a_fixed_size(subject_
 
 def test_replicates_are_compared_in_tasks_of_a_fixed_size(subject_shuffles):
     assert subject_shuffles(laboratory.precision_of_replicates) == [f"subject_id, {TIME}, 50"]
+
+
+def test_sample_types_are_paired_in_tasks_of_a_fixed_size(subject_shuffles):
+    assert subject_shuffles(laboratory.agreement_of_sample_types) == [f"subject_id, {TIME}, 50"]
