@@ -10,6 +10,7 @@ from cohortspark.functions.sql_text import columns, identifier, literal, literal
 from cohortspark.operators.bundles import bundle
 from cohortspark.operators.joins import broadcast_limit, fits_broadcast, has_frequent_key
 from cohortspark.operators.partitions import estimated_bytes
+from cohortspark.operators.sieve import sieve
 from cohortspark.plans.cohorts import (
     DEFAULT_COHORT,
     Cohort,
@@ -33,14 +34,16 @@ def counts_of(tables: TrialTables, samples: DataFrame, *, selective: bool = Fals
     """The counts of these samples, with the samples' columns.
 
     Spark cannot tell beforehand how few samples a selection leaves, and would shuffle all counts to find out.
-    The ids of a ``selective`` one are therefore computed first. If their checked size allows, they filter the
-    counts as these are read.
+    The ids of a ``selective`` one are therefore computed first. They filter the counts as these are read: exactly
+    if their checked size allows, or else through a sieve.
     """
     counts = tables["cell_counts"]
     if selective and 0 < _WORTH_FILTERING * broadcast_limit(tables.spark) < estimated_bytes(counts):
         ids = materialize(samples.select("sample_id"))
         if fits_broadcast(ids):
             counts = counts.join(F.broadcast(ids), "sample_id", "left_semi")
+        else:
+            counts = sieve(counts, ids, "sample_id").candidates
     return counts.join(samples, "sample_id")
 
 

@@ -49,6 +49,14 @@ def test_a_small_cohort_filters_the_counts_before_they_are_shuffled(crowded, med
     assert sorted_rows(filtered) == expected
 
 
+def test_a_cohort_too_large_to_broadcast_still_filters_the_counts(crowded, sieved):
+    counts = crowded.range(2000).selectExpr("id div 2 AS sample_id", "id % 2 AS population_id", "id AS count")
+    tables, members = TrialTables(crowded, {"cell_counts": counts}.get), crowded.range(0, 1000, 10).toDF("sample_id")
+    crowded.conf.set("spark.sql.autoBroadcastJoinThreshold", "100b")
+    assert frequencies.counts_of(tables, members, selective=True).count() == 200
+    assert sieved[0].candidates.count() == 200
+
+
 def test_baseline_filters_and_columns_reach_the_files(crowded, small_trial, explain):
     plan = explain(baseline_samples(TrialTables.open(crowded, small_trial)), "formatted")
     assert "EqualTo(time_from_treatment_start,0)" in plan and "EqualTo(condition_name,melanoma)" in plan
