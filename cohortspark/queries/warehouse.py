@@ -123,7 +123,7 @@ def sample_totals_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Write the totals, bring them up to date with the readings and then the withdrawals, and read them back."""
     tables, totals = TrialTables.open(spark, folder), StoredTotals(Store.scratch(spark, "totals"))
     totals.rebuild(tables["cell_counts"])
-    readings = resolve_readings(read_table(spark, folder, "count_feed"), tables)
+    readings = resolve_readings(read_table(spark, folder, "count_feed"), tables, keep_repeats=True)
     totals.apply_corrections(tables["cell_counts"], latest_readings(readings))
     totals.remove(withdrawn_samples(read_table(spark, folder, "withdrawals"), tables))
     return totals.read()
