@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from cohortspark import scratch
 from cohortspark.jobs.load import load_sheet
 from cohortspark.jobs.maintenance import withdraw_samples
 from cohortspark.jobs.reports import report_responders
@@ -98,6 +99,33 @@ def test_only_the_rows_of_repeated_samples_are_shuffled_to_be_settled(crowded, s
     assert sorted(row.row_ord for row in sieved[0].candidates.collect()) == [0, 1, 30, 31]
 
 
+def test_a_large_sheet_gets_its_ids_without_sorting_its_rows(crowded, explain, monkeypatch):
+    codes = ["299 - id AS row_ord", "'p' AS project", "concat('u', id % 7) AS subject", "string(id % 290) AS sample"]
+    sheet = crowded.range(300).selectExpr(*codes, "id % 100 AS age", *(f"id AS {name}" for name in CORE_POPULATIONS))
+    plans, write = [], scratch._write
+
+    def record(rows: DataFrame, path: str, **options: str) -> DataFrame:
+        plans.append(explain(rows))
+        return write(rows, path, **options)
+
+    monkeypatch.setattr(scratch, "_write", record)
+    normalised = NormalisedSheet(ScreenedSheet(sheet).accepted)
+    subjects = normalised.subjects.select("subject_id", "subject_code", "age").collect()
+    samples = normalised.samples.select("sample_id", "sample_code", "subject_id").collect()
+    assert sorted(subjects) == [(row + 1, f"u{(299 - row) % 7}", 99 - row) for row in range(7)]
+    assert sorted(samples) == [(row + 1, str((299 - row) % 290), row % 7 + 1) for row in range(290)]
+    assert plans and not any("rangepartitioning(row_ord" in plan for plan in plans)
+
+
+def test_many_subjects_are_not_broadcast_for_the_small_size_of_their_files(crowded, explain):
+    codes = ["id AS row_ord", "'p' AS project", "concat('u', id) AS subject", "concat('s', id) AS sample"]
+    sheet = crowded.range(20_000).selectExpr(*codes, *(f"1 AS {name}" for name in CORE_POPULATIONS))
+    crowded.conf.set("spark.sql.autoBroadcastJoinThreshold", "200kb")
+    samples = NormalisedSheet(ScreenedSheet(sheet).accepted).samples
+    assert "SortMergeJoin [subject#" in explain(samples)
+    assert samples.where("sample_id = subject_id").count() == 20_000
+
+
 def test_the_responder_report_writes_the_cohort_once(spark, hand_load, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
